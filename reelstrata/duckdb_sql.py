@@ -1,12 +1,13 @@
 """Plain DuckDB SQL for what the queries return, as a second opinion for the tests.
 
-Each statement lives in a file `sql/<name>.sql` in the package of its query. A first line such as
+Each statement lives in a file `sql/<name>.sql` in the package of its query. A line such as
 `-- uses: silver_movies, silver_ratings` names the other statements that it reads as tables.
 """
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def statements(*more_folders: Path) -> dict[str, str]:
@@ -16,9 +17,8 @@ def statements(*more_folders: Path) -> dict[str, str]:
     texts = {path.stem: path.read_text(encoding="utf-8") for path in files}
 
     def with_inputs(name: str) -> list[str]:
-        first_line = texts[name].partition("\n")[0]
-        uses = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
-        return [*(part for used in uses for part in with_inputs(used.strip())), name]
+        uses = [used for line in _USES.findall(texts[name]) for used in line.split(", ")]
+        return [*(part for used in uses for part in with_inputs(used)), name]
 
     def complete(name: str) -> str:
         parts = (f"{part} AS (\n{texts[part]})" for part in dict.fromkeys(with_inputs(name)))
