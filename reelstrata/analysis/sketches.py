@@ -67,6 +67,8 @@ def approx_busiest_titles(feed: DataFrame, min_share: float = 0.0002) -> DataFra
         feed.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(partial.alias("sketch"), F.count("*").alias("n"))
+        # A constant key keeps empty partitions from producing a sketch, which Spark cannot send on.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("n").alias("n_total"))
         .select(F.inline(candidates).alias("tconst", "n_rows"), "n_total")
         .where(F.col("n_rows") >= 7 / 8 * min_share * F.col("n_total"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstrata.operators.columns import with_columns_once
 from reelstrata.operators.keys import first_per_key
 from reelstrata.plans import silver
 from reelstrata.settings import DEFAULTS, Settings
@@ -17,7 +18,7 @@ def update_fault(settings: Settings = DEFAULTS) -> Column:
 
 def usable_updates(rating_updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The typed updates that have a time and figures in range. Rivals and repeats are still there."""
-    typed = rating_updates.withColumns(silver.rating_values(settings))
+    typed = with_columns_once(rating_updates, silver.rating_values(settings))
     return typed.where(update_fault(settings).isNull()).select(*UPDATE_COLUMNS, "received_at")
 
 

@@ -17,142 +17,136 @@ from reelstrata.sources.scratch import materialize, materialize_and_measure
 _STEPS_PER_JOB = 6
 
 
-def components(teams: DataFrame) -> DataFrame:
-    """For each member, a `component` label shared by exactly those they are connected to.
+class TeamGraph:
+    """A roster stored for iteration, with a number `node` per member and `slot` per team.
 
-    Each pass merges every node into a nearby node of lower hash and drops the edges that became
-    loops. The graph shrinks geometrically, so long chains need few passes, and later ones are cheap.
+    Every member also has a private slot, with a negative number, through which their own state
+    travels. A step then reads the state only once, and the plan of several steps grows by addition
+    instead of doubling.
     """
-    captains = teams.groupBy("team").agg(F.min("member").alias("b"))
-    spokes = teams.join(captains, "team").select(F.col("member").alias("a"), "b")
-    edges, n_edges = _store_edges(spokes)
-    merges = []
-    while n_edges:
-        merged_into = _nearby_minimum(edges)
-        merges.append(merged_into)
-        for end in ("a", "b"):
-            edges = edges.join(merged_into.toDF(end, "into"), end)
-            edges = edges.drop(end).withColumnRenamed("into", end)
-        edges, n_edges = _store_edges(edges)
-
-    # Following the merges backwards keeps each join as small as the graph of its pass.
-    labels = edges.toDF("node", "component")
-    for merged_into in reversed(merges):
-        labels = merged_into.join(labels.toDF("into", "component"), "into", "left")
-        labels = labels.select("node", F.coalesce("component", "into").alias("component"))
-    return labels.toDF("member", "component")
-
-
-def hops_from(teams: DataFrame, origins: DataFrame) -> DataFrame:
-    """The fewest links `hops` from any of the `origins` to each member that can be reached.
-
-    Breadth first and without a depth limit. Only the newest level is expanded at each step.
-    """
-    routes = _routes(teams.select("team", "member"), teams.select("member").distinct())
-    is_own, hops = F.col("is_own"), F.col("hops")
-    found = [origins.select("member", F.lit(0).alias("hops"))]
-    for depth in count(0, _STEPS_PER_JOB):
-        # Links go both ways, so a level touches no level older than the one before it.
-        reached = found[-1].where(hops >= depth - 1)
-        for level in range(depth, depth + _STEPS_PER_JOB):
-            reached = (
-                reached.join(routes, "member")
-                .where(is_own | (hops == level))
-                .groupBy("team", "is_own")
-                .agg(F.min(F.when(is_own, hops).otherwise(hops + 1)).alias("hops"))
-                .join(routes, ["team", "is_own"])
-                .groupBy("member")
-                .agg(F.min(hops).alias("hops"))
-            )
-        newly_found, farthest = materialize_and_measure(reached.where(hops > depth), F.max(hops))
-        found.append(newly_found)
-        if farthest != depth + _STEPS_PER_JOB:
-            return union_all(found)
-
-
-def page_rank(
-    teams: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_steps: int = 300
-) -> DataFrame:
-    """Each member's weighted PageRank `rank`, with mean 1; links weigh their shared projects.
-
-    Plain iteration gains a factor of `damping` per step. Because links go both ways the eigenvalues
-    are real, and Chebyshev's semi-iteration (Golub and Varga, 1961) gains 0.56 instead of 0.85: a
-    third of the steps. It stops when no member's equation is off by `tolerance` of their rank.
-    """
-    is_own, weight = F.col("is_own"), F.col("weight")
-    members = teams.groupBy("member").agg(
-        F.sum(weight * (F.col("size") - 1)).alias("link_weight"), F.sum(weight).alias("n_projects")
-    )
-    # `echo` is the part of a member's rank that their teams would hand straight back to them.
-    routes = _routes(
-        teams.join(members, "member").select(
-            "team", "member", (weight / F.col("link_weight")).alias("share")
-        ),
-        members.select(
-            "member",
-            F.lit(1.0).alias("share"),
-            (F.col("n_projects") / F.col("link_weight")).alias("echo"),
-        ),
-    )
 
-    def own(value: Column) -> Column:
-        return F.sum(F.when(is_own, value))
-
-    def step(state: DataFrame, momentum: float) -> DataFrame:
-        total = F.col("total")
-        rank, earlier = own(total), own(F.col("earlier"))
-        inflow = F.sum(F.when(~is_own, total)) - own(total * F.col("echo"))
-        target = 1 - damping + damping * inflow
-        return (
-            state.join(routes, "member")
-            .groupBy("team", "is_own")
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("total"), earlier.alias("earlier"))
-            .join(routes, ["team", "is_own"])
-            .groupBy("member")
-            .agg(
-                (earlier + momentum * (target - earlier)).alias("rank"),
-                rank.alias("earlier"),
-                (F.abs(target - rank) / F.greatest(rank, F.lit(1 - damping))).alias("error"),
-            )
+    def __init__(self, teams: DataFrame):
+        weight = F.col("weight")
+        members = teams.groupBy("member").agg(
+            F.min("seat").alias("node"),
+            F.sum(weight * (F.col("size") - 1)).alias("link_weight"),
+            F.sum(weight).alias("n_projects"),
         )
-
-    one = F.lit(1.0)
-    state = routes.where(is_own).select("member", one.alias("rank"), one.alias("earlier"))
-    momentum = 1.0
-    for n_steps in range(1, max_steps + 1):
-        state = step(state, momentum)
-        momentum = 1 / (1 - damping**2 * (2 if n_steps == 1 else momentum) / 4)
-        if n_steps % _STEPS_PER_JOB == 0:
-            state, error = materialize_and_measure(state, F.max("error"))
-            if error is None or error < tolerance:
-                return state.select("member", "rank")
-    raise ArithmeticError(f"PageRank did not settle within {max_steps} steps")
-
-
-def _routes(memberships: DataFrame, members: DataFrame) -> DataFrame:
-    """The memberships plus a private team per member, marked `is_own`.
-
-    A member's own state travels through the private team. A step then reads the state only once,
-    and the plan of several steps grows by addition instead of doubling.
-    """
-    private = members.withColumns({"team": F.col("member"), "is_own": F.lit(True)})
-    return materialize(union_all([memberships.withColumn("is_own", F.lit(False)), private]))
+        slots = teams.groupBy("team").agg(F.min("seat").alias("slot"))
+        shared = teams.join(slots, "team").join(members, "member")
+        private = members.withColumn("slot", -1 - F.col("node"))
+        self._routes = materialize(
+            union_all([shared.select("node", "slot", weight, "link_weight"), private])
+        )
+        self._is_private = F.col("slot") < 0
+        self._members = self._routes.where(self._is_private).select("node", "member")
+
+    def components(self) -> DataFrame:
+        """For each `member`, a `component` label shared by exactly those they are connected to.
+
+        Each pass merges every node into a nearby node of lower hash and drops the edges that became
+        loops. The graph shrinks fast, so long chains need few passes and later passes are cheap.
+        """
+        shared = self._routes.where(~self._is_private)
+        captains = shared.groupBy("slot").agg(F.min("node").alias("b"))
+        edges, n_edges = _store_edges(shared.join(captains, "slot").withColumnRenamed("node", "a"))
+        merges = []
+        while n_edges:
+            merged_into = _nearby_minimum(edges)
+            merges.append(merged_into)
+            for end in ("a", "b"):
+                edges = edges.join(merged_into.toDF(end, "into"), end)
+                edges = edges.drop(end).withColumnRenamed("into", end)
+            edges, n_edges = _store_edges(edges)
+
+        # Following the merges backwards keeps each join as small as the graph of its pass.
+        labels = edges.toDF("node", "component")
+        for merged_into in reversed(merges):
+            labels = merged_into.join(labels.toDF("into", "component"), "into", "left")
+            labels = labels.select("node", F.coalesce("component", "into").alias("component"))
+        return self._members.join(labels, "node").drop("node")
+
+    def hops_from(self, origin: str) -> DataFrame:
+        """The fewest links `hops` from `origin` to each other `member` that can be reached.
+
+        Breadth first and without a depth limit. Only the newest level is expanded at each step.
+        """
+        routes, hops = self._routes.select("node", "slot"), F.col("hops")
+        onward = F.min(F.when(self._is_private, hops).otherwise(hops + 1)).alias("hops")
+        start = self._members.where(F.col("member") == origin)
+        found = [start.select("node", F.lit(0).alias("hops"))]
+        for depth in count(0, _STEPS_PER_JOB):
+            # Links go both ways, so a level touches no level older than the one before it.
+            reached = found[-1].where(hops >= depth - 1)
+            for level in range(depth, depth + _STEPS_PER_JOB):
+                leaving = reached.join(routes, "node").where(self._is_private | (hops == level))
+                arriving = leaving.groupBy("slot").agg(onward).join(routes, "slot")
+                reached = arriving.groupBy("node").agg(F.min(hops).alias("hops"))
+            newly_found, farthest = materialize_and_measure(reached.where(hops > depth), F.max(hops))
+            found.append(newly_found)
+            if farthest != depth + _STEPS_PER_JOB:
+                return self._members.join(union_all(found[1:]), "node").drop("node")
+
+    def page_rank(
+        self, damping: float = 0.85, tolerance: float = 1e-8, max_steps: int = 300
+    ) -> DataFrame:
+        """Each `member`'s weighted PageRank `rank`, with mean 1; links weigh their shared projects.
+
+        Plain iteration gains a factor of `damping` per step. Because links go both ways the
+        eigenvalues are real, and Chebyshev's semi-iteration (Golub and Varga, 1961) gains 0.56
+        instead of 0.85: a third of the steps. It stops when no member's equation is off by
+        `tolerance` of their rank.
+        """
+        is_private = self._is_private
+        # A member sends a `share` of their rank to each team and takes in each team's total. Their
+        # own part of those totals is taken out again by a negative `intake` from the private slot.
+        share = F.when(is_private, 1.0).otherwise(F.col("weight") / F.col("link_weight"))
+        intake = F.when(is_private, -F.col("n_projects") / F.col("link_weight")).otherwise(1.0)
+        outward = self._routes.select("node", "slot", share.alias("share"))
+        inward = self._routes.select("node", "slot", intake.alias("intake"))
+
+        def own(name: str) -> Column:
+            return F.sum(F.when(is_private, F.col(name)))
+
+        rank, earlier, momentum = F.col("rank"), F.col("earlier"), F.col("momentum")
+        carried = [own("earlier").alias("earlier"), own("momentum").alias("momentum")]
+        at_slot = [F.sum(rank * F.col("share")).alias("total"), *carried]
+        inflow = F.sum(F.col("total") * F.col("intake"))
+        at_node = [inflow.alias("inflow"), own("total").alias("rank"), *carried]
+        target = 1 - damping + damping * F.col("inflow")
+        next_state = [
+            "node",
+            (earlier + momentum * (target - earlier)).alias("rank"),
+            rank.alias("earlier"),
+            # Kept in a column, so that every step runs the same generated code. Only the first is 1.
+            (4 / (4 - damping**2 * F.when(momentum == 1, 2).otherwise(momentum))).alias("momentum"),
+            (F.abs(target - rank) / F.greatest(rank, F.lit(1 - damping))).alias("error"),
+        ]
+
+        ones = [F.lit(1.0).alias(name) for name in ("rank", "earlier", "momentum")]
+        state = self._members.select("node", *ones)
+        for n_steps in range(1, max_steps + 1):
+            in_slots = state.join(outward, "node").groupBy("slot").agg(*at_slot)
+            state = in_slots.join(inward, "slot").groupBy("node").agg(*at_node).select(*next_state)
+            if n_steps % _STEPS_PER_JOB == 0:
+                state, error = materialize_and_measure(state, F.max("error"))
+                if error is None or error < tolerance:
+                    return self._members.join(state, "node").select("member", "rank")
+        raise ArithmeticError(f"PageRank did not settle within {max_steps} steps")
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    proper = edges.where(F.col("a") != F.col("b"))
-    distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return materialize_and_measure(distinct, F.count("*"))
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    proper = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return materialize_and_measure(proper, F.count("*"))
 
 
 def _nearby_minimum(edges: DataFrame) -> DataFrame:
     """For each `node`, where it gets `into` by twice moving to the adjacent node of least hash."""
-    lower_end = F.least(
-        *[F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
-    )
+    lower_end = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
     moves = (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("via"))
         .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("via"))
+        .agg(F.min_by("via", F.xxhash64("via")).alias("via"))
     )
     return moves.join(moves.toDF("via", "into"), "via").select("node", "into")

@@ -14,18 +14,22 @@ from reelstrata.sources.warehouse import Warehouse
 
 
 def ingest(warehouse: Warehouse, landing: str, run: int | None = None) -> dict[str, DataFrame]:
-    """Replace the bronze tables with the dumps in `landing`. If one is absent, none is loaded.
+    """Replace the bronze tables with the dumps in `landing`, and return them as stored.
 
-    A gzip file cannot be split, so a large dump should be landed as a folder of pieces.
+    If a dump is absent or lacks a column that cleaning needs, none is loaded. A gzip file cannot be
+    split, so a large dump should be landed as a folder of pieces.
     """
     paths = {dump: Location(warehouse.spark, landing) / dump.file_name for dump in DUMPS}
     absent = [dump.file_name for dump, path in paths.items() if not (path.exists() and path.size())]
     if absent:
         raise FileNotFoundError(f"{landing} lacks {', '.join(absent)}")
-    tables = {
-        dump.table: with_provenance(read_dump(warehouse.spark, str(path)), F.lit(dump.file_name))
-        for dump, path in paths.items()
-    }
+    tables = {}
+    for dump, path in paths.items():
+        rows = read_dump(warehouse.spark, str(path))
+        lacking = [name for name in dump.required if name not in rows.columns]
+        if lacking:
+            raise ValueError(f"the header of {path} lacks {', '.join(lacking)}")
+        tables[dump.table] = with_provenance(rows, F.lit(dump.file_name))
     return BRONZE.store(warehouse, tables, run or next_run(warehouse))
 
 

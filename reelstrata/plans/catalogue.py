@@ -109,4 +109,5 @@ class GoldCatalogue(Catalogue):
 
 def per_genre(films: DataFrame) -> DataFrame:
     """Each of the films once for each of its genres."""
-    return films.withColumn("genre", F.explode("genres"))
+    # From a plain `explode` Spark infers a filter that would split every list two more times.
+    return films.withColumn("genre", F.explode_outer("genres")).where(F.col("genre").isNotNull())

@@ -21,6 +21,11 @@ class Location:
         """The last part of the path."""
         return self._text.rpartition("/")[2]
 
+    def absolute(self) -> "Location":
+        """The same place with its scheme and full path, as the catalog needs it."""
+        system, path = self._resolve()
+        return Location(self._spark, system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._resolve()

@@ -43,7 +43,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", buckets: int | None = None):
         self.spark = spark
-        self.root = Location(spark, root)
+        self.root = Location(spark, root).absolute()
         self.prefix = prefix
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._own_folders: dict[str, OwnFolder] = {}
@@ -113,7 +113,8 @@ class Warehouse:
     def adopt(self, layer: str, table: str, path: str, number: int) -> None:
         """Let existing Parquet files stand as a version of the table, without copying them."""
         rows = self.spark.read.parquet(path)
-        _finish(self.begin(layer, table, number), number, rows, layout="", location=path)
+        location = str(Location(self.spark, path).absolute())
+        _finish(self.begin(layer, table, number), number, rows, layout="", location=location)
 
     def table(self, layer: str, table: str) -> DataFrame:
         """The table's newest finished version, read by name. The catalog is updated if behind."""
@@ -128,6 +129,10 @@ class Warehouse:
         reader = self.spark.read.schema(versions[0].definition["columns"])
         return reader.parquet(*[version.definition["location"] for version in versions])
 
+    def tables(self, layer: str) -> list[str]:
+        """The tables that the layer has a folder for."""
+        return [folder.name for folder in (self.root / layer).children()]
+
     def versions(self, layer: str, table: str) -> list[Version]:
         """The table's finished versions, oldest first."""
         begun = self._begun(layer, table)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelstrata.functions.times import utc_day
 from reelstrata.incremental.events import update_fault, usable_updates
+from reelstrata.operators.columns import with_columns_once
 from reelstrata.plans.silver import rating_values
 from reelstrata.sources.dumps import with_provenance
 from reelstrata.sources.tables import SCHEMAS
@@ -34,14 +35,11 @@ class RatingsIngest(StreamJob):
 
     def _sinks(self, rating_updates: DataFrame) -> dict[str, DataStreamWriter]:
         values = rating_values(self.settings)
-        judged = (
-            with_provenance(rating_updates, F.col("_metadata.file_name"))
-            .withColumns(values)
-            .withColumn("outcome", update_fault(self.settings))
-            .drop(*values)
-        )
-        accepted = judged.where(F.col("outcome").isNull()).drop("outcome")
-        rejected = judged.where(F.col("outcome").isNotNull())
+        landed = with_provenance(rating_updates, F.col("_metadata.file_name"))
+        typed = with_columns_once(landed, values)
+        checked = typed.withColumn("outcome", update_fault(self.settings)).drop(*values)
+        accepted = checked.where(F.col("outcome").isNull()).drop("outcome")
+        rejected = checked.where(F.col("outcome").isNotNull())
         return {
             "accepted_updates": self._append_to("bronze", "rating_updates", accepted),
             "rejected_updates": self._append_to("quarantine", "rating_updates", rejected),
