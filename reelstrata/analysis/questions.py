@@ -131,7 +131,8 @@ def rating_by_votes_band(catalogue: Catalogue) -> DataFrame:
 
 
 def rating_factors_report(catalogue: Catalogue) -> DataFrame:
-    """All five answers as rows of `section`, `label`, `value` and `n`, in one plan."""
+    """All five answers as rows of `section`, `label`, `value` and `n`."""
+    catalogue = catalogue.with_rated_stored()
 
     def section(answer: DataFrame, label: Column, value="avg_rating", n="n_movies") -> DataFrame:
         return answer.select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import EXACT_SUM_TYPE, exact, rounded_ratio
+from reelstrata.operators.joins import lookup
 from reelstrata.operators.keys import top_per_key, top_rows
 from reelstrata.operators.ranks import cumulative_counts
 from reelstrata.plans.catalogue import Catalogue, per_genre
@@ -45,4 +46,4 @@ def film_standing_in_decade(catalogue: Catalogue) -> DataFrame:
         (F.col("n_before") / F.col("n_total")).alias("share_below"),
         mean.alias("decade_rating"),
     )
-    return films.join(standings, cell).select("tconst", *standings.columns)
+    return lookup(films, standings, cell).select("tconst", *standings.columns)

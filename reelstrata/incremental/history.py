@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from reelstrata.functions.statistics import exact, exact_total, rounded_ratio
 from reelstrata.functions.times import utc_day, utc_month
 from reelstrata.incremental import events
+from reelstrata.operators.columns import per_item
 from reelstrata.operators.keys import first_per_key, top_per_key
-from reelstrata.operators.periods import periods_of_validity, snapshot_diff
+from reelstrata.operators.periods import periods_of_validity, row_changes
 from reelstrata.operators.reports import union_all
 from reelstrata.plans.catalogue import Catalogue, per_genre
 from reelstrata.settings import DEFAULTS, Settings
@@ -23,7 +24,9 @@ def ratings_history(rating_updates: DataFrame, settings: Settings = DEFAULTS) ->
 def genre_ratings_as_of(catalogue: Catalogue, rating_updates: DataFrame) -> DataFrame:
     """The genre ranking as it stood at the end of each month in which a rating was updated."""
     settings = catalogue.settings
-    closings = events.closing_updates(rating_updates, utc_month(F.col("updated_at")), settings)
+    # Spark would infer this filter for the joined branch only. On both, it lets them share a scan.
+    keyed = rating_updates.where(F.col("tconst").isNotNull())
+    closings = events.closing_updates(keyed, utc_month(F.col("updated_at")), settings)
     # A film has at most one row per month here. Its figures from the dump, with no month, go first.
     since, until = F.col("period"), F.col("until")
     figures = union_all([closings, catalogue.ratings]).withColumn(
@@ -39,7 +42,7 @@ def genre_ratings_as_of(catalogue: Catalogue, rating_updates: DataFrame) -> Data
     month = F.col("month_start")
     return (
         spans.withColumn("months", closings.agg(F.collect_set(since)).scalar())
-        .withColumn("month_start", F.explode("months"))
+        .transform(per_item, "months", "month_start")
         .where((since.isNull() | (since <= month)) & (until.isNull() | (month < until)))
         .groupBy(month, "genre")
         .agg(
@@ -75,5 +78,4 @@ def movie_snapshot_diff(
     """The films that the edits add, remove or change. Only edited titles can differ."""
     edits = events.film_edits(title_changes, settings)
     deciding = first_per_key(edits, ["tconst"], events.latest_edit_first())
-    old = movies.join(deciding, "tconst", "left_semi")
-    return snapshot_diff(old, deciding.where("is_film"), "tconst")
+    return row_changes(movies, deciding, "tconst", "is_film")

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from reelstrata.functions.times import microseconds, microseconds_between, time_slot
 from reelstrata.incremental.events import valid_updates
+from reelstrata.operators.joins import lookup
 from reelstrata.operators.running import with_preceding
 from reelstrata.plans.catalogue import Catalogue
 from reelstrata.sources.scratch import materialize
 
 _USUAL_PERCENTILE = 0.95
+# Among fewer moves than this, the percentile could be an anomaly itself.
+_MIN_MOVES = 100
 # Ratings are published to one decimal, so a step of this size can be mere rounding.
 _RATING_STEP = 0.1
 # However quiet a feed is, a change in votes of 1% is not remarkable.
@@ -32,9 +35,9 @@ def rating_moves(catalogue: Catalogue, rating_updates: DataFrame) -> DataFrame:
     dumped = catalogue.ratings.select("tconst", F.struct(*figures).alias("dumped"))
     films = catalogue.films.select("tconst").join(dumped, "tconst", "left")
     elapsed = microseconds_between(F.col("previous.updated_at"), F.col("updated_at"))
+    in_order = with_preceding(hourly, ["tconst"], ["updated_at"], previous=["updated_at", *figures])
     return (
-        with_preceding(hourly, ["tconst"], ["updated_at"], previous=["updated_at", *figures])
-        .join(films, "tconst")
+        lookup(in_order, films, "tconst")
         .select(
             "tconst",
             "updated_at",
@@ -48,12 +51,14 @@ def rating_moves(catalogue: Catalogue, rating_updates: DataFrame) -> DataFrame:
     )
 
 
-def rating_anomalies(catalogue: Catalogue, rating_updates: DataFrame, threshold: float = 5.0) -> DataFrame:
+def rating_anomalies(
+    catalogue: Catalogue, rating_updates: DataFrame, threshold: float = 5.0
+) -> DataFrame:
     """One row per film and `signal` that has a move of at least `threshold` times the usual size.
 
     The signals are 'rating_jump', 'vote_surge' and 'vote_drop'. A row counts the flagged moves and
-    shows the worst of them, with its `score` and a `suspected_cause`. Vote totals cannot fall, so a
-    drop is a 'load_error', as is a surge of a film that also dropped; the rest is
+    shows the worst of them, with its `score` and a `suspected_cause`. Vote totals should not fall,
+    so a drop is a 'load_error', as is a surge of a film that also dropped; the rest is
     'organised_voting'.
     """
     growth = F.log1p("votes_after") - F.log1p("votes_before")
@@ -65,20 +70,15 @@ def rating_anomalies(catalogue: Catalogue, rating_updates: DataFrame, threshold:
             "pace": growth / (1 + F.col("days")),
         }
     )
-    usual = moves.groupBy("magnitude").agg(
-        *[
-            F.greatest(F.percentile_approx(name, _USUAL_PERCENTILE), F.lit(least)).alias(f"usual_{name}")
-            for name, least in (("shift", _RATING_STEP), ("pace", _LEAST_USUAL_GROWTH))
-        ]
-    )
     scores = {
-        "rating_jump": F.col("shift") / F.col("usual_shift"),
-        "vote_surge": F.col("pace") / F.col("usual_pace"),
+        "rating_jump": F.col("shift") / F.greatest("usual.shift", F.lit(_RATING_STEP)),
+        "vote_surge": F.col("pace") / F.greatest("usual.pace", F.lit(_LEAST_USUAL_GROWTH)),
         "vote_drop": -growth / _LEAST_USUAL_GROWTH,
     }
     shown = ["updated_at", "rating_before", "rating_after", "votes_before", "votes_after"]
+    # A 32-bit count has ten orders of magnitude, which bounds the broadcast.
     flagged = (
-        moves.join(usual, "magnitude")
+        moves.join(F.broadcast(_usual_moves(moves)), "magnitude")
         .withColumns(scores)
         .unpivot(["tconst", *shown], list(scores), "signal", "score")
         .where(F.col("score") >= threshold)
@@ -89,3 +89,13 @@ def rating_anomalies(catalogue: Catalogue, rating_updates: DataFrame, threshold:
     is_load_error = has_dropped & (F.col("signal") != "rating_jump")
     cause = F.when(is_load_error, "load_error").otherwise("organised_voting")
     return flagged.select("tconst", "signal", cause.alias("suspected_cause"), "n_moves", "worst.*")
+
+
+def _usual_moves(moves: DataFrame) -> DataFrame:
+    """The `usual` shift and pace per magnitude. One with few moves borrows the best-known one's."""
+    sizes = [F.percentile_approx(name, _USUAL_PERCENTILE, 1000).alias(name) for name in ("shift", "pace")]
+    learned = moves.groupBy("magnitude").agg(F.count("*").alias("n"), F.struct(*sizes).alias("usual"))
+    learned = materialize(learned)
+    borrowed = learned.agg(F.max_by("usual", F.struct("n", "magnitude"))).scalar()
+    usual = F.when(F.col("n") >= _MIN_MOVES, F.col("usual")).otherwise(borrowed)
+    return learned.select("magnitude", usual.alias("usual"))

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import total
+from reelstrata.models.features import film_traits
+from reelstrata.operators.joins import lookup
 from reelstrata.session import run_together
 from reelstrata.sources.scratch import materialize
 
@@ -23,7 +25,8 @@ N_FOLDS = 4
 # A fold for films that are only scored. Its model learns from all the others.
 SCORED_ONLY = N_FOLDS
 
-_KINDS = ("director", "genre", "word")
+_LISTS = ("genre", "word")
+_KINDS = ("director", *_LISTS)
 # A track record starts with this many imaginary films at the mean, which steadies short ones.
 _PRIOR_FILMS = 3.0
 _RIDGE = 0.001
@@ -38,7 +41,7 @@ def hashed_fold() -> Column:
 
 def cross_fit(
     films: DataFrame,
-    traits: DataFrame,
+    credits: DataFrame,
     features: Sequence[str],
     scored_folds: Sequence[int] = range(N_FOLDS),
     classify: bool = False,
@@ -46,13 +49,16 @@ def cross_fit(
     """The films of `scored_folds` with a `prediction`, null only if no other film has a label.
 
     Args:
-        films: `tconst`, its `fold`, the numeric `features`, the `label` to predict and the `outcome`
-            that track records are kept of. The last two may be null.
-        traits: As from `features.film_traits`.
+        films: `tconst`, its `fold`, the arrays `genre` and `word`, the numeric `features`, the
+            `label` to predict and the `outcome` that track records are kept of. The last two may be
+            null. The films are read several times, so they should be stored.
+        credits: Distinct film and director pairs.
         classify: Whether the label is 0 or 1 and the prediction its probability.
     """
     folds = _describe_folds(films)
-    table = materialize(films.join(_track_records(films, traits, folds, scored_folds), "tconst", "left"))
+    records = _track_records(film_traits(films, credits, _LISTS), folds, scored_folds)
+    films = films.drop(*_LISTS)
+    table = materialize(films.join(records, "tconst", "left"))
 
     def predictor(held_out: int) -> Column:
         training = [fold for fold in folds if fold.fold != held_out and fold.n_labels]
@@ -82,12 +88,9 @@ def _describe_folds(films: DataFrame) -> list[Row]:
     return sorted(summary.collect())
 
 
-def _track_records(
-    films: DataFrame, traits: DataFrame, folds: list[Row], scored_folds: Sequence[int]
-) -> DataFrame:
+def _track_records(traits: DataFrame, folds: list[Row], scored_folds: Sequence[int]) -> DataFrame:
     """Per film, its mean track record `<kind>_<fold>` as the model for each scored fold sees it."""
     fold, outcome = F.col("fold"), F.col("outcome")
-    traits = traits.join(films.select("tconst", fold, outcome), "tconst")
     in_fold = [F.when(fold == index, outcome) for index in range(N_FOLDS)]
     records = traits.groupBy("kind", "trait").agg(
         *[F.count(value).alias(f"n_{index}") for index, value in enumerate(in_fold)],
@@ -104,7 +107,7 @@ def _track_records(
         return (visible("sum") + _PRIOR_FILMS * mean) / (visible("n") + _PRIOR_FILMS) - mean
 
     return (
-        traits.join(records, ["kind", "trait"])
+        lookup(traits, records, ["kind", "trait"])
         .withColumns({f"record_{held_out}": record(held_out) for held_out in scored_folds})
         .groupBy("tconst")
         .agg(

@@ -1,11 +1,12 @@
 """What is known of a film apart from its rating, in forms that a model can learn from."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions.parsing import missing_to_null
+from reelstrata.operators.joins import lookup
 
 # Models spend a column on each allowed genre, so the list has to be short.
 _MAX_ALLOWED_GENRES = 1000
@@ -45,15 +46,18 @@ def runtime_features() -> dict[str, Column]:
     return _with_unknown_flag("runtime", F.log(F.col("runtime_minutes") / 100))
 
 
-def film_traits(films: DataFrame, credits: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
-    """Rows of `tconst`, `kind` and `trait`: each item of the `lists`, and each 'director'.
+def film_traits(films: DataFrame, credits: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """Each film once per `trait`: every item of its `lists` columns, and every director.
 
+    The trait's `kind` is the name of its list, or 'director'. The film's other columns come along.
     As rows, traits need no vocabulary, and no film or director can have too many of them.
     """
-    kinds = F.create_map(*[part for kind, items in lists.items() for part in (F.lit(kind), items)])
-    listed = films.select("tconst", F.explode(kinds).alias("kind", "items"))
-    directed = credits.select("tconst", F.lit("director"), "nconst")
-    return listed.select("tconst", "kind", F.explode("items").alias("trait")).union(directed)
+    carried = films.drop(*lists)
+    listed = films.unpivot(carried.columns, list(lists), "kind", "trait")
+    directed = lookup(credits.withColumnRenamed("nconst", "trait"), carried, "tconst")
+    return listed.withColumn("trait", F.explode("trait")).unionByName(
+        directed.withColumn("kind", F.lit("director"))
+    )
 
 
 def _with_unknown_flag(name: str, value: Column) -> dict[str, Column]:

@@ -1,22 +1,23 @@
 """Suggesting a genre from a film's title words, directors, era and length.
 
 The model is naive Bayes, one genre against the rest. It consists of counts, so a film's own labels
-can be taken out exactly: every film is judged by all the others, without folds.
+can be taken out exactly: every film is scored by all the others, without folds.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import total
 from reelstrata.models.evaluation import Evaluated, scorecard
 from reelstrata.models.features import closed_list, film_traits, has_genre, title_words
+from reelstrata.operators.joins import lookup
 from reelstrata.plans.catalogue import Catalogue
 from reelstrata.sources.scratch import materialize
 
 # A trait's counts start with this many imaginary films of average genres. Directors say more about
 # genre than the other traits do, so their own films are believed sooner.
-_PRIOR_FILMS_OF_DIRECTOR = 5.0
 _PRIOR_FILMS = 20.0
+_PRIOR_FILMS_OF_DIRECTOR = 5.0
 _RUNTIME_STEP_MINUTES = 15
 
 
@@ -24,51 +25,65 @@ def suggest_genres(catalogue: Catalogue, allowed_genres: DataFrame) -> Evaluated
     """Every film's likeliest genre in the closed list. The baseline always names the commonest."""
     genres = closed_list(allowed_genres)
     labels = {f"has_{index}": has_genre(genre) for index, genre in enumerate(genres)}
-    n_labels = sum(labels.values(), F.lit(0))
     lists = {
         "word": title_words(),
-        "era": F.array(F.col("decade").cast("string")),
-        "length": F.array(F.floor(F.col("runtime_minutes") / _RUNTIME_STEP_MINUTES).cast("string")),
+        "era": _one_trait(F.col("decade")),
+        "length": _one_trait(F.floor(F.col("runtime_minutes") / _RUNTIME_STEP_MINUTES)),
     }
-    columns = labels | {"n_labels": n_labels, "is_labelled": F.least(n_labels, F.lit(1))} | lists
-    films = materialize(catalogue.films.withColumns(columns).select("tconst", "genres", *columns))
-    counted = ["is_labelled", *labels]
-    overall = films.agg(*[total(name).alias(name) for name in counted]).first()
-
-    def usual_share(label: str) -> Column:
-        """The share of the other labelled films that have the genre, kept off 0 and 1."""
-        n_others = overall.is_labelled - F.col("is_labelled")
-        return (overall[label] - F.col(label) + 0.5) / (n_others + 1)
-
-    def trait_share(label: str) -> Column:
-        """The same share among the other films with the trait."""
-        prior = F.when(F.col("kind") == "director", _PRIOR_FILMS_OF_DIRECTOR).otherwise(_PRIOR_FILMS)
-        n_others = F.col("trait_is_labelled") - F.col("is_labelled")
-        return (F.col(f"trait_{label}") - F.col(label) + prior * usual_share(label)) / (n_others + prior)
-
-    traits = film_traits(films, catalogue.credits, {kind: F.col(kind) for kind in lists})
-    traits = traits.fillna({"trait": "unknown"}).join(films.drop(*lists), "tconst")
-    counts = traits.groupBy("kind", "trait").agg(*[F.sum(name).alias(f"trait_{name}") for name in counted])
-    # Each trait's log-odds already hold the usual ones, which must count once in the sum.
-    scores = [
-        F.sum(_log_odds(trait_share(label))) - (F.count("*") - 1) * _log_odds(F.max(usual_share(label)))
-        for label in labels
-    ]
-    best = F.get(F.lit(genres).cast("array<string>"), F.array_position("scores", F.array_max("scores")).cast("int") - 1)
+    films = materialize(
+        catalogue.films.withColumns(labels | lists)
+        .withColumn("n_labels", sum(map(F.col, labels), F.lit(0)))
+        .withColumn("is_labelled", F.least("n_labels", F.lit(1)))
+        .select("tconst", "genres", "n_labels", "is_labelled", *labels, *lists)
+    )
+    overall = films.agg(*[total(name).alias(name) for name in ("is_labelled", *labels)]).first()
+
+    traits = film_traits(films.drop("genres"), catalogue.credits, list(lists))
+    scores = [F.col(f"for_{label}") + F.log(_odds(_usual_share(label, overall))) for label in labels]
+    best_index = F.array_position("scores", F.array_max("scores")).cast("int") - 1
+    best = F.get(F.lit(genres).cast("array<string>"), best_index)
+    has_teachers = F.col("is_labelled") < overall.is_labelled
     suggested = materialize(
-        traits.join(counts, ["kind", "trait"])
-        .groupBy("tconst", "genres", "n_labels", "is_labelled")
-        .agg(F.array(*scores).cast("array<double>").alias("scores"))
-        .withColumn("suggested_genre", F.when(F.col("is_labelled") < overall.is_labelled, best))
-        .drop("scores")
+        films.join(_evidence(traits, list(labels), overall), "tconst")
+        .withColumn("scores", F.array(*scores).cast("array<double>"))
+        .select("tconst", "genres", "n_labels", F.when(has_teachers, best).alias("suggested_genre"))
     )
 
     hit_rate = F.avg(F.array_contains("genres", F.col("suggested_genre")).cast("int"))
     commonest = max((overall[label] for label in labels), default=0)
     baseline = F.try_divide(F.lit(commonest), F.lit(overall.is_labelled))
     quality = scorecard(suggested.where(F.col("n_labels") > 0), "hit_rate", hit_rate, baseline)
-    return Evaluated(suggested.select("tconst", "n_labels", "suggested_genre"), quality)
+    return Evaluated(suggested.drop("genres"), quality)
+
+
+def _evidence(traits: DataFrame, labels: list[str], overall: Row) -> DataFrame:
+    """Per film, `for_<label>`: by how much its traits together raise the genre's log-odds."""
+    counts = traits.groupBy("kind", "trait").agg(
+        *[F.sum(name).alias(f"n_{name}") for name in ("is_labelled", *labels)]
+    )
+    prior = F.when(F.col("kind") == "director", _PRIOR_FILMS_OF_DIRECTOR).otherwise(_PRIOR_FILMS)
+    n_others = F.col("n_is_labelled") - F.col("is_labelled") + F.col("prior")
+
+    def shift(label: str) -> Column:
+        usual = _usual_share(label, overall)
+        with_trait = (F.col(f"n_{label}") - F.col(label) + F.col("prior") * usual) / n_others
+        return F.log(_odds(with_trait) / _odds(usual))
+
+    return (
+        lookup(traits, counts.withColumn("prior", prior), ["kind", "trait"])
+        .groupBy("tconst")
+        .agg(*[F.sum(shift(label)).alias(f"for_{label}") for label in labels])
+    )
+
+
+def _usual_share(label: str, overall: Row) -> Column:
+    """The share of the other labelled films that have the genre, kept off 0 and 1."""
+    return (overall[label] + 0.5 - F.col(label)) / (overall.is_labelled + 1.0 - F.col("is_labelled"))
+
+
+def _odds(share: Column) -> Column:
+    return share / (1 - share)
 
 
-def _log_odds(share: Column) -> Column:
-    return -F.log(1 / share - 1)
+def _one_trait(value: Column) -> Column:
+    return F.array(F.coalesce(value.cast("string"), F.lit("unknown")))

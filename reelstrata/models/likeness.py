@@ -21,21 +21,23 @@ def film_segments(catalogue: Catalogue, n_segments: int = 8, seed: int = 1) -> D
     films = fully_described(catalogue.relevant).withColumn("log_votes", F.log1p("num_votes"))
     films = materialize(films.select("tconst", *axes))
     spreads = [F.struct(F.avg(axis), F.when(varies(F.col(axis)), F.stddev_pop(axis))) for axis in axes]
-    n_films, *spreads = films.agg(F.count("*"), *spreads).first()
+    spreads = films.agg(*spreads).first()
 
     def standardised(axis: str, mean: float | None, deviation: float | None) -> Column:
         return (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
 
     points = films.withColumns({axis: standardised(axis, *spread) for axis, spread in zip(axes, spreads)})
     points = points.withColumn("features", array_to_vector(F.array(*axes)))
-    if n_films:
+    if any(deviation for _, deviation in spreads):
         k_means = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
         points = k_means.fit(points).transform(points)
     else:
         points = points.withColumn("segment", F.lit(0))
     centres = points.groupBy("segment").agg(*[F.avg(axis).alias(f"mean_{axis}") for axis in axes])
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in axes))
-    return points.join(centres, "segment").select("tconst", "segment", distance.alias("distance"))
+    # One row per segment, whatever the number of films.
+    placed = points.join(F.broadcast(centres), "segment")
+    return placed.select("tconst", "segment", distance.alias("distance"))
 
 
 def similar_films(catalogue: Catalogue, k: int = 5) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelstrata.functions.ranges import Bounds
 from reelstrata.models.cross_fitting import SCORED_ONLY, cross_fit, hashed_fold
 from reelstrata.models.evaluation import Evaluated, roc_area, scorecard
-from reelstrata.models.features import film_traits, runtime_features, title_words, year_features
+from reelstrata.models.features import runtime_features, title_words, year_features
 from reelstrata.plans.catalogue import Catalogue
 from reelstrata.sources.scratch import materialize
 
@@ -22,11 +22,16 @@ def rating_forecast(catalogue: Catalogue, first_new_year: int = 2015) -> Evaluat
     learned = F.when(is_old, rating)
     fold = F.when(is_old, hashed_fold()).otherwise(SCORED_ONLY)
     features = year_features() | runtime_features()
-    films, traits = _prepare(
-        catalogue, catalogue.rated.where(is_old | is_scored), features, learned, learned, fold, rating
+    films = _stored(
+        catalogue.rated.where(is_old | is_scored),
+        average_rating=rating,
+        label=learned,
+        outcome=learned,
+        fold=fold,
+        **features,
     )
     predicted = _clamped(F.col("prediction"), catalogue.settings.ratings).alias("predicted_rating")
-    scored = cross_fit(films, traits, list(features), [SCORED_ONLY]).select("tconst", rating, predicted)
+    scored = cross_fit(films, catalogue.credits, list(features), [SCORED_ONLY]).select("tconst", rating, predicted)
 
     def error(guess: str) -> Column:
         return F.sqrt(F.avg((F.col(guess) - rating) ** 2))
@@ -44,16 +49,15 @@ def high_rating_classifier(catalogue: Catalogue, high_rating: float = 7.0) -> Ev
     rating = F.col("average_rating")
     is_high = F.when(F.col("num_votes") >= catalogue.settings.vote_floor, rating >= high_rating)
     features = year_features() | runtime_features()
-    films, traits = _prepare(
-        catalogue,
+    films = _stored(
         catalogue.films.join(catalogue.ratings, "tconst", "left"),
-        features,
-        is_high.cast("double"),
-        rating,
-        hashed_fold(),
-        is_high.alias("is_high"),
+        is_high=is_high,
+        label=is_high.cast("double"),
+        outcome=rating,
+        fold=hashed_fold(),
+        **features,
     )
-    scored = cross_fit(films, traits, list(features), classify=True).select(
+    scored = cross_fit(films, catalogue.credits, list(features), classify=True).select(
         "tconst", "is_high", F.col("prediction").alias("probability")
     )
     return Evaluated(scored, roc_area(scored, "is_high", "probability"))
@@ -66,11 +70,16 @@ def runtime_imputation(catalogue: Catalogue) -> Evaluated:
     guesses the median.
     """
     runtime, features = F.col("runtime_minutes"), year_features()
-    films, traits = _prepare(
-        catalogue, catalogue.films, features, F.log(runtime), F.log(runtime), hashed_fold(), runtime
+    films = _stored(
+        catalogue.films,
+        runtime_minutes=runtime,
+        label=F.log(runtime),
+        outcome=F.log(runtime),
+        fold=hashed_fold(),
+        **features,
     )
     estimate = _clamped(F.exp("prediction"), catalogue.settings.runtimes)
-    scored = cross_fit(films, traits, list(features)).select(
+    scored = cross_fit(films, catalogue.credits, list(features)).select(
         "tconst",
         runtime,
         estimate.alias("estimated_minutes"),
@@ -86,21 +95,12 @@ def runtime_imputation(catalogue: Catalogue) -> Evaluated:
     return Evaluated(scored, quality)
 
 
-def _prepare(
-    catalogue: Catalogue,
-    films: DataFrame,
-    features: dict[str, Column],
-    label: Column,
-    outcome: Column,
-    fold: Column,
-    shown: Column,
-) -> tuple[DataFrame, DataFrame]:
-    """The stored films and their traits, as `cross_fit` takes them. `shown` is carried along."""
-    columns = features | {"label": label, "outcome": outcome, "fold": fold, "words": title_words()}
-    stored = materialize(films.withColumns(columns).select("tconst", shown, "genres", *columns))
-    traits = film_traits(stored, catalogue.credits, {"genre": F.col("genres"), "word": F.col("words")})
-    return stored.drop("genres", "words"), traits
+def _stored(films: DataFrame, **columns: Column) -> DataFrame:
+    """The films' keys, lists and the given columns, stored as `cross_fit` takes them."""
+    columns |= {"genre": F.col("genres"), "word": title_words()}
+    return materialize(films.withColumns(columns).select("tconst", *columns))
 
 
 def _clamped(value: Column, bounds: Bounds) -> Column:
-    return F.when(value < bounds.low, bounds.low).when(value > bounds.high, bounds.high).otherwise(value)
+    inside = F.least(F.greatest(value, F.lit(bounds.low)), F.lit(bounds.high))
+    return F.when(value.isNotNull(), inside)

@@ -1,4 +1,4 @@
-"""Adding costly columns to rows that are then filtered on them."""
+"""Using costly columns without having the optimizer copy them into filters."""
 
 from collections.abc import Mapping
 
@@ -14,3 +14,11 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def per_item(rows: DataFrame, array: str, item: str) -> DataFrame:
+    """Each row once for each known item of the array column, which is added as `item`.
+
+    From a plain `explode`, Spark infers a filter that computes the array two more times.
+    """
+    return rows.withColumn(item, F.explode_outer(array)).where(F.col(item).isNotNull())

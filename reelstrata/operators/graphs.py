@@ -2,7 +2,7 @@
 
 The links themselves are never listed: a team of k would make k * (k - 1) of them. Values travel
 from members to their teams and back, so a step costs two aggregations of the roster. Those combine
-before their shuffles, and adaptive execution splits the joins of a hub or a huge team.
+before their shuffles, and the joins split a hub or a huge team over several tasks.
 """
 
 from itertools import count
@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstrata.operators.joins import lookup
 from reelstrata.operators.reports import union_all
 from reelstrata.sources.scratch import materialize, materialize_and_measure
 
@@ -33,7 +34,7 @@ class TeamGraph:
             F.sum(weight).alias("n_projects"),
         )
         slots = teams.groupBy("team").agg(F.min("seat").alias("slot"))
-        shared = teams.join(slots, "team").join(members, "member")
+        shared = lookup(lookup(teams, slots, "team"), members, "member")
         private = members.withColumn("slot", -1 - F.col("node"))
         self._routes = materialize(
             union_all([shared.select("node", "slot", weight, "link_weight"), private])
@@ -49,20 +50,21 @@ class TeamGraph:
         """
         shared = self._routes.where(~self._is_private)
         captains = shared.groupBy("slot").agg(F.min("node").alias("b"))
-        edges, n_edges = _store_edges(shared.join(captains, "slot").withColumnRenamed("node", "a"))
+        spokes = lookup(shared, captains, "slot").withColumnRenamed("node", "a")
+        edges, n_edges = _store_edges(spokes)
         merges = []
         while n_edges:
             merged_into = _nearby_minimum(edges)
             merges.append(merged_into)
             for end in ("a", "b"):
-                edges = edges.join(merged_into.toDF(end, "into"), end)
+                edges = lookup(edges, merged_into.toDF(end, "into"), end)
                 edges = edges.drop(end).withColumnRenamed("into", end)
             edges, n_edges = _store_edges(edges)
 
         # Following the merges backwards keeps each join as small as the graph of its pass.
         labels = edges.toDF("node", "component")
         for merged_into in reversed(merges):
-            labels = merged_into.join(labels.toDF("into", "component"), "into", "left")
+            labels = lookup(merged_into, labels.toDF("into", "component"), "into", "left")
             labels = labels.select("node", F.coalesce("component", "into").alias("component"))
         return self._members.join(labels, "node").drop("node")
 
@@ -79,8 +81,8 @@ class TeamGraph:
             # Links go both ways, so a level touches no level older than the one before it.
             reached = found[-1].where(hops >= depth - 1)
             for level in range(depth, depth + _STEPS_PER_JOB):
-                leaving = reached.join(routes, "node").where(self._is_private | (hops == level))
-                arriving = leaving.groupBy("slot").agg(onward).join(routes, "slot")
+                leaving = lookup(routes, reached, "node").where(self._is_private | (hops == level))
+                arriving = lookup(routes, leaving.groupBy("slot").agg(onward), "slot")
                 reached = arriving.groupBy("node").agg(F.min(hops).alias("hops"))
             newly_found, farthest = materialize_and_measure(reached.where(hops > depth), F.max(hops))
             found.append(newly_found)
@@ -126,8 +128,9 @@ class TeamGraph:
         ones = [F.lit(1.0).alias(name) for name in ("rank", "earlier", "momentum")]
         state = self._members.select("node", *ones)
         for n_steps in range(1, max_steps + 1):
-            in_slots = state.join(outward, "node").groupBy("slot").agg(*at_slot)
-            state = in_slots.join(inward, "slot").groupBy("node").agg(*at_node).select(*next_state)
+            in_slots = lookup(outward, state, "node").groupBy("slot").agg(*at_slot)
+            state = lookup(inward, in_slots, "slot").groupBy("node").agg(*at_node)
+            state = state.select(*next_state)
             if n_steps % _STEPS_PER_JOB == 0:
                 state, error = materialize_and_measure(state, F.max("error"))
                 if error is None or error < tolerance:
@@ -149,4 +152,4 @@ def _nearby_minimum(edges: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("via", F.xxhash64("via")).alias("via"))
     )
-    return moves.join(moves.toDF("via", "into"), "via").select("node", "into")
+    return lookup(moves, moves.toDF("via", "into"), "via").select("node", "into")

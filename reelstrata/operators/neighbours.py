@@ -12,6 +12,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The curve tells apart coordinates that differ by 2**-12.
 _CELLS_PER_UNIT = 2**12
 _CURVE_BITS = 60
+# The number of the file that holds all points along the first curve.
+_COMMON_FILE = 0
 
 
 def nearest_neighbours(
@@ -38,21 +41,22 @@ def nearest_neighbours(
     Z-order curves (Chan, 1998), and a point is compared with the `reach` points on either side of it.
     More curves or a longer reach find more of the true neighbours.
     """
-    points = materialize(points.select("id", *axes, "tags"))
-    tags = F.col("tags")
-    one_fewer = F.transform(tags, lambda tag: F.xxhash64(F.sort_array(F.array_remove(tags, tag))))
-    files = F.concat(F.array(F.lit(None), F.xxhash64(F.sort_array(tags))), one_fewer)
-    positions = F.array(*[_z_order(axes, shift=curve / n_curves) for curve in range(n_curves)])
-    order = ["curve", "file", "position", "id"]
-    # A sorted partition may be tiny, so any k + 1 points are on offer everywhere as a last resort.
-    spares = points.orderBy("id").limit(k + 1).toArrow()
+    positions = F.array(*[_z_order(axes, shift=index / n_curves) for index in range(n_curves)])
+    described = ["id", *axes, "tags"]
+    points = materialize(points.select(*described, positions.alias("positions")))
+    tags, curve = F.sort_array("tags"), F.col("curve")
+    one_fewer = F.transform(tags, lambda tag: F.xxhash64(curve, F.array_remove(tags, tag)))
+    files = F.concat(F.array(curve + _COMMON_FILE, F.xxhash64(curve, tags)), one_fewer)
+    order = ["file", "position", "id"]
+    # A batch may hold only a sliver of a file, so any k + 1 points are on offer as a last resort.
+    spares = points.select(*described).orderBy("id").limit(k + 1).toArrow()
     id_type = points.schema["id"].dataType.simpleString()
     candidates = (
-        points.select("*", F.posexplode(positions).alias("curve", "position"))
+        points.select(*described, F.posexplode("positions").alias("curve", "position"))
         .withColumn("file", F.explode(files))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select(*points.columns)
+        .select("file", *described)
         .mapInArrow(
             partial(_best_in_reach, axes=list(axes), k=k, reach=reach, spares=spares),
             f"id {id_type}, neighbour {id_type}, distance double",
@@ -76,36 +80,40 @@ def _z_order(axes: Sequence[str], shift: float) -> Column:
 def _best_in_reach(
     batches: Iterator[pa.RecordBatch], axes: list[str], k: int, reach: int, spares: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    """For each row of a sorted partition, its `k` nearest among the rows around it and the spares."""
+    """For each row of a sorted partition, its `k` nearest among the rows around it in its file."""
     for batch in batches:
-        n_rows = batch.num_rows
-        table = pa.concat_tables([pa.table(batch).cast(spares.schema), spares]).combine_chunks()
-        ids = table["id"].chunk(0)
-        point_no = ids.dictionary_encode().indices.to_numpy()
-
-        around = np.clip(np.arange(n_rows)[:, None] + np.arange(-reach, reach + 1), 0, n_rows - 1)
-        spare_rows = np.broadcast_to(np.arange(n_rows, table.num_rows), (n_rows, spares.num_rows))
-        # A point is in a batch once per file; sorting by point shows up the repeats.
-        others = np.sort(point_no[np.hstack([around, spare_rows])], axis=1)
-        unusable = others == point_no[:n_rows, None]
-        unusable[:, 1:] |= others[:, 1:] == others[:, :-1]
-        others = np.unique(point_no, return_index=True)[1][others]
-
-        squared = np.where(unusable, np.inf, 0.0)
-        for word in _tag_bits(table["tags"].chunk(0)):
-            squared += np.bitwise_count(word[:n_rows, None] ^ word[others])
-        for axis in axes:
-            values = table[axis].to_numpy()
-            squared += (values[:n_rows, None] - values[others]) ** 2
-
-        best = np.argpartition(squared, min(k, squared.shape[1]) - 1, axis=1)[:, :k]
-        row, column = np.repeat(np.arange(n_rows), best.shape[1]), best.ravel()
-        found = np.isfinite(squared[row, column])
-        row, column = row[found], column[found]
-        yield pa.record_batch(
-            [ids.take(row), ids.take(others[row, column]), np.sqrt(squared[row, column])],
-            names=["id", "neighbour", "distance"],
-        )
+        files = batch["file"].to_numpy()
+        yield _nearest_rows(batch, files, axes, k, reach)
+        in_common_file = batch.filter(pa.array(files == _COMMON_FILE))
+        if 0 < in_common_file.num_rows <= k:
+            few = pa.table(in_common_file).select(spares.column_names).cast(spares.schema)
+            others = spares.filter(pc.invert(pc.is_in(spares["id"], few["id"].combine_chunks())))
+            (together,) = pa.concat_tables([few, others]).combine_chunks().to_batches()
+            yield _nearest_rows(together, np.zeros(len(together)), axes, k, len(together))
+
+
+def _nearest_rows(
+    points: pa.RecordBatch, files: np.ndarray, axes: list[str], k: int, reach: int
+) -> pa.RecordBatch:
+    def around(values: np.ndarray) -> np.ndarray:
+        return sliding_window_view(np.pad(values, reach), 2 * reach + 1)
+
+    run_no = np.cumsum(np.r_[True, files[1:] != files[:-1]])
+    squared = np.where(around(run_no) == run_no[:, None], 0.0, np.inf)
+    squared[:, reach] = np.inf
+    for word in _tag_bits(points["tags"]):
+        squared += np.bitwise_count(around(word) ^ word[:, None])
+    for axis in axes:
+        values = points[axis].to_numpy()
+        squared += (around(values) - values[:, None]) ** 2
+
+    best = np.argpartition(squared, min(k, 2 * reach), axis=1)[:, :k]
+    row, choice = np.nonzero(np.isfinite(np.take_along_axis(squared, best, axis=1)))
+    column, ids = best[row, choice], points["id"]
+    return pa.record_batch(
+        [ids.take(row), ids.take(row + column - reach), np.sqrt(squared[row, column])],
+        names=["id", "neighbour", "distance"],
+    )
 
 
 def _tag_bits(tags: pa.ListArray) -> np.ndarray:

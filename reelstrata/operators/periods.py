@@ -1,4 +1,4 @@
-"""Turning timed readings into periods of validity, and comparing two snapshots of a table."""
+"""Change over time: readings as periods of validity, and what edits do to a table."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -60,15 +60,19 @@ def _join_runs(pieces: DataFrame, key: str, value: str, latest: Sequence[str]) -
     )
 
 
-def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The keys that were 'added', 'removed' or 'changed', the latter with their changed columns."""
+def row_changes(old: DataFrame, edits: DataFrame, key: str, is_present: str) -> DataFrame:
+    """The keys that the edits have 'added', 'removed' or 'changed', and in which columns.
+
+    `edits` holds at most one row per key: its new values, and whether it `is_present` afterwards.
+    Null equals null, and differs from any value.
+    """
     compared = [name for name in old.columns if name != key]
     before, after = F.col("before"), F.col("after")
     differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in compared]
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     return (
-        old.select(key, F.struct(*compared).alias("before"))
-        .join(new.select(key, F.struct(*compared).alias("after")), key, "full")
+        edits.select(key, F.when(F.col(is_present), F.struct(*compared)).alias("after"))
+        .join(old.select(key, F.struct(*compared).alias("before")), key, "left")
         .where(~before.eqNullSafe(after))
         .select(
             key,

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstrata.functions.parsing import list_items
+from reelstrata.operators.columns import per_item
+from reelstrata.operators.joins import lookup
 from reelstrata.plans import gold, silver
 from reelstrata.settings import DEFAULTS, Settings
+from reelstrata.sources.scratch import materialize
 from reelstrata.sources.tables import TableFolder, Tables
 
 
@@ -55,7 +58,13 @@ class Catalogue(ABC):
 
     def per_director(self, films: DataFrame) -> DataFrame:
         """Each of the films once for each of its directors."""
-        return films.join(self.credits, "tconst")
+        return lookup(self.credits, films, "tconst")
+
+    def with_rated_stored(self) -> "Catalogue":
+        """The same catalogue with `rated` joined once and stored, for asking several questions."""
+        stored = type(self)(self._tables, self.settings)
+        stored.rated = materialize(self.rated)
+        return stored
 
 
 class BronzeCatalogue(Catalogue):
@@ -85,7 +94,7 @@ class BronzeCatalogue(Catalogue):
 
 
 class GoldCatalogue(Catalogue):
-    """Reads the five stored gold tables, whose buckets let joins on the film key skip the shuffle."""
+    """Reads the five stored gold tables, where films, ratings and genres join without a shuffle."""
 
     @cached_property
     def films(self) -> DataFrame:
@@ -109,5 +118,4 @@ class GoldCatalogue(Catalogue):
 
 def per_genre(films: DataFrame) -> DataFrame:
     """Each of the films once for each of its genres."""
-    # From a plain `explode` Spark infers a filter that would split every list two more times.
-    return films.withColumn("genre", F.explode_outer("genres")).where(F.col("genre").isNotNull())
+    return per_item(films, "genres", "genre")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstrata.operators.joins import lookup
 from reelstrata.operators.ranks import cumulative_counts, value_counts
 from reelstrata.operators.running import numbered
 from reelstrata.plans.catalogue import Catalogue
@@ -17,7 +18,7 @@ def wide_films(catalogue: Catalogue) -> DataFrame:
     # Only the names that make up the film's one output field are collected.
     named = F.sort_array(F.collect_list(F.when(name.isNotNull(), F.struct("nconst", name))))
     directors = (
-        catalogue.credits.join(catalogue.names, "nconst", "left")
+        lookup(catalogue.credits, catalogue.names, "nconst", "left")
         .groupBy("tconst")
         .agg(F.count("*").alias("n_directors"), named["primary_name"].alias("names"))
     )
@@ -51,9 +52,8 @@ def chart(catalogue: Catalogue) -> DataFrame:
     films = catalogue.rated.select("tconst", "primary_title", "average_rating", "num_votes")
     n_higher = F.col("n_total") - F.col("n_before") - F.col("n")
     ranks = cumulative_counts(value_counts(films, [], "average_rating"), [], "average_rating")
-    ranked = films.join(
-        ranks.select("average_rating", (n_higher + 1).alias("rating_rank")), "average_rating"
-    )
+    ranks = ranks.select("average_rating", (n_higher + 1).alias("rating_rank"))
+    ranked = lookup(films, ranks, "average_rating")
     order = [F.desc("average_rating"), F.desc("num_votes"), "tconst"]
     return numbered(ranked, order, "chart_position").select(
         "chart_position", "rating_rank", *films.columns

@@ -19,18 +19,21 @@ from reelstrata.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Layer:
-    """A layer's name and its tables, each with the key that it is joined on."""
+    """A layer's name and its tables, each with the key that it is joined on.
+
+    Tables are bucketed by that key, except the `unbucketed` ones, where one key could fill a bucket.
+    """
 
     name: str
     keys: Mapping[str, str]
-    bucketed: bool = True
+    unbucketed: tuple[str, ...]
 
     def store(self, warehouse: Warehouse, tables: Tables, run: int) -> dict[str, DataFrame]:
         """Replace some of the layer's tables, side by side, and return them as stored."""
         warehouse.create_layer(self.name)
 
         def replace(table: str) -> DataFrame:
-            key = self.keys[table] if self.bucketed else None
+            key = None if table in self.unbucketed else self.keys[table]
             return warehouse.replace(self.name, table, tables[table], number=run, bucket_by=key)
 
         stored = run_together(warehouse.spark, [partial(replace, table) for table in tables])
@@ -81,8 +84,11 @@ class Layer:
         return stack("table_name", counts)
 
 
-# Bronze is not bucketed: its keys still repeat, so one of them could fill a bucket.
-BRONZE = Layer("bronze", {dump.table: dump.key for dump in DUMPS}, bucketed=False)
+BRONZE = Layer(
+    "bronze",
+    {dump.table: dump.key for dump in DUMPS},
+    unbucketed=tuple(dump.table for dump in DUMPS),
+)
 SILVER = Layer(
     "silver",
     {
@@ -92,6 +98,7 @@ SILVER = Layer(
         "movie_director_bridge": "tconst",
         "names": "nconst",
     },
+    unbucketed=("movie_director_bridge",),
 )
 GOLD = Layer(
     "gold",
@@ -102,6 +109,7 @@ GOLD = Layer(
         "bridge_movie_director": "tconst",
         "fact_movie_ratings": "tconst",
     },
+    unbucketed=("bridge_movie_director",),
 )
 LAYERS = (BRONZE, SILVER, GOLD)
 

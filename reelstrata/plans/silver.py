@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions.parsing import list_items, missing_to_null, read_decimal, read_integer
+from reelstrata.operators.joins import lookup
 from reelstrata.operators.keys import deduplicate
 from reelstrata.plans.layers import BRONZE, SILVER, next_run
 from reelstrata.settings import DEFAULTS, Settings
@@ -79,7 +80,7 @@ def directing_credits(title_crew: DataFrame) -> DataFrame:
 
 def director_bridge(title_crew: DataFrame, films: DataFrame) -> DataFrame:
     """Film and director pairs of the films that survived cleaning."""
-    return directing_credits(title_crew).join(films, "tconst", "left_semi")
+    return lookup(directing_credits(title_crew), films, "tconst", "left_semi")
 
 
 def names(name_basics: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelstrata.functions.parsing import missing_to_null
 from reelstrata.functions.ranges import Bounds
 from reelstrata.functions.statistics import total
+from reelstrata.operators.joins import lookup
 from reelstrata.operators.reports import stack
 from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources.tables import Tables
@@ -62,5 +63,5 @@ def twin_films(dim_movie: DataFrame) -> DataFrame:
     groups = films.groupBy(*same_film).agg(
         F.min("tconst").alias("group_tconst"), F.count("*").alias("group_size")
     )
-    twins = films.join(groups.where(F.col("group_size") > 1), same_film)
+    twins = lookup(films, groups.where(F.col("group_size") > 1), same_film)
     return twins.select(*films.columns, "group_tconst", "group_size")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import total
+from reelstrata.operators.joins import lookup
 from reelstrata.operators.keys import first_per_key
 from reelstrata.operators.reports import stack, union_all
 from reelstrata.plans import silver
@@ -69,20 +70,29 @@ def quarantine(
 
 
 def _rejects(rows: DataFrame, values: Mapping[str, Column], fault: Column) -> DataFrame:
+    # Most keys have one good row. Only the others are worth comparing by all their columns.
+    troubled = (
+        rows.withColumns(values)
+        .groupBy("tconst")
+        .agg(((F.count("*") > 1) | (F.count(fault) > 0)).alias("loses_rows"))
+        .where("loses_rows")
+    )
     # Copies are counted and each key's survivor is found before any shuffle by key. Numbering all
     # rows of a key in a window would be shorter, but would put a hot key into one task.
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
-    versions = versions.withColumn("raw", F.struct(*rows.columns))
-    order = [*map(F.asc_nulls_last, values), "raw"]
-    survivors = first_per_key(versions.withColumns(values), ["tconst"], order).select(
-        "tconst", F.col("raw").alias("survivor"), fault.alias("fault")
+    versions = (
+        lookup(rows, troubled, "tconst", "left_semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("n_copies"))
     )
-    survives = F.col("raw") == F.col("survivor")
+    version = F.struct(*versions.columns)
+    typed = versions.withColumn("survivor", version).withColumns(values)
+    survivors = first_per_key(typed, ["tconst"], [*map(F.asc_nulls_last, values), "survivor"])
+    survives = version == F.col("survivor")
     n_duplicates = F.col("n_copies") - survives.cast("int")
     n_faulty = (survives & F.col("fault").isNotNull()).cast("bigint")
     reasons = F.stack(F.lit(2), F.lit("duplicate"), n_duplicates, "fault", n_faulty)
     return (
-        versions.join(survivors, "tconst")
+        lookup(versions, survivors.select("tconst", "survivor", fault.alias("fault")), "tconst")
         .select(*rows.columns, reasons.alias("reason", "n_rows"))
         .where(F.col("n_rows") > 0)
     )

@@ -6,10 +6,11 @@ lines*: rows of `line_no` and `line_text`, whose other columns say which file th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import total
+from reelstrata.operators.joins import lookup
 from reelstrata.sources.dumps import DUMPS, Dump
 from reelstrata.sources.scratch import materialize
 
@@ -84,8 +85,7 @@ def fields_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("line_no").alias("header_no"), positions.alias("positions")
     )
     body = (
-        lines.where(~F.col("line_text").rlike(_BLANK_LINE))
-        .join(headers, file_keys)
+        lookup(lines.where(~F.col("line_text").rlike(_BLANK_LINE)), headers, file_keys)
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", F.split("line_text", "\t"))
     )
@@ -109,7 +109,6 @@ def validate_files(lines: DataFrame) -> DataFrame:
     shapes = lines.groupBy(*file_keys, is_blank.alias("is_blank"), n_fields.alias("n_fields")).agg(
         F.count("*").alias("n_lines"), F.min(F.struct("line_no", "line_text")).alias("first_line")
     )
-    headers = shapes.groupBy(*file_keys).agg(F.min("first_line").alias("header"))
     names = F.split("header.line_text", "\t")
     n_later = F.col("n_lines") - (F.col("first_line") == F.col("header")).cast("int")
     is_row, surplus = ~F.col("is_blank"), F.col("n_fields") - F.size(names)
@@ -120,7 +119,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
         "n_long": is_row & (surplus > 0),
     }
     files = (
-        shapes.join(headers, file_keys)
+        shapes.withColumn("header", F.min("first_line").over(Window.partitionBy(*file_keys)))
         .groupBy(*file_keys, "header")
         .agg(*[total(F.when(counted, n_later)).alias(name) for name, counted in counts.items()])
     )

@@ -2,22 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from reelstrata.operators.keys import Order, first_per_key
+from reelstrata.operators.reports import union_all
 from reelstrata.sources.warehouse import Version, Warehouse
 
 # Batches that may wait for compaction, which bounds the folders that one read lists.
 _MAX_PENDING_BATCHES = 32
 
 
-def is_next_batch(batch: int, last_applied: int) -> bool:
-    """True for the batch that is due, and false for one already applied. A gap is an error."""
-    if batch > last_applied + 1:
-        raise ValueError(f"batch {batch} cannot be applied before batch {last_applied + 1}")
-    return batch > last_applied
-
-
 class MergedTable:
     """A table of one row per key, where an arriving row wins if it is first in `precedence`.
 
@@ -47,10 +41,9 @@ class MergedTable:
         if not warehouse.versions(*self._copies):
             warehouse.write(*self._copies, starting_rows, 0)
 
-    @property
-    def last_batch(self) -> int:
-        """The number of the last batch that was stored in full."""
-        return self._parts()[-1].number
+    def awaits(self, batch: int) -> bool:
+        """Whether the batch has yet to be merged."""
+        return _is_next_batch(batch, self._parts()[-1].number)
 
     def merge(self, batch: int, rows: DataFrame, only: DataFrame | None = None) -> None:
         """Update known keys and insert new ones. A batch that was merged before is skipped.
@@ -58,7 +51,7 @@ class MergedTable:
         `only` holds, once each, the keys that may enter. It is joined after the batch has shrunk to
         a row per key, so a hot key cannot crowd the join.
         """
-        if not is_next_batch(batch, self.last_batch):
+        if not self.awaits(batch):
             return
         best = first_per_key(rows.select(*self._columns), self._keys, self._precedence)
         if only is not None:
@@ -102,3 +95,52 @@ class MergedTable:
 
         copy = stored(self._copies)[-1]
         return [copy, *[batch for batch in stored(self._batches) if batch.number > copy.number]]
+
+
+class RunningSummary:
+    """A small table of aggregates per key that each batch adds to, published after every batch.
+
+    The `aggregates` must be able to take their own results as input, as sums and maxima can.
+    `starting_rows` are summarised as batch 0, unless the table exists already.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        layer: str,
+        name: str,
+        keys: Sequence[str],
+        aggregates: Sequence[Column],
+        starting_rows: DataFrame,
+    ):
+        self._warehouse = warehouse
+        self._table = (layer, name)
+        self._keys = keys
+        self._aggregates = aggregates
+        if not warehouse.versions(*self._table):
+            self._publish(0, starting_rows)
+
+    def awaits(self, batch: int) -> bool:
+        """Whether the batch has yet to be added."""
+        return _is_next_batch(batch, self._warehouse.versions(*self._table)[-1].number)
+
+    def add(self, batch: int, rows: DataFrame) -> None:
+        """Add one batch of rows. A batch that was added before is skipped."""
+        if self.awaits(batch):
+            self._publish(batch, union_all([self.stored(), rows]))
+            self._warehouse.discard_own(*self._table, before=batch - 1)
+
+    def stored(self) -> DataFrame:
+        """The summary as last published."""
+        return self._warehouse.table(*self._table)
+
+    def _publish(self, batch: int, rows: DataFrame) -> None:
+        summary = rows.groupBy(*self._keys).agg(*self._aggregates)
+        self._warehouse.replace(*self._table, summary, number=batch)
+
+
+def _is_next_batch(batch: int, last_applied: int) -> bool:
+    """True for the batch that is due, and false for one already applied. A gap is an error."""
+    if batch > last_applied + 1:
+        raise ValueError(f"batch {batch} cannot be applied before batch {last_applied + 1}")
+    return batch > last_applied

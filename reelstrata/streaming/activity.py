@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelstrata.functions.statistics import rounded_mean
+from reelstrata.functions.statistics import exact, exact_total, rounded_ratio
 from reelstrata.functions.times import interval, microseconds, microseconds_between, utc_day
 from reelstrata.incremental.live_tables import LAYER
-from reelstrata.plans.catalogue import Catalogue
+from reelstrata.plans.catalogue import Catalogue, per_genre
 from reelstrata.settings import DEFAULTS, Settings
-from reelstrata.sources.merged import MergedTable
+from reelstrata.sources.merged import RunningSummary
 from reelstrata.sources.tables import Tables, small_table
 from reelstrata.sources.warehouse import Warehouse
 from reelstrata.streaming.job import StreamJob, for_each_batch
-from reelstrata.streaming.timely import timely_changes, timely_updates
+from reelstrata.streaming.timely import UPDATE_SCHEMA, timely_changes, timely_updates
 
 _MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _FIGURES = "updated_at timestamp, average_rating double, num_votes int"
@@ -25,47 +25,53 @@ _BURST_FIGURES = (
 
 
 class DailyGenreActivity(StreamJob):
-    """Count timely updates per UTC day and genre. A day's row is kept current until it is final."""
+    """Count timely updates per UTC day and genre, with the last days as current as the rest.
+
+    The stream removes redeliveries. Each batch is then summed per title and day before it meets the
+    genres, so a hot title is one row in that join, and the sums are added to the stored summary.
+    """
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse, catalogue.settings)
-        genres = catalogue.films.select("tconst", "genres").dropna()
+        genres = catalogue.films.select("tconst", "genres")
         self._genres = self._lookup_table("film_genres", genres)
-        schema = "update_day date, genre string, n_updates bigint, max_votes int, avg_rating double"
-        self._days = MergedTable(
+        n_updates, total = F.sum("n_updates"), exact_total(F.col("total"))
+        self._days = RunningSummary(
             warehouse,
             LAYER,
             "daily_genre_activity",
             keys=["update_day", "genre"],
-            precedence=[F.desc("n_updates")],
-            starting_rows=small_table(warehouse.spark, schema),
+            aggregates=[
+                n_updates.alias("n_updates"),
+                F.max("max_votes").alias("max_votes"),
+                rounded_ratio(total, n_updates).alias("avg_rating"),
+                total.alias("total"),
+            ],
+            starting_rows=self._title_days(small_table(warehouse.spark, UPDATE_SCHEMA)),
         )
 
     def read(self) -> DataFrame:
         """The figures of every day so far, including days that may still receive updates."""
-        return self._days.read()
+        return self._days.stored().drop("total")
 
     def _sinks(self, rating_updates: DataFrame) -> dict[str, DataStreamWriter]:
-        days = (
-            timely_updates(rating_updates, self.settings)
-            .join(self._genres, "tconst")
-            .withColumn("genre", F.explode("genres"))
-            .groupBy(F.window("updated_at", "1 day"), "genre")
-            .agg(
-                F.count("*").alias("n_updates"),
-                F.max("num_votes").alias("max_votes"),
-                rounded_mean(F.col("average_rating")).alias("avg_rating"),
-            )
-            .withColumn("update_day", utc_day(F.col("window.start")))
-        )
-        return {"daily_genre_activity": for_each_batch(days, self._apply).outputMode("update")}
+        updates = timely_updates(rating_updates, self.settings)
+        return {"daily_genre_activity": for_each_batch(updates, self._apply)}
 
-    def _apply(self, batch: int, days: DataFrame) -> None:
-        if batch > self._days.last_batch:
-            self._days.merge(batch, days)
+    def _apply(self, batch: int, updates: DataFrame) -> None:
+        if self._days.awaits(batch):
+            self._days.add(batch, self._title_days(updates))
         else:
-            # The rows are stored already, but the batch must run for Spark to commit its state.
-            days.write.format("noop").mode("append").save()
+            # The sums are stored already, but the batch must run for Spark to commit its state.
+            updates.write.format("noop").mode("append").save()
+
+    def _title_days(self, updates: DataFrame) -> DataFrame:
+        days = updates.groupBy("tconst", utc_day(F.col("updated_at")).alias("update_day")).agg(
+            F.count("*").alias("n_updates"),
+            F.max("num_votes").alias("max_votes"),
+            F.sum(exact(F.col("average_rating"))).alias("total"),
+        )
+        return per_genre(days.join(self._genres, "tconst"))
 
 
 class UpdateBursts(StreamJob):

@@ -156,4 +156,4 @@ AS_AT_SCALE = {
 def executed_plan(rows):
     """The physical plan that the rows were computed with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

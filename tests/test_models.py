@@ -14,6 +14,7 @@ from tests.awkward_tables import awkward_rows
 from tests.helpers import (
     AS_AT_SCALE,
     NA,
+    assert_same_rows,
     at,
     configured,
     crew,
@@ -138,9 +139,11 @@ def test_a_films_own_answer_never_moves_its_prediction(spark, tmp_path, query, p
         rows["title_crew"].append(crew("probe", "nm2", "newcomer"))
         result = query(spark, write_tables(tmp_path / name, **rows))
         assert result.where(F.col(prediction).isNull()).count() == 0
-        return result.where("tconst = 'probe'").first()[prediction]
+        return result.where("tconst = 'probe'").select(prediction)
 
-    assert predicted("after", **answer) == pytest.approx(predicted("before"), rel=1e-7)
+    before = predicted("before")
+    assert before.count() == 1
+    assert_same_rows(predicted("after", **answer), before)
 
 
 def test_one_labelled_film_teaches_the_others_but_not_itself(spark, tmp_path):
@@ -220,4 +223,5 @@ def test_planted_anomalies_are_flagged_and_steady_films_are_not(spark, tmp_path)
         ("bombed", "rating_jump", "organised_voting", at(6)),
         ("bombed", "vote_surge", "organised_voting", at(6)),
         ("truncated", "vote_drop", "load_error", at(4)),
+        ("truncated", "vote_surge", "load_error", at(5)),
     ]

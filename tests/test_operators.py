@@ -104,11 +104,13 @@ def test_periods_are_the_same_for_any_block_length(spark, skewed, block_minutes)
     assert rows_of(result) == expected
 
 
-def test_snapshots_differ_where_null_meets_a_value(spark):
+def test_rows_differ_where_null_meets_a_value(spark):
     schema = "key int, a string, b int"
     old = frame(spark, schema, [(1, None, None), (2, "x", None), (3, None, None), (5, "x", 1)])
-    new = frame(spark, schema, [(1, None, None), (2, "X", 0), (4, None, None), (5, "x", None)])
-    assert rows_of(periods.snapshot_diff(old, new, "key")) == [
+    kept = [(1, None, None), (2, "X", 0), (4, None, None), (5, "x", None)]
+    edits = [(*row, True) for row in kept] + [(3, None, None, False), (6, "never there", 0, False)]
+    edits = frame(spark, f"{schema}, stays boolean", edits)
+    assert rows_of(periods.row_changes(old, edits, "key", "stays")) == [
         (2, "changed", "a,b"),
         (3, "removed", None),
         (4, "added", None),

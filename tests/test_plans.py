@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstrata.analysis import questions
 from reelstrata.cli import all_queries
 from reelstrata.incremental.events import usable_updates
+from reelstrata.operators.keys import deduplicate
 from reelstrata.plans.catalogue import GoldCatalogue
 from reelstrata.plans.queries import stored_gold
 from reelstrata.sources.tables import TableFolder
@@ -60,11 +62,27 @@ def test_feed_numbers_are_parsed_once_per_row(spark, sample):
 
 def test_the_stored_star_joins_without_shuffling_films(spark, sample):
     catalogue = GoldCatalogue(stored_gold(spark, sample))
-    for question in (questions.rating_by_genre, questions.director_stats):
+    for question in (questions.rating_by_genre, questions.rating_by_runtime_band):
         assert "hashpartitioning(tconst" not in executed_plan(question(catalogue))
     assert "bridge_movie_genre" not in executed_plan(questions.rating_by_decade(catalogue))
 
 
+def test_a_hot_title_is_split_when_credits_meet_the_films(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("tconst")
+    credits = spark.range(150_000, numPartitions=8).select(key, F.xxhash64("id").alias("nconst"))
+    films = deduplicate(spark.range(150_000).select(key, "id"), "tconst")
+    # Scaled down so that these rows count as large; a third of them is only 5 times an even share.
+    thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with configured(spark, thresholds):
+        assert "skew=true" not in executed_plan(credits.join(films, "tconst"))
+        catalogue = GoldCatalogue({"bridge_movie_director": credits})
+        assert "skew=true" in executed_plan(catalogue.per_director(films))
+
+
 def test_top_lists_do_not_sort_everything(spark, sample):
     for name in ("top_directors", "top_films_damped"):
         assert "TakeOrderedAndProject" in executed_plan(QUERIES[name](spark, sample))

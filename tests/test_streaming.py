@@ -104,8 +104,8 @@ def test_the_band_summary_is_published_after_each_batch_and_survives_a_crash(war
 
 def test_daily_activity_survives_a_crash_just_after_storing_a_batch(warehouse, inbox, catalogue):
     class Crashing(DailyGenreActivity):
-        def _apply(self, batch, days):
-            super()._apply(batch, days)
+        def _apply(self, batch, updates):
+            super()._apply(batch, updates)
             raise Stopped
 
     with pytest.raises(StreamingQueryException):
