@@ -47,7 +47,7 @@ def votes_rating_rank_corr(catalogue: Catalogue) -> DataFrame:
 
 
 def vote_concentration(catalogue: Catalogue) -> DataFrame:
-    """Per decade, the share of votes held by the top 1% of rated films, and the Gini coefficient."""
+    """Per decade, the share of votes that the top 1% of rated films hold, and the Gini index."""
     dated = catalogue.rated.where(F.col("decade").isNotNull())
     spread = concentration(dated, ["decade"], "num_votes", top_percent=1)
     return spread.withColumnsRenamed({"n": "n_movies", "total": "total_votes"})

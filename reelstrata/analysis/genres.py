@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstrata.analysis.questions import rating_summary
 from reelstrata.functions.statistics import exact, exact_total, pearson, rounded_ratio
 from reelstrata.operators.bootstrap import bootstrap_means
 from reelstrata.plans.catalogue import Catalogue, per_genre
@@ -132,8 +131,8 @@ def vote_floor_sensitivity(
 
 def genre_rating_bootstrap(catalogue: Catalogue, n_resamples: int = 1000) -> DataFrame:
     """Each ranked genre's mean with a 95% bootstrap interval: overlaps may be mere noise."""
-    intervals = bootstrap_means(per_genre(catalogue.relevant), "genre", "average_rating", n_resamples)
-    return intervals.where(F.col("n") >= catalogue.settings.min_genre_films).select(
+    films, min_films = per_genre(catalogue.relevant), catalogue.settings.min_genre_films
+    return bootstrap_means(films, "genre", "average_rating", n_resamples, min_films).select(
         "genre",
         F.col("n").alias("n_movies"),
         rounded_ratio(F.col("total"), F.col("n")).alias("avg_rating"),

@@ -26,17 +26,12 @@ ORDER BY avg_rating DESC, genre
 """
 
 
-def rating_summary() -> list[Column]:
-    """The aggregates that most answers share: `avg_rating` and `n_movies`."""
-    return [rounded_mean(F.col("average_rating")).alias("avg_rating"), F.count("*").alias("n_movies")]
-
-
 def rating_by_genre(catalogue: Catalogue) -> DataFrame:
     """The genres with enough films, best first. A film counts in full in each of its genres."""
     return (
         per_genre(catalogue.relevant)
         .groupBy("genre")
-        .agg(*rating_summary())
+        .agg(*_rating_summary())
         .where(F.col("n_movies") >= catalogue.settings.min_genre_films)
         .orderBy(F.desc("avg_rating"), "genre")
     )
@@ -66,7 +61,7 @@ def rating_by_runtime_band(catalogue: Catalogue) -> DataFrame:
     """The runtime bands, worst first, with an unknown runtime counted in the longest band."""
     bands = catalogue.settings.runtime_bands
     band = bands.label(F.col("runtime_minutes"), unknown=bands.labels[-1]).alias("runtime_bucket")
-    summary = catalogue.relevant.groupBy(band).agg(*rating_summary())
+    summary = catalogue.relevant.groupBy(band).agg(*_rating_summary())
     return summary.orderBy("avg_rating", "runtime_bucket")
 
 
@@ -78,7 +73,7 @@ def rating_by_known_runtime(catalogue: Catalogue) -> DataFrame:
         catalogue.relevant.where(runtime.isNotNull())
         .withColumn("runtime_bucket", F.explode(bands))
         .groupBy("runtime_bucket")
-        .agg(*rating_summary(), pearson(runtime, F.col("average_rating")).alias("pearson_r"))
+        .agg(*_rating_summary(), pearson(runtime, F.col("average_rating")).alias("pearson_r"))
     )
     labels = {"runtime_bucket": [*catalogue.settings.runtime_bands.labels, "all"]}
     return with_every_label(summary, labels, ["n_movies"]).where(
@@ -116,7 +111,7 @@ def top_directors(catalogue: Catalogue, k: int = 15) -> DataFrame:
 def rating_by_decade(catalogue: Catalogue) -> DataFrame:
     """The mean rating of each release decade, oldest first."""
     dated = catalogue.relevant.where(F.col("decade").isNotNull())
-    return dated.groupBy("decade").agg(*rating_summary()).orderBy("decade")
+    return dated.groupBy("decade").agg(*_rating_summary()).orderBy("decade")
 
 
 def votes_rating_corr(catalogue: Catalogue) -> DataFrame:
@@ -127,12 +122,12 @@ def votes_rating_corr(catalogue: Catalogue) -> DataFrame:
 def rating_by_votes_band(catalogue: Catalogue) -> DataFrame:
     """The mean rating of each popularity band."""
     band = catalogue.settings.vote_bands.label(F.col("num_votes")).alias("votes_bucket")
-    return catalogue.rated.groupBy(band).agg(*rating_summary())
+    return catalogue.rated.groupBy(band).agg(*_rating_summary())
 
 
 def rating_factors_report(catalogue: Catalogue) -> DataFrame:
     """All five answers as rows of `section`, `label`, `value` and `n`."""
-    catalogue = catalogue.with_rated_stored()
+    catalogue = catalogue.with_rated_stored("genres", "runtime_minutes", "decade")
 
     def section(answer: DataFrame, label: Column, value="avg_rating", n="n_movies") -> DataFrame:
         return answer.select(
@@ -158,6 +153,12 @@ def rating_factors_report(catalogue: Catalogue) -> DataFrame:
     return stack("section", sections).unionByName(cohorts)
 
 
+def _rating_summary() -> list[Column]:
+    """The aggregates that most answers share: `avg_rating` and `n_movies`."""
+    mean = rounded_mean(F.col("average_rating"))
+    return [mean.alias("avg_rating"), F.count("*").alias("n_movies")]
+
+
 def _correlation_with_rating(films: DataFrame, factor: Column) -> DataFrame:
     correlation = pearson(factor, F.col("average_rating"))
     return films.agg(correlation.alias("pearson_r"), F.count("*").alias("n_movies"))
@@ -166,7 +167,7 @@ def _correlation_with_rating(films: DataFrame, factor: Column) -> DataFrame:
 def _director_figures(catalogue: Catalogue) -> DataFrame:
     deviation = rounded(F.stddev_samp("average_rating"), 2).alias("stddev_rating")
     films = catalogue.per_director(catalogue.relevant)
-    return films.groupBy("nconst").agg(*rating_summary(), deviation)
+    return films.groupBy("nconst").agg(*_rating_summary(), deviation)
 
 
 def _named(figures: DataFrame, catalogue: Catalogue) -> DataFrame:

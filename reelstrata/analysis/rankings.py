@@ -28,11 +28,12 @@ def top_films_damped(catalogue: Catalogue, k: int = 250, prior_votes: int = 1000
     rating, votes = F.col("average_rating"), F.col("num_votes").cast("double")
     overall = films.agg(F.try_divide(F.sum(exact(rating)).cast("double"), F.count("*"))).scalar()
     damped = (votes * rating + prior_votes * overall) / (votes + prior_votes)
-    return top_rows(films.withColumn("damped_rating", damped), [F.desc("damped_rating"), "tconst"], k)
+    order = [F.desc("damped_rating"), "tconst"]
+    return top_rows(films.withColumn("damped_rating", damped), order, k)
 
 
 def film_standing_in_decade(catalogue: Catalogue) -> DataFrame:
-    """For each relevant film, the share of its decade that is rated lower, and the decade's mean."""
+    """For each relevant film, the share of its decade that rates lower, and the decade's mean."""
     films = catalogue.relevant.select("tconst", "decade", "average_rating").dropna(subset="decade")
     cell = ["decade", "average_rating"]
     counts = films.groupBy(*cell).agg(

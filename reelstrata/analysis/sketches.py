@@ -47,8 +47,11 @@ def approx_distinct_directors(sketches: DataFrame) -> DataFrame:
     """Distinct directors by genre, by decade, by both and in all, from the sketches alone."""
     level = grain(F.grouping("genre") == 0, F.grouping("decade") == 0)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("directors"))
-    totals = sketches.cube("genre", "decade").agg(level.alias("grain"), estimate.alias("n_directors"))
-    return totals.select("grain", "genre", "decade", "n_directors")
+    return (
+        sketches.cube("genre", "decade")
+        .agg(level.alias("grain"), estimate.alias("n_directors"))
+        .select("grain", "genre", "decade", "n_directors")
+    )
 
 
 def approx_busiest_titles(feed: DataFrame, min_share: float = 0.0002) -> DataFrame:

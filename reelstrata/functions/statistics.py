@@ -15,7 +15,7 @@ def exact(value: Column) -> Column:
 
 
 def exact_total(partial_sums: Column) -> Column:
-    """The sum of sums of `exact` values, kept narrow enough that later arithmetic drops no digit."""
+    """The sum of sums of `exact` values, kept so narrow that later arithmetic drops no digit."""
     return F.sum(partial_sums).cast(EXACT_SUM_TYPE)
 
 
@@ -64,10 +64,13 @@ def total(value: Column | str) -> Column:
 
 
 def set_fingerprint(item: Column) -> Column:
-    """A 128-bit identity for a group's distinct items, whatever their order.
+    """A 128-bit identity for a group's distinct, known items, whatever their order.
 
     Unlike a collected array it has a fixed size and combines before the shuffle, so sets of any
     size can be compared.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), item)).alias(half) for half in ("high", "low")]
-    return F.struct(*halves)
+
+    def half(name: str) -> Column:
+        return F.bit_xor(F.when(item.isNotNull(), F.xxhash64(F.lit(name), item))).alias(name)
+
+    return F.struct(half("high"), half("low"))

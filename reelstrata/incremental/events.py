@@ -17,7 +17,7 @@ def update_fault(settings: Settings = DEFAULTS) -> Column:
 
 
 def usable_updates(rating_updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The typed updates that have a time and figures in range. Rivals and repeats are still there."""
+    """The typed updates that have a time and figures in range, rivals and repeats included."""
     typed = with_columns_once(rating_updates, silver.rating_values(settings))
     return typed.where(update_fault(settings).isNull()).select(*UPDATE_COLUMNS, "received_at")
 
@@ -40,8 +40,9 @@ def valid_updates(rating_updates: DataFrame, settings: Settings = DEFAULTS) -> D
 
 def closing_updates(rating_updates: DataFrame, period: Column, settings: Settings) -> DataFrame:
     """Each title's last valid update in each `period`, which is added as a column of that name."""
-    usable = usable_updates(rating_updates, settings).select(*UPDATE_COLUMNS, period.alias("period"))
-    return first_per_key(usable, ["tconst", "period"], latest_update_first())
+    usable = usable_updates(rating_updates, settings)
+    dated = usable.select(*UPDATE_COLUMNS, period.alias("period"))
+    return first_per_key(dated, ["tconst", "period"], latest_update_first())
 
 
 def latest_edit_first() -> list[Column]:
@@ -51,7 +52,8 @@ def latest_edit_first() -> list[Column]:
 
 def film_edits(title_changes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Catalogue edits read like silver films. `is_film` says if the title is one after the edit."""
-    is_film = ~F.col("is_deleted") & silver.is_film_type(settings) & silver.film_fault(settings).isNull()
+    passes_cleaning = silver.is_film_type(settings) & silver.film_fault(settings).isNull()
+    is_film = ~F.col("is_deleted") & passes_cleaning
     return title_changes.withColumns(silver.film_values(settings)).select(
         *silver.FILM_COLUMNS, is_film.alias("is_film"), "changed_at", "change_id"
     )

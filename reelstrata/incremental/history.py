@@ -32,10 +32,10 @@ def genre_ratings_as_of(catalogue: Catalogue, rating_updates: DataFrame) -> Data
     figures = union_all([closings, catalogue.ratings]).withColumn(
         "until", F.lead(since).over(Window.partitionBy("tconst").orderBy(since.asc_nulls_first()))
     )
-    relevant = figures.where(F.col("num_votes") >= settings.vote_floor).join(catalogue.films, "tconst")
+    relevant = figures.where(F.col("num_votes") >= settings.vote_floor)
     # Films are summed per span of months first, so that only the sums are repeated for each month.
     spans = (
-        per_genre(relevant)
+        per_genre(relevant.join(catalogue.films, "tconst"))
         .groupBy("genre", since, until)
         .agg(F.count("*").alias("n"), F.sum(exact(F.col("average_rating"))).alias("total"))
     )

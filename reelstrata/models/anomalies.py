@@ -28,7 +28,7 @@ _LEAST_USUAL_GROWTH = 0.01
 
 
 def rating_moves(catalogue: Catalogue, rating_updates: DataFrame) -> DataFrame:
-    """Every valid update of a film beside the figures before it: the last update's, or the dump's."""
+    """Every valid update of a film beside the figures before: the last update's, or the dump's."""
     updates = valid_updates(rating_updates, catalogue.settings)
     hourly = updates.withColumn("block", time_slot(F.col("updated_at"), timedelta(hours=1)))
     figures = ["average_rating", "num_votes"]
@@ -93,9 +93,9 @@ def rating_anomalies(
 
 def _usual_moves(moves: DataFrame) -> DataFrame:
     """The `usual` shift and pace per magnitude. One with few moves borrows the best-known one's."""
-    sizes = [F.percentile_approx(name, _USUAL_PERCENTILE, 1000).alias(name) for name in ("shift", "pace")]
-    learned = moves.groupBy("magnitude").agg(F.count("*").alias("n"), F.struct(*sizes).alias("usual"))
-    learned = materialize(learned)
+    shift, pace = (F.percentile_approx(name, _USUAL_PERCENTILE, 1000) for name in ("shift", "pace"))
+    sizes = F.struct(shift.alias("shift"), pace.alias("pace")).alias("usual")
+    learned = materialize(moves.groupBy("magnitude").agg(F.count("*").alias("n"), sizes))
     borrowed = learned.agg(F.max_by("usual", F.struct("n", "magnitude"))).scalar()
     usual = F.when(F.col("n") >= _MIN_MOVES, F.col("usual")).otherwise(borrowed)
     return learned.select("magnitude", usual.alias("usual"))

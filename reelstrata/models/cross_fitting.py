@@ -70,8 +70,8 @@ def cross_fit(
         examples = table.where((F.col("fold") != held_out) & F.col("label").isNotNull())
         return _fit(examples, inputs, classify)
 
-    predictors = run_together(films.sparkSession, [partial(predictor, fold) for fold in scored_folds])
-    by_fold = [F.when(F.col("fold") == fold, value) for fold, value in zip(scored_folds, predictors)]
+    fitted = run_together(films.sparkSession, [partial(predictor, fold) for fold in scored_folds])
+    by_fold = [F.when(F.col("fold") == fold, value) for fold, value in zip(scored_folds, fitted)]
     scored = table.where(F.col("fold").isin(list(scored_folds)))
     return scored.select(*films.columns, F.coalesce(*by_fold).alias("prediction"))
 
@@ -124,8 +124,9 @@ def _track_records(traits: DataFrame, folds: list[Row], scored_folds: Sequence[i
 
 def _fit(examples: DataFrame, inputs: list[Column], classify: bool) -> Column:
     """Fit a linear model and return it as an expression, so that one scan scores every fold."""
-    estimator = (LogisticRegression if classify else LinearRegression)(regParam=_RIDGE)
-    model = estimator.fit(examples.select("label", array_to_vector(F.array(*inputs)).alias("features")))
+    estimator = (LogisticRegression if classify else LinearRegression)(regParam=_RIDGE, tol=1e-4)
+    features = array_to_vector(F.array(*inputs)).alias("features")
+    model = estimator.fit(examples.select("label", features))
     score = sum(value * float(weight) for value, weight in zip(inputs, model.coefficients))
     score += model.intercept
     return 1 / (1 + F.exp(-score)) if classify else score

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.functions.statistics import varies
+from reelstrata.functions.statistics import total, varies
 from reelstrata.models.features import closed_list, fully_described, has_genre
 from reelstrata.operators.reports import stack
 from reelstrata.plans.catalogue import Catalogue
@@ -14,7 +14,9 @@ from reelstrata.sources.scratch import materialize
 from reelstrata.sources.tables import small_table
 
 
-def rating_regression(catalogue: Catalogue, allowed_genres: DataFrame, ridge: float = 1.0) -> DataFrame:
+def rating_regression(
+    catalogue: Catalogue, allowed_genres: DataFrame, ridge: float = 1.0
+) -> DataFrame:
     """A ridge regression of relevant films' ratings on runtime, year, popularity and genres.
 
     The coefficients, in the terms' own units, minimise the sum of squared errors plus `ridge` times
@@ -27,7 +29,7 @@ def rating_regression(catalogue: Catalogue, allowed_genres: DataFrame, ridge: fl
     }
     genres = {f"genre:{genre}": has_genre(genre) for genre in closed_list(allowed_genres)}
     rating = F.col("average_rating")
-    films = materialize(fully_described(catalogue.relevant).drop("tconst", "primary_title", "decade"))
+    films = materialize(fully_described(catalogue.relevant).drop("tconst", "primary_title"))
     n_movies, mean, deviation, is_used = films.agg(
         F.count("*"),
         F.avg(rating),
@@ -54,10 +56,10 @@ def rating_regression(catalogue: Catalogue, allowed_genres: DataFrame, ridge: fl
 def director_decade_effects(catalogue: Catalogue, ridge: float = 5.0) -> DataFrame:
     """Each director's and each decade's rating with the other's contribution taken out.
 
-    The model is mean + director effect + decade effect, with `ridge` times the squared effects added
-    to the squared errors. It is solved exactly rather than by iteration: given the decade effects, a
-    director's effect has a closed form, and putting that back leaves one equation per decade. Spark
-    sums those equations over the directors; only they, a dozen or so, are collected.
+    The model is mean + director effect + decade effect, with `ridge` times the squared effects
+    added to the squared errors. It is solved exactly rather than by iteration: given the decade
+    effects, a director's effect has a closed form, and putting that back leaves one equation per
+    decade. Spark sums those equations over the directors; only they, a dozen or so, are collected.
     """
     dated = catalogue.relevant.where(F.col("decade").isNotNull())
     cells = materialize(
@@ -72,7 +74,7 @@ def director_decade_effects(catalogue: Catalogue, ridge: float = 5.0) -> DataFra
     decades, sizes, sums = map(list, zip(*totals))
     mean = sum(sums) / sum(sizes)
 
-    in_decade = [F.sum(F.when(F.col("decade") == decade, F.col("n")).otherwise(0)) for decade in decades]
+    in_decade = [total(F.when(F.col("decade") == decade, F.col("n"))) for decade in decades]
     directors = cells.groupBy("nconst").agg(
         F.sum("n").alias("n"),
         F.sum(F.col("total") - mean * F.col("n")).alias("residual"),
@@ -94,8 +96,7 @@ def director_decade_effects(catalogue: Catalogue, ridge: float = 5.0) -> DataFra
 
     from_decades = sum(count * effect for count, effect in zip(films_in, decade_effects))
     director_effect = (F.col("residual") - from_decades) / (F.col("n") + ridge)
-    by_decade = small_table(
-        cells.sparkSession, schema, zip(decades, sizes, (mean + effect for effect in decade_effects))
-    )
+    adjusted = [mean + effect for effect in decade_effects]
+    by_decade = small_table(cells.sparkSession, schema, zip(decades, sizes, adjusted))
     by_director = directors.select("nconst", "n", mean + director_effect).toDF(*by_decade.columns)
     return stack("kind", {"director": by_director, "decade": by_decade})

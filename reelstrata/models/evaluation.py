@@ -32,7 +32,9 @@ class Evaluated:
         return self.predictions
 
 
-def scorecard(rows: DataFrame, metric: str, model: Column, baseline: Column, n_films=None) -> DataFrame:
+def scorecard(
+    rows: DataFrame, metric: str, model: Column, baseline: Column, n_films: Column | None = None
+) -> DataFrame:
     """One row of `metric`, `n_films`, `model_score` and `baseline_score`, from aggregates."""
     return rows.agg(
         F.lit(metric).alias("metric"),

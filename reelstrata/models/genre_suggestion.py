@@ -39,7 +39,7 @@ def suggest_genres(catalogue: Catalogue, allowed_genres: DataFrame) -> Evaluated
     overall = films.agg(*[total(name).alias(name) for name in ("is_labelled", *labels)]).first()
 
     traits = film_traits(films.drop("genres"), catalogue.credits, list(lists))
-    scores = [F.col(f"for_{label}") + F.log(_odds(_usual_share(label, overall))) for label in labels]
+    scores = [F.col(f"for_{name}") + F.log(_odds(_usual_share(name, overall))) for name in labels]
     best_index = F.array_position("scores", F.array_max("scores")).cast("int") - 1
     best = F.get(F.lit(genres).cast("array<string>"), best_index)
     has_teachers = F.col("is_labelled") < overall.is_labelled
@@ -78,7 +78,8 @@ def _evidence(traits: DataFrame, labels: list[str], overall: Row) -> DataFrame:
 
 def _usual_share(label: str, overall: Row) -> Column:
     """The share of the other labelled films that have the genre, kept off 0 and 1."""
-    return (overall[label] + 0.5 - F.col(label)) / (overall.is_labelled + 1.0 - F.col("is_labelled"))
+    n_others = overall.is_labelled - F.col("is_labelled")
+    return (overall[label] - F.col(label) + 0.5) / (n_others + 1)
 
 
 def _odds(share: Column) -> Column:

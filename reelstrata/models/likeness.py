@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import varies
 from reelstrata.models.features import fully_described
+from reelstrata.operators.joins import lookup
 from reelstrata.operators.neighbours import nearest_neighbours
 from reelstrata.plans.catalogue import Catalogue
 from reelstrata.sources.scratch import materialize
@@ -20,13 +21,13 @@ def film_segments(catalogue: Catalogue, n_segments: int = 8, seed: int = 1) -> D
     axes = ["average_rating", "log_votes", "runtime_minutes", "start_year"]
     films = fully_described(catalogue.relevant).withColumn("log_votes", F.log1p("num_votes"))
     films = materialize(films.select("tconst", *axes))
-    spreads = [F.struct(F.avg(axis), F.when(varies(F.col(axis)), F.stddev_pop(axis))) for axis in axes]
-    spreads = films.agg(*spreads).first()
+    spreads = films.agg(*[_spread(axis).alias(axis) for axis in axes]).first()
 
-    def standardised(axis: str, mean: float | None, deviation: float | None) -> Column:
+    def standardised(axis: str) -> Column:
+        mean, deviation = spreads[axis]
         return (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
 
-    points = films.withColumns({axis: standardised(axis, *spread) for axis, spread in zip(axes, spreads)})
+    points = films.withColumns({axis: standardised(axis) for axis in axes})
     points = points.withColumn("features", array_to_vector(F.array(*axes)))
     if any(deviation for _, deviation in spreads):
         k_means = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
@@ -41,7 +42,7 @@ def film_segments(catalogue: Catalogue, n_segments: int = 8, seed: int = 1) -> D
 
 
 def similar_films(catalogue: Catalogue, k: int = 5) -> DataFrame:
-    """For each relevant film, `k` comparable ones to judge its rating against.
+    """For each relevant film, `k` comparable ones to measure its rating against.
 
     Ten years, thirty minutes, a factor of e in votes and one unshared genre each count as one unit
     of difference. The search is approximate; the distances reported are exact.
@@ -56,3 +57,21 @@ def similar_films(catalogue: Catalogue, k: int = 5) -> DataFrame:
     return nearest_neighbours(points, list(axes), k).select(
         F.col("id").alias("tconst"), "place", F.col("neighbour").alias("similar_tconst"), "distance"
     )
+
+
+def rating_against_peers(catalogue: Catalogue, similar: DataFrame) -> DataFrame:
+    """By how much each film outdoes the mean rating of its rows in `similar_films`."""
+    ratings = catalogue.ratings.select("tconst", "average_rating")
+    peers = (
+        lookup(similar, ratings.toDF("similar_tconst", "peer_rating"), "similar_tconst")
+        .groupBy("tconst")
+        .agg(F.count("*").alias("n_peers"), F.avg("peer_rating").alias("peer_rating"))
+    )
+    return ratings.join(peers, "tconst").withColumn(
+        "rating_lead", F.col("average_rating") - F.col("peer_rating")
+    )
+
+
+def _spread(axis: str) -> Column:
+    """The mean and the deviation, which is null for a constant."""
+    return F.struct(F.avg(axis), F.when(varies(F.col(axis)), F.stddev_pop(axis)))

@@ -31,13 +31,15 @@ def rating_forecast(catalogue: Catalogue, first_new_year: int = 2015) -> Evaluat
         **features,
     )
     predicted = _clamped(F.col("prediction"), catalogue.settings.ratings).alias("predicted_rating")
-    scored = cross_fit(films, catalogue.credits, list(features), [SCORED_ONLY]).select("tconst", rating, predicted)
+    scored = cross_fit(films, catalogue.credits, list(features), [SCORED_ONLY])
+    scored = scored.select("tconst", rating, predicted)
 
     def error(guess: str) -> Column:
         return F.sqrt(F.avg((F.col(guess) - rating) ** 2))
 
     compared = scored.withColumn("mean", films.agg(F.avg("label")).scalar())
-    quality = scorecard(compared, "root_mean_squared_error", error("predicted_rating"), error("mean"))
+    errors = error("predicted_rating"), error("mean")
+    quality = scorecard(compared, "root_mean_squared_error", *errors)
     return Evaluated(scored, quality)
 
 
@@ -90,7 +92,8 @@ def runtime_imputation(catalogue: Catalogue) -> Evaluated:
         return F.avg(F.abs(F.col(guess) - runtime))
 
     # The exact median keeps one counter per distinct runtime, and the range check bounds those.
-    known = scored.where(runtime.isNotNull()).withColumn("median", films.agg(F.median(runtime)).scalar())
+    median = films.agg(F.median(runtime)).scalar()
+    known = scored.where(runtime.isNotNull()).withColumn("median", median)
     quality = scorecard(known, "mean_absolute_error", error("estimated_minutes"), error("median"))
     return Evaluated(scored, quality)
 

@@ -66,6 +66,12 @@ def similar_films(spark: SparkSession, folder: str) -> DataFrame:
     return likeness.similar_films(BronzeCatalogue.at(spark, folder))
 
 
+def rating_against_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much each relevant film is rated above or below its five comparable films."""
+    catalogue = BronzeCatalogue.at(spark, folder)
+    return likeness.rating_against_peers(catalogue, likeness.similar_films(catalogue))
+
+
 def rating_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Flag films whose updates suggest organised voting or load errors."""
     tables = TableFolder(spark, folder)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import EXACT_SUM_TYPE, exact
@@ -17,14 +17,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def bootstrap_means(
-    rows: DataFrame, key: str, value: str, n_resamples: int = 1000, resolution: float = 1e-4
+    rows: DataFrame,
+    key: str,
+    value: str,
+    n_resamples: int = 1000,
+    min_rows: int = 1,
+    resolution: float = 1e-4,
 ) -> DataFrame:
     """Per text key: the count `n`, the exact `total`, and the mean's 95% `ci_low` and `ci_high`.
 
     Drawing `n` rows with replacement is one multinomial draw over the group's histogram. Spark
     builds the histograms, with cells `resolution` wide that stand at the mean of their values, so a
     task sees at most 100,001 cells of a 0 to 10 scale however large the group is. The draws are
-    seeded by the key, and a rerun gives the same intervals.
+    seeded by the key, and a rerun gives the same intervals. Groups under `min_rows` are left out.
     """
 
     def resample(cells: pa.Table) -> pa.Table:
@@ -44,6 +49,8 @@ def bootstrap_means(
         rows.dropna(subset=[key, value])
         .groupBy(key, F.rint(F.col(value) / resolution).alias("cell"))
         .agg(F.count("*").alias("n"), F.sum(exact(F.col(value))).alias("total"))
+        .withColumn("group_size", F.sum("n").over(Window.partitionBy(key)))
+        .where(F.col("group_size") >= min_rows)
     )
     schema = f"`{key}` string, n bigint, total {EXACT_SUM_TYPE}, ci_low double, ci_high double"
     return histograms.groupBy(key).applyInArrow(resample, schema)

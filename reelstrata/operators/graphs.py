@@ -84,8 +84,8 @@ class TeamGraph:
                 leaving = lookup(routes, reached, "node").where(self._is_private | (hops == level))
                 arriving = lookup(routes, leaving.groupBy("slot").agg(onward), "slot")
                 reached = arriving.groupBy("node").agg(F.min(hops).alias("hops"))
-            newly_found, farthest = materialize_and_measure(reached.where(hops > depth), F.max(hops))
-            found.append(newly_found)
+            new, farthest = materialize_and_measure(reached.where(hops > depth), F.max(hops))
+            found.append(new)
             if farthest != depth + _STEPS_PER_JOB:
                 return self._members.join(union_all(found[1:]), "node").drop("node")
 
@@ -120,7 +120,7 @@ class TeamGraph:
             "node",
             (earlier + momentum * (target - earlier)).alias("rank"),
             rank.alias("earlier"),
-            # Kept in a column, so that every step runs the same generated code. Only the first is 1.
+            # A column, so that every step runs the same generated code. Only the first is 1.
             (4 / (4 - damping**2 * F.when(momentum == 1, 2).otherwise(momentum))).alias("momentum"),
             (F.abs(target - rank) / F.greatest(rank, F.lit(1 - damping))).alias("error"),
         ]

@@ -12,9 +12,9 @@ def lookup(
     """`rows.join(table, keys, how)`, in a form in which Spark can split a hot key of `rows`.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A table
-    that was just aggregated or deduplicated by the same keys needs none, so a plain join would leave
-    a hot key to one task. Adding the keys' hash to the join keys changes no match, but gives both
-    sides a shuffle of their own. A table that Spark measures to be small is still broadcast.
+    that was just aggregated or deduplicated by the same keys needs none, so a plain join would
+    leave a hot key to one task. Adding the keys' hash to the join keys changes no match, but gives
+    both sides a shuffle of their own. A table that Spark measures to be small is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     rows, table = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))

@@ -25,7 +25,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
 
 def deduplicate(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key, and the same one on every run: the least by the other columns, nulls last."""
+    """One row per key, the same on every run: the least by the other columns, nulls last."""
     order = [F.asc_nulls_last(name) for name in rows.columns if name != key]
     return first_per_key(rows, [key], order)
 

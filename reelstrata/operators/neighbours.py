@@ -36,10 +36,10 @@ def nearest_neighbours(
     """For each `id`, `k` other points as `neighbour`, with their true `distance` and its `place`.
 
     `points` has a unique `id`, the coordinates `axes`, and an array of distinct `tags`. Each point
-    is filed under its own tags, under every set with one tag fewer (where it meets points that differ
-    by a tag or two), and in one file with all points. Each file is sorted along `n_curves` shifted
-    Z-order curves (Chan, 1998), and a point is compared with the `reach` points on either side of it.
-    More curves or a longer reach find more of the true neighbours.
+    is filed under its own tags, under every set with one tag fewer (where it meets points that
+    differ by a tag or two), and in one file with all points. Each file is sorted along `n_curves`
+    shifted Z-order curves (Chan, 1998), and a point is compared with the `reach` points on either
+    side of it. More curves or a longer reach find more of the true neighbours.
     """
     positions = F.array(*[_z_order(axes, shift=index / n_curves) for index in range(n_curves)])
     described = ["id", *axes, "tags"]
@@ -74,7 +74,8 @@ def _z_order(axes: Sequence[str], shift: float) -> Column:
     def append_bits(position: Column, bit: Column) -> Column:
         return reduce(lambda code, cell: code * 2 + F.bit_get(cell, bit), cells, position)
 
-    return F.aggregate(F.sequence(F.lit(n_bits - 1), F.lit(0)), F.lit(0).cast("bigint"), append_bits)
+    highest_first = F.sequence(F.lit(n_bits - 1), F.lit(0))
+    return F.aggregate(highest_first, F.lit(0).cast("bigint"), append_bits)
 
 
 def _best_in_reach(

@@ -92,4 +92,5 @@ def preview(rows: DataFrame, n_rows: int = 5) -> DataFrame:
     """Any few rows, each as one tab-separated line with null as empty text."""
     line = F.array_join(F.array("*"), "\t", "")
     sample = rows.limit(n_rows).select(line.alias("row_text"))
-    return sample.select(F.row_number().over(Window.orderBy("row_text")).alias("row_no"), "row_text")
+    row_no = F.row_number().over(Window.orderBy("row_text"))
+    return sample.select(row_no.alias("row_no"), "row_text")

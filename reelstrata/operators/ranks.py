@@ -57,8 +57,8 @@ def rank_correlation(counts: DataFrame, keys: Sequence[str], x: str, y: str) ->
     ranked = counts
     for value, rank in ((x, "x_rank"), (y, "y_rank")):
         margin = counts.groupBy(*keys, value).agg(F.sum(n).alias("n"))
-        ranks = cumulative_counts(margin, keys, value).select(*keys, value, centred_rank.alias(rank))
-        ranked = ranked.join(ranks, [*keys, value])
+        ranks = cumulative_counts(margin, keys, value).withColumn(rank, centred_rank)
+        ranked = ranked.join(ranks.select(*keys, value, rank), [*keys, value])
     u, v = F.col("x_rank"), F.col("y_rank")
     correlation = F.try_divide(F.sum(n * u * v), F.sqrt(F.sum(n * u * u) * F.sum(n * v * v)))
     return ranked.groupBy(*keys).agg(

@@ -80,4 +80,5 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    return ordered.withColumn(name, F.lit(list(starts))[partition] + F.col(name) % 2**_POSITION_BITS)
+    position = F.col(name) % 2**_POSITION_BITS
+    return ordered.withColumn(name, F.lit(list(starts))[partition] + position)

@@ -60,10 +60,10 @@ class Catalogue(ABC):
         """Each of the films once for each of its directors."""
         return lookup(self.credits, films, "tconst")
 
-    def with_rated_stored(self) -> "Catalogue":
-        """The same catalogue with `rated` joined once and stored, for asking several questions."""
+    def with_rated_stored(self, *columns: str) -> "Catalogue":
+        """The same catalogue with these columns of `rated` stored, for asking several questions."""
         stored = type(self)(self._tables, self.settings)
-        stored.rated = materialize(self.rated)
+        stored.rated = materialize(self.rated.select(*self.ratings.columns, *columns))
         return stored
 
 

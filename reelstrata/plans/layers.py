@@ -21,7 +21,7 @@ from reelstrata.sources.warehouse import Warehouse
 class Layer:
     """A layer's name and its tables, each with the key that it is joined on.
 
-    Tables are bucketed by that key, except the `unbucketed` ones, where one key could fill a bucket.
+    Tables are bucketed by that key, except the `unbucketed`, where one key could fill a bucket.
     """
 
     name: str
@@ -52,7 +52,9 @@ class Layer:
         if run is None:
             raise LookupError(f"no run has finished the {self.name} layer below {warehouse.root}")
         return {
-            table: warehouse.table(self.name, table) if run == max(runs) else warehouse.read(runs[run])
+            table: (
+                warehouse.table(self.name, table) if run == max(runs) else warehouse.read(runs[run])
+            )
             for table, runs in stored.items()
         }
 

@@ -44,7 +44,8 @@ def audit(bronze: Tables, gold: Tables, settings: Settings = DEFAULTS) -> DataFr
         F.col("q3").alias("votes_q3"),
         F.col("n_outliers").alias("n_vote_outliers"),
     )
-    gold_films = _tally(gold["dim_movie"], gold_bad_years=settings.years.exclude(F.col("start_year")))
+    has_bad_year = settings.years.exclude(F.col("start_year"))
+    gold_films = _tally(gold["dim_movie"], gold_bad_years=has_bad_year)
     gold_ratings = check_range(gold["fact_movie_ratings"], "average_rating", settings.ratings)
     return side_by_side(films, ratings, votes, gold_films, gold_ratings).select(
         *films.columns,

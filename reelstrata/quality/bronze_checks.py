@@ -69,7 +69,8 @@ def vote_outliers(bronze: Tables, settings: Settings = DEFAULTS) -> DataFrame:
 
 def unknown_genres(bronze: Tables, allowed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The genre items of films that are not in the closed list, and how many rows hold each."""
-    items = raw_films(bronze, settings).select(F.explode(list_items(F.col("genres"))).alias("genre"))
+    genre = F.explode(list_items(F.col("genres"))).alias("genre")
+    items = raw_films(bronze, settings).select(genre)
     return profiling.orphan_keys(items, allowed, "genre").withColumnRenamed("key_value", "value")
 
 
@@ -108,5 +109,7 @@ def _finding(column: str, number: Column, bounds: Bounds) -> Column:
         .otherwise("too_high")
     )
     return F.struct(
-        F.lit(column).alias("column_name"), F.col(column).alias("raw_value"), problem.alias("problem")
+        F.lit(column).alias("column_name"),
+        F.col(column).alias("raw_value"),
+        problem.alias("problem"),
     )

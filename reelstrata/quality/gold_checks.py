@@ -43,7 +43,7 @@ def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def check_foreign_key(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Count the rows whose key the parent lacks. A key that the parent repeats multiplies nothing."""
+    """Count the rows whose key the parent lacks. Keys that the parent repeats multiply nothing."""
     known = parent.select(key).distinct().withColumn("is_known", F.lit(True))
     violations = total(F.when(F.col("is_known").isNull(), F.col("count")))
     per_key = rows.groupBy(key).count().join(known, key, "left")

@@ -51,7 +51,8 @@ def reconciliation(
             rejects.select("table_name", F.col("n_rows").alias("n_discarded")),
         ]
     )
-    return counts.groupBy("table_name").agg(*[total(name).alias(name) for name in counts.columns[1:]])
+    totals = [total(name).alias(name) for name in ("n_considered", "n_kept", "n_discarded")]
+    return counts.groupBy("table_name").agg(*totals)
 
 
 def quarantine(

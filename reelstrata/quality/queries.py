@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstrata.plans import queries as layers
-from reelstrata.quality import bronze_checks
+from reelstrata.plans.catalogue import BronzeCatalogue
+from reelstrata.quality import bronze_checks, coverage
 from reelstrata.quality.audit import audit
 from reelstrata.quality.gold_checks import check_star, twin_films
 from reelstrata.quality.quarantine import quarantine
@@ -78,3 +79,19 @@ def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Any five rows of each dump, as a quick load check."""
     return bronze_checks.preview(TableFolder(spark, folder))
+
+
+def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows left after each step from the raw titles to the relevant films."""
+    tables = TableFolder(spark, folder)
+    return coverage.cleaning_funnel(tables["title_basics"], BronzeCatalogue(tables))
+
+
+def missing_runtime_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Are films of unknown runtime rated differently from the others?"""
+    return coverage.missing_runtime_bias(BronzeCatalogue.at(spark, folder))
+
+
+def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the rows of the two feeds take to arrive."""
+    return coverage.feed_lateness(TableFolder(spark, folder))

@@ -30,11 +30,8 @@ def landing_manifest(spark: SparkSession, landing: str) -> DataFrame:
     expected_names = [dump.file_name for dump in DUMPS]
     # Each file also stands in, without a size, for every name expected beside it.
     name = F.explode(F.array_union(F.lit(expected_names), F.array("file_name")))
-    sizes = (
-        found.withColumn("name", name)
-        .groupBy("delivery_id", "name")
-        .agg(F.sum(F.when(F.col("name") == F.col("file_name"), F.col("length"))).alias("size_bytes"))
-    )
+    size = F.sum(F.when(F.col("name") == F.col("file_name"), F.col("length"))).alias("size_bytes")
+    sizes = found.withColumn("name", name).groupBy("delivery_id", "name").agg(size)
     status = (
         F.when(~F.col("name").isin(expected_names), "unexpected")
         .when(F.col("size_bytes").isNull(), "missing")
@@ -123,8 +120,9 @@ def validate_files(lines: DataFrame) -> DataFrame:
         .groupBy(*file_keys, "header")
         .agg(*[total(F.when(counted, n_later)).alias(name) for name, counted in counts.items()])
     )
+    file_name = F.col("file_name")
     required = F.coalesce(
-        *[F.when(F.col("file_name") == dump.file_name, F.lit(list(dump.required))) for dump in DUMPS]
+        *[F.when(file_name == dump.file_name, F.lit(list(dump.required))) for dump in DUMPS]
     )
     missing = F.concat_ws(",", F.array_except(required, names))
     return files.select(
@@ -138,7 +136,8 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 def _delivery_and_file(path: Column) -> tuple[Column, Column]:
     delivery_id = F.regexp_extract(path, _LANDED_PATH, 1).try_cast("bigint")
-    return delivery_id.alias("delivery_id"), F.regexp_extract(path, _LANDED_PATH, 2).alias("file_name")
+    file_name = F.regexp_extract(path, _LANDED_PATH, 2)
+    return delivery_id.alias("delivery_id"), file_name.alias("file_name")
 
 
 def _file_keys(lines: DataFrame) -> list[str]:

@@ -44,7 +44,8 @@ def read_dump(spark: SparkSession, path: str, quote: str | None = None) -> DataF
     null. Pieces whose headers disagree fail the read rather than mix up their columns. Give `quote`
     only for files that really quote their fields.
     """
-    return spark.read.csv(path, sep="\t", header=True, quote=quote or _NO_QUOTE, enforceSchema=False)
+    quote = quote or _NO_QUOTE
+    return spark.read.csv(path, sep="\t", header=True, quote=quote, enforceSchema=False)
 
 
 def with_provenance(rows: DataFrame, source_file: Column) -> DataFrame:

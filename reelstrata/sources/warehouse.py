@@ -41,7 +41,9 @@ class Warehouse:
     of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "", buckets: int | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", buckets: int | None = None
+    ):
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self.prefix = prefix

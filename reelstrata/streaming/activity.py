@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelstrata.functions.statistics import exact, exact_total, rounded_ratio
 from reelstrata.functions.times import interval, microseconds, microseconds_between, utc_day
@@ -12,13 +12,15 @@ from reelstrata.incremental.live_tables import LAYER
 from reelstrata.plans.catalogue import Catalogue, per_genre
 from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources.merged import RunningSummary
-from reelstrata.sources.tables import Tables, small_table
+from reelstrata.sources.tables import small_table
 from reelstrata.sources.warehouse import Warehouse
 from reelstrata.streaming.job import StreamJob, for_each_batch
 from reelstrata.streaming.timely import UPDATE_SCHEMA, timely_changes, timely_updates
 
-_MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-_FIGURES = "updated_at timestamp, average_rating double, num_votes int"
+_MATCH_SCHEMA = (
+    "change_id bigint, tconst string, is_deleted boolean, changed_at timestamp,"
+    " updated_at timestamp, average_rating double, num_votes int"
+)
 _BURST_FIGURES = (
     "first_at timestamp, last_at timestamp, n_updates bigint, min_rating double, max_rating double"
 )
@@ -77,6 +79,13 @@ class DailyGenreActivity(StreamJob):
 class UpdateBursts(StreamJob):
     """Find runs of at least `min_updates` timely updates of one title, none over `gap` apart."""
 
+    spark_settings = {
+        # Sessions are merged before the shuffle, so a hot title sends on bursts instead of rows.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # Here a batch without rows does have a result: the bursts that the watermark has closed.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    }
+
     def __init__(
         self,
         warehouse: Warehouse,
@@ -88,30 +97,23 @@ class UpdateBursts(StreamJob):
         self._gap = gap
         self._min_updates = min_updates
 
-    def start(self, streams: Tables, every: str | None = None) -> list[StreamingQuery]:
-        """Start with sessions merged before the shuffle: a hot title then sends bursts, not rows."""
-        conf = self.warehouse.spark.conf
-        before = conf.get(_MERGE_SESSIONS_LOCALLY)
-        conf.set(_MERGE_SESSIONS_LOCALLY, True)
-        try:
-            return super().start(streams, every)
-        finally:
-            # A streaming query copies the session's settings as it starts.
-            conf.set(_MERGE_SESSIONS_LOCALLY, before)
-
     def closed(self) -> DataFrame:
         """The bursts that no timely update can extend any more."""
         return self._appended(LAYER, "update_bursts", f"tconst string, {_BURST_FIGURES}")
 
     def read(self) -> DataFrame:
-        """The closed bursts and, from Spark's state, the open ones. For use while the job is stopped."""
+        """The closed bursts and, from Spark's state, the open ones. Stop the job first."""
         checkpoint = str(self._checkpoint("update_bursts"))
         state = self.warehouse.spark.read.format("statestore").load(checkpoint)
         # A state row holds the grouping columns and then the aggregates, in order but unnamed.
-        layout = f"struct<session struct<start timestamp, end timestamp>, tconst string, {_BURST_FIGURES}>"
+        session = "session struct<start timestamp, end timestamp>"
+        layout = f"struct<{session}, tconst string, {_BURST_FIGURES}>"
         still_open = state.select(F.col("value").cast(layout)).select("value.*").drop("session")
         return self.closed().unionByName(still_open.where(F.col("n_updates") >= self._min_updates))
 
+    def _rules(self) -> tuple:
+        return self.settings, self._gap, self._min_updates
+
     def _sinks(self, rating_updates: DataFrame) -> dict[str, DataStreamWriter]:
         bursts = (
             timely_updates(rating_updates, self.settings)
@@ -133,8 +135,8 @@ class UpdatesAfterChanges(StreamJob):
     """Match each timely catalogue edit with its title's timely updates less than `within` later.
 
     A join of two streams cannot be re-planned around a hot key, so each title's updates are spread
-    over `n_lanes` join keys, and the far rarer edits are copied into every lane. The number is fixed
-    for the life of the checkpoint.
+    over `n_lanes` join keys, and the far rarer edits are copied into every lane. The number is
+    fixed for the life of the checkpoint.
     """
 
     feeds = ("rating_updates", "title_changes")
@@ -152,10 +154,14 @@ class UpdatesAfterChanges(StreamJob):
 
     def read(self) -> DataFrame:
         """One row per edit and matching update."""
-        schema = f"change_id bigint, tconst string, is_deleted boolean, changed_at timestamp, {_FIGURES}"
-        return self._appended(LAYER, "updates_after_changes", schema)
+        return self._appended(LAYER, "updates_after_changes", _MATCH_SCHEMA)
+
+    def _rules(self) -> tuple:
+        return self.settings, self._within, self._n_lanes
 
-    def _sinks(self, rating_updates: DataFrame, title_changes: DataFrame) -> dict[str, DataStreamWriter]:
+    def _sinks(
+        self, rating_updates: DataFrame, title_changes: DataFrame
+    ) -> dict[str, DataStreamWriter]:
         lane = F.pmod(F.hash("updated_at", "average_rating", "num_votes"), self._n_lanes)
         updates = timely_updates(rating_updates, self.settings).withColumn("lane", lane)
         every_lane = F.explode(F.lit(list(range(self._n_lanes))))

@@ -34,7 +34,8 @@ class LatestFilmRatings(StreamJob):
         return self._fact.read()
 
     def _sinks(self, rating_updates: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self._name: for_each_batch(usable_updates(rating_updates, self.settings), self._apply)}
+        updates = usable_updates(rating_updates, self.settings)
+        return {self._name: for_each_batch(updates, self._apply)}
 
     def _apply(self, batch: int, updates: DataFrame) -> None:
         self._fact.merge(batch, updates, only=self._films)
@@ -65,7 +66,7 @@ class VotesBandSummary(LatestFilmRatings):
 
 
 class VoteFloorCrossings(StreamJob):
-    """Record when each film below the vote floor first reaches it. A late, earlier row corrects it."""
+    """Record when each film below the vote floor first reaches it. Late rows correct the record."""
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse, catalogue.settings)

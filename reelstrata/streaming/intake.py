@@ -17,7 +17,7 @@ _LANDED_SCHEMA = f"{SCHEMAS['rating_updates']}, _source_file string, _ingested_a
 
 
 class RatingsIngest(StreamJob):
-    """Store every feed row once, raw: usable ones in bronze, however late, the rest in quarantine."""
+    """Store every feed row once, raw: usable ones in bronze, however late, others in quarantine."""
 
     def accepted(self) -> DataFrame:
         """The bronze table of the feed, with provenance."""

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelstrata.session import configured
 from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources.feeds import arrival_batches, read_inbox
 from reelstrata.sources.filesystem import Location
@@ -22,6 +23,8 @@ class StreamJob(ABC):
     """
 
     feeds: tuple[str, ...] = ("rating_updates",)
+    # A batch without rows would only clear out old state, which the next real batch does anyway.
+    spark_settings: Mapping[str, str] = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS):
         self.warehouse = warehouse
@@ -39,15 +42,20 @@ class StreamJob(ABC):
         """Follow the streams with a batch `every` interval, or else until they are drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         sinks = self._sinks(*[streams[feed] for feed in self.feeds])
-        return [
-            sink.trigger(**trigger).start(checkpointLocation=str(self._checkpoint(name)))
-            for name, sink in sinks.items()
-        ]
+        for name in sinks:
+            self._insist_on_same_rules(name)
+        # A streaming query copies the session's settings as it starts.
+        with configured(self.warehouse.spark, self.spark_settings):
+            return [
+                sink.trigger(**trigger).start(checkpointLocation=str(self._checkpoint(name)))
+                for name, sink in sinks.items()
+            ]
 
     def follow(self, inboxes: Mapping[str, str], every: str | None = None) -> None:
         """`start` on the files in each feed's inbox folder, and wait for the job to end."""
         spark = self.warehouse.spark
-        running = self.start({feed: read_inbox(spark, feed, inboxes[feed]) for feed in self.feeds}, every)
+        streams = {feed: read_inbox(spark, feed, inboxes[feed]) for feed in self.feeds}
+        running = self.start(streams, every)
         try:
             # Short waits in turn, so that a failure of one query is not hidden behind another.
             while not all([query.awaitTermination(1) for query in running]):
@@ -63,12 +71,24 @@ class StreamJob(ABC):
         """
         inbox = scratch_folder(self.warehouse.spark, "inbox")
         inboxes = {feed: str(inbox / feed) for feed in self.feeds}
-        for arrivals in arrival_batches(*[tables[feed] for feed in self.feeds], n_batches=n_batches):
+        stored = [tables[feed] for feed in self.feeds]
+        for arrivals in arrival_batches(*stored, n_batches=n_batches):
             for feed, rows in zip(self.feeds, arrivals):
                 rows.write.mode("append").parquet(inboxes[feed])
             self.follow(inboxes)
         return self.read()
 
+    def _rules(self) -> tuple:
+        """Everything that the job's stored state depends on."""
+        return (self.settings,)
+
+    def _insist_on_same_rules(self, name: str) -> None:
+        record, rules = self._checkpoint(f"{name}.rules"), repr(self._rules())
+        if not record.exists():
+            record.create_text(rules)
+        elif record.read_text() != rules:
+            raise ValueError(f"this job was first started under other rules; see {record}")
+
     def _checkpoint(self, name: str) -> Location:
         return self.warehouse.root / "checkpoints" / name
 
@@ -83,7 +103,10 @@ class StreamJob(ABC):
         return str(self.warehouse.root / layer / table)
 
     def _lookup_table(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store rows that every batch joins by title, so they are not cleaned or shuffled again."""
+        """Rows that every batch joins by title, stored so as not to be cleaned or shuffled again.
+
+        They stay as they were at the job's first start, so a batch that is run again sees the same.
+        """
         if self.warehouse.versions("lookup", table):
             return self.warehouse.table("lookup", table)
         return self.warehouse.replace("lookup", table, rows, bucket_by="tconst")

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over the stored feeds of a folder of input tables as they once arrived."""
+"""The streaming jobs, replaying the stored feeds of a folder of input tables in arrival order."""
 
 from pyspark.sql import DataFrame, SparkSession
 

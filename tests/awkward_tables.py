@@ -16,7 +16,7 @@ _VOTES = ["-1", "0", "999", "1000", " 10000", "99999", "100000", "2147483647", *
 _RATINGS = ["0", "-0.0", "10", "1e1", "7.", ".5", " 8.075 ", "6.125", "10.1", "-1", "1e999"]
 _RATINGS += [None, NA, "", "7,5", "NaN", "Infinity", "7d", "0x1p2", "."]
 _NAMES = [None, NA, "", " ", "Twin", " twin ", "TWIN", "Two  Words", "two words", '"Open', "a\\b"]
-_NAMES += ["Ünï", "\U0001f3ac", "～", "tab\there"]
+_NAMES += ["Ünï", "\U0001f3ac", "～", "tab\there", "\0nul\0"]
 _GENRE_ITEMS = ["", NA, " Drama", "drama", "Misc"]
 _DELAYS = [timedelta(days=days) for days in (-1, 3, 7, 20)] + [timedelta(days=7, microseconds=1)]
 
@@ -46,11 +46,12 @@ def awkward_rows(n_titles=700, n_people=90):
         rating = usually(f"{dice.gauss(6.5, 1):.1f}", _RATINGS)
         return rating, usually(str(int(10 ** dice.uniform(2.5, 5.5))), _VOTES)
 
+    def director():
+        key = usually(f"nm{dice.randint(1, n_people + 5)}", [HOT_DIRECTOR], 0.3)
+        return usually(key, ["", NA], 0.03)
+
     def crew_row(key):
-        directors = [
-            usually(usually(f"nm{dice.randint(1, n_people + 5)}", [HOT_DIRECTOR], 0.3), ["", NA], 0.03)
-            for _ in range(usually(1, [2, 2, 2, 3, 12], 0.12))
-        ]
+        directors = [director() for _ in range(usually(1, [2, 2, 2, 3, 12], 0.12))]
         return key, usually(",".join(directors), [None, NA], 0.1), usually(NA, [None, "nm2"])
 
     def instant():

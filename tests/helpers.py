@@ -1,7 +1,6 @@
 """Building small input tables, and comparing results between Spark and DuckDB."""
 
 import gzip
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -134,18 +133,6 @@ class StoppingWarehouse(Warehouse):
         raise Stopped
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 # Makes small inputs take the paths of large ones: many partitions, and joins that shuffle.
 AS_AT_SCALE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reelstrata.analysis import queries
 from reelstrata.analysis.sketches import approx_busiest_titles
-from tests.helpers import AS_AT_SCALE, configured, duck, rows_of
+from reelstrata.session import configured
+from tests.helpers import AS_AT_SCALE, duck, rows_of
 
 
 def joined(folder, *names):
@@ -42,7 +43,8 @@ def test_director_estimates_count_each_director_once_at_every_grain(spark, folde
         ]
     }
     exact = Counter(group for group, _ in memberships)
-    estimates = {row[:3]: row[3] for row in rows_of(queries.approx_distinct_directors(spark, folder))}
+    result = rows_of(queries.approx_distinct_directors(spark, folder))
+    estimates = {row[:3]: row[3] for row in result}
     assert estimates == pytest.approx(dict(exact), rel=0.03, abs=1)
 
 
@@ -68,6 +70,7 @@ def test_bootstrap_intervals_are_near_the_normal_ones_and_repeatable(spark, fold
     for genre, _, _, low, high in result:
         ratings = films.average_rating[films.genre == genre]
         mean, error = ratings.mean(), ratings.sem()
-        assert (low, high) == pytest.approx((mean - 1.96 * error, mean + 1.96 * error), abs=error / 2)
+        normal = (mean - 1.96 * error, mean + 1.96 * error)
+        assert (low, high) == pytest.approx(normal, abs=error / 2)
     with configured(spark, AS_AT_SCALE):
         assert rows_of(queries.genre_rating_bootstrap(spark, folder)) == result

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from reelstrata import DEFAULTS
 from reelstrata.functions import parsing, statistics, times
 from reelstrata.functions.ranges import Bands, Bounds, decade_of
-from tests.helpers import NA, at, configured, frame, in_order
+from reelstrata.session import configured
+from tests.helpers import NA, at, frame, in_order
 
 
 def assert_maps(spark, kind, expression, expected):
@@ -41,8 +42,8 @@ def test_strict_reading_accepts_missing_values_but_not_unreadable_ones(spark):
 
 
 def test_list_items_are_distinct_but_not_tidied(spark):
-    lists = {"a,,b,": ["a", "", "b"], "a, a,a": ["a", " a"], f"a,{NA}": ["a", NA], "": [""], NA: None}
-    assert_maps(spark, "string", parsing.list_items, lists)
+    lists = {"a,,b,": ["a", "", "b"], "a, a,a": ["a", " a"], f"a,{NA}": ["a", NA], "": [""]}
+    assert_maps(spark, "string", parsing.list_items, lists | {NA: None})
 
 
 def test_an_edge_opens_the_higher_band(spark):

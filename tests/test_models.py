@@ -9,6 +9,7 @@ from reelstrata.models import predictions, queries
 from reelstrata.models.genre_suggestion import suggest_genres
 from reelstrata.operators.neighbours import nearest_neighbours
 from reelstrata.plans.catalogue import BronzeCatalogue
+from reelstrata.session import configured
 from reelstrata.sources.tables import TableFolder
 from tests.awkward_tables import awkward_rows
 from tests.helpers import (
@@ -16,7 +17,6 @@ from tests.helpers import (
     NA,
     assert_same_rows,
     at,
-    configured,
     crew,
     duck,
     frame,
@@ -74,10 +74,11 @@ def test_director_and_decade_effects_equal_the_joint_solution(spark, folder):
 def test_the_forecast_beats_the_mean_of_older_films(spark, sample):
     model = predictions.rating_forecast(BronzeCatalogue.at(spark, sample))
     result, films = model.predictions.toPandas(), duck(sample, "rated_films").to_pandas()
-    assert sorted(result.tconst) == sorted(films.query("start_year >= 2015 & num_votes >= 1000").tconst)
+    newer, older = films.query("start_year >= 2015"), films.query("start_year < 2015")
+    assert sorted(result.tconst) == sorted(newer.query("num_votes >= 1000").tconst)
     error, baseline = (
         np.sqrt(((result.average_rating - guess) ** 2).mean())
-        for guess in (result.predicted_rating, films.query("start_year < 2015").average_rating.mean())
+        for guess in (result.predicted_rating, older.average_rating.mean())
     )
     assert error < 0.9 * baseline
     assert model.quality.first()[1:] == pytest.approx((len(result), error, baseline))
@@ -101,7 +102,8 @@ def test_runtime_estimates_beat_the_median_and_fill_only_gaps(spark, sample):
     known = result.runtime_minutes
     assert result.estimated_minutes.between(1, 800).all()
     assert result.filled_minutes.eq(known.fillna(np.floor(result.estimated_minutes + 0.5))).all()
-    error, baseline = ((known - guess).abs().mean() for guess in (result.estimated_minutes, known.median()))
+    guesses = result.estimated_minutes, known.median()
+    error, baseline = ((known - guess).abs().mean() for guess in guesses)
     assert error < 0.93 * baseline
     assert model.quality.first()[1:] == pytest.approx((known.count(), error, baseline))
 
@@ -134,7 +136,7 @@ def test_suggested_genres_beat_the_commonest_one(spark, sample):
 def test_a_films_own_answer_never_moves_its_prediction(spark, tmp_path, query, prediction, answer):
     def predicted(name, rating="1.0", votes="5000", runtime="60", genres="Ghost"):
         rows = awkward_rows()
-        rows["title_basics"].append(title("probe", "Words Found Nowhere Else", "2020", runtime, genres))
+        rows["title_basics"].append(title("probe", "Found Nowhere Else", "2020", runtime, genres))
         rows["title_ratings"].append(("probe", rating, votes))
         rows["title_crew"].append(crew("probe", "nm2", "newcomer"))
         result = query(spark, write_tables(tmp_path / name, **rows))
@@ -157,7 +159,8 @@ def test_one_labelled_film_teaches_the_others_but_not_itself(spark, tmp_path):
         ("a", 90, None, 90),
         ("b", None, pytest.approx(90), 90),
     ]
-    assert rows_of(queries.high_rating_classifier(spark, folder)) == [("a", True, None), ("b", None, 1)]
+    chances = rows_of(queries.high_rating_classifier(spark, folder))
+    assert chances == [("a", True, None), ("b", None, 1)]
     assert rows_of(queries.genre_suggestion(spark, folder)) == [("a", 1, None), ("b", 0, "Drama")]
     assert rows_of(queries.film_segments(spark, folder)) == [("a", 0, 0)]
     assert rows_of(queries.similar_films(spark, folder)) == []
@@ -165,13 +168,15 @@ def test_one_labelled_film_teaches_the_others_but_not_itself(spark, tmp_path):
 
 
 def test_segments_are_tight_and_distances_are_to_their_means(spark, folder):
-    points = described_films(folder)[0][["average_rating", "log_votes", "runtime_minutes", "start_year"]]
+    films, _ = described_films(folder)
+    points = films[["average_rating", "log_votes", "runtime_minutes", "start_year"]]
     points = (points - points.mean()) / points.std(ddof=0)
     result = queries.film_segments(spark, folder).toPandas().set_index("tconst").sort_index()
     means = points.groupby(result.segment).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == list(range(8))
-    assert result.distance.to_numpy() == pytest.approx(distances[range(len(points)), result.segment])
+    to_own_mean = distances[range(len(points)), result.segment]
+    assert result.distance.to_numpy() == pytest.approx(to_own_mean)
     assert (distances.argmin(axis=1) == result.segment).mean() > 0.97
     assert (result.distance**2).mean() < 1.8
 
@@ -203,6 +208,21 @@ def test_few_or_identical_points_still_get_their_neighbours(spark, n_points):
     assert result.distance.eq(5 * (result.id.eq(-1) | result.neighbour.eq(-1))).all()
 
 
+def test_a_film_is_measured_against_films_like_it(spark, tmp_path):
+    kinds = {"old": ("1930", "Ghost", 5), "new": ("2020", "Drama", 8)}
+    films = {f"{kind}{n}": kinds[kind] for kind in kinds for n in range(6)}
+    films["old0"] = ("1931", "Ghost", 7.5)
+    folder = write_tables(
+        tmp_path,
+        title_basics=[title(key, year=film[0], genres=film[1]) for key, film in films.items()],
+        title_ratings=[(key, str(film[2]), "5000") for key, film in films.items()],
+    )
+    leads = {row[0]: row[1:] for row in rows_of(queries.rating_against_peers(spark, folder))}
+    assert leads["old0"] == (7.5, 5, 5, 2.5)
+    assert leads["old1"] == (5, 5, 5.5, -0.5)
+    assert leads["new1"] == (8, 5, 8, 0)
+
+
 def test_planted_anomalies_are_flagged_and_steady_films_are_not(spark, tmp_path):
     def figures(key, day):
         rating, votes = 7.0 + day % 2 / 10, 2000 + 15 * day

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstrata.operators import keys, periods, ranks, running
-from tests.helpers import AS_AT_SCALE, at, configured, frame, in_order, rows_of
+from reelstrata.session import configured
+from tests.helpers import AS_AT_SCALE, at, frame, in_order, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -23,10 +24,9 @@ def many_partitions(spark):
 def skewed():
     """Rows of a key, a unique step and a value with many ties."""
     dice = random.Random(5)
-    return [
-        (dice.choice(["hot", "hot", f"k{dice.randint(1, 40)}"]), step, int(dice.paretovariate(0.7)) - 1)
-        for step in dice.sample(range(5000), 1200)
-    ]
+    names = ["hot"] * 80 + [f"k{number}" for number in range(40)]
+    steps = dice.sample(range(5000), 1200)
+    return [(dice.choice(names), step, int(dice.paretovariate(0.7)) - 1) for step in steps]
 
 
 def by_key(rows):
@@ -47,11 +47,11 @@ def test_running_figures_carry_across_the_blocks_of_a_hot_key(spark, skewed):
     assert largest_block < len(by_key(skewed)["hot"]) / 3
 
     result = running.with_preceding(blocked, ["key"], ["step"], {"v": F.col("value")}, ["step"])
-    expected = [
-        (key, step, sum(r[2] for r in rows[:i]), sum(r[2] for r in rows), rows[i - 1][1] if i else None)
-        for key, rows in by_key(skewed).items()
-        for i, (_, step, _) in enumerate(rows)
-    ]
+    expected = []
+    for key, rows in by_key(skewed).items():
+        _, steps, values = zip(*rows)
+        for index, (previous, step) in enumerate(zip([None, *steps], steps)):
+            expected.append((key, step, sum(values[:index]), sum(values), previous))
     assert rows_of(result.select("key", "step", "v_before", "v_total", "previous.step")) == expected
 
 
@@ -78,7 +78,8 @@ def test_concentration_equals_its_definition_over_all_pairs(spark, skewed):
     values = np.sort([row[2] for row in by_key(skewed)["hot"]])
     gini = np.abs(values[:, None] - values).sum() / (2 * len(values) * values.sum())
     assert result["hot"].gini == pytest.approx(gini)
-    assert result["hot"].top_share == pytest.approx(values[-len(values) // 100 :].sum() / values.sum())
+    top = values[-len(values) // 100 :]
+    assert result["hot"].top_share == pytest.approx(top.sum() / values.sum())
     assert tuple(result["nothing"]) == ("nothing", 1, 0, None, None)
 
 

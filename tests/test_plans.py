@@ -11,8 +11,9 @@ from reelstrata.incremental.events import usable_updates
 from reelstrata.operators.keys import deduplicate
 from reelstrata.plans.catalogue import GoldCatalogue
 from reelstrata.plans.queries import stored_gold
+from reelstrata.session import configured
 from reelstrata.sources.tables import TableFolder
-from tests.helpers import AS_AT_SCALE, configured, executed_plan
+from tests.helpers import AS_AT_SCALE, executed_plan
 
 QUERIES = all_queries()
 
@@ -49,7 +50,7 @@ def test_cleaning_prunes_the_scan_and_shrinks_hot_keys_before_the_shuffle(spark,
         ("dump_file_validation", 1),
     ],
 )
-def test_each_table_is_scanned_once_and_nothing_is_forced_to_broadcast(spark, sample, name, n_tables):
+def test_each_table_is_scanned_once_and_nothing_must_be_broadcast(spark, sample, name, n_tables):
     result = QUERIES[name](spark, sample)
     assert not re.search("Broadcast|Cartesian|Python", executed_plan(result))
     assert scans_run(result) == n_tables
@@ -101,7 +102,8 @@ def scans_run(result):
             return scans(node.child())
         if kind.endswith("QueryStageExec"):
             return scans(node.plan())
-        below = [seq.apply(i) for seq in (node.children(), node.subqueries()) for i in range(seq.size())]
+        lists = (node.children(), node.subqueries())
+        below = [nodes.apply(index) for nodes in lists for index in range(nodes.size())]
         return set().union(*map(scans, below))
 
     return len(scans(result._jdf.queryExecution().executedPlan()))

@@ -57,13 +57,14 @@ def test_the_audit_counts_raw_rows(spark, folder):
 
 
 def test_a_damaged_star_schema_shows_in_every_check(spark, empty):
-    gold = {
-        "dim_movie": frame(spark, "tconst string, start_year int", [("a", 1800)] * 3 + [("b", None)]),
-        "dim_director": frame(spark, "nconst string", [("n",), ("n",), ("m",), ("m",)]),
-        "fact_movie_ratings": frame(spark, "tconst string, average_rating double", [("a", 11), ("x", 5)]),
-        "bridge_movie_genre": frame(spark, "tconst string", [("a",), ("x",), ("x",)]),
-        "bridge_movie_director": frame(spark, "tconst string, nconst string", [("a", "y"), ("x", "n")]),
+    damaged = {
+        "dim_movie": ("tconst string, start_year int", [("a", 1800)] * 3 + [("b", None)]),
+        "dim_director": ("nconst string", [("n",), ("n",), ("m",), ("m",)]),
+        "fact_movie_ratings": ("tconst string, average_rating double", [("a", 11), ("x", 5)]),
+        "bridge_movie_genre": ("tconst string", [("a",), ("x",), ("x",)]),
+        "bridge_movie_director": ("tconst string, nconst string", [("a", "y"), ("x", "n")]),
     }
+    gold = {name: frame(spark, schema, rows) for name, (schema, rows) in damaged.items()}
     assert {row[0]: row[1:] for row in rows_of(check_star(gold))} == {
         "year_range": (4, 3),
         "movie_key": (4, 1),

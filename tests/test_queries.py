@@ -3,14 +3,8 @@
 import pytest
 
 from reelstrata.cli import all_queries
-from tests.helpers import (
-    AS_AT_SCALE,
-    STATEMENTS,
-    assert_same_rows,
-    configured,
-    duck,
-    in_order,
-)
+from reelstrata.session import configured
+from tests.helpers import AS_AT_SCALE, STATEMENTS, assert_same_rows, duck, in_order
 
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in STATEMENTS]
@@ -33,6 +27,7 @@ ROWS_WITHOUT_INPUT = {
     "votes_rating_rank_corr": 2,
     "factor_variance_explained": 5,
     "model_scorecard": 4,
+    "cleaning_funnel": 6,
 }
 
 

@@ -12,11 +12,12 @@ from reelstrata.analysis import questions
 from reelstrata.cli import main
 from reelstrata.plans import bronze, exports, gold
 from reelstrata.plans.catalogue import BronzeCatalogue, GoldCatalogue
-from reelstrata.plans.layers import BRONZE, GOLD, LAYERS, SILVER, inventory
+from reelstrata.plans.layers import BRONZE, GOLD, SILVER, inventory
 from reelstrata.plans.refresh import refresh, resume, unfinished_layers
+from reelstrata.session import configured
 from reelstrata.sources.dumps import DUMPS, RATINGS, TITLES
 from reelstrata.sources.warehouse import Warehouse
-from tests.helpers import AS_AT_SCALE, NA, configured, in_order, rows_of, write_lines
+from tests.helpers import AS_AT_SCALE, NA, in_order, rows_of, write_lines
 
 # Made-up dumps whose rows sit on the bounds of every rule. Spaces stand for tabs.
 ROWS = {
@@ -74,8 +75,7 @@ def landing(tmp_path):
 
 
 def stored(warehouse, column):
-    rows = inventory(warehouse).collect()
-    return {layer.name: [row[column] for row in rows if row.layer == layer.name] for layer in LAYERS}
+    return inventory(warehouse).toPandas().groupby("layer")[column].agg(list).to_dict()
 
 
 def new_session_view(warehouse):
@@ -88,7 +88,8 @@ def test_dumps_become_fourteen_tables_that_answer_the_questions(warehouse, landi
     assert stored(warehouse, "n_rows") == COUNTS
 
     catalogue = GoldCatalogue(GOLD.read(warehouse), replace(DEFAULTS, min_genre_films=1))
-    assert in_order(questions.rating_by_genre(catalogue)) == [("Comedy", 9.1, 2), ("Drama", 8.03, 3)]
+    ranking = in_order(questions.rating_by_genre(catalogue))
+    assert ranking == [("Comedy", 9.1, 2), ("Drama", 8.03, 3)]
     assert rows_of(questions.runtime_rating_corr(catalogue)) == [(0.42, 5)]
     assert ("all", 6.03, 4, 0.542) in rows_of(questions.rating_by_known_runtime(catalogue))
     assert ("150+ min", 9.1, 2) in rows_of(questions.rating_by_runtime_band(catalogue))
@@ -134,7 +135,7 @@ def test_a_refresh_that_breaks_in_gold_is_invisible_until_resumed(warehouse, lan
     refresh(warehouse, str(landing))
     write_lines(landing / RATINGS.file_name, ["\t".join(RATINGS.required), "t01\t1.0\t5"])
     with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
-        patch.setattr(gold, "dim_movie", lambda movies: movies.where(F.raise_error("broken").isNull()))
+        patch.setattr(gold, "dim_movie", lambda rows: rows.where(F.raise_error("broken").isNull()))
         refresh(warehouse, str(landing))
 
     later = new_session_view(warehouse)
@@ -147,7 +148,8 @@ def test_a_refresh_that_breaks_in_gold_is_invisible_until_resumed(warehouse, lan
     assert rows_of(GOLD.read(later)["fact_movie_ratings"]) == [("t01", 1.0, 5)]
 
     resume(later)
-    assert stored(later, "written_by_run") == {"bronze": [2] * 4, "silver": [2] * 5, "gold": [3] * 5}
+    runs = stored(later, "written_by_run")
+    assert runs == {"bronze": [2] * 4, "silver": [2] * 5, "gold": [3] * 5}
 
 
 def test_layers_older_than_their_source_count_as_unfinished(warehouse, landing):
@@ -180,7 +182,7 @@ def test_one_decade_of_the_wide_table_is_read_alone(spark, awkward, warehouse):
     assert spark.read.parquet(folder).count() == films.where("start_year DIV 10 = 200").count()
 
 
-def test_chart_files_follow_the_order_and_replace_the_earlier_chart(spark, sample, awkward, warehouse):
+def test_chart_files_are_in_order_and_replace_the_earlier_chart(spark, sample, awkward, warehouse):
     exports.publish_chart(BronzeCatalogue.at(spark, awkward), warehouse)
     catalogue = BronzeCatalogue.at(spark, sample)
     with configured(spark, AS_AT_SCALE):

@@ -42,8 +42,9 @@ def test_pieces_of_one_dump_must_agree_on_their_header(spark, tmp_path):
 @pytest.fixture
 def landing(tmp_path):
     # Deliberately untidy deliveries, made up for the test.
+    header = "tconst\tdirectors"
     files = {
-        f"delivery_id=1/{CREW.file_name}": ["tconst\tdirectors", 't1\t"n1', " \t", "tconst\tdirectors"],
+        f"delivery_id=1/{CREW.file_name}": [header, 't1\t"n1', " \t", header],
         f"delivery_id=1/{NAMES.file_name}": ["nconst\tprimaryName"],
         "delivery_id=1/old crew+.tsv.gz": ["tconst\tdirectors", "t0\tn0"],
         f"delivery_id=2/{CREW.file_name}/a.gz": ["directors\tx\ttconst", "n2\t\tt2\textra", "n3"],

@@ -32,7 +32,9 @@ class Inbox:
 
     def land(self, feed, rows):
         number = len(list(self.folders[feed].iterdir()))
-        pq.write_table(arrow_table(feed, rows), self.folders[feed] / f"{number}.parquet")
+        draft = self.folders[feed] / "_draft"
+        pq.write_table(arrow_table(feed, rows), draft)
+        draft.rename(draft.with_name(f"{number}.parquet"))
 
     def deliver(self, job, *updates, changes=()):
         self.land("rating_updates", updates)
@@ -50,7 +52,8 @@ def inbox(tmp_path):
 def catalogue(spark, tmp_path):
     films = [title("small"), title("big", genres="Drama,Ghost"), title("unrated")]
     ratings = [("small", "5.0", "900"), ("big", "8.0", "20000")]
-    return BronzeCatalogue.at(spark, write_tables(tmp_path, title_basics=films, title_ratings=ratings))
+    folder = write_tables(tmp_path, title_basics=films, title_ratings=ratings)
+    return BronzeCatalogue.at(spark, folder)
 
 
 def test_ingest_keeps_raw_rows_with_their_file(warehouse, inbox):
@@ -83,6 +86,8 @@ def test_a_continuous_job_forgets_updates_that_can_no_longer_come_again(spark, w
     job = DistinctUpdates(warehouse)
     queries = job.start({"rating_updates": stream}, every="100 milliseconds")
     try:
+        queries[0].processAllAvailable()
+        inbox.land("rating_updates", [update("a", 7, 59, at(59))])
         queries[0].processAllAvailable()
         assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 8
     finally:
@@ -91,7 +96,7 @@ def test_a_continuous_job_forgets_updates_that_can_no_longer_come_again(spark, w
     assert job.read().count() == 60
 
 
-def test_the_band_summary_is_published_after_each_batch_and_survives_a_crash(warehouse, inbox, catalogue):
+def test_the_band_summary_follows_each_batch_and_survives_a_crash(warehouse, inbox, catalogue):
     job = VotesBandSummary(StoppingWarehouse(warehouse, "votes_band_summary", number=2), catalogue)
     assert rows_of(job.read()) == [("10k–100k", 8.0, 1), ("< 1k", 5.0, 1)]
     assert inbox.deliver(job, update("small", 6.15, 10_000, at(2))) == [("10k–100k", 7.08, 2)]
@@ -151,3 +156,5 @@ def test_changes_and_updates_match_whichever_arrives_first(warehouse, inbox):
         job, update("b", 7, 1, at(0), at(7)), changes=[change(3, title("a"), at(0), at(7))] * 2
     )
     assert [(row[0], row[4]) for row in result] == [(1, at(0)), (3, at(1, microseconds=-1))]
+    with pytest.raises(ValueError, match="other rules"):
+        inbox.deliver(UpdatesAfterChanges(warehouse, n_lanes=3))
