@@ -8,7 +8,7 @@ cannot drag along, and every move is scored as a multiple of it.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstrata.functions.times import microseconds, microseconds_between, time_slot
@@ -25,6 +25,7 @@ _MIN_MOVES = 100
 _RATING_STEP = 0.1
 # However quiet a feed is, a change in votes of 1% is not remarkable.
 _LEAST_USUAL_GROWTH = 0.01
+_LONE_SURGE_FACTOR = 4
 
 
 def rating_moves(catalogue: Catalogue, rating_updates: DataFrame) -> DataFrame:
@@ -58,8 +59,9 @@ def rating_anomalies(
 
     The signals are 'rating_jump', 'vote_surge' and 'vote_drop'. A row counts the flagged moves and
     shows the worst of them, with its `score` and a `suspected_cause`. Vote totals should not fall,
-    so a drop is a 'load_error', as is a surge of a film that also dropped; the rest is
-    'organised_voting'.
+    so a drop is a 'load_error', while a jump suggests 'organised_voting'. A surge takes the cause
+    of the film's other signals. Alone it is mostly honest attention, so it is reported, as
+    'unexplained', only if it is several times larger still.
     """
     growth = F.log1p("votes_after") - F.log1p("votes_before")
     moves = materialize(rating_moves(catalogue, rating_updates)).withColumns(
@@ -85,10 +87,22 @@ def rating_anomalies(
         .groupBy("tconst", "signal")
         .agg(F.count("*").alias("n_moves"), F.max(F.struct("score", *shown)).alias("worst"))
     )
-    has_dropped = F.max(F.col("signal") == "vote_drop").over(Window.partitionBy("tconst"))
-    is_load_error = has_dropped & (F.col("signal") != "rating_jump")
-    cause = F.when(is_load_error, "load_error").otherwise("organised_voting")
-    return flagged.select("tconst", "signal", cause.alias("suspected_cause"), "n_moves", "worst.*")
+    is_extreme = F.col("score") >= _LONE_SURGE_FACTOR * threshold
+    return flagged.select("tconst", "signal", _suspected_cause(), "n_moves", "worst.*").where(
+        (F.col("suspected_cause") != "unexplained") | is_extreme
+    )
+
+
+def _suspected_cause() -> Column:
+    def film_has(signal: str) -> Column:
+        return F.max(F.col("signal") == signal).over(Window.partitionBy("tconst"))
+
+    return (
+        F.when(film_has("vote_drop") & (F.col("signal") != "rating_jump"), "load_error")
+        .when(film_has("rating_jump"), "organised_voting")
+        .otherwise("unexplained")
+        .alias("suspected_cause")
+    )
 
 
 def _usual_moves(moves: DataFrame) -> DataFrame:

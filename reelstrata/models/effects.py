@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,29 +29,43 @@ def rating_regression(
         "log_votes": F.log1p("num_votes"),
     }
     genres = {f"genre:{genre}": has_genre(genre) for genre in closed_list(allowed_genres)}
-    rating = F.col("average_rating")
-    films = materialize(fully_described(catalogue.relevant).drop("tconst", "primary_title"))
-    n_movies, mean, deviation, is_used = films.agg(
-        F.count("*"),
-        F.avg(rating),
-        F.when(varies(rating), F.stddev_pop(rating)),
-        F.array(*map(F.max, genres.values())),
-    ).first()
-    terms = numeric | {name: genres[name] for name, used in zip(genres, is_used) if used}
-
+    terms = numeric | genres
+    examples = fully_described(catalogue.relevant).select(
+        F.col("average_rating").alias("label"), F.array(*terms.values()).alias("values")
+    )
+    examples = materialize(examples)
+    schema = "term string, coefficient double, n_movies bigint"
+    n_movies = examples.count()
     if not n_movies:
-        coefficients = []
-    elif not deviation:
-        coefficients = [mean, *[0.0] * len(terms)]
-    else:
-        # MLlib averages the squared errors and divides the penalty by the label's deviation.
-        penalty = ridge * deviation / n_movies
-        estimator = LinearRegression(solver="normal", standardization=False, regParam=penalty)
-        features = array_to_vector(F.array(*terms.values())).alias("features")
-        model = estimator.fit(films.select(rating.alias("label"), features))
-        coefficients = [model.intercept, *map(float, model.coefficients)]
-    rows = [(term, value, n_movies) for term, value in zip(["intercept", *terms], coefficients)]
-    return small_table(films.sparkSession, "term string, coefficient double, n_movies bigint", rows)
+        return small_table(examples.sparkSession, schema)
+
+    ranges = Summarizer.metrics("min", "max").summary(array_to_vector("values"))
+    lowest, highest = examples.agg(ranges).first()[0]
+    # A constant term can add nothing to the free intercept, and would make the system singular.
+    varying = [index for index in range(len(terms)) if lowest[index] < highest[index]]
+    intercept, coefficients = _ridge(examples, varying, ridge)
+    rows = [("intercept", intercept, n_movies)] + [
+        (term, coefficients.get(index, 0.0), n_movies)
+        for index, term in enumerate(terms)
+        if term in numeric or highest[index]
+    ]
+    return small_table(examples.sparkSession, schema, rows)
+
+
+def _ridge(examples: DataFrame, indices: list[int], ridge: float) -> tuple[float, dict[int, float]]:
+    """The intercept, and the coefficients of the examples' `values` at the given indices."""
+    label = F.col("label")
+    n, mean, deviation = examples.agg(
+        F.count("*"), F.avg(label), F.when(varies(label), F.stddev_pop(label))
+    ).first()
+    if not (deviation and indices):
+        return mean, {}
+    # MLlib averages the squared errors and divides the penalty by the label's deviation.
+    penalty = ridge * deviation / n
+    estimator = LinearRegression(solver="normal", standardization=False, regParam=penalty)
+    features = array_to_vector(F.array(*[F.col("values")[index] for index in indices]))
+    model = estimator.fit(examples.select(label, features.alias("features")))
+    return model.intercept, dict(zip(indices, model.coefficients.tolist()))
 
 
 def director_decade_effects(catalogue: Catalogue, ridge: float = 5.0) -> DataFrame:

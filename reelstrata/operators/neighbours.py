@@ -26,8 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The curve tells apart coordinates that differ by 2**-12.
 _CELLS_PER_UNIT = 2**12
 _CURVE_BITS = 60
-# The number of the file that holds all points along the first curve.
-_COMMON_FILE = 0
+# The number of the shelf that holds all points along the first curve.
+_COMMON_SHELF = 0
 
 
 def nearest_neighbours(
@@ -36,8 +36,8 @@ def nearest_neighbours(
     """For each `id`, `k` other points as `neighbour`, with their true `distance` and its `place`.
 
     `points` has a unique `id`, the coordinates `axes`, and an array of distinct `tags`. Each point
-    is filed under its own tags, under every set with one tag fewer (where it meets points that
-    differ by a tag or two), and in one file with all points. Each file is sorted along `n_curves`
+    goes on the shelf of its own tags, of every set with one tag fewer (where it meets points that
+    differ by a tag or two), and on one shelf with all points. Each shelf is sorted along `n_curves`
     shifted Z-order curves (Chan, 1998), and a point is compared with the `reach` points on either
     side of it. More curves or a longer reach find more of the true neighbours.
     """
@@ -46,17 +46,17 @@ def nearest_neighbours(
     points = materialize(points.select(*described, positions.alias("positions")))
     tags, curve = F.sort_array("tags"), F.col("curve")
     one_fewer = F.transform(tags, lambda tag: F.xxhash64(curve, F.array_remove(tags, tag)))
-    files = F.concat(F.array(curve + _COMMON_FILE, F.xxhash64(curve, tags)), one_fewer)
-    order = ["file", "position", "id"]
-    # A batch may hold only a sliver of a file, so any k + 1 points are on offer as a last resort.
+    shelves = F.concat(F.array(curve + _COMMON_SHELF, F.xxhash64(curve, tags)), one_fewer)
+    order = ["shelf", "position", "id"]
+    # A batch may hold just a sliver of a shelf, so any k + 1 points are on offer as a last resort.
     spares = points.select(*described).orderBy("id").limit(k + 1).toArrow()
     id_type = points.schema["id"].dataType.simpleString()
     candidates = (
         points.select(*described, F.posexplode("positions").alias("curve", "position"))
-        .withColumn("file", F.explode(files))
+        .withColumn("shelf", F.explode(shelves))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("file", *described)
+        .select("shelf", *described)
         .mapInArrow(
             partial(_best_in_reach, axes=list(axes), k=k, reach=reach, spares=spares),
             f"id {id_type}, neighbour {id_type}, distance double",
@@ -81,25 +81,25 @@ def _z_order(axes: Sequence[str], shift: float) -> Column:
 def _best_in_reach(
     batches: Iterator[pa.RecordBatch], axes: list[str], k: int, reach: int, spares: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    """For each row of a sorted partition, its `k` nearest among the rows around it in its file."""
+    """For each row of a sorted partition, its `k` nearest among the rows around it on its shelf."""
     for batch in batches:
-        files = batch["file"].to_numpy()
-        yield _nearest_rows(batch, files, axes, k, reach)
-        in_common_file = batch.filter(pa.array(files == _COMMON_FILE))
-        if 0 < in_common_file.num_rows <= k:
-            few = pa.table(in_common_file).select(spares.column_names).cast(spares.schema)
+        shelves = batch["shelf"].to_numpy()
+        yield _nearest_rows(batch, shelves, axes, k, reach)
+        on_common_shelf = batch.filter(pa.array(shelves == _COMMON_SHELF))
+        if 0 < on_common_shelf.num_rows <= k:
+            few = pa.table(on_common_shelf).select(spares.column_names).cast(spares.schema)
             others = spares.filter(pc.invert(pc.is_in(spares["id"], few["id"].combine_chunks())))
             (together,) = pa.concat_tables([few, others]).combine_chunks().to_batches()
             yield _nearest_rows(together, np.zeros(len(together)), axes, k, len(together))
 
 
 def _nearest_rows(
-    points: pa.RecordBatch, files: np.ndarray, axes: list[str], k: int, reach: int
+    points: pa.RecordBatch, shelves: np.ndarray, axes: list[str], k: int, reach: int
 ) -> pa.RecordBatch:
     def around(values: np.ndarray) -> np.ndarray:
         return sliding_window_view(np.pad(values, reach), 2 * reach + 1)
 
-    run_no = np.cumsum(np.r_[True, files[1:] != files[:-1]])
+    run_no = np.cumsum(np.r_[True, shelves[1:] != shelves[:-1]])
     squared = np.where(around(run_no) == run_no[:, None], 0.0, np.inf)
     squared[:, reach] = np.inf
     for word in _tag_bits(points["tags"]):

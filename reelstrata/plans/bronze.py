@@ -44,17 +44,18 @@ def load_report(bronze: Tables) -> DataFrame:
     """Rows, nulls, missing-value markers and characters per column, to check against the source."""
 
     def describe(dump: Dump) -> DataFrame:
-        rows = without_provenance(bronze[dump.table])
+        rows = bronze[dump.table]
+        values = {name: F.col(f"`{name}`") for name in without_provenance(rows).columns}
         columns = [
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.lit(dump.file_name).alias("source_file"),
+                F.coalesce(F.first("_source_file"), F.lit(dump.file_name)).alias("source_file"),
                 F.count("*").alias("n_rows"),
                 F.count_if(value.isNull()).alias("n_null"),
                 F.count_if(value == MISSING).alias("n_sentinel"),
                 total(F.length(value)).alias("n_chars"),
             )
-            for name, value in ((name, F.col(f"`{name}`")) for name in rows.columns)
+            for name, value in values.items()
         ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 

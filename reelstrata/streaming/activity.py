@@ -103,8 +103,10 @@ class UpdateBursts(StreamJob):
 
     def read(self) -> DataFrame:
         """The closed bursts and, from Spark's state, the open ones. Stop the job first."""
-        checkpoint = str(self._checkpoint("update_bursts"))
-        state = self.warehouse.spark.read.format("statestore").load(checkpoint)
+        checkpoint = self._checkpoint("update_bursts")
+        if not (checkpoint / "commits").children():
+            return self.closed()
+        state = self.warehouse.spark.read.format("statestore").load(str(checkpoint))
         # A state row holds the grouping columns and then the aggregates, in order but unnamed.
         session = "session struct<start timestamp, end timestamp>"
         layout = f"struct<{session}, tconst string, {_BURST_FIGURES}>"

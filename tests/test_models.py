@@ -42,6 +42,19 @@ def ridge(design, target, penalties):
     return np.linalg.solve(design.T @ design + np.diag(penalties), design.T @ target.to_numpy())
 
 
+@pytest.fixture
+def lookalikes(tmp_path):
+    """Films of one year that all share a genre, while two other genres always come together."""
+    genres = ["Drama", "Drama,Comedy,Ghost"]
+    return write_tables(
+        tmp_path,
+        title_basics=[title(f"t{n}", runtime=str(80 + n), genres=genres[n % 2]) for n in range(20)],
+        title_ratings=[(f"t{n}", str(n * n % 10), str(1000 + n**3)) for n in range(20)],
+        allowed_genres=[("Drama",), ("Comedy",), ("Ghost",), ("Unused",)],
+    )
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward", "lookalikes"], indirect=True)
 def test_the_regression_solves_the_normal_equations(spark, folder):
     films, genres = described_films(folder)
     allowed = genres.columns.intersection(duck(folder, "FROM allowed_genres")["genre"].to_pylist())
@@ -228,9 +241,11 @@ def test_planted_anomalies_are_flagged_and_steady_films_are_not(spark, tmp_path)
         rating, votes = 7.0 + day % 2 / 10, 2000 + 15 * day
         if key == "bombed" and day >= 6:
             return 4.0, votes * 3
+        if key in ("praised", "inflated") and day >= 2:
+            return rating, votes + (300 if key == "praised" else 90_000)
         return rating, 12 if key == "truncated" and day == 4 else votes
 
-    keys = ["bombed", "truncated", *(f"steady{n}" for n in range(60))]
+    keys = ["bombed", "truncated", "praised", "inflated", *(f"steady{n}" for n in range(60))]
     feed = [update(key, *figures(key, day), at(day)) for key in keys for day in range(10)]
     folder = write_tables(
         tmp_path,
@@ -242,6 +257,7 @@ def test_planted_anomalies_are_flagged_and_steady_films_are_not(spark, tmp_path)
     assert rows_of(flagged.select("tconst", "signal", "suspected_cause", "updated_at")) == [
         ("bombed", "rating_jump", "organised_voting", at(6)),
         ("bombed", "vote_surge", "organised_voting", at(6)),
+        ("inflated", "vote_surge", "unexplained", at(2)),
         ("truncated", "vote_drop", "load_error", at(4)),
         ("truncated", "vote_surge", "load_error", at(5)),
     ]

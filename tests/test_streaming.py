@@ -135,6 +135,9 @@ def test_a_late_earlier_crossing_corrects_the_row(warehouse, inbox, catalogue):
 
 def test_a_delayed_update_joins_two_bursts_which_close_once(warehouse, inbox):
     job = UpdateBursts(warehouse)
+    job.follow({"rating_updates": str(inbox.folders["rating_updates"])})
+    assert job.read().count() == 0
+
     early = [update("a", 7, 1, at(minutes=minute)) for minute in (0, 1, 2, 62, 63, 64)]
     assert [row[3] for row in inbox.deliver(job, *early)] == [3, 3]
 
