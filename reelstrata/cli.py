@@ -20,7 +20,7 @@ from reelstrata.session import session_builder
 from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources import deliveries
 from reelstrata.sources.warehouse import Warehouse
-from reelstrata.streaming import activity, current, intake
+from reelstrata.streaming import activity, current, edits, intake
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -32,8 +32,8 @@ _FEED_JOBS = {
     "update-bursts": activity.UpdateBursts,
     "updates-after-changes": activity.UpdatesAfterChanges,
 }
-# These also need the stored gold layer.
-_FILM_JOBS = {
+_JOBS_FROM_SILVER = {"current-films": edits.CurrentFilms, "genre-ranking": edits.GenreRanking}
+_JOBS_FROM_GOLD = {
     "latest-film-ratings": current.LatestFilmRatings,
     "votes-band-summary": current.VotesBandSummary,
     "vote-floor-crossings": current.VoteFloorCrossings,
@@ -130,8 +130,10 @@ def _export(args: argparse.Namespace) -> None:
 def _follow(args: argparse.Namespace) -> None:
     """Run a streaming job on the files in <inbox>/rating_updates and <inbox>/title_changes."""
     warehouse, settings = _warehouse(args), _settings(args)
-    if args.job in _FILM_JOBS:
-        job = _FILM_JOBS[args.job](warehouse, GoldCatalogue(GOLD.read(warehouse), settings))
+    if args.job in _JOBS_FROM_GOLD:
+        job = _JOBS_FROM_GOLD[args.job](warehouse, GoldCatalogue(GOLD.read(warehouse), settings))
+    elif args.job in _JOBS_FROM_SILVER:
+        job = _JOBS_FROM_SILVER[args.job](warehouse, SILVER.read(warehouse), settings)
     else:
         job = _FEED_JOBS[args.job](warehouse, settings)
     job.follow({feed: f"{args.inbox}/{feed}" for feed in job.feeds}, args.every)
@@ -179,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (_audit, _report, _export, _superseded):
         add(command, stored)
     follow = add(_follow, stored)
-    follow.add_argument("job", choices=_FEED_JOBS | _FILM_JOBS)
+    follow.add_argument("job", choices=_FEED_JOBS | _JOBS_FROM_SILVER | _JOBS_FROM_GOLD)
     follow.add_argument("--inbox", required=True, help="folder in which the feeds' files land")
     follow.add_argument("--every", help="such as '5 minutes'; default: drain the inbox and stop")
     return parser

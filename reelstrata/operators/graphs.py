@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstrata.operators.joins import lookup
 from reelstrata.operators.reports import union_all
-from reelstrata.sources.scratch import materialize, materialize_and_measure
+from reelstrata.sources.scratch import materialize
 
 # Steps planned as one job before the state is stored and checked.
 _STEPS_PER_JOB = 6
@@ -51,15 +51,15 @@ class TeamGraph:
         shared = self._routes.where(~self._is_private)
         captains = shared.groupBy("slot").agg(F.min("node").alias("b"))
         spokes = lookup(shared, captains, "slot").withColumnRenamed("node", "a")
-        edges, n_edges = _store_edges(spokes)
+        edges = _store_edges(spokes)
         merges = []
-        while n_edges:
+        while not edges.isEmpty():
             merged_into = _nearby_minimum(edges)
             merges.append(merged_into)
             for end in ("a", "b"):
                 edges = lookup(edges, merged_into.toDF(end, "into"), end)
                 edges = edges.drop(end).withColumnRenamed("into", end)
-            edges, n_edges = _store_edges(edges)
+            edges = _store_edges(edges)
 
         # Following the merges backwards keeps each join as small as the graph of its pass.
         labels = edges.toDF("node", "component")
@@ -84,9 +84,8 @@ class TeamGraph:
                 leaving = lookup(routes, reached, "node").where(self._is_private | (hops == level))
                 arriving = lookup(routes, leaving.groupBy("slot").agg(onward), "slot")
                 reached = arriving.groupBy("node").agg(F.min(hops).alias("hops"))
-            new, farthest = materialize_and_measure(reached.where(hops > depth), F.max(hops))
-            found.append(new)
-            if farthest != depth + _STEPS_PER_JOB:
+            found.append(materialize(reached.where(hops > depth)))
+            if found[-1].where(hops == depth + _STEPS_PER_JOB).isEmpty():
                 return self._members.join(union_all(found[1:]), "node").drop("node")
 
     def page_rank(
@@ -132,16 +131,15 @@ class TeamGraph:
             state = lookup(inward, in_slots, "slot").groupBy("node").agg(*at_node)
             state = state.select(*next_state)
             if n_steps % _STEPS_PER_JOB == 0:
-                state, error = materialize_and_measure(state, F.max("error"))
-                if error is None or error < tolerance:
+                state = materialize(state)
+                if state.where(F.col("error") >= tolerance).isEmpty():
                     return self._members.join(state, "node").select("member", "rank")
         raise ArithmeticError(f"PageRank did not settle within {max_steps} steps")
 
 
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+def _store_edges(edges: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    proper = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
-    return materialize_and_measure(proper, F.count("*"))
+    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _nearby_minimum(edges: DataFrame) -> DataFrame:

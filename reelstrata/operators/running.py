@@ -66,6 +66,9 @@ def with_preceding(
         carried.append(F.lag("last_row").over(across_blocks).alias("previous"))
         added["previous"] = F.coalesce(F.lag(row).over(within_block), "previous")
 
+    # The join would infer these filters for one side only. On both, they let the two share a scan.
+    for name in block_keys:
+        rows = rows.where(F.col(name).isNotNull())
     before_block = rows.groupBy(*block_keys).agg(*summaries).select(*block_keys, *carried)
     return rows.join(before_block, block_keys).withColumns(added).drop("block")
 

@@ -24,6 +24,11 @@ def stored_gold(spark: SparkSession, folder: str) -> Tables:
     return GOLD.read(warehouse)
 
 
+def cleaned_tables(spark: SparkSession, folder: str) -> Tables:
+    """The silver `movies` and `ratings` of the folder's dumps, without storing them."""
+    return {"movies": silver_movies(spark, folder), "ratings": silver_ratings(spark, folder)}
+
+
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store the five silver tables, and count their rows and keys."""
     return SILVER.sizes(silver.build(scratch_warehouse(spark, folder)))

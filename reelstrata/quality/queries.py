@@ -64,10 +64,7 @@ def dq_twin_films(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store every row that cleaning discards with its reason, and reconcile the counts."""
-    cleaned = {
-        "movies": layers.silver_movies(spark, folder),
-        "ratings": layers.silver_ratings(spark, folder),
-    }
+    cleaned = layers.cleaned_tables(spark, folder)
     return quarantine(Warehouse.scratch(spark), TableFolder(spark, folder), cleaned)
 
 

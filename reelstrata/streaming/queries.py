@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstrata.plans import queries as layers
 from reelstrata.plans.catalogue import BronzeCatalogue
 from reelstrata.sources.tables import TableFolder
 from reelstrata.sources.warehouse import Warehouse
 from reelstrata.streaming.activity import DailyGenreActivity, UpdateBursts, UpdatesAfterChanges
 from reelstrata.streaming.current import LatestFilmRatings, VoteFloorCrossings, VotesBandSummary
+from reelstrata.streaming.edits import GenreRanking
 from reelstrata.streaming.intake import DistinctUpdates, RatingsIngest
 
 
@@ -52,3 +54,9 @@ def stream_update_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_updates_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Find the rating updates that closely follow a title's edit or withdrawal."""
     return UpdatesAfterChanges(Warehouse.scratch(spark)).replay(TableFolder(spark, folder))
+
+
+def stream_genre_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the genre ranking current from the live rating updates and catalogue edits."""
+    job = GenreRanking(Warehouse.scratch(spark), layers.cleaned_tables(spark, folder))
+    return job.replay(TableFolder(spark, folder))

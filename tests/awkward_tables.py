@@ -21,9 +21,9 @@ _GENRE_ITEMS = ["", NA, " Drama", "drama", "Misc"]
 _DELAYS = [timedelta(days=days) for days in (-1, 3, 7, 20)] + [timedelta(days=7, microseconds=1)]
 
 
-def awkward_rows(n_titles=700, n_people=90):
+def awkward_rows(n_titles=700, n_people=90, seed=11):
     """The rows of every input table, the same on each call."""
-    dice = random.Random(11)
+    dice = random.Random(seed)
 
     def usually(value, oddities, rate=0.15):
         return dice.choice(oddities) if dice.random() < rate else value

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelstrata.analysis import questions
 from reelstrata.cli import all_queries
 from reelstrata.incremental.events import usable_updates
+from reelstrata.models.anomalies import rating_moves
 from reelstrata.operators.keys import deduplicate
-from reelstrata.plans.catalogue import GoldCatalogue
+from reelstrata.plans.catalogue import BronzeCatalogue, GoldCatalogue
 from reelstrata.plans.queries import stored_gold
 from reelstrata.session import configured
 from reelstrata.sources.tables import TableFolder
@@ -56,6 +57,13 @@ def test_each_table_is_scanned_once_and_nothing_must_be_broadcast(spark, sample,
     assert scans_run(result) == n_tables
 
 
+def test_previous_rows_across_blocks_cost_no_second_scan(spark, sample):
+    tables = TableFolder(spark, sample)
+    moves = rating_moves(BronzeCatalogue(tables), tables["rating_updates"])
+    moves.collect()
+    assert scans_run(moves) == 3
+
+
 def test_feed_numbers_are_parsed_once_per_row(spark, sample):
     plan = executed_plan(usable_updates(TableFolder(spark, sample)["rating_updates"]))
     assert plan.count("RLIKE") == 2

@@ -13,6 +13,7 @@ from reelstrata.cli import main
 from reelstrata.plans import bronze, exports, gold
 from reelstrata.plans.catalogue import BronzeCatalogue, GoldCatalogue
 from reelstrata.plans.layers import BRONZE, GOLD, SILVER, inventory
+from reelstrata.plans.queries import stored_gold
 from reelstrata.plans.refresh import refresh, resume, unfinished_layers
 from reelstrata.session import configured
 from reelstrata.sources.dumps import DUMPS, RATINGS, TITLES
@@ -175,6 +176,11 @@ def test_the_command_line_builds_checks_and_reports(spark, landing, tmp_path, ca
     assert len(run("superseded").splitlines()) == 5
 
 
+def test_the_stored_star_and_the_dumps_show_the_same_catalogue(spark, awkward):
+    from_gold = exports.wide_films(GoldCatalogue(stored_gold(spark, awkward)))
+    assert rows_of(from_gold) == rows_of(exports.wide_films(BronzeCatalogue.at(spark, awkward)))
+
+
 def test_one_decade_of_the_wide_table_is_read_alone(spark, awkward, warehouse):
     films = exports.publish_wide_films(BronzeCatalogue.at(spark, awkward), warehouse)
     folder = films.where("decade = 2000").select(F.input_file_name()).first()[0].rpartition("/")[0]

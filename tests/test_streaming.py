@@ -4,10 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelstrata.plans import silver
 from reelstrata.plans.catalogue import BronzeCatalogue
 from reelstrata.sources.feeds import read_inbox
 from reelstrata.streaming.activity import DailyGenreActivity, UpdateBursts, UpdatesAfterChanges
 from reelstrata.streaming.current import VoteFloorCrossings, VotesBandSummary
+from reelstrata.streaming.edits import CurrentFilms
 from reelstrata.streaming.intake import DistinctUpdates, RatingsIngest
 from tests.helpers import (
     Stopped,
@@ -15,6 +17,7 @@ from tests.helpers import (
     arrow_table,
     at,
     change,
+    frame,
     rows_of,
     title,
     update,
@@ -161,3 +164,12 @@ def test_changes_and_updates_match_whichever_arrives_first(warehouse, inbox):
     assert [(row[0], row[4]) for row in result] == [(1, at(0)), (3, at(1, microseconds=-1))]
     with pytest.raises(ValueError, match="other rules"):
         inbox.deliver(UpdatesAfterChanges(warehouse, n_lanes=3))
+
+
+def test_a_late_older_edit_does_not_bring_back_a_withdrawn_film(spark, warehouse, inbox):
+    movies = silver.movies(frame(spark, "title_basics", [title("a"), title("b")]))
+    job = CurrentFilms(warehouse, {"movies": movies})
+    inbox.deliver(job, changes=[change(1, title("a"), at(5), is_deleted=True)])
+    edits = [change(2, title("a"), at(4), at(30)), change(3, title("b", genres="Ghost"), at(30))]
+    assert inbox.deliver(job, changes=edits) == [("b", "Untitled", 2000, 100, "Ghost")]
+    assert rows_of(job.films.genre_bridge()) == [("b", "Ghost")]
