@@ -8,6 +8,7 @@ from reelstrata.operators.joins import lookup
 from reelstrata.operators.keys import top_per_key, top_rows
 from reelstrata.operators.ranks import cumulative_counts
 from reelstrata.plans.catalogue import Catalogue, per_genre
+from reelstrata.sources.scratch import materialize
 
 _LISTED = ("tconst", "primary_title", "average_rating", "num_votes")
 
@@ -34,8 +35,8 @@ def top_films_damped(catalogue: Catalogue, k: int = 250, prior_votes: int = 1000
 
 def film_standing_in_decade(catalogue: Catalogue) -> DataFrame:
     """For each relevant film, the share of its decade that rates lower, and the decade's mean."""
-    films = catalogue.relevant.select("tconst", "decade", "average_rating").dropna(subset="decade")
     cell = ["decade", "average_rating"]
+    films = materialize(catalogue.relevant.select("tconst", *cell).dropna(subset="decade"))
     counts = films.groupBy(*cell).agg(
         F.count("*").alias("n"), F.sum(exact(F.col("average_rating"))).alias("rating")
     )

@@ -9,6 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstrata.analysis.questions import rating_factors_report
+from reelstrata.incremental import live_tables
 from reelstrata.plans import exports
 from reelstrata.plans.catalogue import GoldCatalogue
 from reelstrata.plans.layers import BRONZE, GOLD, LAYERS, SILVER, inventory
@@ -19,6 +20,7 @@ from reelstrata.quality.quarantine import quarantine
 from reelstrata.session import session_builder
 from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources import deliveries
+from reelstrata.sources.merged import superseded_parts
 from reelstrata.sources.warehouse import Warehouse
 from reelstrata.streaming import activity, current, edits, intake
 
@@ -141,12 +143,14 @@ def _follow(args: argparse.Namespace) -> None:
 
 
 def _superseded(args: argparse.Namespace) -> None:
-    """Print the folders of replaced bronze, silver, gold and export tables, for expiry."""
+    """Print the folders of replaced tables, which are safe to expire."""
     warehouse = _warehouse(args)
     for layer in (*(layer.name for layer in LAYERS), exports.LAYER):
         for table in warehouse.tables(layer):
             for folder in warehouse.superseded(layer, table):
                 print(folder)
+    for folder in superseded_parts(warehouse, live_tables.LAYER):
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -20,7 +20,7 @@ def cumulative_counts(
 
     Further `sums` are accumulated in the same way; see `with_preceding`.
     """
-    block = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT)
+    block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT)
     sums = {"n": F.col("n"), **(sums or {})}
     return with_preceding(counts.withColumn("block", block), keys, [value], sums)
 

@@ -6,14 +6,16 @@ from reelstrata.plans import bronze, exports, gold, silver
 from reelstrata.plans.catalogue import BronzeCatalogue
 from reelstrata.plans.layers import GOLD, SILVER
 from reelstrata.plans.refresh import refresh
+from reelstrata.session import partitions_for
 from reelstrata.sources.tables import TableFolder, Tables
 from reelstrata.sources.warehouse import Warehouse
 
 
 def scratch_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A scratch warehouse whose bronze layer is the folder's four dumps."""
-    warehouse = Warehouse.scratch(spark)
-    bronze.adopt(warehouse, TableFolder(spark, folder))
+    tables = TableFolder(spark, folder)
+    warehouse = Warehouse.scratch(spark, buckets=partitions_for(tables["title_basics"]))
+    bronze.adopt(warehouse, tables)
     return warehouse
 
 

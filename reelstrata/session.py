@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -18,6 +18,8 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_PER_PARTITION = 500_000
+
 
 def session_builder(app_name: str = "reelstrata") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and sizing are left to the deployment."""
@@ -40,6 +42,19 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or as few as one per core if the rows are not many.
+
+    For buckets and stream state, where Spark cannot merge small partitions by itself.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_cores = spark.sparkContext.defaultParallelism
+    if limit <= n_cores:
+        return limit
+    return min(limit, max(n_cores, rows.count() // _ROWS_PER_PARTITION))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks do not idle the cluster.
 

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from reelstrata.operators.keys import Order, first_per_key
 from reelstrata.operators.reports import union_all
+from reelstrata.sources.filesystem import Location
 from reelstrata.sources.warehouse import Version, Warehouse
 
 # Batches that may wait for compaction, which bounds the folders that one read lists.
 _MAX_PENDING_BATCHES = 32
+_BATCHES_SUFFIX = "_batches"
 
 
 class MergedTable:
@@ -34,7 +37,7 @@ class MergedTable:
     ):
         self._warehouse = warehouse
         self._copies = (layer, name)
-        self._batches = (layer, f"{name}_batches")
+        self._batches = (layer, name + _BATCHES_SUFFIX)
         self._keys = list(keys)
         self._precedence = precedence
         self._columns = starting_rows.columns
@@ -62,21 +65,39 @@ class MergedTable:
         if outweighed or len(pending) >= _MAX_PENDING_BATCHES:
             self.compact()
 
-    def read(self, after_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those after the last batch or the one before it.
-
-        `only` holds the keys to look up; the other rows are then dropped before they compete.
-        """
-        parts = self._parts(after_batch)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        parts = self._parts()
         rows = self._warehouse.read(*parts)
-        if only is not None:
-            rows = rows.join(only, self._keys, "left_semi")
         return rows if len(parts) == 1 else first_per_key(rows, self._keys, self._precedence)
 
     def last_touched(self) -> DataFrame:
         """The keys of the last batch."""
-        last = self._warehouse.versions(*self._batches)[-1]
-        return self._warehouse.read(last).select(*self._keys)
+        return self._warehouse.read(self._last_batch()).select(*self._keys)
+
+    def last_transition(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that the last batch found and left, marked `was_current` and `is_current`.
+
+        A row that held its place has both marks. `keys` may widen the keys of the batch.
+        """
+        last = self._last_batch()
+        wanted = self.last_touched() if keys is None else keys
+        stored = self._warehouse.read(*self._parts(last.number - 1))
+        rows = union_all(
+            [
+                stored.join(wanted, self._keys, "left_semi").withColumn("is_old", F.lit(True)),
+                self._warehouse.read(last).withColumn("is_old", F.lit(False)),
+            ]
+        )
+        # A key has at most one row in the copy and one in each batch since.
+        best_first = Window.partitionBy(*self._keys).orderBy(*self._precedence, F.desc("is_old"))
+        so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        marked = rows.select(
+            *self._columns,
+            (F.col("is_old") & (F.count_if("is_old").over(so_far) == 1)).alias("was_current"),
+            (F.row_number().over(best_first) == 1).alias("is_current"),
+        )
+        return marked.where(F.col("was_current") | F.col("is_current"))
 
     def compact(self) -> None:
         """Write the current rows as one full copy. The state before it stays readable."""
@@ -86,6 +107,9 @@ class MergedTable:
             self._warehouse.discard_own(*self._copies, before=copy.number)
             self._warehouse.discard_own(*self._batches, before=pending[0].number)
 
+    def _last_batch(self) -> Version:
+        return self._warehouse.versions(*self._batches)[-1]
+
     def _parts(self, after_batch: int | None = None) -> list[Version]:
         """The newest full copy and the batches since, as they stood after `after_batch`."""
 
@@ -139,6 +163,20 @@ class RunningSummary:
         self._warehouse.replace(*self._table, summary, number=batch)
 
 
+def superseded_parts(warehouse: Warehouse, layer: str) -> list[Location]:
+    """The folders that earlier runs left of a layer's merged tables and that nothing reads again.
+
+    A table's last two full copies and the batches after them are still needed after a stop.
+    """
+    folders = []
+    for table in warehouse.tables(layer):
+        copies = [] if table.endswith(_BATCHES_SUFFIX) else warehouse.versions(layer, table)
+        if len(copies) > 1:
+            folders += warehouse.superseded(layer, table, copies[-2].number)
+            folders += warehouse.superseded(layer, table + _BATCHES_SUFFIX, copies[-2].number + 1)
+    return folders
+
+
 def _is_next_batch(batch: int, last_applied: int) -> bool:
     """True for the batch that is due, and false for one already applied. A gap is an error."""
     if batch > last_applied + 1:

@@ -51,9 +51,10 @@ class Warehouse:
         self._own_folders: dict[str, OwnFolder] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, buckets: int | None = None) -> "Warehouse":
         """An empty warehouse with names of its own, which lasts until the application ends."""
-        return cls(spark, str(scratch_folder(spark, "warehouse")), f"scratch_{uuid4().hex[:12]}_")
+        root = scratch_folder(spark, "warehouse")
+        return cls(spark, str(root), f"scratch_{uuid4().hex[:12]}_", buckets)
 
     def name(self, layer: str, table: str) -> str:
         """The table's name in SQL."""
@@ -144,16 +145,17 @@ class Warehouse:
         """The highest version number that was ever begun, finished or not."""
         return max((number for number, _ in self._begun(layer, table)), default=None)
 
-    def superseded(self, layer: str, table: str) -> list[Location]:
-        """The folders that a later finished version has replaced, for the operator to expire."""
-        newest = max((version.number for version in self.versions(layer, table)), default=0)
-        return [folder for number, folder in self._begun(layer, table) if number < newest]
+    def superseded(self, layer: str, table: str, before: int | None = None) -> list[Location]:
+        """The folders under version number `before`, by default the newest finished one."""
+        if before is None:
+            before = max((version.number for version in self.versions(layer, table)), default=0)
+        return [folder for number, folder in self._begun(layer, table) if number < before]
 
     def discard_own(self, layer: str, table: str, before: int) -> None:
-        """Remove the versions under number `before` that this very object wrote."""
-        for number, folder in self._begun(layer, table):
-            if number < before and str(folder) in self._own_folders:
-                self._own_folders.pop(str(folder)).remove()
+        """Remove the `superseded` folders that this very object made. Others are the operator's."""
+        for folder in map(str, self.superseded(layer, table, before)):
+            if folder in self._own_folders:
+                self._own_folders.pop(folder).remove()
 
     def _begun(self, layer: str, table: str) -> list[tuple[int, Location]]:
         folders = (self.root / layer / table).children()

@@ -48,7 +48,8 @@ class VotesBandSummary(LatestFilmRatings):
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse, catalogue)
-        self._means = LiveMeans(warehouse, "votes_band_summary", "votes_bucket", self._banded())
+        starting = self._banded(self._fact.read())
+        self._means = LiveMeans(warehouse, "votes_band_summary", "votes_bucket", starting)
 
     def read(self) -> DataFrame:
         """The published summary."""
@@ -57,12 +58,10 @@ class VotesBandSummary(LatestFilmRatings):
     def _apply(self, batch: int, updates: DataFrame) -> None:
         if self._means.awaits(batch):
             super()._apply(batch, updates)
-            moved = self._fact.last_touched()
-            self._means.adjust(batch, self._banded(batch - 1, moved), self._banded(batch, moved))
+            self._means.adjust(batch, self._banded(self._fact.last_transition()))
 
-    def _banded(self, after_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        band = self.settings.vote_bands.label(F.col("num_votes"))
-        return self._fact.read(after_batch, only).withColumn("votes_bucket", band)
+    def _banded(self, films: DataFrame) -> DataFrame:
+        return films.withColumn("votes_bucket", self.settings.vote_bands.label(F.col("num_votes")))
 
 
 class VoteFloorCrossings(StreamJob):

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelstrata.session import configured
+from reelstrata.session import configured, partitions_for
 from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources.feeds import arrival_batches, read_inbox
 from reelstrata.sources.filesystem import Location
@@ -69,13 +69,16 @@ class StreamJob(ABC):
 
         The rows land in inboxes span by span, and the job is stopped and restarted between spans.
         """
-        inbox = scratch_folder(self.warehouse.spark, "inbox")
+        spark = self.warehouse.spark
+        inbox = scratch_folder(spark, "inbox")
         inboxes = {feed: str(inbox / feed) for feed in self.feeds}
         stored = [tables[feed] for feed in self.feeds]
+        sized = {"spark.sql.shuffle.partitions": str(max(map(partitions_for, stored)))}
         for arrivals in arrival_batches(*stored, n_batches=n_batches):
             for feed, rows in zip(self.feeds, arrivals):
                 rows.write.mode("append").parquet(inboxes[feed])
-            self.follow(inboxes)
+            with configured(spark, sized):
+                self.follow(inboxes)
         return self.read()
 
     def _rules(self) -> tuple:

@@ -40,7 +40,7 @@ def test_cleaning_prunes_the_scan_and_shrinks_hot_keys_before_the_shuffle(spark,
         ("director_stats", 4),
         ("top_films_damped", 2),
         ("film_quantiles_exact", 2),
-        ("film_standing_in_decade", 2),
+        ("daily_vote_gainers", 3),
         ("vote_concentration", 2),
         ("vote_floor_sensitivity", 2),
         ("factor_variance_explained", 3),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstrata.sources import deliveries
 from reelstrata.sources.dumps import CREW, NAMES, RATINGS, TITLES, read_dump
 from reelstrata.sources.feeds import arrival_batches
-from reelstrata.sources.merged import MergedTable
+from reelstrata.sources.merged import MergedTable, superseded_parts
 from reelstrata.sources.scratch import shared_folder
 from reelstrata.sources.tables import TableFolder
 from reelstrata.sources.warehouse import Warehouse
@@ -141,26 +141,47 @@ def test_small_batches_do_not_rewrite_a_merged_table(spark, warehouse):
     table.merge(1, batch((1, 99)))
     assert len(warehouse.versions("live", "ages")) == 1
 
-    wanted = spark.range(-1, 3)
-    assert rows_of(table.read(only=wanted)) == [(-1, 0), (0, 5), (1, 9), (2, 6)]
+    assert rows_of(table.read().where("id < 3")) == [(-1, 0), (0, 5), (1, 9), (2, 6)]
     table.compact()
-    assert rows_of(table.read(only=wanted)) == [(-1, 0), (0, 5), (1, 9), (2, 6)]
-    assert rows_of(table.read(1, table.last_touched())) == [(1, 9), (2, 5)]
+    assert rows_of(table.read().where("id < 3")) == [(-1, 0), (0, 5), (1, 9), (2, 6)]
+    transition = [(1, 9, True, True), (2, 5, True, False), (2, 6, False, True)]
+    assert rows_of(table.last_transition()) == transition
     assert table.read().count() == 50_001
     with pytest.raises(ValueError, match="before batch 3"):
         table.merge(4, batch())
 
 
-def test_a_long_running_merge_compacts_and_clears_up_after_itself(spark, warehouse):
-    def aged(age):
-        return spark.range(100, numPartitions=1).withColumn("age", F.lit(age))
+def aged(spark, age):
+    return spark.range(100, numPartitions=1).withColumn("age", F.lit(age))
+
+
+def ages_table(warehouse):
+    return MergedTable(warehouse, "live", "ages", ["id"], [F.desc("age")], aged(warehouse.spark, 0))
+
+
+def assert_just_aged_to(table, age):
+    moves = table.last_transition().drop("id").distinct()
+    assert rows_of(moves) == [(age - 1, True, False), (age, False, True)]
 
-    table = MergedTable(warehouse, "live", "ages", ["id"], [F.desc("age")], aged(0))
+
+def test_a_long_running_merge_compacts_and_clears_up_after_itself(spark, warehouse):
+    table = ages_table(warehouse)
     for batch in range(1, 9):
-        table.merge(batch, aged(batch))
-        assert rows_of(table.read(batch - 1)) == rows_of(aged(batch - 1))
+        table.merge(batch, aged(spark, batch))
+        assert_just_aged_to(table, batch)
     assert len(warehouse.versions("live", "ages")) == 2
     assert len(warehouse.versions("live", "ages_batches")) <= 3
+    assert superseded_parts(warehouse, "live") == []
+
+
+def test_what_earlier_merges_left_is_listed_only_once_nothing_reads_it(spark, warehouse):
+    for batch in range(1, 8):
+        table = ages_table(Warehouse(spark, str(warehouse.root), warehouse.prefix))
+        table.merge(batch, aged(spark, batch))
+        in_use = " ".join(table.read().inputFiles() + table.last_transition().inputFiles())
+        assert not any(folder.name in in_use for folder in superseded_parts(warehouse, "live"))
+    assert_just_aged_to(table, 7)
+    assert len(superseded_parts(warehouse, "live")) >= 4
 
 
 def test_arrival_batches_hold_every_row_once_and_in_order(spark, awkward):
