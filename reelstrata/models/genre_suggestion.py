@@ -57,7 +57,7 @@ def suggest_genres(catalogue: Catalogue, allowed_genres: DataFrame) -> Evaluated
 
 
 def _evidence(traits: DataFrame, labels: list[str], overall: Row) -> DataFrame:
-    """Per film, `for_<label>`: by how much its traits together raise the genre's log-odds."""
+    """Per film, `for_<label>`: how much its `n_traits` together raise the genre's log-odds."""
     counts = traits.groupBy("kind", "trait").agg(
         *[F.sum(name).alias(f"n_{name}") for name in ("is_labelled", *labels)]
     )
@@ -69,10 +69,11 @@ def _evidence(traits: DataFrame, labels: list[str], overall: Row) -> DataFrame:
         with_trait = (F.col(f"n_{label}") - F.col(label) + F.col("prior") * usual) / n_others
         return F.log(_odds(with_trait) / _odds(usual))
 
+    shifts = [F.sum(shift(label)).alias(f"for_{label}") for label in labels]
     return (
         lookup(traits, counts.withColumn("prior", prior), ["kind", "trait"])
         .groupBy("tconst")
-        .agg(*[F.sum(shift(label)).alias(f"for_{label}") for label in labels])
+        .agg(F.count("*").alias("n_traits"), *shifts)
     )
 
 

@@ -23,7 +23,9 @@ class MergedTable:
     copy. Once the batches outweigh that copy they are compacted into a new one, which keeps the
     bytes written proportional to the bytes that arrived.
 
-    `starting_rows` are stored as batch 0, unless the table exists already.
+    `starting_rows` are stored as batch 0, unless the table exists already. A winning row that meets
+    `deletes` removes its key, and is forgotten at the next compaction. That suits only tables in
+    which a later batch always wins.
     """
 
     def __init__(
@@ -34,12 +36,14 @@ class MergedTable:
         keys: Sequence[str],
         precedence: Order,
         starting_rows: DataFrame,
+        deletes: Column | None = None,
     ):
         self._warehouse = warehouse
         self._copies = (layer, name)
         self._batches = (layer, name + _BATCHES_SUFFIX)
         self._keys = list(keys)
         self._precedence = precedence
+        self._deletes = deletes
         self._columns = starting_rows.columns
         if not warehouse.versions(*self._copies):
             warehouse.write(*self._copies, starting_rows, 0)
@@ -69,7 +73,9 @@ class MergedTable:
         """The current rows."""
         parts = self._parts()
         rows = self._warehouse.read(*parts)
-        return rows if len(parts) == 1 else first_per_key(rows, self._keys, self._precedence)
+        if len(parts) > 1:
+            rows = first_per_key(rows, self._keys, self._precedence)
+        return rows if self._deletes is None else rows.where(~self._deletes)
 
     def last_touched(self) -> DataFrame:
         """The keys of the last batch."""

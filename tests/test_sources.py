@@ -151,6 +151,18 @@ def test_small_batches_do_not_rewrite_a_merged_table(spark, warehouse):
         table.merge(4, batch())
 
 
+def test_a_deleted_key_leaves_no_trace_in_the_compacted_copy(spark, warehouse):
+    def rows(batch, *ids):
+        return frame(spark, "id int, batch int", [(key, batch) for key in ids])
+
+    is_odd = F.col("batch") % 2 == 1
+    table = MergedTable(warehouse, "live", "ids", ["id"], [F.desc("batch")], rows(0, 1, 2), is_odd)
+    table.merge(1, rows(1, 1, 2, 3))
+    table.merge(2, rows(2, 2))
+    table.compact()
+    assert rows_of(table.read()) == rows_of(warehouse.table("live", "ids")) == [(2, 2)]
+
+
 def aged(spark, age):
     return spark.range(100, numPartitions=1).withColumn("age", F.lit(age))
 
