@@ -15,6 +15,8 @@ def lookup(
     that was just aggregated or deduplicated by the same keys needs none, so a plain join would
     leave a hot key to one task. Adding the keys' hash to the join keys changes no match, but gives
     both sides a shuffle of their own. A table that Spark measures to be small is still broadcast.
+
+    Spark measures skew in compressed bytes, so exact copies in `rows` should be collapsed first.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     rows, table = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))

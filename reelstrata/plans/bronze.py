@@ -1,5 +1,7 @@
 """Bronze: the four dumps exactly as they came, so that cleaning can always be redone."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from reelstrata.functions.parsing import MISSING
 from reelstrata.functions.statistics import total
 from reelstrata.operators.reports import stack
 from reelstrata.plans.layers import BRONZE, next_run
+from reelstrata.session import run_together
 from reelstrata.sources.dumps import DUMPS, Dump, read_dump, with_provenance, without_provenance
 from reelstrata.sources.filesystem import Location
 from reelstrata.sources.tables import TableFolder, Tables
@@ -23,13 +26,15 @@ def ingest(warehouse: Warehouse, landing: str, run: int | None = None) -> dict[s
     absent = [dump.file_name for dump, path in paths.items() if not (path.exists() and path.size())]
     if absent:
         raise FileNotFoundError(f"{landing} lacks {', '.join(absent)}")
-    tables = {}
-    for dump, path in paths.items():
-        rows = read_dump(warehouse.spark, str(path))
+
+    def open_dump(dump: Dump) -> tuple[str, DataFrame]:
+        rows = read_dump(warehouse.spark, str(paths[dump]))
         lacking = [name for name in dump.required if name not in rows.columns]
         if lacking:
-            raise ValueError(f"the header of {path} lacks {', '.join(lacking)}")
-        tables[dump.table] = with_provenance(rows, F.lit(dump.file_name))
+            raise ValueError(f"the header of {paths[dump]} lacks {', '.join(lacking)}")
+        return dump.table, with_provenance(rows, F.lit(dump.file_name))
+
+    tables = dict(run_together(warehouse.spark, [partial(open_dump, dump) for dump in DUMPS]))
     return BRONZE.store(warehouse, tables, run or next_run(warehouse))
 
 

@@ -12,6 +12,7 @@ from reelstrata.operators.reports import stack, union_all
 from reelstrata.plans import silver
 from reelstrata.quality.bronze_checks import raw_films
 from reelstrata.settings import DEFAULTS, Settings
+from reelstrata.sources.scratch import materialize
 from reelstrata.sources.tables import Tables
 from reelstrata.sources.warehouse import Warehouse
 
@@ -71,20 +72,17 @@ def quarantine(
 
 
 def _rejects(rows: DataFrame, values: Mapping[str, Column], fault: Column) -> DataFrame:
-    # Most keys have one good row. Only the others are worth comparing by all their columns.
+    # Copies are counted and each key's survivor is found before any shuffle by key. Numbering all
+    # rows of a key in a window would be shorter, but would put a hot key into one task.
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
     troubled = (
-        rows.withColumns(values)
+        counted.withColumns(values)
         .groupBy("tconst")
-        .agg(((F.count("*") > 1) | (F.count(fault) > 0)).alias("loses_rows"))
+        .agg(((F.sum("n_copies") > 1) | (F.count(fault) > 0)).alias("loses_rows"))
         .where("loses_rows")
     )
-    # Copies are counted and each key's survivor is found before any shuffle by key. Numbering all
-    # rows of a key in a window would be shorter, but would put a hot key into one task.
-    versions = (
-        lookup(rows, troubled, "tconst", "left_semi")
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("n_copies"))
-    )
+    # Most keys have one good row. Only the few others go on to be compared.
+    versions = materialize(lookup(counted, troubled, "tconst").drop("loses_rows"))
     version = F.struct(*versions.columns)
     typed = versions.withColumn("survivor", version).withColumns(values)
     survivors = first_per_key(typed, ["tconst"], [*map(F.asc_nulls_last, values), "survivor"])
