@@ -15,6 +15,7 @@ from reelstrata.plans.catalogue import GoldCatalogue
 from reelstrata.plans.layers import BRONZE, GOLD, LAYERS, SILVER, inventory
 from reelstrata.plans.refresh import refresh, resume
 from reelstrata.quality.audit import audit
+from reelstrata.quality.drift import drift
 from reelstrata.quality.gold_checks import check_star
 from reelstrata.quality.quarantine import quarantine
 from reelstrata.session import session_builder
@@ -114,6 +115,13 @@ def _audit(args: argparse.Namespace) -> None:
     _show(rejected.groupBy("table_name", "reason").sum("n_rows"))
 
 
+def _drift(args: argparse.Namespace) -> None:
+    """Compare the key figures of the last refresh with those of the one before."""
+    warehouse = _warehouse(args)
+    before, after = SILVER.read(warehouse, runs_back=1), SILVER.read(warehouse)
+    _show(drift(before, after, _settings(args)).orderBy("measure"))
+
+
 def _report(args: argparse.Namespace) -> None:
     """Answer the five business questions from the stored star schema."""
     _show(rating_factors_report(GoldCatalogue(GOLD.read(_warehouse(args)), _settings(args))))
@@ -182,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--landing", help="folder with the four dumps")
     rebuild.add_argument("--layers", nargs="+", choices=[layer.name for layer in LAYERS])
     add(_resume, stored).add_argument("--landing", help="needed only if bronze is unfinished")
-    for command in (_audit, _report, _export, _superseded):
+    for command in (_audit, _drift, _report, _export, _superseded):
         add(command, stored)
     follow = add(_follow, stored)
     follow.add_argument("job", choices=_FEED_JOBS | _JOBS_FROM_SILVER | _JOBS_FROM_GOLD)

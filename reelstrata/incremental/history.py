@@ -12,6 +12,7 @@ from reelstrata.operators.periods import periods_of_validity, row_changes
 from reelstrata.operators.reports import union_all
 from reelstrata.plans.catalogue import Catalogue, per_genre
 from reelstrata.settings import DEFAULTS, Settings
+from reelstrata.sources.tables import Tables
 
 
 def ratings_history(rating_updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,6 +77,21 @@ def movie_snapshot_diff(
     movies: DataFrame, title_changes: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The films that the edits add, remove or change. Only edited titles can differ."""
+    return row_changes(movies, _deciding_edits(title_changes, settings), "tconst", "is_film")
+
+
+def after_feeds(silver: Tables, feeds: Tables, settings: Settings = DEFAULTS) -> Tables:
+    """The silver `movies` and `ratings` as both whole feeds leave them, without storing a thing."""
+    movies, edits = silver["movies"], _deciding_edits(feeds["title_changes"], settings)
+    edited = edits.where("is_film").select(*movies.columns)
+    updates = events.usable_updates(feeds["rating_updates"], settings).drop("received_at")
+    figures = union_all([silver["ratings"], updates])
+    return {
+        "movies": movies.join(edits, "tconst", "left_anti").unionByName(edited),
+        "ratings": first_per_key(figures, ["tconst"], events.latest_update_first()),
+    }
+
+
+def _deciding_edits(title_changes: DataFrame, settings: Settings) -> DataFrame:
     edits = events.film_edits(title_changes, settings)
-    deciding = first_per_key(edits, ["tconst"], events.latest_edit_first())
-    return row_changes(movies, deciding, "tconst", "is_film")
+    return first_per_key(edits, ["tconst"], events.latest_edit_first())

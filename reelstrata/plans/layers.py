@@ -39,18 +39,20 @@ class Layer:
         stored = run_together(warehouse.spark, [partial(replace, table) for table in tables])
         return dict(zip(tables, stored))
 
-    def read(self, warehouse: Warehouse) -> dict[str, DataFrame]:
+    def read(self, warehouse: Warehouse, runs_back: int = 0) -> dict[str, DataFrame]:
         """All tables by name, from the last run that finished every one of them.
 
         While a later run is under way or broken, readers thus still see one consistent state.
+        `runs_back` reads an earlier finished run instead, as long as it has not been expired.
         """
         stored = {
             table: {version.number: version for version in warehouse.versions(self.name, table)}
             for table in self.keys
         }
-        run = max(set.intersection(*map(set, stored.values())), default=None)
-        if run is None:
-            raise LookupError(f"no run has finished the {self.name} layer below {warehouse.root}")
+        finished = sorted(set.intersection(*map(set, stored.values())), reverse=True)
+        if len(finished) <= runs_back:
+            raise LookupError(f"{warehouse.root} has {len(finished)} finished {self.name} runs")
+        run = finished[runs_back]
         return {
             table: (
                 warehouse.table(self.name, table) if run == max(runs) else warehouse.read(runs[run])

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstrata.incremental.history import after_feeds
 from reelstrata.plans import queries as layers
 from reelstrata.plans.catalogue import BronzeCatalogue
 from reelstrata.quality import bronze_checks, coverage
 from reelstrata.quality.audit import audit
+from reelstrata.quality.drift import drift
 from reelstrata.quality.gold_checks import check_star, twin_films
 from reelstrata.quality.quarantine import quarantine
 from reelstrata.sources.tables import TableFolder
@@ -92,3 +94,9 @@ def missing_runtime_bias(spark: SparkSession, folder: str) -> DataFrame:
 def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How long the rows of the two feeds take to arrive."""
     return coverage.feed_lateness(TableFolder(spark, folder))
+
+
+def refresh_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the catalogue's key figures move once both feeds are applied to the dumps."""
+    dumped = layers.cleaned_tables(spark, folder)
+    return drift(dumped, after_feeds(dumped, TableFolder(spark, folder)))

@@ -28,6 +28,7 @@ ROWS_WITHOUT_INPUT = {
     "factor_variance_explained": 5,
     "model_scorecard": 4,
     "cleaning_funnel": 6,
+    "refresh_drift": 8,
 }
 
 

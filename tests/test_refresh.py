@@ -175,6 +175,14 @@ def test_the_command_line_builds_checks_and_reports(spark, landing, tmp_path, ca
     run("refresh", "--layers", "gold")
     assert len(run("superseded").splitlines()) == 5
 
+    with pytest.raises(LookupError, match="1 finished silver"):
+        run("drift")
+    write_lines(landing / RATINGS.file_name, ["\t".join(RATINGS.required), "t01\t8.0\t1000"])
+    run("refresh", "--landing", str(landing))
+    shown = run("drift").replace(" ", "")
+    assert "|n_movies|8.0|8.0|0.0|false|" in shown
+    assert "|n_rated|6.0|1.0|-83.33|true|" in shown
+
 
 def test_the_stored_star_and_the_dumps_show_the_same_catalogue(spark, awkward):
     from_gold = exports.wide_films(GoldCatalogue(stored_gold(spark, awkward)))
