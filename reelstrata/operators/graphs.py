@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstrata.operators.components import connected_components
 from reelstrata.operators.joins import lookup
 from reelstrata.operators.reports import union_all
 from reelstrata.sources.scratch import materialize
@@ -43,30 +44,11 @@ class TeamGraph:
         self._members = self._routes.where(self._is_private).select("node", "member")
 
     def components(self) -> DataFrame:
-        """For each `member`, a `component` label shared by exactly those they are connected to.
-
-        Each pass merges every node into a nearby node of lower hash and drops the edges that became
-        loops. The graph shrinks fast, so long chains need few passes and later passes are cheap.
-        """
+        """For each `member`, a `component` label shared by exactly those they are connected to."""
         shared = self._routes.where(~self._is_private)
         captains = shared.groupBy("slot").agg(F.min("node").alias("b"))
         spokes = lookup(shared, captains, "slot").withColumnRenamed("node", "a")
-        edges = _store_edges(spokes)
-        merges = []
-        while not edges.isEmpty():
-            merged_into = _nearby_minimum(edges)
-            merges.append(merged_into)
-            for end in ("a", "b"):
-                edges = lookup(edges, merged_into.toDF(end, "into"), end)
-                edges = edges.drop(end).withColumnRenamed("into", end)
-            edges = _store_edges(edges)
-
-        # Following the merges backwards keeps each join as small as the graph of its pass.
-        labels = edges.toDF("node", "component")
-        for merged_into in reversed(merges):
-            labels = lookup(merged_into, labels.toDF("into", "component"), "into", "left")
-            labels = labels.select("node", F.coalesce("component", "into").alias("component"))
-        return self._members.join(labels, "node").drop("node")
+        return self._members.join(connected_components(spokes), "node").drop("node")
 
     def hops_from(self, origin: str) -> DataFrame:
         """The fewest links `hops` from `origin` to each other `member` that can be reached.
@@ -135,19 +117,3 @@ class TeamGraph:
                 if state.where(F.col("error") >= tolerance).isEmpty():
                     return self._members.join(state, "node").select("member", "rank")
         raise ArithmeticError(f"PageRank did not settle within {max_steps} steps")
-
-
-def _store_edges(edges: DataFrame) -> DataFrame:
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
-
-
-def _nearby_minimum(edges: DataFrame) -> DataFrame:
-    """For each `node`, where it gets `into` by twice moving to the adjacent node of least hash."""
-    lower_end = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
-    moves = (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("via"))
-        .groupBy("node")
-        .agg(F.min_by("via", F.xxhash64("via")).alias("via"))
-    )
-    return lookup(moves, moves.toDF("via", "into"), "via").select("node", "into")

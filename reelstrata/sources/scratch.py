@@ -30,15 +30,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
+class ScratchTable:
+    """Rows written to a scratch folder of their own, which a loop can free once it has moved on."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = scratch_folder(spark, "table")
+        rows.write.mode("append").parquet(str(self._folder))
+        self.rows = spark.read.schema(rows.schema).parquet(str(self._folder))
+
+    def free(self) -> None:
+        """Remove the files. Nothing that still reads `rows` may run afterwards."""
+        self._folder.remove()
+
+    def replaced_by(self, rows: DataFrame) -> "ScratchTable":
+        """Store `rows`, which may be computed from this table, and then free this table."""
+        successor = ScratchTable(rows)
+        self.free()
+        return successor
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The rows, written to a scratch table and read back.
 
     That cuts the lineage, and gives the planner the true size of the rows for later joins.
     """
-    spark = rows.sparkSession
-    folder = str(scratch_folder(spark, "table"))
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return ScratchTable(rows).rows
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
