@@ -33,7 +33,10 @@ _LEAST_EIGENVALUE = 1e-6
 
 
 class Passages:
-    """The texts of a chunk as `blocks` of term numbers. Term 0 pads each text to whole passages."""
+    """The texts of a chunk as `blocks` of term numbers. Term 0 pads each text to whole passages.
+
+    A term counts once per block, so that no repeated word can outweigh the rest of a passage.
+    """
 
     def __init__(self, word_hashes: np.ndarray, counts: np.ndarray, n_terms: int):
         self.n_tiles = -(-counts // PASSAGE_WORDS)
@@ -42,7 +45,8 @@ class Passages:
         terms = np.zeros(self.n_tiles.sum() * PASSAGE_WORDS, np.int32)
         numbers = 1 + ((word_hashes >> 32) * (n_terms - 1) >> 32)
         terms[ranges(self._first_block * BLOCK_WORDS, counts)] = numbers
-        self.blocks = terms.reshape(-1, BLOCK_WORDS)
+        self.blocks = np.sort(terms.reshape(-1, BLOCK_WORDS), axis=1)
+        self.blocks[:, 1:] *= self.blocks[:, 1:] != self.blocks[:, :-1]
 
     def tiles(self) -> np.ndarray:
         """The terms of the passages that cover each word exactly once: the rows of the matrix."""
