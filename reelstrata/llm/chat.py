@@ -66,7 +66,7 @@ class WindowBudget:
     Attributes:
         max_tokens: The most tokens in a window, markers included.
         history_tokens: The most tokens of earlier turns that a window repeats.
-        section_chars: About how much of one conversation a task takes. No window spans two sections.
+        section_chars: About how much of a conversation one task takes. No window spans two.
         learn_end: Whether the marker that ends an assistant turn is under the loss mask too.
     """
 
@@ -117,7 +117,7 @@ def format_conversations(
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Read each conversation back from the text of its windows, to prove that nothing was lost.
 
-    Returns `conv_id`; `n_turns` and `turns_sha256`, over role and text, each followed by a line end;
+    Returns `conv_id`; `n_turns` and `turns_sha256`, of role and text, each with a line end after;
     `loss_chars` and `loss_sha256` of the unescaped text under the loss mask; and the windows'
     `formatted_chars`, `n_windows` and `n_tokens`. A digest needs its input in order, so each
     conversation streams through one task, which holds only a batch of it at a time.
@@ -149,16 +149,16 @@ def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     )
     sizes = turns.groupBy("key").agg(F.sum("n_chars").alias("size"))
     long = materialize(sizes.where(F.col("size") > budget.section_chars).select("key"))
-    whole = turns.join(long, "key", "left_anti").select(
-        "conv_id", "order", F.lit(0).alias("section"), F.lit(0).alias("place"), F.lit(True).alias("is_new")
-    )
+    uncut = {"section": F.lit(0), "place": F.lit(0), "is_new": F.lit(True)}
+    whole = turns.join(long, "key", "left_anti").select("conv_id", "order").withColumns(uncut)
     if long.isEmpty():
         return whole
 
     # Equal rows are told apart, so that a run of them can be cut like any other.
-    cut = materialize(turns.join(long, "key", "left_semi").withColumn("tie", F.monotonically_increasing_id()))
-    cut = with_range_blocks(cut, ["key", "order", "tie"])
-    cut = with_preceding(cut, ["key"], ["order", "tie"], {"chars": F.col("n_chars"), "turns": F.lit(1)})
+    cut = turns.join(long, "key", "left_semi").withColumn("tie", F.monotonically_increasing_id())
+    cut = with_range_blocks(materialize(cut), ["key", "order", "tie"])
+    sums = {"chars": F.col("n_chars"), "turns": F.lit(1)}
+    cut = with_preceding(cut, ["key"], ["order", "tie"], sums)
 
     start, place = F.col("chars_before"), F.col("turns_before")
     is_system = (place == 0) & (F.col("order.role") == template.SYSTEM)

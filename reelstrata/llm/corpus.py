@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstrata.operators.joins import lookup
 from reelstrata.operators.keys import first_per_key
 
 SCHEMAS = {
@@ -29,6 +30,13 @@ def key_of(name: str) -> Column:
     return F.struct(F.col(name).alias("value"))
 
 
+def with_findings(documents: DataFrame, findings: DataFrame, *summaries: Column) -> DataFrame:
+    """Every row with `summaries` of the findings for its `doc_id`; null where there are none."""
+    doc_key = key_of("doc_id").alias("doc_key")
+    found = findings.groupBy(doc_key).agg(*summaries)
+    return lookup(documents.select("*", doc_key), found, "doc_key", "left").drop("doc_key")
+
+
 def one_per_id(documents: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per `doc_id`, null included: its `doc_key`, and the `columns` in a struct `row`.
 

@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.llm.arrays import offsets_of, owners, ranges
-from reelstrata.llm.corpus import key_of
+from reelstrata.llm.corpus import key_of, with_findings
 from reelstrata.llm.latent_space import PASSAGE_WORDS, LatentSpace, fit_latent_space
 from reelstrata.llm.tasks import Batches, in_chunks, share
 from reelstrata.llm.words import Words
-from reelstrata.operators.joins import lookup
 from reelstrata.operators.reports import union_all
 from reelstrata.sources.scratch import materialize
 
@@ -83,17 +82,18 @@ def find_leaks(
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """For each row's `doc_id`: whether it is `contaminated`, by `n_items`, and the best match.
 
-    That match has the greatest `overlap`, then the least `item_id`; it is null for a clean document.
+    That match has the greatest `overlap`, then the least `item_id`; a clean document has none.
     Rows that share an id, null included, share the verdict.
     """
     match = F.struct("item_id", "overlap", "evidence")
-    found = leaks.groupBy(key_of("doc_id").alias("doc_key")).agg(
+    report = with_findings(
+        documents.select("doc_id"),
+        leaks,
         F.count_distinct(key_of("item_id")).alias("n_items"),
         F.min_by(match, F.struct(-F.col("overlap"), "item_id", "evidence")).alias("best"),
-    )
-    rows = lookup(documents.select("doc_id", key_of("doc_id").alias("doc_key")), found, "doc_key", "left")
-    n_items = F.coalesce("n_items", F.lit(0))
-    return rows.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "best.*")
+    ).fillna({"n_items": 0})
+    contaminated = (F.col("n_items") > 0).alias("contaminated")
+    return report.select("doc_id", contaminated, "n_items", "best.*")
 
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -124,11 +124,12 @@ class _Search:
         self._words = np.split(hashes, offsets_of(counts)[1:-1])
         self._answers = np.split(answers.hashes(), offsets_of(answers.counts)[1:-1])
 
-        # The queries are each item's consecutive passages, the last moved back to end with the item.
+        # The queries are an item's consecutive passages, the last moved back to end with it.
         n_queries = np.where(counts >= rules.min_item_words, -(-counts // PASSAGE_WORDS), 0)
         self._item = owners(n_queries)
         lengths = np.minimum(counts[self._item], PASSAGE_WORDS)
-        self._offset = np.minimum(PASSAGE_WORDS * ranges(0, n_queries), counts[self._item] - lengths)
+        last_offset = counts[self._item] - lengths
+        self._offset = np.minimum(PASSAGE_WORDS * ranges(0, n_queries), last_offset)
         quoted = hashes[ranges(offsets_of(counts)[self._item] + self._offset, lengths)]
         queries = _unit(space.embed(space.passages(quoted, lengths).tiles()))
         # An item shorter than a passage fills only part of one, which lowers its best cosine.
@@ -190,8 +191,8 @@ def _run(search: _Search, documents: DataFrame) -> DataFrame:
         for chunk in in_chunks(batches):
             if leaks := list(shared.value.leaks(chunk["text"])):
                 rows, item_ids, overlaps, evidence = map(list, zip(*leaks))
-                columns = [chunk["doc_id"].take(rows), pa.array(item_ids, "int64"), overlaps, evidence]
-                yield pa.record_batch(columns, ["doc_id", "item_id", "overlap", "evidence"])
+                ids = {"doc_id": chunk["doc_id"].take(rows), "item_id": pa.array(item_ids, "int64")}
+                yield pa.record_batch({**ids, "overlap": overlaps, "evidence": evidence})
 
     leaks = materialize(documents.mapInArrow(scan, _LEAKS))
     shared.destroy()

@@ -89,9 +89,9 @@ def near_duplicate_vectors(
     vec_id, embedding = F.col("vec_id"), F.col("embedding")
     rows = deduplicate(embeddings.select(vec_id.cast("long"), "label", embedding), "vec_id")
     group = F.concat_ws(":", F.size(embedding), F.hex(F.col("label").cast("string")))
-    content = F.md5(F.concat(group, embedding.cast("string")))
-    content = F.when(_can_link(embedding) & vec_id.isNotNull() & F.col("label").isNotNull(), content)
-    rows = materialize(rows.select(vec_id, embedding, group.alias("shard"), content.alias("content")))
+    is_usable = _can_link(embedding) & vec_id.isNotNull() & F.col("label").isNotNull()
+    content = F.when(is_usable, F.md5(F.concat(group, embedding.cast("string")))).alias("content")
+    rows = materialize(rows.select(vec_id, embedding, group.alias("shard"), content))
     points = materialize(
         rows.dropna(subset="content")
         .groupBy("content", "shard", "embedding")
@@ -191,7 +191,8 @@ def _search(points: DataFrame, min_cosine: float, settings: GraphSettings) -> Da
     visitors = places.where(F.col("role") < MEMBER).withColumn("part", F.col("query_part"))
     graphs = places.where(F.col("role") >= MEMBER).join(nodes, "id")
     tasks = graphs.withColumn("part", every_part(F.col("n_parts"))).unionByName(visitors, True)
-    return spread_groups(tasks, "shard", "part").applyInArrow(search, "id long, n_near long, joined_to long")
+    schema = "id long, n_near long, joined_to long"
+    return spread_groups(tasks, "shard", "part").applyInArrow(search, schema)
 
 
 def _search_shard(task: pa.Table, min_cosine: float, beam: int) -> pa.Table:
@@ -224,8 +225,8 @@ def _search_shard(task: pa.Table, min_cosine: float, beam: int) -> pa.Table:
 
 
 def _shard_graph(members: pa.Table, vectors: np.ndarray) -> proximity_graph.Graph:
-    """The united graph's edges between a shard's members, each usable in both directions."""
+    """The united graph's edges between a shard's members."""
     edges = members["edges"].combine_chunks()
     targets = pc.index_in(edges.flatten(), members["id"].combine_chunks()).fill_null(-1).to_numpy()
     sources, targets = pc.list_parent_indices(edges).to_numpy()[targets >= 0], targets[targets >= 0]
-    return proximity_graph.Graph.of(vectors, np.append(sources, targets), np.append(targets, sources))
+    return proximity_graph.Graph.of(vectors, sources, targets)

@@ -14,9 +14,8 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstrata.llm.corpus import key_of
+from reelstrata.llm.corpus import with_findings
 from reelstrata.llm.license_templates import TEMPLATES, Template
-from reelstrata.operators.joins import lookup
 from reelstrata.sources.tables import small_table
 
 _SHINGLE_WORDS = 3
@@ -60,10 +59,9 @@ def find_licenses(
     # The hits of one occurrence imply nearly the same start, and so share one or two regions.
     slack = F.col("n_words") / 2 + 2 * _WINDOW_SHINGLES
     begin = (F.floor((F.col("start") - F.col("offset")) / slack) - 1) * slack
-    region = F.slice(
-        "words", F.greatest(begin, F.lit(0)).cast("int") + 1, (F.col("n_words") + 3 * slack).cast("int")
-    )
-    candidates = hits.select("doc_id", "template", F.array_join(region, " ").alias("region")).distinct()
+    first, length = F.greatest(begin, F.lit(0)) + 1, F.col("n_words") + 3 * slack
+    region = F.array_join(F.slice("words", first.cast("int"), length.cast("int")), " ")
+    candidates = hits.select("doc_id", "template", region.alias("region")).distinct()
 
     nearby = candidates.join(notices, "template").withColumn("region", F.split("region", " "))
     present = F.array_intersect("shingles", _shingles(F.col("region")))
@@ -82,16 +80,15 @@ def find_licenses(
 def license_report(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Each row's `doc_id`, `n_licenses`, their names in `licenses`, and the least `containment`.
 
-    Names are sorted and joined by commas. Without a license they are empty and the containment null.
+    Names are sorted and joined by commas. Without any they are empty, and the containment null.
     """
-    stated = found.groupBy(key_of("doc_id").alias("doc_key")).agg(
+    return with_findings(
+        documents.select("doc_id"),
+        found,
         F.count("*").alias("n_licenses"),
         F.array_join(F.sort_array(F.collect_list("license")), ",").alias("licenses"),
         F.min("containment").alias("containment"),
-    )
-    ids = documents.select("doc_id", key_of("doc_id").alias("doc_key"))
-    report = lookup(ids, stated, "doc_key", "left").drop("doc_key")
-    return report.fillna({"n_licenses": 0, "licenses": ""})
+    ).fillna({"n_licenses": 0, "licenses": ""})
 
 
 def bands_needed(jaccard: float, rows: int, miss_rate: float) -> int:
@@ -105,7 +102,8 @@ def _words(text: Column) -> Column:
 
 def _shingles(words: Column) -> Column:
     starts = F.slice(words, 1, F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(0)))
-    return F.transform(starts, lambda _, i: F.array_join(F.slice(words, i + 1, _SHINGLE_WORDS), " "))
+    runs = F.transform(starts, lambda _, i: F.slice(words, i + 1, _SHINGLE_WORDS))
+    return F.transform(runs, lambda run: F.array_join(run, " "))
 
 
 def _notices(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
@@ -156,7 +154,8 @@ def _index(notices: DataFrame, n_bands: int, min_containment: float, miss_rate:
     always_in_one = _WINDOW_SHINGLES - _WINDOW_STRIDE + 1
     n_windows = F.ceil((n_shingles - always_in_one) / _WINDOW_STRIDE) + 1
     n_shared = F.ceil(n_shingles * min_containment / n_windows)
-    jaccard = n_shared / (_WINDOW_SHINGLES + F.least(n_shingles, F.lit(_WINDOW_SHINGLES)) - n_shared)
+    n_in_window = F.least(n_shingles, F.lit(_WINDOW_SHINGLES))
+    jaccard = n_shared / (_WINDOW_SHINGLES + n_in_window - n_shared)
     affords_two_rows = F.pow(1 - jaccard * jaccard, n_bands) <= miss_rate
     return (
         _bands(notices.select("template", "words"), 1, n_bands)

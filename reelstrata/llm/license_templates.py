@@ -53,7 +53,9 @@ _NOTICES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "All-Rights-Reserved": ["All rights reserved"],

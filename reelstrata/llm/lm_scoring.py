@@ -68,7 +68,7 @@ class _Lexicon:
     n_symbols: int
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The texts' words, the rank of each or -1 if it is not frequent, and the words per text."""
+        """The texts' words, the rank of each or -1 if not frequent, and the words per text."""
         words = Words.spaced(texts)
         strings = words.strings()
         return strings, pc.index_in(strings, self.frequent).fill_null(-1).to_numpy(), words.counts
@@ -88,7 +88,7 @@ class _Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: its `vocabulary` (`word`, `count`), totals of training tokens, and network."""
+    """A trained model: its `vocabulary` (`word`, `count`), its totals of tokens and its network."""
 
     vocabulary: DataFrame
     n_tokens: int
@@ -115,9 +115,10 @@ def train_language_model(
     n_contenders = 32 * max(settings.n_frequent, settings.n_symbols)
     contenders = vocabulary.where(count >= n_words // n_contenders)
     top = contenders.orderBy(count.desc(), "word").limit(settings.n_frequent).toArrow()
-    lexicon = _Lexicon(top["word"].combine_chunks(), top["count"].to_numpy(), n_ends, settings.n_symbols)
+    words, counts = top["word"].combine_chunks(), top["count"].to_numpy()
+    lexicon = _Lexicon(words, counts, n_ends, settings.n_symbols)
 
-    own_mass = lexicon.counts[: settings.n_symbols - _FIRST_WORD] + 1
+    own_mass = counts[: settings.n_symbols - _FIRST_WORD] + 1
     rare_mass = n_words + n_distinct + 1 - own_mass.sum()
     unigram = np.concatenate([[rare_mass, n_ends + 1], own_mass])
     network = LogBilinear(unigram, settings.n_context, settings.n_dimensions)
@@ -140,12 +141,13 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         _LOOKUP_BYTES,
         text=F.col("text"),
     )
-    rows = documents.select("doc_id", partial.alias("partial"))
-    rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*"))
+    rows = documents.select("doc_id", partial.alias("partial")).select("doc_id", "partial.*")
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
     rare = lookup(rows.select("row", F.explode("rare").alias("word")), model.vocabulary, "word")
     rest = rare.groupBy("row").agg(
-        F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_log_counts")
+        F.count("*").alias("more_known"),
+        F.sum(F.log10(F.col("count") + 1)).alias("more_log_counts"),
     )
     log_total = F.col("n_tokens") * log10(model.n_tokens + model.n_distinct + 1)
     base_score = F.col("log_counts") + F.coalesce("more_log_counts", F.lit(0)) - log_total
@@ -164,7 +166,9 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch(pc.value_counts(pa.chunked_array(words)).flatten(), ["word", "count"])
 
 
-def _mean_change(texts: DataFrame, lexicon: _Lexicon, network: LogBilinear, rate: float) -> np.ndarray:
+def _mean_change(
+    texts: DataFrame, lexicon: _Lexicon, network: LogBilinear, rate: float
+) -> np.ndarray:
     """How training on each partition moves the parameters, averaged by the partitions' tokens."""
     shared = share(texts.sparkSession, (lexicon, network))
 

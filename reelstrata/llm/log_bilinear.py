@@ -4,8 +4,8 @@ The vectors of the preceding symbols, each through the matrix of its position, p
 symbol's chance is its unigram probability times the exponential of its own vector's product with
 that prediction. Training only has to tell real symbols from unigram noise, so it never normalises.
 
-Scoring normalises exactly. To keep that cheap, symbols are grouped into classes: one softmax chooses
-the class and another the symbol within it, which for V symbols takes 2 sqrt(V) products.
+Scoring normalises exactly. To keep that cheap, symbols are grouped into classes: one softmax
+chooses the class and another the symbol within it, which for V symbols takes 2 sqrt(V) products.
 """
 
 from math import isqrt, prod
@@ -35,8 +35,9 @@ class LogBilinear:
         grid = np.pad(unigram / unigram.sum(), (0, self._side**2 - len(unigram)))
         grid = grid.reshape(self._side, self._side)
         self._cumulative = np.cumsum(unigram / unigram.sum())[:-1]
-        self._class_prior = grid.sum(axis=1).astype(np.float32)
-        self._member_prior = (grid / np.maximum(grid.sum(axis=1), 1e-300)[:, None]).astype(np.float32)
+        mass = grid.sum(axis=1)
+        self._class_prior = mass.astype(np.float32)
+        self._member_prior = (grid / np.where(mass > 0, mass, 1)[:, None]).astype(np.float32)
 
         n_rows = [len(unigram), n_context * n_dimensions, self._side, self._side**2]
         self._shapes = [(rows, n_dimensions) for rows in n_rows]
@@ -58,7 +59,8 @@ class LogBilinear:
         for number in np.flatnonzero(np.diff(edges)):
             own = slice(edges[number], edges[number + 1])
             vectors = symbol_vectors[number * self._side : (number + 1) * self._side]
-            lift[own] += _softmax_lift(predicted[own], vectors, self._member_prior[number], members[own])
+            prior = self._member_prior[number]
+            lift[own] += _softmax_lift(predicted[own], vectors, prior, members[own])
         in_order = np.empty_like(lift)
         in_order[order] = lift
         return in_order

@@ -15,7 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.llm.corpus import key_of, one_per_id
+from reelstrata.llm.corpus import key_of, one_per_id, with_findings
 from reelstrata.llm.words import WORD_PATTERN
 from reelstrata.operators.joins import lookup
 from reelstrata.operators.running import numbered, with_preceding, with_range_blocks
@@ -42,11 +42,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """`documents` with the words `taken` from each, repeats counted, and its `first_step`."""
-        used = self.draws.groupBy(key_of("doc_id").alias("doc_key")).agg(
-            F.sum("size").alias("taken"), F.min("step").alias("first_step")
-        )
-        keyed = self.documents.withColumn("doc_key", key_of("doc_id"))
-        return keyed.join(used, "doc_key", "left").drop("doc_key").fillna({"taken": 0})
+        summaries = F.sum("size").alias("taken"), F.min("step").alias("first_step")
+        return with_findings(self.documents, self.draws, *summaries).fillna({"taken": 0})
 
     def arrange(self, documents: DataFrame) -> DataFrame:
         """The planned `documents`, once per draw and range-sorted into training order.
@@ -94,7 +91,8 @@ def plan_mix(
 
     placed = draws.select("doc_id", "size", "epoch", _moment_of(F.col("demand")).alias("position"))
     targets = lookup(sizes, sources.select("source_key", "source_size", "target"), "source_key")
-    return Mix(targets.drop("source_key"), numbered(placed, ["position", "doc_id", "epoch"], "step"))
+    in_order = numbered(placed, ["position", "doc_id", "epoch"], "step")
+    return Mix(targets.drop("source_key"), in_order)
 
 
 def plan_standard_mix(documents: DataFrame) -> Mix:

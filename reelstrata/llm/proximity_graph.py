@@ -28,9 +28,9 @@ class Graph:
 
     @classmethod
     def of(cls, vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> "Graph":
-        """The graph with these edges, each once."""
+        """The graph with these edges, each once in both directions."""
         n = len(vectors)
-        sources, targets = np.divmod(np.unique(sources * n + targets), n)
+        sources, targets = np.divmod(np.union1d(sources * n + targets, targets * n + sources), n)
         return cls(vectors, offsets_of(np.bincount(sources, minlength=n)), targets)
 
     def search(
@@ -38,8 +38,8 @@ class Graph:
     ) -> Iterator[tuple[slice, np.ndarray]]:
         """For blocks of queries, their cosines with the nodes that they met, and -2 for the rest.
 
-        A query starts at its row of `entries` and keeps following the edges of the `beam` best nodes
-        that it has met. The beam widens to take in every node within `min_cosine`.
+        A query starts at its row of `entries` and keeps following the edges of the `beam` best
+        nodes that it has met. The beam widens to take in every node within `min_cosine`.
         """
         n = len(self.vectors)
         block_size, cut = _VALUES_AT_ONCE // n + 1, max(n - beam, 0)
@@ -56,7 +56,8 @@ class Graph:
                 query, node = np.divmod(np.flatnonzero(waiting & (cosines >= bar[:, None])), n)
                 waiting[query, node] = False
                 degrees = self.offsets[node + 1] - self.offsets[node]
-                reached[np.repeat(query, degrees), self.targets[ranges(self.offsets[node], degrees)]] = True
+                neighbours = self.targets[ranges(self.offsets[node], degrees)]
+                reached[np.repeat(query, degrees), neighbours] = True
             yield block, cosines
 
 
@@ -93,10 +94,10 @@ def build_edges(vectors: np.ndarray, degree: int, beam: int) -> tuple[np.ndarray
     """
     n, nodes = len(vectors), np.arange(len(vectors))
     entries = np.column_stack([np.tile(medoids(vectors), (n, 1)), nodes])
-    sources, targets = np.repeat(nodes, degree), np.random.default_rng(0).integers(n, size=n * degree)
+    sources = np.repeat(nodes, degree)
+    targets = np.random.default_rng(0).permutation(sources)
     for _ in range(2):
-        graph = Graph.of(vectors, np.append(sources, targets), np.append(targets, sources))
-        met = graph.search(vectors, entries, beam)
+        met = Graph.of(vectors, sources, targets).search(vectors, entries, beam)
         kept = [_robust_prune(vectors, nodes[block], cosines, degree) for block, cosines in met]
         sources, targets = map(np.concatenate, zip(*kept))
     return sources, targets
@@ -105,7 +106,7 @@ def build_edges(vectors: np.ndarray, degree: int, beam: int) -> tuple[np.ndarray
 def _robust_prune(
     vectors: np.ndarray, nodes: np.ndarray, cosines: np.ndarray, degree: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Edges from the nodes to their nearest candidates, but not to those that a nearer one covers."""
+    """Edges from the nodes to their nearest candidates, except those that a nearer one covers."""
     cosines[np.arange(len(nodes)), nodes] = _UNSEEN
     width = min(2 * degree, len(vectors))
     candidates = np.argpartition(-cosines, width - 1, axis=1)[:, :width]

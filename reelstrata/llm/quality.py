@@ -66,7 +66,7 @@ class QualityModel:
 def train_quality_model(
     documents: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
 ) -> QualityModel:
-    """Co-train on `documents` (`doc_id`, `text`, `source`, `lang`) and `labels` (`doc_id`, `quality`).
+    """Co-train on `documents` (`doc_id`, `text`, `source`, `lang`) and some of their `labels`.
 
     A `quality` of 1 is good and 0 bad; a null label or id is no label, and of conflicting labels
     the worse holds. Without any label every document scores one half.
@@ -108,7 +108,9 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     return scored.withColumn("keep", F.col("score") >= threshold)
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: QualityModel, threshold: float = 0.5
+) -> DataFrame:
     """The rows that `score_quality` would keep."""
     return documents.where(_scores(model)["score"] >= threshold)
 

@@ -52,11 +52,12 @@ def views(chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
     """
     words = Words.spaced(chunk["text"])
     fields = [np.eye(_FIELD_BUCKETS)[chunk[name].to_numpy()] for name in ("source", "lang")]
-    features = {
-        "content": _content(words),
-        "metadata": np.column_stack([*fields, _layout(chunk["text"], words)]),
-    }
-    return {name: np.rint(255 * rows.clip(0, 1)).astype(np.uint8) for name, rows in features.items()}
+    metadata = np.column_stack([*fields, _layout(chunk["text"], words)])
+    return {"content": _as_bytes(_content(words)), "metadata": _as_bytes(metadata)}
+
+
+def _as_bytes(features: np.ndarray) -> np.ndarray:
+    return np.rint(255 * features.clip(0, 1)).astype(np.uint8)
 
 
 def _content(words: Words) -> np.ndarray:

@@ -62,7 +62,7 @@ GENERIC_RULES = (
         keywords=("password", "passwd", "secret", "token", "api_key", "apikey"),
         is_valid=lambda match: len(match[2]) >= 12,
     ),
-    Rule("access", r"AKIA[A-Z0-9]+", keywords=("akia",), is_valid=lambda match: len(match[0]) >= 18),
+    Rule("access", r"AKIA[A-Z0-9]{14,}", keywords=("akia",)),
     Rule("hex", r"[0-9a-f]{16,}", shapes=("0" * 16,)),
 )
 

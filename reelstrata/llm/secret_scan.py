@@ -34,7 +34,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     def scan(chunk: pa.RecordBatch) -> pa.Array:
         return pa.array([scanner.spans(text or "") for text in chunk["text"].to_pylist()], _SPANS)
 
-    spans = chunkwise(scan, "array<struct<kind: string, start: long, end: long>>", text=F.col("text"))
+    schema = "array<struct<kind: string, start: long, end: long>>"
+    spans = chunkwise(scan, schema, text=F.col("text"))
     return documents.select("doc_id", spans.alias("secrets"))
 
 

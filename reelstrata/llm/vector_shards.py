@@ -1,7 +1,7 @@
 """Dealing vectors into overlapping shards of bounded size, by clustering again and again.
 
-A vector is *at home* in one shard, the nearest. It is also a *member* of the second nearest, so that
-the shards' graphs overlap. As a query it *visits* every further shard whose border it is close to.
+A vector is *at home* in one shard, the nearest. It is also a *member* of the second nearest, so
+that the shards' graphs overlap. As a query it *visits* every further shard whose border is close.
 """
 
 from itertools import count
@@ -34,7 +34,7 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    """Groups over all shuffle partitions. Spark would merge those by their bytes, not their work."""
+    """Groups over all shuffle partitions. Spark would merge those by bytes, not by work."""
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n_partitions, *keys).groupBy(*keys)
 
@@ -83,15 +83,17 @@ def _split(rows: DataFrame, shard_size: int, margin: float, level: int) -> DataF
     def fit(members: pa.Table) -> pa.Table:
         vectors = unit_vectors(members.sort_by("id"))
         centres = cluster_centres(vectors, members["n_clusters"][0].as_py(), seed=level)
-        return members.select(["shard", "n_rows"])[:1].append_column("centres", [[centres.tobytes()]])
+        shard = members.select(["shard", "n_rows"])[:1]
+        return shard.append_column("centres", [[centres.tobytes()]])
 
     def route(some: pa.Table, fitted: pa.Table) -> pa.Table:
-        some = some.drop_columns("part").sort_by("id")
+        some = some.sort_by("id")
         vectors = unit_vectors(some)
         centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
         row, cluster, role = _roles(vectors, some["role"].to_numpy(), centres, margin)
         names = pa.array([f"{some['shard'][0].as_py()}/{i}" for i in range(len(centres))])
-        return some.take(row).set_column(0, "shard", names.take(cluster)).set_column(3, "role", [role])
+        moved = {name: some[name].take(row) for name in ("id", "embedding")}
+        return pa.table({"shard": names.take(cluster), **moved, "role": role})
 
     centres = (
         sample.withColumn("n_clusters", n_clusters)
@@ -110,7 +112,8 @@ def _roles(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, cluster and new role of each place that a vector takes."""
     # The noise deals a heap of equal vectors evenly over the centres that coincide with it.
-    cosines = vectors @ centres.T + _TIE * np.random.default_rng(0).random((len(vectors), len(centres)))
+    noise = _TIE * np.random.default_rng(0).random((len(vectors), len(centres)))
+    cosines = vectors @ centres.T + noise
     ranked = np.argsort(-cosines, axis=1)
     rows, nearest, second = np.arange(len(vectors)), ranked[:, 0], ranked[:, :2][:, -1]
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[nearest]

@@ -86,7 +86,7 @@ class Words:
         return scrambled(hashes)
 
     def ngram_buckets(self, orders: tuple[int, ...], n_bits: int) -> list[np.ndarray]:
-        """For each order up to 4, a hash of `n_bits` of the n-gram that ends at each byte of `data`.
+        """For each order up to 4, a hash of `n_bits` of the n-gram that ends at each byte.
 
         Every text is read as if spaces came before it, so that its neighbours do not matter.
         """
