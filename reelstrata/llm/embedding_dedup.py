@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelstrata.llm import proximity_graph
 from reelstrata.llm.arrays import Forest, offsets_of
-from reelstrata.llm.tasks import Batches, share, total
+from reelstrata.llm.tasks import Batches, draw, share, total
 from reelstrata.llm.vector_shards import (
     HOME,
     MEMBER,
@@ -125,7 +125,7 @@ def _can_link(embedding: Column) -> Column:
 def _audited_search(
     points: DataFrame, min_cosine: float, settings: GraphSettings
 ) -> tuple[DataFrame, float]:
-    sample = points.orderBy(F.xxhash64("id")).limit(settings.n_audited).toArrow()
+    sample = draw(points, settings.n_audited, "id")
     audited = sample["id"].to_pylist()
     truth = dict(zip(audited, _count_by_brute_force(points, sample, min_cosine)))
     linked = [number for number in audited if truth[number]]

@@ -10,6 +10,7 @@ The models are fitted on a bounded number of rows. Scoring is one pass without a
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelstrata.llm import quality_features
 from reelstrata.llm.quality_features import VIEWS
-from reelstrata.llm.tasks import Batches, chunkwise, struct_array
+from reelstrata.llm.tasks import Batches, chunkwise, draw, struct_array, ticket, ticket_limit, total
 from reelstrata.operators.joins import lookup
 from reelstrata.operators.keys import top_per_key
 from reelstrata.sources.scratch import ScratchTable
@@ -60,7 +61,7 @@ class QualityModel:
 
     def log_odds(self, view: str, features: np.ndarray) -> np.ndarray:
         """How strongly one view holds each document to be good."""
-        return _design(features) @ self.weights[view]
+        return features @ (self.weights[view][:-1] / 255) + self.weights[view][-1]
 
 
 def train_quality_model(
@@ -78,8 +79,7 @@ def train_quality_model(
     table = ScratchTable(lookup(described, verdicts, "doc_id", "left"))
 
     is_labelled = F.col("is_good").isNotNull()
-    sample = table.rows.where(is_labelled).orderBy(F.xxhash64("doc_id"), *VIEWS)
-    labelled = sample.limit(settings.max_labelled).toArrow()
+    labelled = draw(table.rows.where(is_labelled), settings.max_labelled, "doc_id")
     learners = {view: _Learner(view, labelled) for view in VIEWS}
     is_good = _labels(labelled)
     prior = float(np.log((is_good.sum() + 1) / ((~is_good).sum() + 1)))
@@ -178,23 +178,30 @@ def _pseudo_labels(
     unlabelled: DataFrame, model: QualityModel, settings: CoTraining, round_number: int
 ) -> pa.Table:
     """For each `teacher` view and class, a seeded draw from all documents that it is sure of."""
-    good_share = _probability(model.prior_log_odds)
-    quota = {True: round(settings.per_round * good_share)}
-    quota[False] = settings.per_round - quota[True]
+    n_good = round(settings.per_round * _probability(model.prior_log_odds))
+    quota = {True: n_good, False: settings.per_round - n_good}
+    groups = list(product(VIEWS, quota))
+
+    def is_sure(batch: pa.RecordBatch) -> np.ndarray:
+        log_odds = {view: model.log_odds(view, _unpacked(batch, view)) for view in VIEWS}
+        signed = [log_odds[view] if is_good else -log_odds[view] for view, is_good in groups]
+        return _probability(np.array(signed)) >= settings.confidence
+
+    def count(batches: Batches) -> np.ndarray:
+        return sum((is_sure(batch).sum(axis=1) for batch in batches), np.zeros(len(groups)))
+
+    pool = unlabelled.select("doc_id", *VIEWS, ticket("doc_id", round_number).alias("ticket"))
+    quotas = np.array([quota[is_good] for _, is_good in groups])
+    limits = ticket_limit(quotas, total(pool, count, (len(groups),)))
 
     def nominate(batches: Batches) -> Batches:
         for batch in batches:
-            batch = batch.sort_by("ticket")
-            for view in VIEWS:
-                log_odds = model.log_odds(view, _unpacked(batch, view))
-                for is_good, sign in ((True, 1), (False, -1)):
-                    sure = np.flatnonzero(_probability(sign * log_odds) >= settings.confidence)
-                    rows = batch.take(sure[: quota[is_good]])
-                    rows = rows.append_column("teacher", pa.repeat(view, len(rows)))
-                    yield rows.append_column("is_good", pa.repeat(is_good, len(rows)))
-
-    ticket = F.xxhash64("doc_id", F.lit(round_number)).alias("ticket")
-    pool = unlabelled.select("doc_id", *VIEWS, ticket)
+            is_nominated = is_sure(batch) & (batch["ticket"].to_numpy() < limits[:, None])
+            for (view, is_good), wanted in zip(groups, is_nominated):
+                rows = batch.filter(wanted)
+                rows = rows.append_column("teacher", pa.repeat(view, len(rows)))
+                yield rows.append_column("is_good", pa.repeat(is_good, len(rows)))
+
     nominees = pool.mapInArrow(nominate, f"{pool.schema.toDDL()}, teacher string, is_good boolean")
     drawn = top_per_key(nominees, ["teacher", "is_good"], ["ticket"], settings.per_round)
     within_quota = F.col("place") <= F.when(F.col("is_good"), quota[True]).otherwise(quota[False])

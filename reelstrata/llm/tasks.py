@@ -79,6 +79,25 @@ def total(
     return summed.reshape(-1)[:size].reshape(shape)
 
 
+def ticket(name: str, seed: int = 0) -> Column:
+    """A number from 0 to below 1 that looks random but depends only on a column and the seed."""
+    return F.shiftrightunsigned(F.xxhash64(name, F.lit(seed)), 11) / 2**53
+
+
+def ticket_limit(n_wanted: int | np.ndarray, n_rows: int | np.ndarray) -> np.ndarray:
+    """A bound that the least `n_wanted` of `n_rows` tickets are all but certain to be under.
+
+    Filtering by it first means that a draw gathers about twice its size from any number of tasks.
+    """
+    return (2 * n_wanted + 50) / np.maximum(n_rows, 1)
+
+
+def draw(rows: DataFrame, n_rows: int, key: str) -> pa.Table:
+    """The `n_rows` of a stored table whose `key` has the least tickets: a repeatable sample."""
+    likely = rows.where(ticket(key) < float(ticket_limit(n_rows, rows.count())))
+    return likely.orderBy(ticket(key), *rows.columns).limit(n_rows).toArrow()
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model whose size its settings bound; an error if they allow too large a one."""
     payload = cloudpickle.dumps(model)
