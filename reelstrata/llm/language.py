@@ -9,6 +9,7 @@ Training sums n-gram counts over all labelled texts. Identifying is one pass wit
 """
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -55,14 +56,12 @@ def learn_languages(documents: DataFrame, bucket_bits: int = 17) -> LanguageProf
     Rows without a language or without a letter teach nothing, and repeated rows count again. The
     profiles take 4 << `bucket_bits` bytes per language; it is an error if they cannot be broadcast.
     """
-    labelled = documents.select("text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
+    labelled = documents.select("text", "lang").dropna(subset="lang")
     room = MAX_SHARED_BYTES // (4 << bucket_bits)
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(room))
     if len(languages) == room:
         raise ValueError(f"{room} or more languages need fewer bucket_bits than {bucket_bits}")
     shape = (len(languages), 1 << bucket_bits)
-    if not languages:
-        return LanguageProfiles([], np.zeros(shape, np.float32))
 
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(shape, np.int64)
@@ -74,12 +73,13 @@ def learn_languages(documents: DataFrame, bucket_bits: int = 17) -> LanguageProf
                 np.add.at(counts.reshape(-1), row_start + buckets, 1)
         return counts
 
-    counts = total(labelled, count, shape)
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    counts = total(labelled.where(F.col("text").rlike(r"\p{L}")), count, shape)
+    is_seen = counts.any(axis=1)
+    shares = counts[is_seen] / counts[is_seen].sum(axis=1, keepdims=True)
     # An n-gram that no language has is as likely in one as in another, whatever their sizes.
-    background = (shares.mean(axis=0) + 1 / shape[1]) / 2
+    background = (shares.sum(axis=0) / max(len(shares), 1) + 1 / shape[1]) / 2
     smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING * background
-    return LanguageProfiles(languages, np.log(smoothed).astype(np.float32))
+    return LanguageProfiles(list(compress(languages, is_seen)), np.log(smoothed).astype(np.float32))
 
 
 def identify_languages(
