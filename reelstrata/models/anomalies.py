@@ -1,13 +1,15 @@
 """Flagging films whose rating updates suggest organised voting or a faulty load.
 
-A *move* is the change from one of a film's updates to its next. What is normal depends on
-popularity, since one vote shifts a film of ten votes and not one of a million. So the usual size of
-a move is learned for each order of magnitude of votes, as a high percentile that the rare anomalies
-cannot drag along, and every move is scored as a multiple of it.
+A *move* is a change in a film's figures, of one of three kinds: from the dump to its `first`
+update, a `step` from one update to the next, or all steps of a `day` together. What is normal
+depends on the kind, and on popularity, since one vote shifts a film of ten votes and not one of a
+million. So the usual size of a move is learned for each kind and order of magnitude of votes, as a
+high percentile that the rare anomalies cannot drag along. A move is scored as a multiple of it.
 """
 
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,15 @@ from reelstrata.operators.joins import lookup
 from reelstrata.operators.running import with_preceding
 from reelstrata.plans.catalogue import Catalogue
 from reelstrata.sources.scratch import materialize
+from reelstrata.sources.tables import small_table
 
 _USUAL_PERCENTILE = 0.95
-# Among fewer moves than this, the percentile could be an anomaly itself.
-_MIN_MOVES = 100
-# Ratings are published to one decimal, so a step of this size can be mere rounding.
-_RATING_STEP = 0.1
-# However quiet a feed is, a change in votes of 1% is not remarkable.
-_LEAST_USUAL_GROWTH = 0.01
+# A percentile from n moves is trusted by n / (n + this), since among few it may be an anomaly.
+_PRIOR_MOVES = 50
+# However quiet a feed is, one step of the published rating or 1% of the votes is not remarkable.
+_LEAST_USUAL = {"shift": 0.1, "pace": 0.01, "fall": 0.01}
 _LONE_SURGE_FACTOR = 4
+_SHOWN = ["updated_at", "rating_before", "rating_after", "votes_before", "votes_after"]
 
 
 def rating_moves(catalogue: Catalogue, rating_updates: DataFrame) -> DataFrame:
@@ -57,35 +59,36 @@ def rating_anomalies(
 ) -> DataFrame:
     """One row per film and `signal` that has a move of at least `threshold` times the usual size.
 
-    The signals are 'rating_jump', 'vote_surge' and 'vote_drop'. A row counts the flagged moves and
-    shows the worst of them, with its `score` and a `suspected_cause`. Vote totals should not fall,
-    so a drop is a 'load_error', while a jump suggests 'organised_voting'. A surge takes the cause
-    of the film's other signals. Alone it is mostly honest attention, so it is reported, as
-    'unexplained', only if it is several times larger still.
+    The signals are 'rating_jump', 'rating_drift' (small steps that add up within a day),
+    'vote_surge' and 'vote_drop'. A row counts the flagged moves and shows the worst of them, with
+    its `score` and a `suspected_cause`. Vote totals should not fall, so a drop is a 'load_error',
+    while a jump or drift suggests 'organised_voting'. A surge takes the cause of the film's other
+    signals. Alone it is mostly honest attention, so it is reported, as 'unexplained', only if it is
+    several times larger still.
     """
-    growth = F.log1p("votes_after") - F.log1p("votes_before")
-    moves = materialize(rating_moves(catalogue, rating_updates)).withColumns(
-        {
-            "magnitude": F.floor(F.log10(F.col("votes_before") + 1.0)),
-            "shift": F.abs(F.col("rating_after") - F.col("rating_before")),
-            # Votes pile up between updates. The dump has no time, so no pace is known after it.
-            "pace": growth / (1 + F.col("days")),
-        }
-    )
+    kind = F.when(F.col("days").isNull(), "first").otherwise("step")
+    stored = materialize(rating_moves(catalogue, rating_updates))
+    single = _measured(stored).withColumn("kind", kind)
+    moves = single.withColumn("is_gradual", F.lit(False)).unionByName(_whole_days(single))
+
+    def times_usual(measure: str) -> Column:
+        return F.col(measure) / F.col(f"usual_{measure}")
+
+    is_day = F.col("kind") == "day"
     scores = {
-        "rating_jump": F.col("shift") / F.greatest("usual.shift", F.lit(_RATING_STEP)),
-        "vote_surge": F.col("pace") / F.greatest("usual.pace", F.lit(_LEAST_USUAL_GROWTH)),
-        "vote_drop": -growth / _LEAST_USUAL_GROWTH,
+        "rating_jump": F.when(~is_day, times_usual("shift")),
+        "rating_drift": F.when(F.col("is_gradual"), times_usual("shift")),
+        "vote_surge": F.when(~is_day | F.col("is_gradual"), times_usual("pace")),
+        "vote_drop": F.when(~is_day, times_usual("fall")),
     }
-    shown = ["updated_at", "rating_before", "rating_after", "votes_before", "votes_after"]
-    # A 32-bit count has ten orders of magnitude, which bounds the broadcast.
+    # Three kinds, and ten orders of magnitude in a 32-bit count, bound the broadcast.
     flagged = (
-        moves.join(F.broadcast(_usual_moves(moves)), "magnitude")
+        moves.join(F.broadcast(_usual_moves(moves)), ["kind", "magnitude"])
         .withColumns(scores)
-        .unpivot(["tconst", *shown], list(scores), "signal", "score")
+        .unpivot(["tconst", *_SHOWN], list(scores), "signal", "score")
         .where(F.col("score") >= threshold)
         .groupBy("tconst", "signal")
-        .agg(F.count("*").alias("n_moves"), F.max(F.struct("score", *shown)).alias("worst"))
+        .agg(F.count("*").alias("n_moves"), F.max(F.struct("score", *_SHOWN)).alias("worst"))
     )
     is_extreme = F.col("score") >= _LONE_SURGE_FACTOR * threshold
     return flagged.select("tconst", "signal", _suspected_cause(), "n_moves", "worst.*").where(
@@ -93,23 +96,76 @@ def rating_anomalies(
     )
 
 
+def _measured(moves: DataFrame) -> DataFrame:
+    growth = F.log1p("votes_after") - F.log1p("votes_before")
+    return moves.withColumns(
+        {
+            "magnitude": F.floor(F.log10(F.col("votes_before") + 1.0)),
+            "shift": F.abs(F.col("rating_after") - F.col("rating_before")),
+            # Votes pile up between updates. The dump has no time, so a first move has no length.
+            "pace": growth / (1 + F.coalesce("days", F.lit(0))),
+            "fall": -growth,
+        }
+    )
+
+
+def _whole_days(single: DataFrame) -> DataFrame:
+    """Each film's steps summed over days that start every six hours.
+
+    A day `is_gradual` if no one step makes up half of its change in rating.
+    """
+    time = F.col("updated_at")
+    days = (
+        single.where(F.col("kind") == "step")
+        .groupBy("tconst", F.window(time, "24 hours", "6 hours"))
+        .agg(
+            F.max(time).alias("updated_at"),
+            F.sum("days").alias("days"),
+            *[F.min_by(name, time).alias(name) for name in ("rating_before", "votes_before")],
+            *[F.max_by(name, time).alias(name) for name in ("rating_after", "votes_after")],
+            F.max("shift").alias("largest_step"),
+        )
+    )
+    marks = {"kind": F.lit("day"), "is_gradual": F.col("shift") > 2 * F.col("largest_step")}
+    return _measured(days).withColumns(marks).drop("window", "largest_step")
+
+
 def _suspected_cause() -> Column:
-    def film_has(signal: str) -> Column:
-        return F.max(F.col("signal") == signal).over(Window.partitionBy("tconst"))
+    moves_rating = F.col("signal").isin("rating_jump", "rating_drift")
+
+    def in_film(condition: Column) -> Column:
+        return F.max(condition).over(Window.partitionBy("tconst"))
 
     return (
-        F.when(film_has("vote_drop") & (F.col("signal") != "rating_jump"), "load_error")
-        .when(film_has("rating_jump"), "organised_voting")
+        F.when(in_film(F.col("signal") == "vote_drop") & ~moves_rating, "load_error")
+        .when(in_film(moves_rating), "organised_voting")
         .otherwise("unexplained")
         .alias("suspected_cause")
     )
 
 
 def _usual_moves(moves: DataFrame) -> DataFrame:
-    """The `usual` shift and pace per magnitude. One with few moves borrows the best-known one's."""
-    shift, pace = (F.percentile_approx(name, _USUAL_PERCENTILE, 1000) for name in ("shift", "pace"))
-    sizes = F.struct(shift.alias("shift"), pace.alias("pace")).alias("usual")
-    learned = materialize(moves.groupBy("magnitude").agg(F.count("*").alias("n"), sizes))
-    borrowed = learned.agg(F.max_by("usual", F.struct("n", "magnitude"))).scalar()
-    usual = F.when(F.col("n") >= _MIN_MOVES, F.col("usual")).otherwise(borrowed)
-    return learned.select("magnitude", usual.alias("usual"))
+    """The `usual_<measure>` for each kind and magnitude."""
+    sizes = [F.percentile_approx(name, _USUAL_PERCENTILE, 1000) for name in _LEAST_USUAL]
+    observed = moves.groupBy("kind", "magnitude").agg(F.count("*").alias("n"), *sizes).collect()
+    least, learned = np.array(list(_LEAST_USUAL.values())), []
+    for kind in sorted({row.kind for row in observed}):
+        figures = np.array(sorted(row[1:] for row in observed if row.kind == kind))
+        magnitudes, counts, percentiles = figures[:, 0], figures[:, 1], figures[:, 2:]
+        excess = _steadied(np.log(np.maximum(percentiles / least, 1)), magnitudes, counts)
+        usual = np.column_stack([magnitudes, least * np.exp(np.maximum(excess, 0))])
+        learned += [(kind, *row) for row in usual.tolist()]
+    columns = ", ".join(f"usual_{name} double" for name in _LEAST_USUAL)
+    return small_table(moves.sparkSession, f"kind string, magnitude bigint, {columns}", learned)
+
+
+def _steadied(values: np.ndarray, magnitudes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each magnitude's values, drawn towards a line through all of them the fewer its moves are.
+
+    The line is a ridge regression weighted by moves, so it is itself drawn towards zero.
+    """
+    design = np.column_stack([np.ones(len(counts)), magnitudes - np.average(magnitudes, 0, counts)])
+    weighted = design.T * counts
+    line = design @ np.linalg.solve(weighted @ design + _PRIOR_MOVES * np.eye(2), weighted @ values)
+    trust = (counts / (counts + _PRIOR_MOVES))[:, None]
+    return trust * values + (1 - trust) * line

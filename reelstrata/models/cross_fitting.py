@@ -30,8 +30,6 @@ _KINDS = ("director", *_LISTS)
 # A track record starts with this many imaginary films at the mean, which steadies short ones.
 _PRIOR_FILMS = 3.0
 _RIDGE = 0.001
-# With fewer training films than this, their mean is a better guess than a model.
-_MIN_TRAINING_FILMS = 30
 
 
 def hashed_fold() -> Column:
@@ -62,9 +60,11 @@ def cross_fit(
 
     def predictor(held_out: int) -> Column:
         training = [fold for fold in folds if fold.fold != held_out and fold.n_labels]
-        too_few = sum(fold.n_labels for fold in training) < _MIN_TRAINING_FILMS
-        if too_few or len({label for fold in training for label in (fold.low, fold.high)}) == 1:
+        labels = {label for fold in training for label in (fold.low, fold.high)}
+        if not labels:
             return _mean_of_others(folds)
+        if len(labels) == 1:
+            return F.lit(labels.pop())
         inputs = [*map(F.col, features)]
         inputs += [F.coalesce(f"{kind}_{held_out}", F.lit(0.0)) for kind in _KINDS]
         examples = table.where((F.col("fold") != held_out) & F.col("label").isNotNull())

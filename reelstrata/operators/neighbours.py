@@ -6,8 +6,8 @@ number of points, and a crowded region or a common set of tags simply spans more
 """
 
 import sys
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.operators.keys import top_per_key
+from reelstrata.operators.running import numbered
 from reelstrata.sources.scratch import materialize
 
 # Tasks then carry this module's code with them, so executors need not have the package installed.
@@ -26,12 +27,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The curve tells apart coordinates that differ by 2**-12.
 _CELLS_PER_UNIT = 2**12
 _CURVE_BITS = 60
-# The number of the shelf that holds all points along the first curve.
-_COMMON_SHELF = 0
 
 
 def nearest_neighbours(
-    points: DataFrame, axes: Sequence[str], k: int, n_curves: int = 3, reach: int = 48
+    points: DataFrame,
+    axes: Sequence[str],
+    k: int,
+    n_curves: int = 3,
+    reach: int = 48,
+    block_rows: int = 8192,
 ) -> DataFrame:
     """For each `id`, `k` other points as `neighbour`, with their true `distance` and its `place`.
 
@@ -40,27 +44,34 @@ def nearest_neighbours(
     differ by a tag or two), and on one shelf with all points. Each shelf is sorted along `n_curves`
     shifted Z-order curves (Chan, 1998), and a point is compared with the `reach` points on either
     side of it. More curves or a longer reach find more of the true neighbours.
+
+    The sorted rows are searched in blocks of `block_rows`, each with copies of the rows within
+    reach on both sides, so the result is the same however the work is divided.
     """
+    if not k <= reach <= block_rows:
+        raise ValueError("reach must lie between k and block_rows")
     positions = F.array(*[_z_order(axes, shift=index / n_curves) for index in range(n_curves)])
     described = ["id", *axes, "tags"]
     points = materialize(points.select(*described, positions.alias("positions")))
     tags, curve = F.sort_array("tags"), F.col("curve")
     one_fewer = F.transform(tags, lambda tag: F.xxhash64(curve, F.array_remove(tags, tag)))
-    shelves = F.concat(F.array(curve + _COMMON_SHELF, F.xxhash64(curve, tags)), one_fewer)
-    order = ["shelf", "position", "id"]
-    # A batch may hold just a sliver of a shelf, so any k + 1 points are on offer as a last resort.
-    spares = points.select(*described).orderBy("id").limit(k + 1).toArrow()
+    shelves = F.concat(F.array(curve.cast("bigint"), F.xxhash64(curve, tags)), one_fewer)
+    on_curves = points.select(*described, F.posexplode("positions").alias("curve", "position"))
+    shelved = on_curves.withColumn("shelf", F.explode(shelves)).drop("curve")
+    row_no = F.col("row_no")
+    home, *nearby = (F.floor((row_no + step) / block_rows) for step in (0, -reach, reach))
+
+    def search(block: pa.Table) -> pa.Table:
+        (rows,) = block.sort_by("row_no").combine_chunks().to_batches()
+        return _nearest_rows(rows, list(axes), k, reach)
+
     id_type = points.schema["id"].dataType.simpleString()
     candidates = (
-        points.select(*described, F.posexplode("positions").alias("curve", "position"))
-        .withColumn("shelf", F.explode(shelves))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("shelf", *described)
-        .mapInArrow(
-            partial(_best_in_reach, axes=list(axes), k=k, reach=reach, spares=spares),
-            f"id {id_type}, neighbour {id_type}, distance double",
-        )
+        numbered(shelved, ["shelf", "position", "id"], "row_no")
+        .withColumn("block", F.explode(F.array_distinct(F.array(home, *nearby))))
+        .select("block", row_no, "shelf", (F.col("block") == home).alias("is_home"), *described)
+        .groupBy("block")
+        .applyInArrow(search, f"id {id_type}, neighbour {id_type}, distance double")
     )
     distinct = candidates.repartition("id").distinct()
     return top_per_key(distinct, ["id"], ["distance", "neighbour"], k)
@@ -78,30 +89,17 @@ def _z_order(axes: Sequence[str], shift: float) -> Column:
     return F.aggregate(highest_first, F.lit(0).cast("bigint"), append_bits)
 
 
-def _best_in_reach(
-    batches: Iterator[pa.RecordBatch], axes: list[str], k: int, reach: int, spares: pa.Table
-) -> Iterator[pa.RecordBatch]:
-    """For each row of a sorted partition, its `k` nearest among the rows around it on its shelf."""
-    for batch in batches:
-        shelves = batch["shelf"].to_numpy()
-        yield _nearest_rows(batch, shelves, axes, k, reach)
-        on_common_shelf = batch.filter(pa.array(shelves == _COMMON_SHELF))
-        if 0 < on_common_shelf.num_rows <= k:
-            few = pa.table(on_common_shelf).select(spares.column_names).cast(spares.schema)
-            others = spares.filter(pc.invert(pc.is_in(spares["id"], few["id"].combine_chunks())))
-            (together,) = pa.concat_tables([few, others]).combine_chunks().to_batches()
-            yield _nearest_rows(together, np.zeros(len(together)), axes, k, len(together))
-
-
-def _nearest_rows(
-    points: pa.RecordBatch, shelves: np.ndarray, axes: list[str], k: int, reach: int
-) -> pa.RecordBatch:
+def _nearest_rows(points: pa.RecordBatch, axes: list[str], k: int, reach: int) -> pa.Table:
+    """For each row at home in a sorted block, its `k` nearest of those around it on its shelf."""
+
     def around(values: np.ndarray) -> np.ndarray:
         return sliding_window_view(np.pad(values, reach), 2 * reach + 1)
 
+    shelves = points["shelf"].to_numpy()
     run_no = np.cumsum(np.r_[True, shelves[1:] != shelves[:-1]])
     squared = np.where(around(run_no) == run_no[:, None], 0.0, np.inf)
     squared[:, reach] = np.inf
+    squared[~points["is_home"].to_numpy(zero_copy_only=False)] = np.inf
     for word in _tag_bits(points["tags"]):
         squared += np.bitwise_count(around(word) ^ word[:, None])
     for axis in axes:
@@ -111,7 +109,7 @@ def _nearest_rows(
     best = np.argpartition(squared, min(k, 2 * reach), axis=1)[:, :k]
     row, choice = np.nonzero(np.isfinite(np.take_along_axis(squared, best, axis=1)))
     column, ids = best[row, choice], points["id"]
-    return pa.record_batch(
+    return pa.table(
         [ids.take(row), ids.take(row + column - reach), np.sqrt(squared[row, column])],
         names=["id", "neighbour", "distance"],
     )

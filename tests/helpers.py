@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -105,16 +106,23 @@ def rows_of(result):
 
 
 def assert_same_rows(actual, expected):
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert actual.columns == names
+    """The same columns, each holding the same kind of value, and the same rows in any order."""
+    actual, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
+    assert actual.column_names == expected.column_names
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
+        assert [type(value) for value in got] == [_kind(value) for value in wanted]
         if got != wanted:
             close = (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
             assert got == tuple(close)
 
 
+def _kind(value):
+    # DuckDB's sums of integers are 128 bits wide, and reach Python as decimals.
+    return int if isinstance(value, Decimal) and value.as_tuple().exponent == 0 else type(value)
+
+
 class Stopped(Exception):
     """A crash staged by a test."""
 
@@ -144,3 +152,29 @@ def executed_plan(rows):
     """The physical plan that the rows were computed with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def plan_nodes(node):
+    """A node of an executed plan and all below it, those of its subqueries included."""
+    yield node
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        below = [node.executedPlan()]
+    elif kind == "ReusedExchangeExec":
+        below = [node.child()]
+    elif kind.endswith("QueryStageExec"):
+        below = [node.plan()]
+    else:
+        lists = (node.children(), node.subqueries())
+        below = [nodes.apply(index) for nodes in lists for index in range(nodes.size())]
+    for child in below:
+        yield from plan_nodes(child)
+
+
+def shuffles(plan):
+    """The partitioning of each shuffle in an executed plan, and the rows that it moved."""
+    return [
+        (str(node.outputPartitioning()), node.metrics().apply("shuffleRecordsWritten").value())
+        for node in plan_nodes(plan)
+        if node.nodeName() == "Exchange"
+    ]

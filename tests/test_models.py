@@ -180,6 +180,24 @@ def test_one_labelled_film_teaches_the_others_but_not_itself(spark, tmp_path):
     assert ("intercept", 8, 1) in rows_of(queries.rating_regression(spark, folder))
 
 
+def test_a_few_films_that_genre_separates_are_ranked_right(spark, tmp_path):
+    films = {f"t{n}": [("Ghost", "3.0"), ("Drama", "9.0")][n % 2] for n in range(28)}
+    folder = write_tables(
+        tmp_path,
+        title_basics=[title(key, genres=genre) for key, (genre, _) in films.items()],
+        title_ratings=[(key, rating, "5000") for key, (_, rating) in films.items()],
+        allowed_genres=[("Ghost",), ("Drama",)],
+    )
+    scores = {row[0]: row[2:] for row in rows_of(queries.model_scorecard(spark, folder))}
+    assert scores == {
+        "high_rating_classifier": (28, 1, 0.5),
+        # The films are alike, and 14 of the other 27 have the genre that a film itself lacks.
+        "genre_suggestion": (28, 0, 0.5),
+        "runtime_imputation": (28, pytest.approx(0, abs=1e-9), 0),
+        "rating_forecast": (0, None, None),
+    }
+
+
 def test_segments_are_tight_and_distances_are_to_their_means(spark, folder):
     films, _ = described_films(folder)
     points = films[["average_rating", "log_votes", "runtime_minutes", "start_year"]]
@@ -221,6 +239,19 @@ def test_few_or_identical_points_still_get_their_neighbours(spark, n_points):
     assert result.distance.eq(5 * (result.id.eq(-1) | result.neighbour.eq(-1))).all()
 
 
+def test_neighbours_do_not_depend_on_how_the_work_is_divided(spark):
+    places = np.random.default_rng(0).normal(size=(400, 2)).tolist()
+    rows = [(n, *place, [f"tag{n % 7}", f"kind{n % 3}"]) for n, place in enumerate(places)]
+    points = frame(spark, "id int, x double, y double, tags array<string>", rows)
+    whole = rows_of(nearest_neighbours(points, ["x", "y"], 5, reach=6))
+    divided = {
+        "spark.sql.shuffle.partitions": "13",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    with configured(spark, AS_AT_SCALE | divided):
+        assert rows_of(nearest_neighbours(points, ["x", "y"], 5, reach=6, block_rows=17)) == whole
+
+
 def test_a_film_is_measured_against_films_like_it(spark, tmp_path):
     kinds = {"old": ("1930", "Ghost", 5), "new": ("2020", "Drama", 8)}
     films = {f"{kind}{n}": kinds[kind] for kind in kinds for n in range(6)}
@@ -261,3 +292,43 @@ def test_planted_anomalies_are_flagged_and_steady_films_are_not(spark, tmp_path)
         ("truncated", "vote_drop", "load_error", at(4)),
         ("truncated", "vote_surge", "load_error", at(5)),
     ]
+
+
+def flagged_among_steady_films(spark, folder, dumped, feed):
+    """The signals of a made-up feed, beside forty films that gain a few votes every day."""
+    steady = {f"steady{n}": ("7.0", "5000") for n in range(40)}
+    days = [(key, day) for key in steady for day in range(8)]
+    feed = [*feed, *(update(key, 7 + day % 2 / 10, 5020 + 30 * day, at(day)) for key, day in days)]
+    write_tables(
+        folder,
+        title_basics=[title(key) for key in steady | dumped],
+        title_ratings=[(key, *figures) for key, figures in (steady | dumped).items()],
+        rating_updates=feed,
+    )
+    flagged = queries.rating_anomaly_detection(spark, str(folder))
+    return rows_of(flagged.select("tconst", "signal", "suspected_cause"))
+
+
+@pytest.mark.parametrize("n_moves", [1, 20, 99, 100])
+def test_the_fall_of_a_famous_film_is_flagged_however_few_its_peers(spark, tmp_path, n_moves):
+    # Films of a few votes swing widely, and have more moves than any others.
+    obscure = {f"obscure{n}": ("5.0", "6") for n in range(50)}
+    feed = [update(key, 5 + day % 2 * 1.5, 6, at(day)) for key in obscure for day in range(10)]
+    feed += [update("famous", 8.0, 2_000_000 + day, at(day)) for day in range(n_moves)]
+    feed.append(update("famous", 5.0, 2_000_500, at(n_moves)))
+    dumped = obscure | {"famous": ("8.0", "2000000")}
+    flagged = flagged_among_steady_films(spark, tmp_path, dumped, feed)
+    assert flagged == [("famous", "rating_jump", "organised_voting")]
+
+
+def test_first_surges_and_campaigns_are_flagged_but_not_falls_that_are_usual(spark, tmp_path):
+    jittery = {f"jittery{n}": ("6.0", "50") for n in range(60)}
+    feed = [update(key, 6.0, 50 - day % 2 * 5, at(day)) for key in jittery for day in range(10)]
+    feed.append(update("sudden", 7.0, 5_000_000, at(0)))
+    feed += [update("pushed", 5 + 0.3 * n, 2000 + 667 * n, at(minutes=10 * n)) for n in range(13)]
+    dumped = jittery | {"sudden": ("7.0", "5000"), "pushed": ("5.0", "2000")}
+    assert flagged_among_steady_films(spark, tmp_path, dumped, feed) == [
+        ("pushed", "rating_drift", "organised_voting"),
+        ("pushed", "vote_surge", "organised_voting"),
+        ("sudden", "vote_surge", "unexplained"),
+    ]
