@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelstrata.operators.components import connected_components
 from reelstrata.operators.joins import lookup
 from reelstrata.operators.reports import union_all
-from reelstrata.sources.scratch import materialize
+from reelstrata.sources.scratch import ScratchTable, materialize
 
 # Steps planned as one job before the state is stored and checked.
 _STEPS_PER_JOB = 6
@@ -45,30 +45,32 @@ class TeamGraph:
 
     def components(self) -> DataFrame:
         """For each `member`, a `component` label shared by exactly those they are connected to."""
-        shared = self._routes.where(~self._is_private)
-        captains = shared.groupBy("slot").agg(F.min("node").alias("b"))
-        spokes = lookup(shared, captains, "slot").withColumnRenamed("node", "a")
-        return self._members.join(connected_components(spokes), "node").drop("node")
+        return self._members.join(self._components(), "node").drop("node")
 
     def hops_from(self, origin: str) -> DataFrame:
         """The fewest links `hops` from `origin` to each other `member` that can be reached.
 
-        Breadth first and without a depth limit. Only the newest level is expanded at each step.
+        Breadth first and without a depth limit. Only the newest level is expanded at each step, and
+        the routes of members who were passed are dropped along the way.
         """
-        routes, hops = self._routes.select("node", "slot"), F.col("hops")
+        routes, hops = ScratchTable(self._routes.select("node", "slot")), F.col("hops")
         onward = F.min(F.when(self._is_private, hops).otherwise(hops + 1)).alias("hops")
         start = self._members.where(F.col("member") == origin)
         found = [start.select("node", F.lit(0).alias("hops"))]
         for depth in count(0, _STEPS_PER_JOB):
-            # Links go both ways, so a level touches no level older than the one before it.
-            reached = found[-1].where(hops >= depth - 1)
-            for level in range(depth, depth + _STEPS_PER_JOB):
-                leaving = lookup(routes, reached, "node").where(self._is_private | (hops == level))
-                arriving = lookup(routes, leaving.groupBy("slot").agg(onward), "slot")
+            reached, farthest = found[-1].where(hops == depth), depth + _STEPS_PER_JOB
+            for level in range(depth, farthest):
+                leaving = lookup(routes.rows, reached, "node")
+                at_slots = leaving.where(self._is_private | (hops == level)).groupBy("slot")
+                arriving = lookup(routes.rows, at_slots.agg(onward), "slot")
                 reached = arriving.groupBy("node").agg(F.min(hops).alias("hops"))
-            found.append(materialize(reached.where(hops > depth)))
-            if found[-1].where(hops == depth + _STEPS_PER_JOB).isEmpty():
+            reached = materialize(reached)
+            found.append(reached.where(hops > depth))
+            if reached.where(hops == farthest).isEmpty():
+                routes.free()
                 return self._members.join(union_all(found[1:]), "node").drop("node")
+            passed = reached.where(hops < farthest)
+            routes = routes.replaced_by(lookup(routes.rows, passed, "node", "left_anti"))
 
     def page_rank(
         self, damping: float = 0.85, tolerance: float = 1e-8, max_steps: int = 300
@@ -77,16 +79,16 @@ class TeamGraph:
 
         Plain iteration gains a factor of `damping` per step. Because links go both ways the
         eigenvalues are real, and Chebyshev's semi-iteration (Golub and Varga, 1961) gains 0.56
-        instead of 0.85: a third of the steps. It stops when no member's equation is off by
-        `tolerance` of their rank.
+        instead of 0.85: a third of the steps. A network is settled, and leaves the iteration, when
+        no member's equation is off by `tolerance` of their rank.
         """
         is_private = self._is_private
         # A member sends a `share` of their rank to each team and takes in each team's total. Their
         # own part of those totals is taken out again by a negative `intake` from the private slot.
         share = F.when(is_private, 1.0).otherwise(F.col("weight") / F.col("link_weight"))
         intake = F.when(is_private, -F.col("n_projects") / F.col("link_weight")).otherwise(1.0)
-        outward = self._routes.select("node", "slot", share.alias("share"))
-        inward = self._routes.select("node", "slot", intake.alias("intake"))
+        weighed = self._routes.select("node", "slot", share.alias("share"), intake.alias("intake"))
+        routes = ScratchTable(lookup(weighed, self._components(), "node"))
 
         def own(name: str) -> Column:
             return F.sum(F.when(is_private, F.col(name)))
@@ -99,6 +101,7 @@ class TeamGraph:
         target = 1 - damping + damping * F.col("inflow")
         next_state = [
             "node",
+            "component",
             (earlier + momentum * (target - earlier)).alias("rank"),
             rank.alias("earlier"),
             # A column, so that every step runs the same generated code. Only the first is 1.
@@ -107,13 +110,26 @@ class TeamGraph:
         ]
 
         ones = [F.lit(1.0).alias(name) for name in ("rank", "earlier", "momentum")]
-        state = self._members.select("node", *ones)
-        for n_steps in range(1, max_steps + 1):
-            in_slots = lookup(outward, state, "node").groupBy("slot").agg(*at_slot)
-            state = lookup(inward, in_slots, "slot").groupBy("node").agg(*at_node)
-            state = state.select(*next_state)
-            if n_steps % _STEPS_PER_JOB == 0:
-                state = materialize(state)
-                if state.where(F.col("error") >= tolerance).isEmpty():
-                    return self._members.join(state, "node").select("member", "rank")
+        stored, settled = ScratchTable(self._members.select("node", *ones)), []
+        for _ in range(max_steps // _STEPS_PER_JOB):
+            state = stored.rows
+            outward = routes.rows.select("node", "slot", "share")
+            inward = routes.rows.select("node", "slot", "intake", "component")
+            for _ in range(_STEPS_PER_JOB):
+                in_slots = lookup(outward, state, "node").groupBy("slot").agg(*at_slot)
+                state = lookup(inward, in_slots, "slot").groupBy("node", "component").agg(*at_node)
+                state = state.select(*next_state)
+            stored = stored.replaced_by(state)
+            moving = stored.rows.where(F.col("error") >= tolerance).select("component").distinct()
+            if moving.isEmpty():
+                routes.free()
+                ranks = union_all([*settled, stored.rows])
+                return self._members.join(ranks, "node").select("member", "rank")
+            settled.append(materialize(lookup(stored.rows, moving, "component", "left_anti")))
+            routes = routes.replaced_by(lookup(routes.rows, moving, "component", "left_semi"))
         raise ArithmeticError(f"PageRank did not settle within {max_steps} steps")
+
+    def _components(self) -> DataFrame:
+        shared = self._routes.where(~self._is_private)
+        captains = shared.groupBy("slot").agg(F.min("node").alias("b"))
+        return connected_components(lookup(shared, captains, "slot").withColumnRenamed("node", "a"))
