@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 # Digits of a floating-point statistic that are trusted when deciding whether it lies on a tie.
 _TRUSTED_DIGITS = 10
 
-EXACT_SUM_TYPE = "decimal(28,12)"
+# A double has at most 17 significant digits, so this scale keeps all those of a value from 0.1 up.
+EXACT_TYPE = "decimal(21,17)"
+EXACT_SUM_TYPE = "decimal(31,17)"
 
 
 def exact(value: Column) -> Column:
     """A rating-sized double as the decimal that was written, so that its sums are exact."""
-    return value.cast("decimal(18,12)")
+    return value.cast(EXACT_TYPE)
 
 
 def exact_total(partial_sums: Column) -> Column:

@@ -86,6 +86,13 @@ def test_a_mean_just_under_a_tie_rounds_down_over_a_trillion_rows(spark):
     assert_maps(spark, "string", mean, {"8074999999999.9": 8.07, "8075000000000": 8.08})
 
 
+def test_a_mean_keeps_every_digit_that_a_rating_can_hold(spark):
+    rows = [(0, 8.0749999999999), (1, 0.12499999999999999), (2, 8.075)]
+    ratings = frame(spark, "key int, x double", rows)
+    means = ratings.groupBy("key").agg(statistics.rounded_mean(F.col("x")))
+    assert dict(in_order(means)) == {0: 8.07, 1: 0.12, 2: 8.08}
+
+
 @pytest.mark.parametrize(
     "points, expected",
     [
