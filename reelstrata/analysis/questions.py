@@ -15,7 +15,7 @@ from reelstrata.sources.tables import Tables
 
 GENRE_RANKING_STATEMENT = """
 SELECT genre,
-       (200 * sum(CAST(average_rating AS DECIMAL(18, 12))) + count(*)) DIV (2 * count(*)) / 100
+       (200 * sum(CAST(average_rating AS DECIMAL(21, 17))) + count(*)) DIV (2 * count(*)) / 100
            AS avg_rating,
        count(*) AS n_movies
 FROM fact_movie_ratings JOIN bridge_movie_genre USING (tconst)
@@ -83,7 +83,7 @@ def rating_by_known_runtime(catalogue: Catalogue) -> DataFrame:
 
 def director_stats(catalogue: Catalogue) -> DataFrame:
     """Each director's film count, mean rating and sample deviation. Co-directors share in full."""
-    return _named(_director_figures(catalogue), catalogue)
+    return _named(_director_figures(catalogue), catalogue.names)
 
 
 def director_cohorts(catalogue: Catalogue) -> DataFrame:
@@ -101,11 +101,15 @@ def director_cohorts(catalogue: Catalogue) -> DataFrame:
     return with_every_label(cohorts, {"cohort": ["prolific", "occasional"]}, ["n_directors"])
 
 
-def top_directors(catalogue: Catalogue, k: int = 15) -> DataFrame:
-    """The `k` prolific directors with the best rounded mean; ties go to the lesser key."""
-    order = [F.desc("avg_rating"), "nconst"]
-    is_prolific = F.col("n_movies") >= catalogue.settings.prolific_films
-    return director_stats(catalogue).where(is_prolific).orderBy(*order).limit(k)
+def top_directors(catalogue: Catalogue) -> DataFrame:
+    """The prolific directors with the best rounded mean; ties go to the lesser key."""
+    settings, order = catalogue.settings, [F.desc("avg_rating"), "nconst"]
+    prolific = _director_figures(catalogue).where(F.col("n_movies") >= settings.prolific_films)
+    # The short list is fetched first, so that its keys filter the scan of everyone's names.
+    listed = prolific.orderBy(*order).limit(settings.listed_directors).toArrow()
+    names = catalogue.names.where(F.col("nconst").isin(listed["nconst"].to_pylist()))
+    named = _named(prolific.sparkSession.createDataFrame(listed), names)
+    return named.orderBy(*order).limit(settings.listed_directors)
 
 
 def rating_by_decade(catalogue: Catalogue) -> DataFrame:
@@ -170,7 +174,7 @@ def _director_figures(catalogue: Catalogue) -> DataFrame:
     return films.groupBy("nconst").agg(*_rating_summary(), deviation)
 
 
-def _named(figures: DataFrame, catalogue: Catalogue) -> DataFrame:
+def _named(figures: DataFrame, names: DataFrame) -> DataFrame:
     """Names join after the aggregation, when even the busiest director is one row."""
-    named = figures.join(catalogue.names, "nconst", "left")
+    named = figures.join(names, "nconst", "left")
     return named.select("nconst", "primary_name", "n_movies", "avg_rating", "stddev_rating")

@@ -1,9 +1,9 @@
 """Describing a table: what is missing, repeated, extreme or pointing nowhere."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstrata.functions.parsing import is_missing, missing_to_null
@@ -68,29 +68,37 @@ def orphan_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return orphans.withColumnRenamed(key, "key_value")
 
 
-def iqr_outliers(
-    rows: DataFrame, column: str, multiplier: float = 1.5, rank_error: float = 0.001
-) -> DataFrame:
-    """Tukey's fences from sketched quartiles, and the exact number of values outside them."""
-    value = F.col(column).cast("double")
-    sketched = F.percentile_approx(value, [0.25, 0.75], math.ceil(1 / rank_error))
+def tukey_fences(
+    rows: DataFrame, value: Column, multiplier: float = 1.5, rank_error: float = 0.001
+) -> dict[str, Column]:
+    """The sketched quartiles `q1` and `q3`, and the `lower_fence` and `upper_fence` around them."""
+    sketched = F.percentile_approx(value.cast("double"), [0.25, 0.75], math.ceil(1 / rank_error))
     # Fetched once, since a second evaluation of the sketch could give other quartiles.
     quartiles = rows.agg(sketched).first()[0] or (None, None)
     q1, q3 = (F.lit(quartile).cast("double") for quartile in quartiles)
-    lower, upper = q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1)
+    reach = multiplier * (q3 - q1)
+    return {"q1": q1, "q3": q3, "lower_fence": q1 - reach, "upper_fence": q3 + reach}
+
+
+def is_outlier(value: Column, fences: Mapping[str, Column]) -> Column:
+    """Whether the value lies strictly outside its `tukey_fences`."""
+    return ~value.between(fences["lower_fence"], fences["upper_fence"])
+
+
+def iqr_outliers(rows: DataFrame, column: str) -> DataFrame:
+    """A column's `tukey_fences`, and the exact number of values outside them."""
+    fences = tukey_fences(rows, F.col(column))
     return rows.agg(
-        F.count(value).alias("n_values"),
-        q1.alias("q1"),
-        q3.alias("q3"),
-        lower.alias("lower_fence"),
-        upper.alias("upper_fence"),
-        F.count_if(~value.between(lower, upper)).alias("n_outliers"),
+        F.count(column).alias("n_values"),
+        *[value.alias(name) for name, value in fences.items()],
+        F.count_if(is_outlier(F.col(column), fences)).alias("n_outliers"),
     )
 
 
 def preview(rows: DataFrame, n_rows: int = 5) -> DataFrame:
     """Any few rows, each as one tab-separated line with null as empty text."""
-    line = F.array_join(F.array("*"), "\t", "")
+    values = [F.col(f"`{name}`").cast("string") for name in rows.columns]
+    line = F.array_join(F.array(*values), "\t", "")
     sample = rows.limit(n_rows).select(line.alias("row_text"))
     row_no = F.row_number().over(Window.orderBy("row_text"))
     return sample.select(row_no.alias("row_no"), "row_text")

@@ -92,6 +92,11 @@ class BronzeCatalogue(Catalogue):
     def names(self) -> DataFrame:
         return silver.names(self._tables["name_basics"])
 
+    def per_director(self, films: DataFrame) -> DataFrame:
+        # Joining first leaves only these films' crews to be split and deduplicated.
+        crews = lookup(self._tables["title_crew"].select("tconst", "directors"), films, "tconst")
+        return silver.directing_credits(crews, *films.drop("tconst").columns)
+
 
 class GoldCatalogue(Catalogue):
     """Reads the five stored gold tables, where films, ratings and genres join without a shuffle."""

@@ -17,8 +17,9 @@ def wide_films(catalogue: Catalogue) -> DataFrame:
     name = F.col("primary_name")
     # Only the names that make up the film's one output field are collected.
     named = F.sort_array(F.collect_list(F.when(name.isNotNull(), F.struct("nconst", name))))
+    credits = catalogue.per_director(catalogue.films.select("tconst"))
     directors = (
-        lookup(catalogue.credits, catalogue.names, "nconst", "left")
+        lookup(credits, catalogue.names, "nconst", "left")
         .groupBy("tconst")
         .agg(F.count("*").alias("n_directors"), named["primary_name"].alias("names"))
     )

@@ -3,6 +3,7 @@
 Every build is a *run* with a number of its own, and stores its tables under that version number.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -10,11 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstrata.operators import profiling
 from reelstrata.operators.reports import stack
 from reelstrata.session import run_together
 from reelstrata.sources.dumps import DUMPS
 from reelstrata.sources.tables import Tables
-from reelstrata.sources.warehouse import Warehouse
+from reelstrata.sources.warehouse import Version, Warehouse
 
 
 @dataclass(frozen=True)
@@ -28,37 +30,44 @@ class Layer:
     keys: Mapping[str, str]
     unbucketed: tuple[str, ...]
 
-    def store(self, warehouse: Warehouse, tables: Tables, run: int) -> dict[str, DataFrame]:
-        """Replace some of the layer's tables, side by side, and return them as stored."""
+    def write(self, warehouse: Warehouse, tables: Tables, run: int) -> dict[str, Version]:
+        """Write some of the layer's tables side by side, where no reader sees them yet."""
         warehouse.create_layer(self.name)
+        writes = [
+            partial(warehouse.write, self.name, table, rows, run, bucket_by=self.buckets_of(table))
+            for table, rows in tables.items()
+        ]
+        return dict(zip(tables, run_together(warehouse.spark, writes)))
 
-        def replace(table: str) -> DataFrame:
-            key = None if table in self.unbucketed else self.keys[table]
-            return warehouse.replace(self.name, table, tables[table], number=run, bucket_by=key)
-
-        stored = run_together(warehouse.spark, [partial(replace, table) for table in tables])
-        return dict(zip(tables, stored))
+    def store(self, warehouse: Warehouse, tables: Tables, run: int) -> dict[str, DataFrame]:
+        """Write the tables that the run still lacks, and only then publish the whole layer."""
+        self.write(warehouse, tables, run)
+        return self.read(warehouse)
 
     def read(self, warehouse: Warehouse, runs_back: int = 0) -> dict[str, DataFrame]:
         """All tables by name, from the last run that finished every one of them.
 
-        While a later run is under way or broken, readers thus still see one consistent state.
-        `runs_back` reads an earlier finished run instead, as long as it has not been expired.
+        While a later run is under way or broken, readers thus still see one consistent state, also
+        in SQL. `runs_back` reads an earlier finished run instead, if it has not been expired.
         """
-        stored = {
-            table: {version.number: version for version in warehouse.versions(self.name, table)}
-            for table in self.keys
-        }
-        finished = sorted(set.intersection(*map(set, stored.values())), reverse=True)
+        finished = self.finished_runs(warehouse)
         if len(finished) <= runs_back:
             raise LookupError(f"{warehouse.root} has {len(finished)} finished {self.name} runs")
-        run = finished[runs_back]
-        return {
-            table: (
-                warehouse.table(self.name, table) if run == max(runs) else warehouse.read(runs[run])
-            )
-            for table, runs in stored.items()
-        }
+        open_table = warehouse.read if runs_back else warehouse.publish
+        return {version.table: open_table(version) for version in finished[runs_back]}
+
+    def finished_runs(self, warehouse: Warehouse) -> list[list[Version]]:
+        """The versions of each run that finished all of the layer's tables, newest first."""
+        by_run = defaultdict(dict)
+        for table in self.keys:
+            for version in warehouse.versions(self.name, table):
+                by_run[version.number][table] = version
+        runs = (list(by_run[run].values()) for run in sorted(by_run, reverse=True))
+        return [versions for versions in runs if len(versions) == len(self.keys)]
+
+    def buckets_of(self, table: str) -> list[str]:
+        """The columns that the table is bucketed by, if any."""
+        return [] if table in self.unbucketed else [self.keys[table]]
 
     def last_run(self, warehouse: Warehouse) -> int | None:
         """The last run that began to write this layer."""
@@ -126,13 +135,22 @@ def next_run(warehouse: Warehouse) -> int:
 def inventory(warehouse: Warehouse, layers: tuple[Layer, ...] = LAYERS) -> DataFrame:
     """Every stored table of the layers, with its row count and the run that wrote it."""
 
-    def describe(layer: Layer) -> DataFrame:
-        tables = {
-            table: warehouse.table(layer.name, table).agg(
-                F.count("*").alias("n_rows"), F.lit(run).alias("written_by_run")
-            )
-            for table, run in layer.written_by(warehouse).items()
-        }
-        return stack("table_name", tables)
+    def describe(version: Version) -> DataFrame:
+        run = F.lit(version.number).alias("written_by_run")
+        return warehouse.scan(version).agg(F.count("*").alias("n_rows"), run)
+
+    def describe_all(layer: Layer) -> DataFrame:
+        newest = (warehouse.versions(layer.name, table)[-1] for table in layer.keys)
+        return stack("table_name", {version.table: describe(version) for version in newest})
+
+    return stack("layer", {layer.name: describe_all(layer) for layer in layers})
+
+
+def preview(warehouse: Warehouse, layers: tuple[Layer, ...] = LAYERS) -> DataFrame:
+    """Any five rows of every table of the layers, read by name, each as one line of text."""
+
+    def show(layer: Layer) -> DataFrame:
+        tables = layer.read(warehouse)
+        return stack("table_name", {name: profiling.preview(rows) for name, rows in tables.items()})
 
-    return stack("layer", {layer.name: describe(layer) for layer in layers})
+    return stack("layer", {layer.name: show(layer) for layer in layers})

@@ -4,26 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstrata.plans import bronze, exports, gold, silver
 from reelstrata.plans.catalogue import BronzeCatalogue
-from reelstrata.plans.layers import GOLD, SILVER
+from reelstrata.plans.layers import GOLD, SILVER, preview
 from reelstrata.plans.refresh import refresh
 from reelstrata.session import partitions_for
 from reelstrata.sources.tables import TableFolder, Tables
 from reelstrata.sources.warehouse import Warehouse
 
 
+def empty_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """An empty scratch warehouse with as many buckets as suit the folder's titles."""
+    return Warehouse.scratch(spark, partitions_for(TableFolder(spark, folder)["title_basics"]))
+
+
 def scratch_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A scratch warehouse whose bronze layer is the folder's four dumps."""
-    tables = TableFolder(spark, folder)
-    warehouse = Warehouse.scratch(spark, buckets=partitions_for(tables["title_basics"]))
-    bronze.adopt(warehouse, tables)
+    warehouse = empty_warehouse(spark, folder)
+    bronze.adopt(warehouse, TableFolder(spark, folder))
     return warehouse
 
 
-def stored_gold(spark: SparkSession, folder: str) -> Tables:
-    """The gold tables of a scratch warehouse, built from the folder's dumps and read by name."""
+def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A scratch warehouse with silver and gold built from the folder's dumps."""
     warehouse = scratch_warehouse(spark, folder)
     refresh(warehouse, layers=(SILVER, GOLD))
-    return GOLD.read(warehouse)
+    return warehouse
+
+
+def stored_gold(spark: SparkSession, folder: str) -> Tables:
+    """The gold tables of a scratch warehouse, built from the folder's dumps and read by name."""
+    return GOLD.read(built_warehouse(spark, folder))
 
 
 def cleaned_tables(spark: SparkSession, folder: str) -> Tables:
@@ -41,6 +50,11 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     return GOLD.sizes(stored_gold(spark, folder))
 
 
+def warehouse_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any five rows of each stored silver and gold table, as a quick check after a refresh."""
+    return preview(built_warehouse(spark, folder), (SILVER, GOLD))
+
+
 def silver_movies(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per film with a plausible year and runtime."""
     return silver.movies(TableFolder(spark, folder)["title_basics"])

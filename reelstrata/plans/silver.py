@@ -72,15 +72,19 @@ def genre_bridge(films: DataFrame) -> DataFrame:
     return films.select("tconst", F.explode(list_items(F.col("genres"))).alias("genre"))
 
 
-def directing_credits(title_crew: DataFrame) -> DataFrame:
-    """Distinct title and director pairs. Several crew rows of one title pool their directors."""
-    director = F.explode(list_items(F.col("directors")))
-    return title_crew.select("tconst", director.alias("nconst")).distinct()
+def directing_credits(title_crew: DataFrame, *kept: str) -> DataFrame:
+    """Distinct title and director pairs. Several crew rows of one title pool their directors.
+
+    The columns to be `kept` must be the same in all rows of a title.
+    """
+    director = F.explode(list_items(F.col("directors"))).alias("nconst")
+    return title_crew.select("tconst", director, *kept).dropDuplicates(["tconst", "nconst"])
 
 
 def director_bridge(title_crew: DataFrame, films: DataFrame) -> DataFrame:
-    """Film and director pairs of the films that survived cleaning."""
-    return lookup(directing_credits(title_crew), films, "tconst", "left_semi")
+    """Film and director pairs of the films that survived cleaning. No other crew is split."""
+    crews = title_crew.select("tconst", "directors")
+    return directing_credits(lookup(crews, films, "tconst", "left_semi"))
 
 
 def names(name_basics: DataFrame) -> DataFrame:
@@ -99,10 +103,10 @@ def build(
         "ratings": ratings(bronze["title_ratings"], settings),
         "names": names(bronze["name_basics"]),
     }
-    stored = SILVER.store(warehouse, cleaned, run)
+    films = warehouse.read(SILVER.write(warehouse, cleaned, run)["movies"])
     # The bridges start from the stored films, so they describe those rows and cleaning runs once.
     bridges = {
-        "movie_genre_bridge": genre_bridge(stored["movies"]),
-        "movie_director_bridge": director_bridge(bronze["title_crew"], stored["movies"]),
+        "movie_genre_bridge": genre_bridge(films),
+        "movie_director_bridge": director_bridge(bronze["title_crew"], films),
     }
-    return stored | SILVER.store(warehouse, bridges, run)
+    return SILVER.store(warehouse, bridges, run)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reelstrata.functions.parsing import is_missing
 from reelstrata.functions.statistics import percentage, total
+from reelstrata.operators.profiling import is_outlier, tukey_fences
 from reelstrata.operators.reports import side_by_side
 from reelstrata.plans.silver import film_values, rating_values
-from reelstrata.quality.bronze_checks import raw_films, vote_outliers
+from reelstrata.quality.bronze_checks import raw_films
 from reelstrata.quality.gold_checks import check_range
 from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources.tables import Tables
@@ -36,21 +37,24 @@ def audit(bronze: Tables, gold: Tables, settings: Settings = DEFAULTS) -> DataFr
         "n_bad_years",
         "n_bad_runtimes",
     )
+    fences = tukey_fences(bronze["title_ratings"], rating["num_votes"])
     ratings = _tally(
-        bronze["title_ratings"], n_bad_ratings=settings.ratings.exclude(rating["average_rating"])
-    ).select(F.col("n_repeated_keys").alias("n_duplicate_ratings"), "n_bad_ratings")
-    votes = vote_outliers(bronze, settings).select(
-        F.col("q1").alias("votes_q1"),
-        F.col("q3").alias("votes_q3"),
-        F.col("n_outliers").alias("n_vote_outliers"),
+        bronze["title_ratings"],
+        n_bad_ratings=settings.ratings.exclude(rating["average_rating"]),
+        n_vote_outliers=is_outlier(rating["num_votes"], fences),
+    ).select(
+        F.col("n_repeated_keys").alias("n_duplicate_ratings"),
+        "n_bad_ratings",
+        fences["q1"].alias("votes_q1"),
+        fences["q3"].alias("votes_q3"),
+        "n_vote_outliers",
     )
     has_bad_year = settings.years.exclude(F.col("start_year"))
     gold_films = _tally(gold["dim_movie"], gold_bad_years=has_bad_year)
     gold_ratings = check_range(gold["fact_movie_ratings"], "average_rating", settings.ratings)
-    return side_by_side(films, ratings, votes, gold_films, gold_ratings).select(
+    return side_by_side(films, ratings, gold_films, gold_ratings).select(
         *films.columns,
         *ratings.columns,
-        *votes.columns,
         "gold_bad_years",
         F.col("n_violations").alias("gold_bad_ratings"),
         F.col("n_repeated_keys").alias("gold_duplicate_films"),

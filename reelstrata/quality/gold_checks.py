@@ -13,7 +13,7 @@ from reelstrata.sources.tables import Tables
 
 
 def check_star(gold: Tables, settings: Settings = DEFAULTS) -> DataFrame:
-    """Nine checks, each with the rows checked and the violations found: none, if all is well."""
+    """Eight checks, each with the rows checked and the violations found: none, if all is well."""
     films, directors, fact = gold["dim_movie"], gold["dim_director"], gold["fact_movie_ratings"]
     credits = gold["bridge_movie_director"]
     checks = {

@@ -22,6 +22,7 @@ class Settings:
         vote_floor: Votes that make a film *relevant*; a rating from fewer is mostly noise.
         min_genre_films: Films that a genre needs before its mean is reported.
         prolific_films: Relevant films that make a director *prolific*.
+        listed_directors: How many of the best prolific directors are listed.
         runtime_bands: The bands in which runtimes are reported.
         vote_bands: The bands in which popularity is reported.
         max_delay: How late a feed row may arrive and still be *timely*.
@@ -37,6 +38,7 @@ class Settings:
     vote_floor: int = 1000
     min_genre_films: int = 50
     prolific_films: int = 5
+    listed_directors: int = 15
     runtime_bands: Bands = Bands(
         edges=(60, 90, 120, 150),
         labels=("< 60 min", "60–89 min", "90–119 min", "120–149 min", "150+ min"),

@@ -37,6 +37,12 @@ class Location:
         entries = system.listStatus(path) if system.exists(path) else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def child_sizes(self) -> dict[str, int]:
+        """The bytes at or below each entry of this folder, by name, whatever the name is."""
+        system, path = self._resolve()
+        paths = (entry.getPath() for entry in system.listStatus(path))
+        return {child.getName(): system.getContentSummary(child).getLength() for child in paths}
+
     def size(self) -> int:
         """The bytes stored at or below this path."""
         system, path = self._resolve()
@@ -85,6 +91,11 @@ class OwnFolder(Location):
         system, path = self._resolve()
         system.delete(path, True)
 
+    def date_entry(self, name: str, milliseconds: int) -> None:
+        """Set when an entry of the folder was last changed, counted from 1970."""
+        system, path = (self / name)._resolve()
+        system.setTimes(path, milliseconds, -1)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         system, path = self._resolve()

@@ -7,6 +7,8 @@ taken for a finished one, and a new session can find every table from storage al
 
 import json
 import re
+import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -24,6 +26,8 @@ _VERSION_FOLDER = re.compile(r"v([0-9]{10})-[0-9a-f]{8}")
 class Version:
     """One finished write of a table."""
 
+    layer: str
+    table: str
     number: int
     folder: Location
 
@@ -32,6 +36,16 @@ class Version:
         """What the marker records: the `columns`, the `layout` clause and the files' `location`."""
         return {"location": str(self.folder), **json.loads((self.folder / _MARKER).read_text())}
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether the files are buckets of a key."""
+        return "CLUSTERED BY" in self.definition["layout"]
+
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether the files lie in one folder per value of a column."""
+        return "PARTITIONED BY" in self.definition["layout"]
+
 
 class Warehouse:
     """The tables below `root`, known to SQL as `<prefix><layer>.<table>`. One writer at a time.
@@ -49,6 +63,7 @@ class Warehouse:
         self.prefix = prefix
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._own_folders: dict[str, OwnFolder] = {}
+        self._known_layers: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, buckets: int | None = None) -> "Warehouse":
@@ -62,10 +77,12 @@ class Warehouse:
 
     def create_layer(self, layer: str) -> None:
         """Create the layer's schema in the catalog, unless it is there."""
-        self.spark.sql(
-            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            {"name": self.prefix + layer, "location": str(self.root / layer)},
-        )
+        if layer not in self._known_layers:
+            self.spark.sql(
+                "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+                {"name": self.prefix + layer, "location": str(self.root / layer)},
+            )
+            self._known_layers.add(layer)
 
     def begin(self, layer: str, table: str, number: int) -> OwnFolder:
         """Make the folder for a new version, which counts as unfinished until it is marked."""
@@ -79,67 +96,104 @@ class Warehouse:
         table: str,
         rows: DataFrame,
         number: int | None = None,
-        bucket_by: str | None = None,
+        bucket_by: Sequence[str] = (),
         partition_by: str | None = None,
+        unmoved: DataFrame | None = None,
     ) -> Version:
         """Store the rows as the table's version `number`, by default the next one.
 
-        The catalog is not changed; see `replace`.
+        `unmoved` are further rows that come from the same buckets of another version, and so are
+        written without a shuffle. The table's name does not lead to the version yet; see `publish`.
         """
         if number is None:
             number = (self.last_begun(layer, table) or 0) + 1
         folder = self.begin(layer, table, number)
         layout = []
         if bucket_by:
-            rows = rows.repartition(self.buckets, bucket_by)
+            rows = rows.repartition(self.buckets, *bucket_by)
+        if unmoved is not None:
+            rows = rows.unionByName(unmoved)
         writer = rows.write.format("parquet").mode("append").option("path", str(folder))
         if partition_by:
             writer = writer.partitionBy(partition_by)
             layout.append(f"PARTITIONED BY (`{partition_by}`)")
         if bucket_by:
             # Spark writes buckets only through the catalog. Dropping the entry leaves the files.
-            draft = self.name(layer, f"{table}_draft_{uuid4().hex[:8]}")
-            writer.bucketBy(self.buckets, bucket_by).sortBy(bucket_by).saveAsTable(draft)
+            draft = self._draft_name(layer)
+            writer.bucketBy(self.buckets, *bucket_by).sortBy(*bucket_by).saveAsTable(draft)
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": draft})
-            key = f"(`{bucket_by}`)"
+            key = f"(`{'`, `'.join(bucket_by)}`)"
             layout.append(f"CLUSTERED BY {key} SORTED BY {key} INTO {self.buckets} BUCKETS")
         else:
             writer.save()
-        return _finish(folder, number, rows, layout=" ".join(layout))
+        _finish(folder, rows, layout=" ".join(layout))
+        return Version(layer, table, number, folder)
 
     def replace(self, layer: str, table: str, rows: DataFrame, **options) -> DataFrame:
         """Replace the table in full and return it as stored. `options` are those of `write`."""
-        self.create_layer(layer)
-        self.write(layer, table, rows, **options)
-        return self.table(layer, table)
+        return self.publish(self.write(layer, table, rows, **options))
 
     def adopt(self, layer: str, table: str, path: str, number: int) -> None:
         """Let existing Parquet files stand as a version of the table, without copying them."""
         rows = self.spark.read.parquet(path)
         location = str(Location(self.spark, path).absolute())
-        _finish(self.begin(layer, table, number), number, rows, layout="", location=location)
+        _finish(self.begin(layer, table, number), rows, layout="", location=location)
 
     def table(self, layer: str, table: str) -> DataFrame:
         """The table's newest finished version, read by name. The catalog is updated if behind."""
         versions = self.versions(layer, table)
         if not versions:
             raise LookupError(f"{layer}.{table} has no finished version below {self.root}")
-        self._register(layer, table, versions[-1])
-        return self.spark.table(self.name(layer, table))
+        return self.publish(versions[-1])
 
-    def read(self, *versions: Version) -> DataFrame:
-        """The rows of particular versions, which must have the same columns."""
+    def publish(self, version: Version) -> DataFrame:
+        """Point the table's name at the version, unless it does so already, and read it by name.
+
+        A table that keeps its columns and buckets is moved in one step, so its name never lapses.
+        """
+        name, definition = self.name(version.layer, version.table), version.definition
+        shape = zlib.crc32(f"{definition['columns']} {definition['layout']}".encode())
+        comment = f"version {version.folder.name} of shape {shape:08x}"
+        catalog = self.spark.catalog
+        entry = catalog.getTable(name) if catalog.tableExists(name) else None
+        if entry is None:
+            self._create_entry(name, version, comment)
+        elif entry.tableType != "EXTERNAL":
+            raise ValueError(f"{name} belongs to something else; choose another prefix")
+        elif entry.description != comment:
+            values = {"name": name, "location": definition["location"], "comment": comment}
+            if (entry.description or "").endswith(f"{shape:08x}") and not version.is_partitioned:
+                for change in ("LOCATION :location", "TBLPROPERTIES ('comment' = :comment)"):
+                    self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET {change}", values)
+            else:
+                self.spark.sql("DROP TABLE IDENTIFIER(:name)", values)
+                self._create_entry(name, version, comment)
+        return self.spark.table(name)
+
+    def scan(self, *versions: Version) -> DataFrame:
+        """The rows of particular versions with the same columns, read as plain files."""
         reader = self.spark.read.schema(versions[0].definition["columns"])
         return reader.parquet(*[version.definition["location"] for version in versions])
 
+    def read(self, version: Version) -> DataFrame:
+        """One version, which need not be published, such that joins can use its buckets."""
+        if not version.is_bucketed:
+            return self.scan(version)
+        # Spark knows of buckets only through the catalog. The plan outlives the entry.
+        draft = self._draft_name(version.layer)
+        self._create_entry(draft, version, "")
+        rows = self.spark.table(draft)
+        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": draft})
+        return rows
+
     def tables(self, layer: str) -> list[str]:
         """The tables that the layer has a folder for."""
         return [folder.name for folder in (self.root / layer).children()]
 
     def versions(self, layer: str, table: str) -> list[Version]:
         """The table's finished versions, oldest first."""
-        begun = self._begun(layer, table)
-        return [Version(number, folder) for number, folder in begun if (folder / _MARKER).exists()]
+        begun = (Version(layer, table, *numbered) for numbered in self._begun(layer, table))
+        return [version for version in begun if (version.folder / _MARKER).exists()]
 
     def last_begun(self, layer: str, table: str) -> int | None:
         """The highest version number that was ever begun, finished or not."""
@@ -162,28 +216,23 @@ class Warehouse:
         matches = ((_VERSION_FOLDER.fullmatch(folder.name), folder) for folder in folders)
         return [(int(match[1]), folder) for match, folder in matches if match]
 
-    def _register(self, layer: str, table: str, version: Version) -> None:
-        name, comment = self.name(layer, table), f"version {version.folder.name}"
-        if self.spark.catalog.tableExists(name):
-            entry = self.spark.catalog.getTable(name)
-            if entry.description == comment:
-                return
-            if entry.tableType != "EXTERNAL":
-                raise ValueError(f"{name} belongs to something else; choose another prefix")
-            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    def _draft_name(self, layer: str) -> str:
         self.create_layer(layer)
+        return self.name(layer, f"draft_{uuid4().hex[:12]}")
+
+    def _create_entry(self, name: str, version: Version, comment: str) -> None:
+        self.create_layer(version.layer)
         definition = version.definition
         self.spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({definition['columns']}) USING parquet"
             f" {definition['layout']} LOCATION :location COMMENT :comment",
             {"name": name, "location": definition["location"], "comment": comment},
         )
-        if definition["layout"].startswith("PARTITIONED"):
+        if version.is_partitioned:
             self.spark.catalog.recoverPartitions(name)
 
 
-def _finish(folder: Location, number: int, rows: DataFrame, **definition: str) -> Version:
+def _finish(folder: Location, rows: DataFrame, **definition: str) -> None:
     """Mark the version finished. The marker names the columns, as an empty table has no files."""
     columns = rows.schema.toNullable().toDDL()
     (folder / _MARKER).create_text(json.dumps({"columns": columns, **definition}))
-    return Version(number, folder)

@@ -8,12 +8,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelstrata.session import configured, partitions_for
 from reelstrata.settings import DEFAULTS, Settings
-from reelstrata.sources.feeds import arrival_batches, read_inbox
+from reelstrata.sources.feeds import arrival_batches, land_in_order, read_inbox
 from reelstrata.sources.filesystem import Location
 from reelstrata.sources.scratch import scratch_folder
 from reelstrata.sources.tables import Tables
 from reelstrata.sources.warehouse import Warehouse
 
+# State lies on the executors' disks instead of their heaps, and a batch uploads only its changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class LateRowsError(RuntimeError):
+    """A file landed so far out of order that the job had already forgotten its time."""
+
 
 class StreamJob(ABC):
     """A job that follows live feeds and keeps its tables and checkpoints in a warehouse.
@@ -45,40 +57,51 @@ class StreamJob(ABC):
         for name in sinks:
             self._insist_on_same_rules(name)
         # A streaming query copies the session's settings as it starts.
-        with configured(self.warehouse.spark, self.spark_settings):
+        with configured(self.warehouse.spark, {**_STATE_STORE, **self.spark_settings}):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=str(self._checkpoint(name)))
                 for name, sink in sinks.items()
             ]
 
-    def follow(self, inboxes: Mapping[str, str], every: str | None = None) -> None:
-        """`start` on the files in each feed's inbox folder, and wait for the job to end."""
+    def follow(
+        self, inboxes: Mapping[str, str], every: str | None = None, batch_bytes: int | None = None
+    ) -> None:
+        """`start` on the files in each feed's inbox folder, and wait for the job to end.
+
+        `batch_bytes` limits what one batch reads of each inbox. If a watermark discards rows, the
+        job stops with a `LateRowsError`; started again, it goes on without them.
+        """
         spark = self.warehouse.spark
-        streams = {feed: read_inbox(spark, feed, inboxes[feed]) for feed in self.feeds}
-        running = self.start(streams, every)
+        streams = {feed: read_inbox(spark, feed, inboxes[feed], batch_bytes) for feed in self.feeds}
+        running, have_ended = self.start(streams, every), False
         try:
-            # Short waits in turn, so that a failure of one query is not hidden behind another.
-            while not all([query.awaitTermination(1) for query in running]):
-                pass
+            while not have_ended:
+                # Short waits in turn, so that a failure of one query is not hidden behind another.
+                have_ended = all([query.awaitTermination(1) for query in running])
+                for query in running:
+                    _insist_on_no_late_rows(query)
         finally:
             for query in running:
                 query.stop()
 
-    def replay(self, tables: Tables, n_batches: int = 3) -> DataFrame:
+    def replay(
+        self, tables: Tables, n_batches: int = 3, batch_bytes: int | None = None
+    ) -> DataFrame:
         """Run a new job over stored feeds as they once arrived, and return its result.
 
-        The rows land in inboxes span by span, and the job is stopped and restarted between spans.
+        The rows land in inboxes in `n_batches` spans, and the job is stopped and restarted between
+        them. A span larger than `batch_bytes` is drained in several batches.
         """
         spark = self.warehouse.spark
-        inbox = scratch_folder(spark, "inbox")
-        inboxes = {feed: str(inbox / feed) for feed in self.feeds}
+        scratch = scratch_folder(spark, "inbox")
+        inboxes = {feed: scratch.new_folder(feed) for feed in self.feeds}
         stored = [tables[feed] for feed in self.feeds]
         sized = {"spark.sql.shuffle.partitions": str(max(map(partitions_for, stored)))}
         for arrivals in arrival_batches(*stored, n_batches=n_batches):
             for feed, rows in zip(self.feeds, arrivals):
-                rows.write.mode("append").parquet(inboxes[feed])
+                land_in_order(rows, inboxes[feed])
             with configured(spark, sized):
-                self.follow(inboxes)
+                self.follow({feed: str(inboxes[feed]) for feed in inboxes}, None, batch_bytes)
         return self.read()
 
     def _rules(self) -> tuple:
@@ -112,9 +135,18 @@ class StreamJob(ABC):
         """
         if self.warehouse.versions("lookup", table):
             return self.warehouse.table("lookup", table)
-        return self.warehouse.replace("lookup", table, rows, bucket_by="tconst")
+        return self.warehouse.replace("lookup", table, rows, bucket_by=["tconst"])
 
 
 def for_each_batch(rows: DataFrame, apply: Callable[[int, DataFrame], None]) -> DataStreamWriter:
     """A writer that hands each micro-batch to `apply`, numbered from 1 as merged tables expect."""
     return rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch_id + 1, batch))
+
+
+def _insist_on_no_late_rows(query: StreamingQuery) -> None:
+    for batch in query.recentProgress:
+        if n_rows := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            raise LateRowsError(
+                f"batch {batch.batchId} discarded {n_rows} timely rows, because their file landed"
+                " after files with much later ones; rebuild the job to take them in"
+            )
