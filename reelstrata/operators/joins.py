@@ -1,4 +1,4 @@
-"""Joining many rows per key to one row per key, when a single key may hold much of the data."""
+"""Joins in which a single key may hold much of the data, or one side must stay where it is."""
 
 from collections.abc import Sequence
 
@@ -21,3 +21,11 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     rows, table = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
     return rows.join(table, [*keys, "key_hash"], how).drop("key_hash")
+
+
+def by_keys(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows of a bucketed table that have (`left_semi`) or lack (`left_anti`) one of the `keys`.
+
+    The keys go to their buckets and are hashed there, so the table is neither shuffled nor sorted.
+    """
+    return stored.join(keys.hint("shuffle_hash"), keys.columns, how)

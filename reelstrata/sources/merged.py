@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstrata.operators.joins import by_keys
 from reelstrata.operators.keys import Order, first_per_key
 from reelstrata.operators.reports import union_all
 from reelstrata.sources.filesystem import Location
@@ -21,7 +22,8 @@ class MergedTable:
     Parquet cannot be edited in place, and rewriting a large table for a small batch is waste. So a
     batch stores only its own best row per key, and reads let those rows compete with the last full
     copy. Once the batches outweigh that copy they are compacted into a new one, which keeps the
-    bytes written proportional to the bytes that arrived.
+    bytes written proportional to the bytes that arrived. The copy is bucketed by the keys, so a
+    batch's keys go to its rows, and between compactions it is neither shuffled nor sorted.
 
     `starting_rows` are stored as batch 0, unless the table exists already. A winning row that meets
     `deletes` removes its key, and is forgotten at the next compaction. That suits only tables in
@@ -46,7 +48,7 @@ class MergedTable:
         self._deletes = deletes
         self._columns = starting_rows.columns
         if not warehouse.versions(*self._copies):
-            warehouse.write(*self._copies, starting_rows, 0)
+            warehouse.write(*self._copies, starting_rows, 0, bucket_by=self._keys)
 
     def awaits(self, batch: int) -> bool:
         """Whether the batch has yet to be merged."""
@@ -71,15 +73,18 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._parts()
-        rows = self._warehouse.read(*parts)
-        if len(parts) > 1:
-            rows = first_per_key(rows, self._keys, self._precedence)
+        copy, *pending = self._parts()
+        rows = self._warehouse.read(copy)
+        if pending:
+            arrived = self._warehouse.scan(*pending)
+            rivals = union_all([arrived, by_keys(rows, arrived.select(*self._keys), "left_semi")])
+            untouched = by_keys(rows, arrived.select(*self._keys), "left_anti")
+            rows = union_all([first_per_key(rivals, self._keys, self._precedence), untouched])
         return rows if self._deletes is None else rows.where(~self._deletes)
 
     def last_touched(self) -> DataFrame:
         """The keys of the last batch."""
-        return self._warehouse.read(self._last_batch()).select(*self._keys)
+        return self._warehouse.scan(self._last_batch()).select(*self._keys)
 
     def last_transition(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows that the last batch found and left, marked `was_current` and `is_current`.
@@ -88,13 +93,12 @@ class MergedTable:
         """
         last = self._last_batch()
         wanted = self.last_touched() if keys is None else keys
-        stored = self._warehouse.read(*self._parts(last.number - 1))
-        rows = union_all(
-            [
-                stored.join(wanted, self._keys, "left_semi").withColumn("is_old", F.lit(True)),
-                self._warehouse.read(last).withColumn("is_old", F.lit(False)),
-            ]
-        )
+        copy, *pending = self._parts(last.number - 1)
+        found = [by_keys(self._warehouse.read(copy), wanted, "left_semi")]
+        if pending:
+            found.append(self._warehouse.scan(*pending).join(wanted, self._keys, "left_semi"))
+        arrived = self._warehouse.scan(last).withColumn("is_old", F.lit(False))
+        rows = union_all([union_all(found).withColumn("is_old", F.lit(True)), arrived])
         # A key has at most one row in the copy and one in each batch since.
         best_first = Window.partitionBy(*self._keys).orderBy(*self._precedence, F.desc("is_old"))
         so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -109,7 +113,8 @@ class MergedTable:
         """Write the current rows as one full copy. The state before it stays readable."""
         copy, *pending = self._parts()
         if pending:
-            self._warehouse.write(*self._copies, self.read(), pending[-1].number)
+            batch = pending[-1].number
+            self._warehouse.write(*self._copies, self.read(), batch, bucket_by=self._keys)
             self._warehouse.discard_own(*self._copies, before=copy.number)
             self._warehouse.discard_own(*self._batches, before=pending[0].number)
 

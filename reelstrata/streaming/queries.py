@@ -24,26 +24,26 @@ def stream_distinct_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_film_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the ratings fact current from the live feed."""
-    tables = TableFolder(spark, folder)
-    return LatestFilmRatings(Warehouse.scratch(spark), BronzeCatalogue(tables)).replay(tables)
+    tables, warehouse = TableFolder(spark, folder), layers.empty_warehouse(spark, folder)
+    return LatestFilmRatings(warehouse, BronzeCatalogue(tables)).replay(tables)
 
 
 def stream_votes_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the mean rating per popularity band live while films move between bands."""
-    tables = TableFolder(spark, folder)
-    return VotesBandSummary(Warehouse.scratch(spark), BronzeCatalogue(tables)).replay(tables)
+    tables, warehouse = TableFolder(spark, folder), layers.empty_warehouse(spark, folder)
+    return VotesBandSummary(warehouse, BronzeCatalogue(tables)).replay(tables)
 
 
 def stream_daily_genre_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Track rating activity per genre and day."""
-    tables = TableFolder(spark, folder)
-    return DailyGenreActivity(Warehouse.scratch(spark), BronzeCatalogue(tables)).replay(tables)
+    tables, warehouse = TableFolder(spark, folder), layers.empty_warehouse(spark, folder)
+    return DailyGenreActivity(warehouse, BronzeCatalogue(tables)).replay(tables)
 
 
 def stream_vote_floor_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """Signal when a film first reaches the vote floor and so enters the analysis."""
-    tables = TableFolder(spark, folder)
-    return VoteFloorCrossings(Warehouse.scratch(spark), BronzeCatalogue(tables)).replay(tables)
+    tables, warehouse = TableFolder(spark, folder), layers.empty_warehouse(spark, folder)
+    return VoteFloorCrossings(warehouse, BronzeCatalogue(tables)).replay(tables)
 
 
 def stream_update_bursts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,5 +58,5 @@ def stream_updates_after_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_genre_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the genre ranking current from the live rating updates and catalogue edits."""
-    job = GenreRanking(Warehouse.scratch(spark), layers.cleaned_tables(spark, folder))
+    job = GenreRanking(layers.empty_warehouse(spark, folder), layers.cleaned_tables(spark, folder))
     return job.replay(TableFolder(spark, folder))

@@ -10,14 +10,23 @@ from reelstrata.cli import all_queries
 from reelstrata.incremental.events import usable_updates
 from reelstrata.models.anomalies import rating_moves
 from reelstrata.operators.keys import deduplicate
+from reelstrata.operators.teams import partner_counts, roster
 from reelstrata.plans.catalogue import BronzeCatalogue, GoldCatalogue
 from reelstrata.plans.queries import stored_gold
 from reelstrata.session import configured
+from reelstrata.sources.merged import MergedTable
 from reelstrata.sources.tables import TableFolder
-from tests.helpers import AS_AT_SCALE, executed_plan
+from tests.helpers import AS_AT_SCALE, executed_plan, plan_nodes, shuffles
 
 QUERIES = all_queries()
 
+# Scaled down so that a test's rows count as large; a third of them is only 5 times an even share.
+SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+}
+
 
 @pytest.fixture(autouse=True)
 def as_at_scale(spark):
@@ -80,18 +89,36 @@ def test_a_hot_title_is_split_when_credits_meet_the_films(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("tconst")
     credits = spark.range(150_000, numPartitions=8).select(key, F.xxhash64("id").alias("nconst"))
     films = deduplicate(spark.range(150_000).select(key, "id"), "tconst")
-    # Scaled down so that these rows count as large; a third of them is only 5 times an even share.
-    thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with configured(spark, thresholds):
+    with configured(spark, SKEW_LIMITS):
         assert "skew=true" not in executed_plan(credits.join(films, "tconst"))
         catalogue = GoldCatalogue({"bridge_movie_director": credits})
         assert "skew=true" in executed_plan(catalogue.per_director(films))
 
 
+def test_a_hub_director_is_split_when_partners_are_counted(spark):
+    # Everyone has a team of three, and one film with the hub, whose key is -1.
+    seats = "stack(5, 2*id, 3*id, 2*id, 3*id + 1, 2*id, 3*id + 2, 2*id + 1, 3*id, 2*id + 1, -1L)"
+    small = spark.range(60_000, numPartitions=8).selectExpr(f"{seats} AS (film, director)")
+    large = spark.range(60).selectExpr("-1 - id DIV 30", "-9 - id % 30 - id DIV 30")
+    counts = partner_counts(roster(small.union(large), "film", "director"))
+    with configured(spark, SKEW_LIMITS):
+        assert re.search(r"skew=true\) \[circle.*LeftAnti", executed_plan(counts))
+
+
+def test_a_batch_never_shuffles_the_stored_copy_of_a_merged_table(spark, warehouse):
+    starting = spark.range(20_000).selectExpr("id", "id % 2 AS side", "0 AS age")
+    table = MergedTable(warehouse, "live", "ages", ["id", "side"], [F.desc("age")], starting)
+    for batch in (1, 2):
+        table.merge(batch, starting.where("id < 10").withColumn("age", F.lit(batch)))
+    for rows in (table.last_transition(), table.read()):
+        assert "Bucketed: true" in executed_plan(rows)
+        assert max(n for _, n in shuffles(rows._jdf.queryExecution().executedPlan())) <= 30
+
+
+def test_only_the_listed_directors_names_are_read(spark, sample):
+    assert "PushedFilters: [In(nconst" in executed_plan(QUERIES["top_directors"](spark, sample))
+
+
 def test_top_lists_do_not_sort_everything(spark, sample):
     for name in ("top_directors", "top_films_damped"):
         assert "TakeOrderedAndProject" in executed_plan(QUERIES[name](spark, sample))
@@ -99,19 +126,5 @@ def test_top_lists_do_not_sort_everything(spark, sample):
 
 def scans_run(result):
     """The distinct file scans of an executed plan, those of its subqueries included."""
-
-    def scans(node):
-        kind = node.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
-            return {node.id()}
-        if kind == "AdaptiveSparkPlanExec":
-            return scans(node.executedPlan())
-        if kind == "ReusedExchangeExec":
-            return scans(node.child())
-        if kind.endswith("QueryStageExec"):
-            return scans(node.plan())
-        lists = (node.children(), node.subqueries())
-        below = [nodes.apply(index) for nodes in lists for index in range(nodes.size())]
-        return set().union(*map(scans, below))
-
-    return len(scans(result._jdf.queryExecution().executedPlan()))
+    nodes = plan_nodes(result._jdf.queryExecution().executedPlan())
+    return len({node.id() for node in nodes if node.nodeName().startswith("Scan parquet")})
