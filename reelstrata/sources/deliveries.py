@@ -4,46 +4,57 @@ Deliveries are handled together in one job, however many there are. Files are se
 lines*: rows of `line_no` and `line_text`, whose other columns say which file they belong to.
 """
 
+import re
 from collections.abc import Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import total
 from reelstrata.operators.joins import lookup
+from reelstrata.session import run_together
 from reelstrata.sources.dumps import DUMPS, Dump
+from reelstrata.sources.filesystem import Location
 from reelstrata.sources.scratch import materialize
 
+_DELIVERY = r"delivery_id=(-?[0-9]+)"
 # Captures the delivery and the entry directly in its folder: a dump file or a folder of pieces.
-_LANDED_PATH = r".*/delivery_id=(-?[0-9]+)/([^/]+)"
+_LANDED_PATH = rf".*/{_DELIVERY}/([^/]+)"
 _BLANK_LINE = r"\A[ \t]*\z"
+_MANIFEST = pa.schema(
+    {"delivery_id": "int64", "file_name": "string", "status": "string", "size_bytes": "int64"}
+)
 
 
 def landing_manifest(spark: SparkSession, landing: str) -> DataFrame:
     """Which dumps each delivery has or lacks, and which other files came with it.
 
-    Only the listing is read, never a file's content. As everywhere in Spark, files without bytes
-    and names that start with `_` or `.` are not data.
+    Only the file system's own listing is read, several folders at a time. Unlike Spark's readers it
+    also shows empty, hidden and half-copied files, which are what this check is for.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
-    found = listing.select(*_delivery_and_file(F.col("path")), "length").dropna()
-    expected_names = [dump.file_name for dump in DUMPS]
-    # Each file also stands in, without a size, for every name expected beside it.
-    name = F.explode(F.array_union(F.lit(expected_names), F.array("file_name")))
-    size = F.sum(F.when(F.col("name") == F.col("file_name"), F.col("length"))).alias("size_bytes")
-    sizes = found.withColumn("name", name).groupBy("delivery_id", "name").agg(size)
-    status = (
-        F.when(~F.col("name").isin(expected_names), "unexpected")
-        .when(F.col("size_bytes").isNull(), "missing")
-        .otherwise("present")
-    )
-    return sizes.select(
-        "delivery_id", F.col("name").alias("file_name"), status.alias("status"), "size_bytes"
-    )
+    expected = [dump.file_name for dump in DUMPS]
+    folders = [f for f in Location(spark, landing).children() if re.fullmatch(_DELIVERY, f.name)]
+
+    def check(folder: Location) -> list[tuple]:
+        delivery_id, sizes = int(folder.name.partition("=")[2]), folder.child_sizes()
+        statuses = dict.fromkeys(sizes, "unexpected")
+        statuses |= {name: "present" if name in sizes else "missing" for name in expected}
+        return [(delivery_id, name, status, sizes.get(name)) for name, status in statuses.items()]
+
+    listed = run_together(spark, [partial(check, folder) for folder in folders])
+    rows = [dict(zip(_MANIFEST.names, row)) for delivery in listed for row in delivery]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _MANIFEST))
 
 
-def landed_lines(spark: SparkSession, landing: str, file_name: str | None = None) -> DataFrame:
-    """The numbered lines of all delivered gzip files, or of those called `file_name`.
+def landed_lines(
+    spark: SparkSession,
+    landing: str,
+    dumps: Sequence[Dump] | None = None,
+    delivery_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """The numbered lines of all delivered gzip files, or of certain dumps or deliveries.
 
     A gzip file is read by one task from start to end, so `line_no` rises through it, though not
     from 1. The lines are stored: each file is then unpacked once, later steps can split it, and the
@@ -51,7 +62,9 @@ def landed_lines(spark: SparkSession, landing: str, file_name: str | None = None
     """
     path = F.col("_metadata.file_path")
     delivery_id, entry = _delivery_and_file(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))))
-    wanted = delivery_id.isNotNull() if file_name is None else entry == file_name
+    wanted = delivery_id.isNotNull() if delivery_ids is None else delivery_id.isin(*delivery_ids)
+    if dumps is not None:
+        wanted &= entry.isin([dump.file_name for dump in dumps])
     files = spark.read.text(landing, recursiveFileLookup=True, pathGlobFilter="*.gz").where(wanted)
     lines = files.select(
         delivery_id,
@@ -65,7 +78,7 @@ def landed_lines(spark: SparkSession, landing: str, file_name: str | None = None
 
 def read_delivered(spark: SparkSession, landing: str, dump: Dump) -> DataFrame:
     """The required columns of one dump from every delivery, each file read by its own header."""
-    rows = fields_by_header(landed_lines(spark, landing, dump.file_name), dump.required)
+    rows = fields_by_header(landed_lines(spark, landing, [dump]), dump.required)
     return rows.select("delivery_id", F.col("file_name").alias("source_file"), *dump.required)
 
 

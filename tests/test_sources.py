@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstrata.sources import deliveries
-from reelstrata.sources.dumps import CREW, NAMES, RATINGS, TITLES, read_dump
+from reelstrata.sources.dumps import CREW, DUMPS, NAMES, RATINGS, TITLES, read_dump
 from reelstrata.sources.feeds import arrival_batches
 from reelstrata.sources.merged import MergedTable, superseded_parts
 from reelstrata.sources.scratch import shared_folder
@@ -74,6 +74,17 @@ def test_the_manifest_lists_present_missing_and_unexpected_files(spark, landing)
     ]
 
 
+def test_the_manifest_shows_hidden_and_half_copied_files(spark, tmp_path):
+    names = {1: ["_title.crew.tsv.gz", ".name.basics.tsv.gz", "x.gz._COPYING_"], 2: ["_notes.gz"]}
+    expected = [(number, dump.file_name, "missing") for number in names for dump in DUMPS]
+    for number in names:
+        for name in names[number]:
+            write_lines(tmp_path / f"delivery_id={number}" / name, ["a line"])
+            expected.append((number, name, "unexpected"))
+    manifest = deliveries.landing_manifest(spark, str(tmp_path))
+    assert rows_of(manifest.drop("size_bytes")) == sorted(expected)
+
+
 def test_each_delivered_file_is_read_by_its_own_header(spark, landing):
     assert rows_of(deliveries.read_delivered(spark, str(landing), CREW)) == [
         (1, CREW.file_name, "t1", '"n1'),
@@ -164,7 +175,8 @@ def test_a_deleted_key_leaves_no_trace_in_the_compacted_copy(spark, warehouse):
 
 
 def aged(spark, age):
-    return spark.range(100, numPartitions=1).withColumn("age", F.lit(age))
+    # Enough rows that they, and not the footers of the bucket files, make up a copy's size.
+    return spark.range(20_000, numPartitions=1).withColumn("age", F.lit(age))
 
 
 def ages_table(warehouse):
