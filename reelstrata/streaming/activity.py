@@ -1,13 +1,20 @@
 """Watching activity in the live feeds: per genre and day, in bursts, and after catalogue edits."""
 
 from datetime import timedelta
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstrata.functions.statistics import exact, exact_total, rounded_ratio
-from reelstrata.functions.times import interval, microseconds, microseconds_between, utc_day
+from reelstrata.functions.times import (
+    interval,
+    microseconds,
+    microseconds_between,
+    time_slot,
+    utc_day,
+)
 from reelstrata.incremental.live_tables import LAYER
 from reelstrata.plans.catalogue import Catalogue, per_genre
 from reelstrata.settings import DEFAULTS, Settings
@@ -21,6 +28,7 @@ _MATCH_SCHEMA = (
     "change_id bigint, tconst string, is_deleted boolean, changed_at timestamp,"
     " updated_at timestamp, average_rating double, num_votes int"
 )
+_SLOTS_PER_REACH = 2
 _BURST_FIGURES = (
     "first_at timestamp, last_at timestamp, n_updates bigint, min_rating double, max_rating double"
 )
@@ -77,10 +85,13 @@ class DailyGenreActivity(StreamJob):
 
 
 class UpdateBursts(StreamJob):
-    """Find runs of at least `min_updates` timely updates of one title, none over `gap` apart."""
+    """Find runs of at least `min_updates` timely updates of one title, none over `gap` apart.
+
+    A title's updates first meet by slots of time as long as the gap. Each slot is then one session,
+    so however hot a title is, it sends only one row per slot to the task that joins them up.
+    """
 
     spark_settings = {
-        # Sessions are merged before the shuffle, so a hot title sends on bursts instead of rows.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         # Here a batch without rows does have a result: the bursts that the watermark has closed.
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
@@ -119,6 +130,7 @@ class UpdateBursts(StreamJob):
     def _sinks(self, rating_updates: DataFrame) -> dict[str, DataStreamWriter]:
         bursts = (
             timely_updates(rating_updates, self.settings)
+            .repartition("tconst", time_slot(F.col("updated_at"), self._gap))
             .groupBy(F.session_window("updated_at", interval(self._gap)), "tconst")
             .agg(
                 F.min("updated_at").alias("first_at"),
@@ -137,8 +149,10 @@ class UpdatesAfterChanges(StreamJob):
     """Match each timely catalogue edit with its title's timely updates less than `within` later.
 
     A join of two streams cannot be re-planned around a hot key, so each title's updates are spread
-    over `n_lanes` join keys, and the far rarer edits are copied into every lane. The number is
-    fixed for the life of the checkpoint.
+    over slots of time and, within those, over `n_lanes` join keys. The far rarer edits are copied
+    into every lane of the slots that they reach. The number of lanes is fixed at the first start.
+    By default it is twice the root of the shuffle partitions, which balances a hot title's share of
+    a task against the copies.
     """
 
     feeds = ("rating_updates", "title_changes")
@@ -148,7 +162,7 @@ class UpdatesAfterChanges(StreamJob):
         warehouse: Warehouse,
         settings: Settings = DEFAULTS,
         within: timedelta = timedelta(hours=24),
-        n_lanes: int = 8,
+        n_lanes: int | None = None,
     ):
         super().__init__(warehouse, settings)
         self._within = within
@@ -159,22 +173,37 @@ class UpdatesAfterChanges(StreamJob):
         return self._appended(LAYER, "updates_after_changes", _MATCH_SCHEMA)
 
     def _rules(self) -> tuple:
-        return self.settings, self._within, self._n_lanes
+        return self.settings, self._within, self._lanes()
+
+    def _lanes(self) -> int:
+        record = self._checkpoint("updates_after_changes.lanes")
+        if not record.exists():
+            n_partitions = int(self.warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+            record.create_text(str(self._n_lanes or 2 * isqrt(n_partitions)))
+        return self._n_lanes or int(record.read_text())
 
     def _sinks(
         self, rating_updates: DataFrame, title_changes: DataFrame
     ) -> dict[str, DataStreamWriter]:
-        lane = F.pmod(F.hash("updated_at", "average_rating", "num_votes"), self._n_lanes)
-        updates = timely_updates(rating_updates, self.settings).withColumn("lane", lane)
-        every_lane = F.explode(F.lit(list(range(self._n_lanes))))
-        changes = timely_changes(title_changes, self.settings).withColumn("lane", every_lane)
         changed_at, updated_at = F.col("changed_at"), F.col("updated_at")
+        n_lanes, slot_length = self._lanes(), self._within / _SLOTS_PER_REACH
+        own = {
+            "slot": time_slot(updated_at, slot_length),
+            "lane": F.pmod(F.hash(updated_at, "average_rating", "num_votes"), n_lanes),
+        }
+        updates = timely_updates(rating_updates, self.settings).withColumns(own)
+        first_slot = time_slot(changed_at, slot_length)
+        changes = (
+            timely_changes(title_changes, self.settings)
+            .withColumn("slot", F.explode(F.sequence(first_slot, first_slot + _SLOTS_PER_REACH)))
+            .withColumn("lane", F.explode(F.lit(list(range(n_lanes)))))
+        )
         # Spark expires state by the interval, which follows the session's clock. It gets an hour of
         # slack for daylight saving, and the elapsed time decides.
         horizon = changed_at + F.lit(self._within + timedelta(hours=1))
         follows = updated_at.between(changed_at, horizon) & (
             microseconds_between(changed_at, updated_at) < microseconds(self._within)
         )
-        same_lane = [changes[name] == updates[name] for name in ("tconst", "lane")]
-        matches = changes.join(updates, [*same_lane, follows]).drop(updates["tconst"]).drop("lane")
+        same_lane = [changes[name] == updates[name] for name in ("tconst", *own)]
+        matches = changes.join(updates, [*same_lane, follows]).drop(updates["tconst"]).drop(*own)
         return {"updates_after_changes": self._append_to(LAYER, "updates_after_changes", matches)}

@@ -6,19 +6,26 @@ from pyspark.errors import StreamingQueryException
 
 from reelstrata.plans import silver
 from reelstrata.plans.catalogue import BronzeCatalogue
+from reelstrata.session import configured
 from reelstrata.sources.feeds import read_inbox
+from reelstrata.sources.tables import TableFolder
 from reelstrata.streaming.activity import DailyGenreActivity, UpdateBursts, UpdatesAfterChanges
 from reelstrata.streaming.current import VoteFloorCrossings, VotesBandSummary
 from reelstrata.streaming.edits import CurrentFilms
 from reelstrata.streaming.intake import DistinctUpdates, RatingsIngest
+from reelstrata.streaming.job import LateRowsError
 from tests.helpers import (
+    AS_AT_SCALE,
     Stopped,
     StoppingWarehouse,
     arrow_table,
+    assert_same_rows,
     at,
     change,
+    duck,
     frame,
     rows_of,
+    shuffles,
     title,
     update,
     write_tables,
@@ -92,13 +99,61 @@ def test_a_continuous_job_forgets_updates_that_can_no_longer_come_again(spark, w
         queries[0].processAllAvailable()
         inbox.land("rating_updates", [update("a", 7, 59, at(59))])
         queries[0].processAllAvailable()
-        assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 8
+        (state,) = queries[0].lastProgress.stateOperators
+        assert state.numRowsTotal == 8
+        assert any(name.startswith("rocksdb") for name in state.customMetrics)
     finally:
         for query in queries:
             query.stop()
     assert job.read().count() == 60
 
 
+@pytest.mark.parametrize(
+    "job, name, checkpoint",
+    [
+        (DistinctUpdates, "stream_distinct_updates", "timely_updates"),
+        (UpdatesAfterChanges, "stream_updates_after_changes", "updates_after_changes"),
+    ],
+)
+def test_a_backlog_drains_in_several_batches(spark, awkward, warehouse, job, name, checkpoint):
+    with configured(spark, AS_AT_SCALE | {"spark.sql.shuffle.partitions": "4"}):
+        result = job(warehouse).replay(TableFolder(spark, awkward), n_batches=1, batch_bytes=1)
+    assert len((warehouse.root / "checkpoints" / checkpoint / "commits").children()) == 4
+    assert_same_rows(result, duck(awkward, name))
+
+
+def test_a_file_that_lands_behind_the_watermark_is_not_lost_in_silence(warehouse, inbox):
+    job = DistinctUpdates(warehouse)
+    for day in (30, 31):
+        inbox.deliver(job, update("a", 7, day, at(day)))
+    with pytest.raises(LateRowsError, match="discarded 1 timely"):
+        inbox.deliver(job, update("held up", 7, 1, at(2)))
+
+
+def test_a_hot_title_reaches_its_task_as_one_row_per_slot(spark, warehouse, inbox):
+    class OneBatch(UpdateBursts):
+        spark_settings = {**UpdateBursts.spark_settings, **DistinctUpdates.spark_settings}
+
+    inbox.land("rating_updates", [update("hot", 7, n, at(minutes=2 * n)) for n in range(1500)])
+    stream = read_inbox(spark, "rating_updates", str(inbox.folders["rating_updates"]))
+    job = OneBatch(warehouse)
+    (query,) = job.start({"rating_updates": stream})
+    query.awaitTermination()
+    (_, n_sent), *_ = shuffles(query._jsq.streamingQuery().lastExecution().executedPlan())
+    assert n_sent <= 100
+    assert [row[3] for row in rows_of(job.read())] == [1500]
+
+
+def test_a_hot_title_is_spread_over_the_state_of_the_join(spark, warehouse, inbox):
+    updates = [update("hot", 7, n, at(minutes=5 * n)) for n in range(2000)]
+    edit = change(1, title("hot"), at(1, hours=11))
+    assert len(inbox.deliver(UpdatesAfterChanges(warehouse), *updates, changes=[edit])) == 288
+    reader = spark.read.format("statestore").option("joinSide", "right")
+    state = reader.load(str(warehouse.root / "checkpoints" / "updates_after_changes"))
+    sizes = [n for _, n in rows_of(state.groupBy("partition_id").count())]
+    assert sum(sizes) == 2000 and max(sizes) < 500
+
+
 def test_the_band_summary_follows_each_batch_and_survives_a_crash(warehouse, inbox, catalogue):
     job = VotesBandSummary(StoppingWarehouse(warehouse, "votes_band_summary", number=2), catalogue)
     assert rows_of(job.read()) == [("10k–100k", 8.0, 1), ("< 1k", 5.0, 1)]
