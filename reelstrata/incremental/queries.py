@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstrata.incremental import events, history
 from reelstrata.incremental.live_tables import LiveFilms, LiveGenreRanking, LiveRatings
+from reelstrata.incremental.star import LiveStar
+from reelstrata.operators.reports import stack
 from reelstrata.plans import queries as layers
 from reelstrata.plans.catalogue import BronzeCatalogue
+from reelstrata.plans.layers import GOLD
 from reelstrata.sources.feeds import arrival_batches
 from reelstrata.sources.tables import TableFolder
-from reelstrata.sources.warehouse import Warehouse
 
 
 def ratings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the stored ratings current by merging updates, instead of reloading the dump."""
-    ratings = LiveRatings(Warehouse.scratch(spark), layers.silver_ratings(spark, folder))
+    warehouse = layers.empty_warehouse(spark, folder)
+    ratings = LiveRatings(warehouse, layers.silver_ratings(spark, folder))
     batches = arrival_batches(TableFolder(spark, folder)["rating_updates"])
     for number, (updates,) in enumerate(batches, start=1):
         ratings.merge(number, events.usable_updates(updates))
@@ -22,7 +25,7 @@ def ratings_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def movies_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge inserts, edits and withdrawals into the stored film table and its genre bridge."""
-    films = LiveFilms(Warehouse.scratch(spark), layers.silver_movies(spark, folder))
+    films = LiveFilms(layers.empty_warehouse(spark, folder), layers.silver_movies(spark, folder))
     batches = arrival_batches(TableFolder(spark, folder)["title_changes"])
     for number, (changes,) in enumerate(batches, start=1):
         films.apply(number, changes)
@@ -33,13 +36,24 @@ def genre_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the stored genre ranking current under both feeds, without a rebuild."""
     tables = TableFolder(spark, folder)
     movies, ratings = layers.silver_movies(spark, folder), layers.silver_ratings(spark, folder)
-    ranking = LiveGenreRanking(Warehouse.scratch(spark), movies, ratings)
+    ranking = LiveGenreRanking(layers.empty_warehouse(spark, folder), movies, ratings)
     batches = arrival_batches(tables["rating_updates"], tables["title_changes"])
     for number, (updates, changes) in enumerate(batches, start=1):
         ranking.apply(number, updates, changes)
     return ranking.read()
 
 
+def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the whole stored star schema current under both feeds, without a full refresh."""
+    tables, warehouse = TableFolder(spark, folder), layers.built_warehouse(spark, folder)
+    star = LiveStar(warehouse)
+    batches = arrival_batches(tables["rating_updates"], tables["title_changes"])
+    for number, (updates, changes) in enumerate(batches, start=1):
+        star.apply(number, updates, changes)
+    rows, keys = stack("table_name", GOLD.read(warehouse)), ["tconst", "nconst", "genre"]
+    return rows.select("table_name", *keys, *rows.drop("table_name", *keys).columns)
+
+
 def ratings_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history of each title's rating, as periods of validity."""
     return history.ratings_history(TableFolder(spark, folder)["rating_updates"])

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstrata.incremental.live_tables import LiveFilms, LiveGenreRanking
+from reelstrata.incremental.star import LiveStar
 from reelstrata.operators.reports import stack
+from reelstrata.plans.layers import GOLD
 from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources.tables import Tables
 from reelstrata.sources.warehouse import Warehouse
@@ -29,23 +31,43 @@ class CurrentFilms(StreamJob):
         return {"current_films": for_each_batch(title_changes, self.films.apply)}
 
 
-class GenreRanking(StreamJob):
-    """Keep the genre ranking current from both feeds, starting from silver movies and ratings."""
+class _BothFeeds(StreamJob):
+    """A job that hands common batches of both feeds to one live table, its single writer."""
 
     feeds = ("rating_updates", "title_changes")
+    _name: str
+    _live: LiveGenreRanking | LiveStar
+
+    def _sinks(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
+        both = stack("feed", dict(zip(self.feeds, streams)))
+        return {self._name: for_each_batch(both, self._apply)}
+
+    def _apply(self, batch: int, rows: DataFrame) -> None:
+        self._live.apply(batch, *[rows.where(F.col("feed") == feed) for feed in self.feeds])
+
+
+class GenreRanking(_BothFeeds):
+    """Keep the genre ranking current from both feeds, starting from silver movies and ratings."""
+
+    _name = "genre_ranking"
 
     def __init__(self, warehouse: Warehouse, silver: Tables, settings: Settings = DEFAULTS):
         super().__init__(warehouse, settings)
-        self._ranking = LiveGenreRanking(warehouse, silver["movies"], silver["ratings"], settings)
+        self._live = LiveGenreRanking(warehouse, silver["movies"], silver["ratings"], settings)
 
     def read(self) -> DataFrame:
         """The published ranking."""
-        return self._ranking.read()
+        return self._live.read()
 
-    def _sinks(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        # One query over both feeds gives them common batches, and the summary a single writer.
-        both = stack("feed", dict(zip(self.feeds, streams)))
-        return {"genre_ranking": for_each_batch(both, self._apply)}
 
-    def _apply(self, batch: int, rows: DataFrame) -> None:
-        self._ranking.apply(batch, *[rows.where(F.col("feed") == feed) for feed in self.feeds])
+class CurrentStar(_BothFeeds):
+    """Keep the gold tables current from both feeds. After a full refresh it reads them anew."""
+
+    def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS):
+        super().__init__(warehouse, settings)
+        self._live = LiveStar(warehouse, settings)
+        self._name = self._live.name
+
+    def read(self) -> DataFrame:
+        """The sizes of the published gold tables."""
+        return GOLD.sizes(GOLD.read(self.warehouse))
