@@ -2,9 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstrata.analysis import careers, distributions, genres, questions, rankings, sketches
+from reelstrata.analysis import (
+    asking,
+    careers,
+    distributions,
+    genres,
+    profiles,
+    questions,
+    rankings,
+    sketches,
+)
 from reelstrata.plans import queries as layers
 from reelstrata.plans.catalogue import BronzeCatalogue, GoldCatalogue
+from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources.tables import TableFolder
 from reelstrata.sources.warehouse import Warehouse
 
@@ -14,6 +24,19 @@ def rating_factors_report(spark: SparkSession, folder: str) -> DataFrame:
     return questions.rating_factors_report(GoldCatalogue(layers.stored_gold(spark, folder)))
 
 
+def warehouse_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Ask each question of the stored star schema, under the usual and under lower thresholds."""
+    built = layers.built_warehouse(spark, folder)
+    found = Warehouse(spark, str(built.root), f"{built.prefix}reader_")
+    lower = Settings(vote_floor=100, min_genre_films=10, prolific_films=3, listed_directors=25)
+    return asking.compare_answers(found, {"default": DEFAULTS, "custom": lower})
+
+
+def high_rating_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Which common combinations of genres, era, runtime, popularity and director rate highly?"""
+    return profiles.high_rating_profiles(BronzeCatalogue.at(spark, folder))
+
+
 def rating_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Which genres have the highest mean rating?"""
     return questions.rating_by_genre(BronzeCatalogue.at(spark, folder))

@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelstrata.analysis.asking import QUESTIONS, ask
 from reelstrata.analysis.questions import rating_factors_report
 from reelstrata.incremental import live_tables
 from reelstrata.plans import exports
-from reelstrata.plans.catalogue import GoldCatalogue
-from reelstrata.plans.layers import BRONZE, GOLD, LAYERS, SILVER, inventory
+from reelstrata.plans.archive import DeliveryArchive
+from reelstrata.plans.catalogue import BronzeCatalogue, GoldCatalogue
+from reelstrata.plans.layers import BRONZE, GOLD, LAYERS, SILVER, Layer, inventory, preview
 from reelstrata.plans.refresh import refresh, resume
 from reelstrata.quality.audit import audit
 from reelstrata.quality.drift import drift
@@ -22,18 +25,20 @@ from reelstrata.session import session_builder
 from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources import deliveries
 from reelstrata.sources.merged import superseded_parts
+from reelstrata.sources.tables import TableFolder
 from reelstrata.sources.warehouse import Warehouse
 from reelstrata.streaming import activity, current, edits, intake
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _QUERY_PACKAGES = "sources plans quality analysis network incremental streaming models".split()
-_THRESHOLDS = ("as_of_year", "vote_floor", "min_genre_films", "prolific_films")
+_THRESHOLDS = ("as_of_year", "vote_floor", "min_genre_films", "prolific_films", "listed_directors")
 _FEED_JOBS = {
     "ratings-ingest": intake.RatingsIngest,
     "distinct-updates": intake.DistinctUpdates,
     "update-bursts": activity.UpdateBursts,
     "updates-after-changes": activity.UpdatesAfterChanges,
+    "current-star": edits.CurrentStar,
 }
 _JOBS_FROM_SILVER = {"current-films": edits.CurrentFilms, "genre-ranking": edits.GenreRanking}
 _JOBS_FROM_GOLD = {
@@ -43,6 +48,7 @@ _JOBS_FROM_GOLD = {
     "daily-genre-activity": activity.DailyGenreActivity,
 }
 _ROWS_SHOWN = 200
+_COLUMNS_PER_LINE = 12
 
 
 def all_queries() -> dict[str, Query]:
@@ -74,57 +80,78 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run one query on a folder of Parquet tables, and show or store its result."""
-    result = all_queries()[args.name](_spark(), args.tables)
-    if args.output:
-        result.write.parquet(args.output)
+    """Run one query on a folder of Parquet tables, or ask one question of a warehouse."""
+    settings = _settings(args)
+    if args.name not in QUESTIONS:
+        if args.warehouse or settings != DEFAULTS:
+            raise SystemExit(f"a warehouse and thresholds apply only to: {', '.join(QUESTIONS)}")
+        answer = all_queries()[args.name](_spark(), args.tables)
+    elif args.warehouse:
+        answer = ask(_warehouse(args), args.name, settings)
     else:
-        _show(result)
+        answer = QUESTIONS[args.name](BronzeCatalogue(TableFolder(_spark(), args.tables), settings))
+    _deliver(args, answer=answer)
 
 
 def _deliveries(args: argparse.Namespace) -> None:
     """Check landed deliveries for missing files, bad headers and ragged lines."""
-    spark = _spark()
-    _show(deliveries.landing_manifest(spark, args.landing).orderBy("delivery_id", "file_name"))
-    verdicts = deliveries.validate_files(deliveries.landed_lines(spark, args.landing))
-    _show(verdicts.orderBy("is_loadable", "delivery_id", "file_name"))
+    spark, order = _spark(), ["delivery_id", "file_name"]
+    manifest = deliveries.landing_manifest(spark, args.landing)
+    files = deliveries.validate_files(deliveries.landed_lines(spark, args.landing))
+    faults_first = manifest.orderBy(manifest.status == "present", *order)
+    _deliver(args, manifest=faults_first, files=files.orderBy("is_loadable", *order))
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Store a snapshot of every sound delivery, and publish the newest."""
+    archive = DeliveryArchive(_warehouse(args), _settings(args))
+    archive.load(args.landing, args.only)
+    _deliver(args, deliveries=archive.report().orderBy("delivery_id"))
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Rebuild the warehouse, or some of its layers, and count the stored rows."""
     warehouse = _warehouse(args)
-    layers = tuple(layer for layer in LAYERS if not args.layers or layer.name in args.layers)
-    refresh(warehouse, args.landing, _settings(args), layers)
-    _show(inventory(warehouse, layers))
+    refresh(warehouse, args.landing, _settings(args), _layers(args))
+    _deliver(args, tables=inventory(warehouse, _layers(args)))
 
 
 def _resume(args: argparse.Namespace) -> None:
     """Finish a refresh that stopped, rebuilding only the layers that need it."""
     warehouse = _warehouse(args)
     resume(warehouse, args.landing, _settings(args))
-    _show(inventory(warehouse))
+    _deliver(args, tables=inventory(warehouse))
+
+
+def _preview(args: argparse.Namespace) -> None:
+    """Show five rows of every stored table, or of those in some layers."""
+    _deliver(args, rows=preview(_warehouse(args), _layers(args)))
 
 
 def _audit(args: argparse.Namespace) -> None:
     """Audit bronze and gold, and store the rows that cleaning discarded."""
     warehouse, settings = _warehouse(args), _settings(args)
     bronze, gold = BRONZE.read(warehouse), GOLD.read(warehouse)
-    audit(bronze, gold, settings).show(vertical=True)
-    _show(check_star(gold, settings))
     rejected = quarantine(warehouse, bronze, SILVER.read(warehouse), settings)
-    _show(rejected.groupBy("table_name", "reason").sum("n_rows"))
+    _deliver(
+        args,
+        audit=audit(bronze, gold, settings),
+        checks=check_star(gold, settings),
+        rejected=rejected.groupBy("table_name", "reason").agg(F.sum("n_rows").alias("n_rows")),
+    )
 
 
 def _drift(args: argparse.Namespace) -> None:
     """Compare the key figures of the last refresh with those of the one before."""
     warehouse = _warehouse(args)
     before, after = SILVER.read(warehouse, runs_back=1), SILVER.read(warehouse)
-    _show(drift(before, after, _settings(args)).orderBy("measure"))
+    _deliver(args, drift=drift(before, after, _settings(args)).orderBy("measure"))
 
 
 def _report(args: argparse.Namespace) -> None:
     """Answer the five business questions from the stored star schema."""
-    _show(rating_factors_report(GoldCatalogue(GOLD.read(_warehouse(args)), _settings(args))))
+    catalogue = GoldCatalogue(GOLD.read(_warehouse(args)), _settings(args))
+    _deliver(args, report=rating_factors_report(catalogue))
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -144,10 +171,12 @@ def _follow(args: argparse.Namespace) -> None:
         job = _JOBS_FROM_GOLD[args.job](warehouse, GoldCatalogue(GOLD.read(warehouse), settings))
     elif args.job in _JOBS_FROM_SILVER:
         job = _JOBS_FROM_SILVER[args.job](warehouse, SILVER.read(warehouse), settings)
+    elif args.job == "updates-after-changes":
+        job = _FEED_JOBS[args.job](warehouse, settings, n_lanes=args.lanes)
     else:
         job = _FEED_JOBS[args.job](warehouse, settings)
-    job.follow({feed: f"{args.inbox}/{feed}" for feed in job.feeds}, args.every)
-    _show(job.read())
+    job.follow({feed: f"{args.inbox}/{feed}" for feed in job.feeds}, args.every, args.batch_bytes)
+    _deliver(args, result=job.read())
 
 
 def _superseded(args: argparse.Namespace) -> None:
@@ -162,14 +191,18 @@ def _superseded(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    stored.add_argument("--prefix", default="", help="put before the layers' names in the catalog")
-    stored.add_argument("--buckets", type=int, help="buckets per silver and gold table")
-    stored.add_argument("--strict-numbers", action="store_true", help="fail on unreadable numbers")
+    about_root, about_landing = "root folder of the stored tables", "holds delivery_id=<n> folders"
+    reports, rules, layers = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    reports.add_argument("--output", help="new folder for the whole result, as Parquet")
+    rules.add_argument("--prefix", default="", help="put before the layers' names in the catalog")
+    rules.add_argument("--buckets", type=int, help="buckets per silver and gold table")
+    rules.add_argument("--strict-numbers", action="store_true", help="fail on unreadable numbers")
     for name in _THRESHOLDS:
         option, default = "--" + name.replace("_", "-"), getattr(DEFAULTS, name)
-        stored.add_argument(option, type=int, default=default, help=f"default: {default}")
+        rules.add_argument(option, type=int, default=default, help=f"default: {default}")
+    layers.add_argument("--layers", nargs="+", choices=[layer.name for layer in LAYERS])
+    stored = argparse.ArgumentParser(add_help=False, parents=[rules])
+    stored.add_argument("--warehouse", required=True, help=about_root)
 
     parser = argparse.ArgumentParser(prog="reelstrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -181,21 +214,30 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add(_list)
-    query = add(_query)
+    query = add(_query, rules, reports)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
-    query.add_argument("--output", help="new folder for the result, as Parquet")
-    add(_deliveries).add_argument("--landing", required=True, help="holds delivery_id=<n> folders")
-    rebuild = add(_refresh, stored)
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of <table>.parquet inputs")
+    source.add_argument("--warehouse", help=about_root)
+    add(_deliveries, reports).add_argument("--landing", required=True, help=about_landing)
+    backfill = add(_backfill, stored, reports)
+    backfill.add_argument("--landing", required=True, help=about_landing)
+    backfill.add_argument("--only", nargs="+", type=int, help="the deliveries to load or reload")
+    rebuild = add(_refresh, stored, reports, layers)
     rebuild.add_argument("--landing", help="folder with the four dumps")
-    rebuild.add_argument("--layers", nargs="+", choices=[layer.name for layer in LAYERS])
-    add(_resume, stored).add_argument("--landing", help="needed only if bronze is unfinished")
-    for command in (_audit, _drift, _report, _export, _superseded):
+    finish = add(_resume, stored, reports)
+    finish.add_argument("--landing", help="needed only if bronze is unfinished")
+    add(_preview, stored, reports, layers)
+    for command in (_audit, _drift, _report):
+        add(command, stored, reports)
+    for command in (_export, _superseded):
         add(command, stored)
-    follow = add(_follow, stored)
+    follow = add(_follow, stored, reports)
     follow.add_argument("job", choices=_FEED_JOBS | _JOBS_FROM_SILVER | _JOBS_FROM_GOLD)
     follow.add_argument("--inbox", required=True, help="folder in which the feeds' files land")
     follow.add_argument("--every", help="such as '5 minutes'; default: drain the inbox and stop")
+    follow.add_argument("--batch-bytes", type=int, help="per batch; default: 128 MiB for each core")
+    follow.add_argument("--lanes", type=int, help="join keys per title in updates-after-changes")
     return parser
 
 
@@ -211,5 +253,14 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**{name: getattr(args, name) for name in (*_THRESHOLDS, "strict_numbers")})
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _layers(args: argparse.Namespace) -> tuple[Layer, ...]:
+    return tuple(layer for layer in LAYERS if not args.layers or layer.name in args.layers)
+
+
+def _deliver(args: argparse.Namespace, **results: DataFrame) -> None:
+    """Show the first rows of each result, or store them all; several go to folders of their own."""
+    for name, rows in results.items():
+        if args.output:
+            rows.write.parquet(f"{args.output}/{name}" if len(results) > 1 else args.output)
+        else:
+            rows.show(_ROWS_SHOWN, truncate=False, vertical=len(rows.columns) > _COLUMNS_PER_LINE)

@@ -30,6 +30,8 @@ def test_deliveries_are_checked(spark, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert shown.count("|missing|") == 3
     assert "|directors" in shown
+    main(["deliveries", "--landing", str(tmp_path), "--output", str(tmp_path / "checked")])
+    assert spark.read.parquet(str(tmp_path / "checked" / "manifest")).count() == 4
 
 
 def test_a_feed_is_drained(spark, tmp_path, capsys):

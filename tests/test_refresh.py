@@ -12,7 +12,7 @@ from reelstrata.analysis import questions
 from reelstrata.cli import main
 from reelstrata.plans import bronze, exports, gold
 from reelstrata.plans.catalogue import BronzeCatalogue, GoldCatalogue
-from reelstrata.plans.layers import BRONZE, GOLD, SILVER, inventory
+from reelstrata.plans.layers import BRONZE, GOLD, SILVER, inventory, preview
 from reelstrata.plans.queries import stored_gold
 from reelstrata.plans.refresh import refresh, resume, unfinished_layers
 from reelstrata.session import configured
@@ -133,12 +133,20 @@ def test_a_dump_without_a_needed_column_replaces_nothing(warehouse, landing):
 
 
 def test_a_refresh_that_breaks_in_gold_is_invisible_until_resumed(warehouse, landing, monkeypatch):
+    def files_by_name():
+        names = (warehouse.name("gold", table) for table in GOLD.keys)
+        return [set(warehouse.spark.sql(f"FROM {name}").inputFiles()) for name in names]
+
     refresh(warehouse, str(landing))
+    first_run = files_by_name()
     write_lines(landing / RATINGS.file_name, ["\t".join(RATINGS.required), "t01\t1.0\t5"])
     with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
         patch.setattr(gold, "dim_movie", lambda rows: rows.where(F.raise_error("broken").isNull()))
         refresh(warehouse, str(landing))
 
+    assert stored(warehouse, "written_by_run")["gold"] == [1, 2, 2, 2, 2]
+    assert files_by_name() == first_run
+
     later = new_session_view(warehouse)
     assert unfinished_layers(later) == (GOLD,)
     assert GOLD.read(later)["fact_movie_ratings"].count() == 6
@@ -151,6 +159,19 @@ def test_a_refresh_that_breaks_in_gold_is_invisible_until_resumed(warehouse, lan
     resume(later)
     runs = stored(later, "written_by_run")
     assert runs == {"bronze": [2] * 4, "silver": [2] * 5, "gold": [3] * 5}
+    GOLD.read(warehouse)
+    assert all("/v0000000003-" in file for files in files_by_name() for file in files)
+
+
+def test_all_fourteen_tables_can_be_previewed(warehouse, landing):
+    refresh(warehouse, str(landing))
+    shown = preview(warehouse).toPandas()
+    n_shown = shown.groupby(["layer", "table_name"], sort=False).row_no.agg(sorted)
+    assert n_shown.tolist() == [[1, 2, 3, 4, 5][:n] for counts in COUNTS.values() for n in counts]
+    facts = rows_of(GOLD.read(warehouse)["fact_movie_ratings"])
+    lines = shown.row_text[shown.table_name == "fact_movie_ratings"]
+    assert len(set(lines) & {"\t".join(map(str, fact)) for fact in facts}) == 5
+    assert "n9\t" in set(shown.row_text)
 
 
 def test_layers_older_than_their_source_count_as_unfinished(warehouse, landing):
@@ -170,6 +191,9 @@ def test_the_command_line_builds_checks_and_reports(spark, landing, tmp_path, ca
     assert "fact_movie_ratings" in run("refresh", "--landing", str(landing), "--buckets", "2")
     assert "bad_runtime" in run("audit")
     assert "Comedy" in run("report", "--min-genre-films", "1")
+    assert "|Ana " in run("query", "top_directors", "--prolific-films", "4")
+    assert run("preview", "--layers", "gold", "--output", str(tmp_path / "shown")) == ""
+    assert spark.read.parquet(str(tmp_path / "shown")).count() == 23
     assert "film_chart" in run("export")
     assert run("superseded") == ""
     run("refresh", "--layers", "gold")
