@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "dq_gold_checks": 8,
     "bronze_column_profile": 21,
     "rating_factors_report": 6,
+    "warehouse_question": 8,
     "runtime_rating_corr": 1,
     "rating_by_known_runtime": 1,
     "director_cohorts": 2,
