@@ -1,6 +1,7 @@
 """Near-duplicate vectors by cosine, found in a proximity graph.
 
-1. Equal vectors are collapsed, and the rest dealt into overlapping shards of bounded size.
+1. Equal vectors are collapsed, the cores of very large groups are counted, and all vectors are
+   dealt into overlapping shards of bounded size.
 2. Each shard builds a robust-pruned graph, and every node's adjacency lists are united.
 3. In each shard that it is in or near, a vector searches greedily from the shard's medoids, and
    widens the search for as long as it finds nodes in range. Finds are verified in double precision.
@@ -20,11 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.llm import proximity_graph
+from reelstrata.llm import dense_cores, proximity_graph
 from reelstrata.llm.arrays import Forest, offsets_of
 from reelstrata.llm.tasks import Batches, draw, share, total
 from reelstrata.llm.vector_shards import (
     HOME,
+    IN_CORE,
     MEMBER,
     deal_into_shards,
     every_part,
@@ -98,7 +100,7 @@ def near_duplicate_vectors(
         .agg(F.min(vec_id).alias("id"), F.count("*").alias("n_copies"))
     )
 
-    found, recall = _audited_search(points, min_cosine, settings)
+    found, recall = _audited_search(points.drop("content"), min_cosine, settings)
     degrees = found.groupBy("id").agg(F.sum("n_near").alias("n_near"))
     labels = materialize(connected_components(found.select("id", "joined_to").toDF("a", "b")))
     leaders = labels.groupBy("component").agg(F.min("node").alias("leader"))
@@ -129,8 +131,10 @@ def _audited_search(
     audited = sample["id"].to_pylist()
     truth = dict(zip(audited, _count_by_brute_force(points, sample, min_cosine)))
     linked = [number for number in audited if truth[number]]
+    groups = dense_cores.with_roles(points, sample, min_cosine)
     for _ in range(settings.max_attempts):
-        found = materialize(_search(points, min_cosine, settings))
+        searched = _search(points, groups, min_cosine, settings)
+        found = materialize(searched.union(dense_cores.core_links(groups)))
         counted = found.where(F.col("id").isin(linked)).groupBy("id").sum("n_near").collect()
         # Every vector weighs the same, so that one large group cannot hide the loss of small ones.
         recall = sum(n / truth[number] for number, n in counted) / len(linked) if linked else 1.0
@@ -161,13 +165,15 @@ def _count_by_brute_force(points: DataFrame, sample: pa.Table, min_cosine: float
                 counts[rows] += links @ group["n_copies"].to_numpy()
         return counts
 
-    return total(points.drop("content"), count, (n_queries,))
+    return total(points, count, (n_queries,))
 
 
-def _search(points: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
+def _search(
+    points: DataFrame, groups: DataFrame, min_cosine: float, settings: GraphSettings
+) -> DataFrame:
     """Rows that tell of a vector `id` some links `n_near`, or a vector that it is `joined_to`."""
     link_distance = sqrt(2 - 2 * min_cosine)
-    places = deal_into_shards(points, settings.shard_size, settings.border * link_distance)
+    places = deal_into_shards(groups, settings.shard_size, settings.border * link_distance)
     members = places.where(F.col("role") >= MEMBER)
 
     def build(shard: pa.Table) -> pa.Table:
@@ -185,8 +191,11 @@ def _search(points: DataFrame, min_cosine: float, settings: GraphSettings) -> Da
     nodes = lists.groupBy("id").agg(united).join(points.select("id", "n_copies"), "id")
 
     # A shard that very many vectors visit is searched by several tasks, each with all of its graph.
-    n_parts = F.ceil(F.count("*") / (4 * settings.shard_size)).alias("n_parts")
-    places = lookup(places, places.groupBy("shard").agg(n_parts), "shard")
+    loads = places.groupBy("shard").agg(
+        F.ceil(F.count_if(F.col("role") != IN_CORE) / (4 * settings.shard_size)).alias("n_parts"),
+        F.bool_or(F.col("role") >= MEMBER).alias("has_graph"),
+    )
+    places = lookup(places, loads.where("has_graph AND n_parts > 0").drop("has_graph"), "shard")
     places = places.withColumn("query_part", own_part(F.col("n_parts")))
     visitors = places.where(F.col("role") < MEMBER).withColumn("part", F.col("query_part"))
     graphs = places.where(F.col("role") >= MEMBER).join(nodes, "id")
@@ -198,14 +207,15 @@ def _search(points: DataFrame, min_cosine: float, settings: GraphSettings) -> Da
 def _search_shard(task: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     ids, roles, exact = task["id"].to_numpy(), task["role"].to_numpy(), unit_vectors(task)
     members = np.flatnonzero(roles >= MEMBER)
-    queries = np.flatnonzero(task["query_part"].to_numpy() == task["part"].to_numpy())
+    is_own = task["query_part"].to_numpy() == task["part"].to_numpy()
+    queries = np.flatnonzero(is_own & (roles != IN_CORE))
     graph = _shard_graph(task.take(members), exact[members].astype(np.float32))
     # A member also starts from its own node, a visitor from some node next to it by id.
     own_node = np.minimum(np.searchsorted(members, queries), len(members) - 1)
     medoids = np.tile(proximity_graph.medoids(graph.vectors), (len(queries), 1))
     entries = np.column_stack([medoids, own_node])
 
-    weights = np.where(roles == HOME, task["n_copies"].fill_null(0).to_numpy(), 0)
+    weights = np.where(roles >= HOME, task["n_copies"].fill_null(0).to_numpy(), 0)
     n_near, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
     # The allowance covers the rounding of single precision.
     likely = min_cosine - 1e-4

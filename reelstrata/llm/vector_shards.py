@@ -2,6 +2,7 @@
 
 A vector is *at home* in one shard, the nearest. It is also a *member* of the second nearest, so
 that the shards' graphs overlap. As a query it *visits* every further shard whose border is close.
+A vector *in a core* (see `dense_cores`) is at home there but asks nothing, and so has one place.
 """
 
 from itertools import count
@@ -16,7 +17,7 @@ from reelstrata.operators.joins import lookup
 from reelstrata.operators.reports import union_all
 from reelstrata.sources.scratch import materialize
 
-VISITOR, MEMBER, HOME = range(3)
+VISITOR, MEMBER, HOME, IN_CORE = range(4)
 
 _MAX_CLUSTERS = 256
 _SAMPLES_PER_CLUSTER = 32
@@ -49,17 +50,17 @@ def every_part(n_parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1))
 
 
-def deal_into_shards(points: DataFrame, shard_size: int, margin: float) -> DataFrame:
+def deal_into_shards(places: DataFrame, shard_size: int, margin: float) -> DataFrame:
     """Each vector's `id` and `embedding` once for each `shard` that it has a `role` in.
 
     Args:
-        points: A stored table of `id`, `embedding`, and `shard`: the text that names the group in
-            which the vector is compared.
+        places: A stored table of `id`, `embedding`, `role`, and `shard`: the text that names a
+            group in which the vector is compared.
         shard_size: The most members in a shard, those at home included.
         margin: A vector visits a shard whose border is within this distance over the square root of
             its dimension. That root is by how much a step shrinks when seen along one direction.
     """
-    rows, settled = points.select("shard", "id", "embedding", F.lit(HOME).alias("role")), []
+    rows, settled = places.select("shard", "id", "embedding", "role"), []
     is_member, n_members = F.col("role") >= MEMBER, F.col("n_members")
     for level in count():
         sizes = rows.groupBy("shard").agg(
@@ -120,7 +121,7 @@ def _roles(
     behind = cosines[rows, nearest][:, None] - cosines
     visits = behind <= apart * margin / np.sqrt(vectors.shape[1]) + 2 * _TIE
 
-    places = np.where(visits, VISITOR, -1).astype(np.int32)
+    places = np.where(visits & (roles != IN_CORE)[:, None], VISITOR, -1).astype(np.int32)
     places[rows[roles == HOME], second[roles == HOME]] = MEMBER
     places[rows, nearest] = roles
     row, cluster = np.nonzero(places >= VISITOR)

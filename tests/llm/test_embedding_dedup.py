@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstrata.llm import proximity_graph
+from reelstrata.llm import dense_cores, proximity_graph
 from reelstrata.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from reelstrata.llm.vector_shards import HOME, MEMBER, deal_into_shards
 from tests.helpers import rows_of
@@ -17,13 +17,15 @@ def unit(vectors):
 
 @pytest.fixture(scope="module")
 def vectors():
-    """Lone vectors, pairs on both sides of the threshold, a chain, a crowd and exact copies."""
+    """Lone vectors, pairs on both sides of the threshold, a chain, crowds and exact copies."""
     random = np.random.default_rng(3)
     lone = unit(random.normal(size=(700, 32)))
     pairs = lone[:200] + random.uniform(0.05, 0.25, (200, 1)) * unit(random.normal(size=(200, 32)))
     chain = [np.cos(turn) * lone[300] + np.sin(turn) * lone[301] for turn in np.arange(0, 1.6, 0.1)]
     crowd = lone[400] + 0.14 * unit(random.normal(size=(450, 32)))
-    return np.vstack([lone, pairs, chain, crowd, lone[[0] * 30], 3 * lone[:5]]).astype(np.float32)
+    cored = lone[401] + random.exponential(0.06, (500, 1)) * unit(random.normal(size=(500, 32)))
+    copies = [*lone[[0] * 30], *3 * lone[:5], *cored[:9]]
+    return np.vstack([lone, pairs, chain, crowd, cored, copies]).astype(np.float32)
 
 
 def test_links_and_groups_equal_those_of_all_pairs(spark, vectors):
@@ -50,14 +52,23 @@ def test_the_audit_notices_a_search_that_is_too_narrow(spark, vectors):
 
 
 def test_a_heap_of_parallel_vectors_is_still_dealt_into_bounded_shards(spark):
-    heap = [(n, [2.0**n, 0.0], "all") for n in range(100)]
-    points = table(spark, "id long, embedding array<float>, shard string", heap)
+    heap = [(n, [2.0**n, 0.0], "all", HOME) for n in range(100)]
+    points = table(spark, "id long, embedding array<float>, shard string, role int", heap)
     places = deal_into_shards(points, shard_size=70, margin=0.6)
     sizes = places.where(F.col("role") >= MEMBER).groupBy("shard").count().toPandas()["count"]
     assert sizes.max() <= 70
     assert rows_of(places.where(F.col("role") == HOME).select("id")) == [(n,) for n in range(100)]
 
 
+def test_a_large_tight_group_is_not_copied_to_all_of_its_shards(spark):
+    group = 1 + np.random.default_rng(0).normal(0, 0.05, (3000, 32))
+    rows = [("all", n, vector, 1) for n, vector in enumerate(group.tolist())]
+    points = table(spark, "shard string, id long, embedding array<float>, n_copies long", rows)
+    groups = dense_cores.with_roles(points, points.limit(100).toArrow(), 0.98)
+    assert deal_into_shards(groups, shard_size=300, margin=0.6).count() == 2 * len(rows)
+    assert rows_of(dense_cores.core_links(groups)) == [(n, 2999, 0) for n in range(3000)]
+
+
 def test_pruning_bounds_degrees_and_a_search_from_the_medoids_finds_its_way(vectors):
     nodes, queries = unit(vectors[:700]), unit(vectors[700:900])
     sources, targets = proximity_graph.build_edges(nodes, degree=12, beam=12)
