@@ -26,7 +26,6 @@ from sentencepiece import SentencePieceProcessor
 from reelstrata.llm import chat_template as template
 from reelstrata.llm.corpus import key_of
 from reelstrata.llm.tasks import Batches, share
-from reelstrata.operators.joins import lookup
 from reelstrata.operators.running import with_preceding, with_range_blocks
 from reelstrata.sources.scratch import materialize
 
