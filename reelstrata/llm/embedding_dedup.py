@@ -83,7 +83,8 @@ def near_duplicate_vectors(
 
     Returns:
         One row per `vec_id`: `n_links`; `component_id`, the least id that links lead to; `kept`,
-        whether that is its own; and `audited_recall`, which is the same in every row.
+        whether that is its own; and `audited_recall`, which is the same in every row, and null if
+        no audited vector has a link.
 
     Raises:
         ArithmeticError: No attempt reached the recall that the settings ask for.
@@ -114,7 +115,7 @@ def near_duplicate_vectors(
         n_links.alias("n_links"),
         component_id.alias("component_id"),
         vec_id.eqNullSafe(component_id).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -126,7 +127,7 @@ def _can_link(embedding: Column) -> Column:
 
 def _audited_search(
     points: DataFrame, min_cosine: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     sample = draw(points, settings.n_audited, "id")
     audited = sample["id"].to_pylist()
     truth = dict(zip(audited, _count_by_brute_force(points, sample, min_cosine)))
@@ -135,9 +136,11 @@ def _audited_search(
     for _ in range(settings.max_attempts):
         searched = _search(points, groups, min_cosine, settings)
         found = materialize(searched.union(dense_cores.core_links(groups)))
+        if not linked:
+            return found, None
         counted = found.where(F.col("id").isin(linked)).groupBy("id").sum("n_near").collect()
         # Every vector weighs the same, so that one large group cannot hide the loss of small ones.
-        recall = sum(n / truth[number] for number, n in counted) / len(linked) if linked else 1.0
+        recall = sum(n / truth[number] for number, n in counted) / len(linked)
         if recall >= settings.min_recall:
             return found, float(recall)
         settings = replace(settings, beam=2 * settings.beam, border=2 * settings.border)
