@@ -21,8 +21,8 @@ from reelstrata.llm import quality_features
 from reelstrata.llm.quality_features import VIEWS
 from reelstrata.llm.tasks import Batches, chunkwise, draw, struct_array, ticket, ticket_limit, total
 from reelstrata.operators.joins import lookup
-from reelstrata.operators.keys import top_per_key
-from reelstrata.sources.scratch import ScratchTable
+from reelstrata.operators.reports import union_all
+from reelstrata.sources.scratch import ScratchTable, materialize
 
 _RIDGE = 0.03
 _NEWTON_STEPS = 25
@@ -202,10 +202,15 @@ def _pseudo_labels(
                 rows = rows.append_column("teacher", pa.repeat(view, len(rows)))
                 yield rows.append_column("is_good", pa.repeat(is_good, len(rows)))
 
-    nominees = pool.mapInArrow(nominate, f"{pool.schema.toDDL()}, teacher string, is_good boolean")
-    drawn = top_per_key(nominees, ["teacher", "is_good"], ["ticket"], settings.per_round)
-    within_quota = F.col("place") <= F.when(F.col("is_good"), quota[True]).otherwise(quota[False])
-    return drawn.where(within_quota).toArrow().sort_by("ticket")
+    schema = f"{pool.schema.toDDL()}, teacher string, is_good boolean"
+    nominees = materialize(pool.mapInArrow(nominate, schema))
+    drawn = (
+        nominees.where((F.col("teacher") == view) & (F.col("is_good") == is_good))
+        .orderBy("ticket")
+        .limit(quota[is_good])
+        for view, is_good in groups
+    )
+    return union_all(drawn).toArrow()
 
 
 def _scores(model: QualityModel) -> Column:
