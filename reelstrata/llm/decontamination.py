@@ -27,6 +27,7 @@ from reelstrata.sources.scratch import materialize
 
 _LEAKS = "doc_id long, item_id long, overlap double, evidence string"
 _COSINES_AT_ONCE = 1 << 19
+_QUERY_STRIDE = PASSAGE_WORDS // 2
 # An item that states no answer is taken as a completion task, whose answer is its last words.
 _COMPLETION_WORDS = 5
 
@@ -40,6 +41,7 @@ class LeakRules:
         item_overlap: Evidence `item`: this share of the item's words appears in order.
         answered_overlap: Evidence `answer`: this share does, and so does the whole answer.
         excerpt_overlap: Evidence `excerpt`: this share of one passage of the item does.
+        quotation_words: Evidence `quotation`: a run of this many of its words does, unchanged.
         min_item_words: Shorter items are ignored, since texts contain them by chance.
     """
 
@@ -47,6 +49,7 @@ class LeakRules:
     item_overlap: float = 0.7
     answered_overlap: float = 0.5
     excerpt_overlap: float = 0.75
+    quotation_words: int = 13
     min_item_words: int = 8
 
 
@@ -76,7 +79,7 @@ def find_leaks(
     n_blocks = n_bytes // block_bytes + 1
     block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
     searches = (_Search(items.where(block == i).toArrow(), space, rules) for i in range(n_blocks))
-    return union_all(_run(search, documents) for search in searches)
+    return union_all(_scan(search, documents) for search in searches)
 
 
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -124,12 +127,13 @@ class _Search:
         self._words = np.split(hashes, offsets_of(counts)[1:-1])
         self._answers = np.split(answers.hashes(), offsets_of(answers.counts)[1:-1])
 
-        # The queries are an item's consecutive passages, the last moved back to end with it.
-        n_queries = np.where(counts >= rules.min_item_words, -(-counts // PASSAGE_WORDS), 0)
+        # The queries are an item's overlapping passages, the last moved back to end with it.
+        n_more = -(-np.maximum(counts - PASSAGE_WORDS, 0) // _QUERY_STRIDE)
+        n_queries = np.where(counts >= rules.min_item_words, 1 + n_more, 0)
         self._item = owners(n_queries)
         lengths = np.minimum(counts[self._item], PASSAGE_WORDS)
         last_offset = counts[self._item] - lengths
-        self._offset = np.minimum(PASSAGE_WORDS * ranges(0, n_queries), last_offset)
+        self._offset = np.minimum(_QUERY_STRIDE * ranges(0, n_queries), last_offset)
         quoted = hashes[ranges(offsets_of(counts)[self._item] + self._offset, lengths)]
         queries = _unit(space.embed(space.passages(quoted, lengths).tiles()))
         # An item shorter than a passage fills only part of one, which lowers its best cosine.
@@ -176,15 +180,23 @@ class _Search:
             return None
         if overlap >= rules.item_overlap:
             return overlap, "item"
-        runs = (region[i : i + len(answer)] for i in range(len(region)))
-        if overlap >= rules.answered_overlap and answer in runs:
+        if overlap >= rules.answered_overlap and tuple(answer) in _runs(region, len(answer)):
             return overlap, "answer"
         excerpt = item[offset : offset + PASSAGE_WORDS]
         n_quoted = common_subsequence_length(excerpt, around(first_word, PASSAGE_WORDS))
-        return (overlap, "excerpt") if n_quoted >= rules.excerpt_overlap * PASSAGE_WORDS else None
+        if n_quoted >= rules.excerpt_overlap * PASSAGE_WORDS:
+            return overlap, "excerpt"
+        length = rules.quotation_words
+        if n_common >= length and _runs(item, length) & _runs(region, length):
+            return overlap, "quotation"
+        return None
 
 
-def _run(search: _Search, documents: DataFrame) -> DataFrame:
+def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
+
+
+def _scan(search: _Search, documents: DataFrame) -> DataFrame:
     shared = share(documents.sparkSession, search)
 
     def scan(batches: Batches) -> Batches:

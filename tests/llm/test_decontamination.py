@@ -48,6 +48,7 @@ def test_planted_items_are_found_and_other_documents_left_alone(spark):
         (6, [*reworded(items[6], 3), "so", "forty", "two"], "answer"),
         (7, [*reworded(items[7][:55], 3), *items[7][55:]][3:], "answer"),
         (8, items[8][100:160], "excerpt"),
+        (8, items[8][206:223], "quotation"),
         (6, reworded(items[6], 3), None),
         (5, sorted(items[5]), None),
         (4, items[4][:7], None),
