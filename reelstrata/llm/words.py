@@ -15,7 +15,9 @@ _SPACE = ord(" ")
 _LOWER_CASE = bytes(range(256)).lower()
 _BLANK_WHITE_SPACE = bytes(_SPACE if bytes([b]).isspace() else b for b in _LOWER_CASE)
 _BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in _LOWER_CASE)
-_WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
+# How blocks of punctuation and symbols beyond ASCII begin in UTF-8, and their bytes per character:
+# U+0080 to U+00BF, U+2000 to U+2FFF, U+3000 to U+303F, and U+1F000 to U+1FFFF.
+_WIDE_PUNCTUATION = {b"\xc2": 2, b"\xe2": 3, b"\xe3\x80": 3, b"\xf0\x9f": 4}
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -41,19 +43,22 @@ class Words:
     @classmethod
     def spaced(cls, texts: pa.Array) -> "Words":
         """The matches of `WORD_PATTERN`, with A to Z in lower case."""
-        return cls._split(texts, _BLANK_WHITE_SPACE)
+        raw, offsets = utf8_bytes(texts)
+        return cls._split(np.frombuffer(raw.translate(_BLANK_WHITE_SPACE), np.uint8), offsets)
 
     @classmethod
     def folded(cls, texts: pa.Array) -> "Words":
-        """The runs of letters and digits of any script, regardless of case and punctuation."""
-        lower = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-        plain = pc.replace_substring_regex(lower, _WIDE_PUNCTUATION, " ")
-        return cls._split(plain, _BLANK_PUNCTUATION)
+        """The runs of letters and digits of any script, without case or common punctuation."""
+        raw, offsets = utf8_bytes(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"))
+        data = np.frombuffer(bytearray(raw.translate(_BLANK_PUNCTUATION)), np.uint8)
+        for prefix, n_bytes in _WIDE_PUNCTUATION.items():
+            starts = np.flatnonzero(data == prefix[0])
+            starts = starts[data.take(starts + len(prefix) - 1, mode="clip") == prefix[-1]]
+            data.put(starts[:, None] + np.arange(n_bytes), _SPACE, mode="clip")
+        return cls._split(data, offsets)
 
     @classmethod
-    def _split(cls, texts: pa.Array, translation: bytes) -> "Words":
-        raw, offsets = utf8_bytes(texts)
-        data = np.frombuffer(raw.translate(translation), np.uint8)
+    def _split(cls, data: np.ndarray, offsets: np.ndarray) -> "Words":
         in_word = data != _SPACE
         ends_word = np.roll(in_word, 1) & ~in_word
         counts = np.diff(np.searchsorted(np.flatnonzero(ends_word), offsets))
