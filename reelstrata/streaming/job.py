@@ -74,12 +74,13 @@ class StreamJob(ABC):
         spark = self.warehouse.spark
         streams = {feed: read_inbox(spark, feed, inboxes[feed], batch_bytes) for feed in self.feeds}
         running, have_ended = self.start(streams, every), False
+        checked = dict.fromkeys(query.id for query in running)
         try:
             while not have_ended:
                 # Short waits in turn, so that a failure of one query is not hidden behind another.
                 have_ended = all([query.awaitTermination(1) for query in running])
                 for query in running:
-                    _insist_on_no_late_rows(query)
+                    checked[query.id] = _insist_on_no_late_rows(query, checked[query.id])
         finally:
             for query in running:
                 query.stop()
@@ -143,10 +144,15 @@ def for_each_batch(rows: DataFrame, apply: Callable[[int, DataFrame], None]) ->
     return rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch_id + 1, batch))
 
 
-def _insist_on_no_late_rows(query: StreamingQuery) -> None:
+def _insist_on_no_late_rows(query: StreamingQuery, checked: str | None) -> str | None:
+    """Check the reports of batches unless the last is the one `checked`, and return its time."""
+    latest = query.lastProgress
+    if latest is None or latest.timestamp == checked:
+        return checked
     for batch in query.recentProgress:
         if n_rows := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
             raise LateRowsError(
                 f"batch {batch.batchId} discarded {n_rows} timely rows, because their file landed"
                 " after files with much later ones; rebuild the job to take them in"
             )
+    return latest.timestamp
