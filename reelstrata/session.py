@@ -14,6 +14,8 @@ RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh or a loop generates more than the default of 100 classes before it repeats one.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
