@@ -6,12 +6,14 @@ from pyspark.errors import StreamingQueryException
 
 from reelstrata.plans import silver
 from reelstrata.plans.catalogue import BronzeCatalogue
+from reelstrata.plans.layers import GOLD
+from reelstrata.plans.queries import built_warehouse
 from reelstrata.session import configured
 from reelstrata.sources.feeds import read_inbox
 from reelstrata.sources.tables import TableFolder
 from reelstrata.streaming.activity import DailyGenreActivity, UpdateBursts, UpdatesAfterChanges
 from reelstrata.streaming.current import VoteFloorCrossings, VotesBandSummary
-from reelstrata.streaming.edits import CurrentFilms
+from reelstrata.streaming.edits import CurrentFilms, CurrentStar
 from reelstrata.streaming.intake import DistinctUpdates, RatingsIngest
 from reelstrata.streaming.job import LateRowsError
 from tests.helpers import (
@@ -22,6 +24,7 @@ from tests.helpers import (
     assert_same_rows,
     at,
     change,
+    crew,
     duck,
     frame,
     rows_of,
@@ -228,3 +231,23 @@ def test_a_late_older_edit_does_not_bring_back_a_withdrawn_film(spark, warehouse
     edits = [change(2, title("a"), at(4), at(30)), change(3, title("b", genres="Ghost"), at(30))]
     assert inbox.deliver(job, changes=edits) == [("b", "Untitled", 2000, 100, "Ghost")]
     assert rows_of(job.films.genre_bridge()) == [("b", "Ghost")]
+
+
+def test_a_title_that_becomes_a_film_brings_its_rating_and_director(spark, inbox, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        title_basics=[title("leaving"), title("coming", kind="short")],
+        title_ratings=[("leaving", "5.0", "10")],
+        title_crew=[crew("leaving", "old"), crew("coming", "new")],
+    )
+    warehouse = built_warehouse(spark, folder)
+    inbox.deliver(CurrentStar(warehouse), update("coming", 8, 20, at(1)))
+    edits = [change(1, title("coming"), at(2)), change(2, title("leaving"), at(2), is_deleted=True)]
+    inbox.deliver(CurrentStar(warehouse), changes=edits)
+    assert {table: rows_of(rows) for table, rows in GOLD.read(warehouse).items()} == {
+        "dim_movie": [("coming", "Untitled", 2000, 2000, 100)],
+        "dim_director": [("new", None)],
+        "bridge_movie_genre": [("coming", "Drama")],
+        "bridge_movie_director": [("coming", "new")],
+        "fact_movie_ratings": [("coming", 8.0, 20)],
+    }
