@@ -79,7 +79,8 @@ class Words:
         """A 64-bit hash of each whole word, which is read eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self.data), "<u8", padded, strides=1)
-        starts, lengths = self.edges[:-1], np.diff(self.edges) - 1
+        # The space after a word is hashed too, or a final NUL would look like padding.
+        starts, lengths = self.edges[:-1], np.diff(self.edges)
         hashes = eight_from[starts] & _LOW_BYTES.take(lengths, mode="clip")
 
         long = np.flatnonzero(lengths > 8)

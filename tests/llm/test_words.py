@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from reelstrata.llm import tasks
@@ -17,6 +17,7 @@ quickly = settings(deadline=None, max_examples=60, database=None)
 
 @quickly
 @given(TEXTS)
+@example(["a", "a\0"])
 def test_words_and_their_hashes_agree_with_a_regular_expression(texts):
     words = Words.spaced(pa.array(texts, pa.string()))
     expected = [plain_words(text) for text in texts]
