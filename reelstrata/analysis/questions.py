@@ -11,7 +11,7 @@ from reelstrata.functions.statistics import pearson, rounded, rounded_mean
 from reelstrata.operators.reports import stack, with_every_label
 from reelstrata.plans.catalogue import Catalogue, per_genre
 from reelstrata.settings import DEFAULTS, Settings
-from reelstrata.sources.tables import Tables
+from reelstrata.sources.tables import Tables, small_table
 
 GENRE_RANKING_STATEMENT = """
 SELECT genre,
@@ -106,10 +106,10 @@ def top_directors(catalogue: Catalogue) -> DataFrame:
     settings, order = catalogue.settings, [F.desc("avg_rating"), "nconst"]
     prolific = _director_figures(catalogue).where(F.col("n_movies") >= settings.prolific_films)
     # The short list is fetched first, so that its keys filter the scan of everyone's names.
-    listed = prolific.orderBy(*order).limit(settings.listed_directors).toArrow()
-    names = catalogue.names.where(F.col("nconst").isin(listed["nconst"].to_pylist()))
-    named = _named(prolific.sparkSession.createDataFrame(listed), names)
-    return named.orderBy(*order).limit(settings.listed_directors)
+    listed = prolific.orderBy(*order).limit(settings.listed_directors).collect()
+    names = catalogue.names.where(F.col("nconst").isin([row.nconst for row in listed]))
+    figures = small_table(prolific.sparkSession, prolific.schema.toNullable().toDDL(), listed)
+    return _named(figures, names).orderBy(*order).limit(settings.listed_directors)
 
 
 def rating_by_decade(catalogue: Catalogue) -> DataFrame:
