@@ -11,9 +11,9 @@ go to different tasks, each with the history that it needs from the one before.
 import hashlib
 import os
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -34,6 +34,8 @@ _WINDOWS = pa.schema(
         "conv_id": pa.int64(),
         "first_turn": pa.int64(),
         "n_repeated": pa.int32(),
+        "n_new": pa.int32(),
+        "is_last": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "input_ids": pa.list_(pa.int32()),
@@ -53,6 +55,14 @@ _DIGESTS = pa.schema(
         "n_tokens": pa.int64(),
     }
 )
+# A conversation's finished `audit`, or else one of its windows that has yet to meet the others.
+_PARTIAL_AUDITS = pa.schema(
+    [
+        *map(_WINDOWS.field, ["conv_id", "first_turn", "n_repeated", "text", "loss_spans"]),
+        ("n_tokens", pa.int32()),
+        ("audit", pa.struct(_DIGESTS)),
+    ]
+)
 _ROWS_PER_BATCH = 256
 # SentencePiece's limit on the length of a piece.
 _MAX_TOKEN_CHARS = 16
@@ -93,24 +103,24 @@ def format_conversations(
 
     Returns:
         `conv_id`; `first_turn`, the place of the window's first new turn from 0; `n_repeated`, the
-        turns before that one; `text` with its `loss_spans` in code points; `input_ids` with their
-        `loss_mask`; and `over_budget`.
+        turns before that one, and `n_new`, the others; `is_last` of its conversation; `text` with
+        its `loss_spans` in code points; `input_ids` with their `loss_mask`; and `over_budget`.
     """
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = share(turns.sparkSession, Path(path).read_bytes())
 
-    def pack(batches: Batches) -> Batches:
+    def pack(rows: Iterator[dict]) -> Iterator[dict]:
         packer = _Packer(SentencePieceProcessor(model_proto=model.value), budget)
-        sections = groupby(_rows(batches), itemgetter("conv_id", "section"))
-        return _batches((w for _, rows in sections for w in packer.windows(list(rows))), _WINDOWS)
+        for _, section in groupby(rows, itemgetter("conv_id", "section")):
+            yield from packer.windows(list(section))
 
-    return (
+    sections = (
         _in_sections(turns, budget)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "place", "order")
-        .select("conv_id", "section", "place", "is_new", "order.role", "order.text")
-        .mapInArrow(pack, from_arrow_schema(_WINDOWS))
+        .select("conv_id", "section", "place", "is_new", "may_end", "order.role", "order.text")
     )
+    return _map_rows(sections, pack, _WINDOWS)
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
@@ -118,27 +128,35 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 
     Returns `conv_id`; `n_turns` and `turns_sha256`, of role and text, each with a line end after;
     `loss_chars` and `loss_sha256` of the unescaped text under the loss mask; and the windows'
-    `formatted_chars`, `n_windows` and `n_tokens`. A digest needs its input in order, so each
-    conversation streams through one task, which holds only a batch of it at a time.
+    `formatted_chars`, `n_windows` and `n_tokens`.
+
+    The windows may come in any order. A conversation whose windows already lie together is read
+    where it is, and only its digests are shuffled. A digest needs its input in order, so any other
+    streams through one task, which holds only a batch of it at a time.
     """
 
-    def digest(batches: Batches) -> Batches:
-        conversations = groupby(_rows(batches), itemgetter("conv_id"))
-        return _batches((_read_back(*conversation) for conversation in conversations), _DIGESTS)
+    def read_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, run in groupby(rows, itemgetter("conv_id")):
+            held = list(islice(run, _ROWS_PER_BATCH))
+            if _is_whole(held):
+                held = [{"conv_id": conv_id, "audit": _read_back(conv_id, held)}]
+            yield from chain(held, run)
 
-    return (
-        windows.withColumn("n_tokens", F.size("input_ids"))
-        .drop("input_ids", "loss_mask")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "first_turn")
-        .mapInArrow(digest, from_arrow_schema(_DIGESTS))
-    )
+    def read_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, audit), run in groupby(rows, itemgetter("conv_id", "audit")):
+            yield audit or _read_back(conv_id, run)
+
+    counted = windows.withColumn("n_tokens", F.size("input_ids")).drop("input_ids", "loss_mask")
+    partial = _map_rows(counted.drop("audit"), read_whole, _PARTIAL_AUDITS)
+    gathered = partial.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(gathered, read_rest, _DIGESTS)
 
 
 def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """The turns by `section`, with copies (not `is_new`) of those that a later section may repeat.
 
-    Only conversations longer than a section need their turns' `place` worked out beforehand.
+    Only conversations longer than a section need their turns' `place` worked out beforehand. A
+    section ends its conversation if its last turn has `may_end`.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     order = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text)
@@ -148,7 +166,7 @@ def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     )
     sizes = turns.groupBy("key").agg(F.sum("n_chars").alias("size"))
     long = materialize(sizes.where(F.col("size") > budget.section_chars).select("key"))
-    uncut = {"section": F.lit(0), "place": F.lit(0), "is_new": F.lit(True)}
+    uncut = {"section": F.lit(0), "place": F.lit(0), "is_new": F.lit(True), "may_end": F.lit(True)}
     whole = turns.join(long, "key", "left_anti").select("conv_id", "order").withColumns(uncut)
     if long.isEmpty():
         return whole
@@ -165,7 +183,8 @@ def _in_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     last_use = F.when(is_system, F.col("chars_total")).otherwise(last_use)
     home, last = (F.floor(chars / budget.section_chars) for chars in (start, last_use))
     cut = cut.withColumn("section", F.explode(F.sequence(home, last)))
-    return whole.union(cut.select("conv_id", "order", "section", place, F.col("section") == home))
+    is_new, is_final = F.col("section") == home, place + 1 == F.col("turns_total")
+    return whole.union(cut.select("conv_id", "order", "section", place, is_new, is_final))
 
 
 @dataclass(frozen=True)
@@ -196,8 +215,12 @@ class _Packer:
             history = bisect_left(before, before[start] - spare, n_retained, start)
             stop = max(bisect_right(before, before[history] + room) - 1, least_stop)
             window = self._render(turns[:n_retained] + turns[history:start], turns[start:stop])
-            first_turn = rows[first]["place"] + start - first
-            yield {"conv_id": rows[0]["conv_id"], "first_turn": first_turn, **window}
+            yield {
+                "conv_id": rows[0]["conv_id"],
+                "first_turn": rows[first]["place"] + start - first,
+                "is_last": stop == len(turns) and rows[-1]["may_end"],
+                **window,
+            }
             start = stop
 
     def _encode(self, role: str, text: str) -> _Turn:
@@ -218,6 +241,7 @@ class _Packer:
                 mask += [is_learned] * len(ids)
         return {
             "n_repeated": len(repeated),
+            "n_new": len(new),
             "text": text,
             "loss_spans": spans,
             "input_ids": input_ids,
@@ -226,6 +250,12 @@ class _Packer:
         }
 
 
+def _is_whole(windows: list[dict]) -> bool:
+    """Whether the windows run from a conversation's first turn to its last without a gap."""
+    places = accumulate((window["n_new"] for window in windows), initial=0)
+    return windows[-1]["is_last"] and all(w["first_turn"] == n for w, n in zip(windows, places))
+
+
 def _read_back(conv_id: int | None, windows: Iterable[dict]) -> dict:
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows", "n_tokens"), 0)
     turns, loss = hashlib.sha256(), hashlib.sha256()
@@ -244,10 +274,14 @@ def _read_back(conv_id: int | None, windows: Iterable[dict]) -> dict:
     return {"conv_id": conv_id, **counts, **digests}
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _map_rows(
+    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition through `convert`, which sees rows although they travel in batches."""
 
+    def apply(batches: Batches) -> Batches:
+        converted = convert(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(converted, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
-def _batches(rows: Iterator[dict], schema: pa.Schema) -> Batches:
-    while some := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, schema)
+    return rows.mapInArrow(apply, from_arrow_schema(schema))

@@ -11,7 +11,8 @@ from sentencepiece import SentencePieceProcessor
 
 from reelstrata.llm import chat, chat_template
 from reelstrata.session import configured
-from tests.helpers import AS_AT_SCALE
+from reelstrata.sources.scratch import materialize
+from tests.helpers import AS_AT_SCALE, in_order
 from tests.llm.samples import Writer, table
 
 FRAGMENTS = [*chat_template.CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "a", "\n", "🙂"]
@@ -86,3 +87,19 @@ def test_a_turn_beyond_the_budget_stays_whole_and_is_marked(spark):
     windows = chat.format_conversations(table(spark, "conversations", rows), budget).collect()
     assert [window.over_budget for window in windows] == [False, True, False]
     assert [windows[2].text[start:end] for start, end in windows[2].loss_spans] == ["bye", "</s>"]
+
+
+def test_the_audit_does_not_depend_on_where_the_windows_lie(spark):
+    rows = [*dialogue(1, 60), *dialogue(2, 3), *dialogue(3, 12)]
+    budget = chat.WindowBudget(max_tokens=100, history_tokens=30, section_chars=900)
+    windows = materialize(chat.format_conversations(table(spark, "conversations", rows), budget))
+    ends = in_order(windows.where("is_last").selectExpr("conv_id", "first_turn + n_new"))
+    assert sorted(ends) == [(1, 60), (2, 3), (3, 12)]
+    expected = {key: digests(list(turns)) for key, turns in groupby(rows, lambda row: row[0])}
+    for placed in (
+        windows.coalesce(1).sortWithinPartitions("conv_id", "first_turn"),
+        windows.coalesce(1).sortWithinPartitions("conv_id", "first_turn", ascending=False),
+        windows.repartition(2, "first_turn").sortWithinPartitions("conv_id", "first_turn"),
+    ):
+        audit = chat.audit_windows(placed).collect()
+        assert sorted((row.conv_id, row[1:5]) for row in audit) == sorted(expected.items())
