@@ -37,15 +37,18 @@ def with_findings(documents: DataFrame, findings: DataFrame, *summaries: Column)
     return lookup(documents.select("*", doc_key), found, "doc_key", "left").drop("doc_key")
 
 
-def one_per_id(documents: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per `doc_id`, null included: its `doc_key`, and the `columns` in a struct `row`.
+def document_key(documents: DataFrame) -> Column:
+    """A `doc_key` that tells documents apart also where their ids are null or repeated.
 
-    Of rows that share an id, the same one is chosen on every run and for any `columns`.
+    It is never null, and sorts by `doc_id`, nulls last, and then by a digest of text and source.
     """
-    content = [name for name in ("text", "source") if name in documents.columns]
-    keyed = documents.select(
-        key_of("doc_id").alias("doc_key"),
-        F.xxhash64(*content).alias("digest"),
-        F.struct(*columns).alias("row"),
-    )
-    return first_per_key(keyed, ["doc_key"], ["digest"]).drop("digest")
+    content = [F.xxhash64(name) for name in ("text", "source") if name in documents.columns]
+    digest = F.xxhash64(*content).alias("digest")
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest).alias("doc_key")
+
+
+def by_document_key(documents: DataFrame) -> DataFrame:
+    """One row per `doc_key`, the same on every run, with all its columns in a struct `row`."""
+    keyed = documents.select(document_key(documents), F.struct("*").alias("row"))
+    other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    return first_per_key(keyed, ["doc_key"], [other_columns])

@@ -15,7 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.llm.corpus import key_of, one_per_id, with_findings
+from reelstrata.llm.corpus import by_document_key, document_key, key_of
 from reelstrata.llm.words import WORD_PATTERN
 from reelstrata.operators.joins import lookup
 from reelstrata.operators.running import numbered, with_preceding, with_range_blocks
@@ -25,16 +25,18 @@ from reelstrata.sources.scratch import materialize
 # towards the heavy sources as training goes on.
 STANDARD_ROTATION = [[4.0, 6.0], [2.5, 1.5], [1.5, 0.5]]
 
+_IDENTITY = ["doc_key", "entry"]
+
 
 @dataclass(frozen=True)
 class Mix:
     """A training order.
 
     Attributes:
-        documents: Each document's `doc_id`, `source` and `size` in words, with its source's
-            `source_size` and `target`.
-        draws: Each use of a document, in training order: `doc_id`, `size`, `epoch` (0 for its first
-            use), `position` (the moment, 0 to 1) and `step` (from 1).
+        documents: Each input row's `doc_id`, `source` and `size` in words, with its source's
+            `source_size` and `target`, and a number `entry` that only this plan knows it by.
+        draws: Each use of a document, in training order: `doc_id`, `doc_key`, `entry`, `size`,
+            `epoch` (0 for its first use), `position` (the moment, 0 to 1) and `step` (from 1).
     """
 
     documents: DataFrame
@@ -43,7 +45,8 @@ class Mix:
     def usage(self) -> DataFrame:
         """`documents` with the words `taken` from each, repeats counted, and its `first_step`."""
         summaries = F.sum("size").alias("taken"), F.min("step").alias("first_step")
-        return with_findings(self.documents, self.draws, *summaries).fillna({"taken": 0})
+        used = self.draws.groupBy("entry").agg(*summaries)
+        return self.documents.join(used, "entry", "left").drop("entry").fillna({"taken": 0})
 
     def arrange(self, documents: DataFrame) -> DataFrame:
         """The planned `documents`, once per draw and range-sorted into training order.
@@ -51,8 +54,8 @@ class Mix:
         `epoch`, `position` and `step` are added, in place of any columns of those names.
         """
         added = ["epoch", "position", "step"]
-        draws = self.draws.select(key_of("doc_id").alias("doc_key"), *added)
-        drawn = one_per_id(documents.drop(*added), "*").join(draws, "doc_key")
+        draws = self.draws.select("doc_key", *added)
+        drawn = by_document_key(documents.drop(*added)).join(draws, "doc_key")
         return drawn.select("row.*", *added).orderBy("step")
 
 
@@ -66,8 +69,8 @@ def plan_mix(
     """Decide which documents training sees, how often and when. Reruns agree.
 
     Documents are drawn whole, so a source misses its target by at most half of one document. Those
-    without words are never drawn. Rows that share an id, null included, are one document, and null
-    is a source like any other.
+    without words are never drawn. Every row is a document, also if it is repeated or its id is null
+    or shared, and null is a source like any other.
 
     Args:
         documents: `doc_id`, `text` and `source`.
@@ -79,20 +82,23 @@ def plan_mix(
         seed: Chooses the order within each source.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sizes = one_per_id(documents, "doc_id", "source", size.alias("size")).select("row.*")
-    sizes = materialize(sizes.withColumn("source_key", key_of("source")))
+    sizes = documents.select("doc_id", document_key(documents), "source", size.alias("size"))
+    keys = {"source_key": key_of("source"), "entry": F.monotonically_increasing_id()}
+    sizes = materialize(sizes.withColumns(keys))
     sources = _with_targets(_scheduled_sources(sizes, schedules), budget, max_epochs)
 
-    order = ["ticket", "doc_id"]
-    queue = sizes.drop("source").withColumn("ticket", F.xxhash64("doc_id", F.lit(seed)))
+    # An entry depends on the partitioning, but decides only between equal rows.
+    order = ["ticket", *_IDENTITY]
+    queue = sizes.drop("doc_id", "source").withColumn("ticket", F.xxhash64("doc_key", F.lit(seed)))
     queue = with_range_blocks(queue.where(F.col("size") > 0), ["source_key", *order])
     queue = with_preceding(queue, ["source_key"], order, sums={"words": F.col("size")})
     draws = _draws(lookup(queue, sources, "source_key"), max_epochs)
 
-    placed = draws.select("doc_id", "size", "epoch", _moment_of(F.col("demand")).alias("position"))
+    position = _moment_of(F.col("demand")).alias("position")
+    placed = draws.select(*_IDENTITY, "size", "epoch", position)
     targets = lookup(sizes, sources.select("source_key", "source_size", "target"), "source_key")
-    in_order = numbered(placed, ["position", "doc_id", "epoch"], "step")
-    return Mix(targets.drop("source_key"), in_order)
+    in_order = numbered(placed, ["position", *_IDENTITY, "epoch"], "step")
+    return Mix(targets.drop("source_key", "doc_key"), in_order.select("doc_key.doc_id", "*"))
 
 
 def plan_standard_mix(documents: DataFrame) -> Mix:
@@ -152,12 +158,12 @@ def _draws(queue: DataFrame, max_epochs: float) -> DataFrame:
         queue.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(ceil(max_epochs)))))
         .where(epoch_start < target)
         .withColumn("start", epoch_start + F.col("words_before"))
-        .select("source_key", "doc_id", "size", "epoch", "start", "target", "weights", "areas")
+        .select("source_key", *_IDENTITY, "size", "epoch", "start", "target", "weights", "areas")
     )
     fits = start + size <= target
     gaps = uses.where(~fits & (start < target)).select("source_key", (target - start).alias("gap"))
     gap, misfit = F.col("gap"), F.abs(size - F.col("gap"))
-    last = F.struct("doc_id", "size", "epoch", "weights", "areas", (1 - gap / 2 / target))
+    last = F.struct(*_IDENTITY, "size", "epoch", "weights", "areas", (1 - gap / 2 / target))
     closing = (
         lookup(uses.where(~fits), gaps, "source_key")
         .where(misfit < gap)
@@ -165,7 +171,7 @@ def _draws(queue: DataFrame, max_epochs: float) -> DataFrame:
         .agg(F.min_by(last, F.struct(misfit, start)).alias("last"))
     )
     demand = ((start + size / 2) / target).alias("demand")
-    fitting = uses.where(fits).select("doc_id", "size", "epoch", "weights", "areas", demand)
+    fitting = uses.where(fits).select(*_IDENTITY, "size", "epoch", "weights", "areas", demand)
     return fitting.union(closing.select("last.*"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.llm.arrays import offsets_of, ranges, run_sums
-from reelstrata.llm.corpus import key_of, one_per_id
+from reelstrata.llm.corpus import by_document_key, document_key
 from reelstrata.llm.tasks import chunkwise
 from reelstrata.llm.vantage_trees import spanning_links
 from reelstrata.llm.words import Words
@@ -57,11 +57,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """The document of least id in each group. Rows that share an id, null included, leave one."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keys = leaders.select(key_of("doc_id").alias("doc_key"))
-    return one_per_id(documents, "*").join(keys, "doc_key", "left_semi").select("row.*")
+    """Exactly one row of each group: that of least id, nulls last, and the same on every run.
+
+    Texts of different groups all stay, also where they share an id or have none.
+    """
+    keyed = documents.select(document_key(documents), "text").toDF("doc_id", "text")
+    groups = near_duplicate_groups(keyed, shingle_words, max_distance)
+    leaders = groups.where(F.col("doc_id") == F.col("component_id"))
+    keys = leaders.select(F.col("doc_id").alias("doc_key"))
+    return by_document_key(documents).join(keys, "doc_key", "left_semi").select("row.*")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

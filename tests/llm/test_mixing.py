@@ -1,5 +1,7 @@
 """Targets, the words taken, and the order in which a curriculum places them."""
 
+from collections import Counter
+
 import pytest
 
 from reelstrata.llm import mixing
@@ -31,7 +33,7 @@ def test_the_excess_of_small_sources_is_shared_again_until_none_is_over(spark):
 
     with configured(spark, AS_AT_SCALE):
         again = mixing.plan_mix(docs.repartition(5), weights)
-        assert rows_of(again.draws) == rows_of(mix.draws)
+        assert rows_of(again.draws.drop("entry")) == rows_of(mix.draws.drop("entry"))
 
 
 def test_the_mix_at_each_moment_follows_the_schedules(spark):
@@ -48,12 +50,20 @@ def test_the_mix_at_each_moment_follows_the_schedules(spark):
         assert [seen.get(source, 0) for source in sources] == pytest.approx(demand, abs=3)
 
 
-def test_odd_rows_are_sized_once_and_null_is_the_last_source(spark):
+def test_odd_rows_are_each_sized_and_null_is_the_last_source(spark):
     rows = [*odd_documents(), document(1, "a b c", source="Z"), document(2, "a b", source="é")]
     docs = table(spark, "documents", rows)
     dealt = dict(in_order(mixing.rotating_schedules(docs, [[5.0], [2.0], [1.0]])))
     assert dealt == {"Z": [5], "web": [2], "é": [1], None: [5]}
     usage = in_order(mixing.plan_standard_mix(docs).usage().select("doc_id", "size", "taken"))
-    assert len(usage) == len(set(rows))
-    assert {row[:2] for row in usage} == {(row[0], len(plain_words(row[1]))) for row in rows}
+    sizes = Counter((row[0], len(plain_words(row[1]))) for row in rows)
+    assert Counter(row[:2] for row in usage) == sizes
     assert {(1, 3, 9), (2, 2, 6), (9021, 40, 120), (9000, 0, 0)} <= set(usage)
+
+
+def test_no_text_is_lost_for_sharing_an_id_or_having_none(spark):
+    texts = [(1, "a b"), (1, "a b"), (1, "c d e"), (None, "f"), (None, "g h"), (2, "i")]
+    rows = [document(*text) for text in texts]
+    docs = table(spark, "documents", rows)
+    order = mixing.plan_standard_mix(docs).arrange(docs)
+    assert Counter(in_order(order.select(docs.columns))) == Counter(rows)
