@@ -23,15 +23,13 @@ from pyspark.sql import functions as F
 
 from reelstrata.llm import dense_cores, proximity_graph
 from reelstrata.llm.arrays import Forest, offsets_of
-from reelstrata.llm.tasks import Batches, draw, share, total
+from reelstrata.llm.tasks import Batches, draw, every_part, share, spread_groups, total
 from reelstrata.llm.vector_shards import (
     HOME,
     IN_CORE,
     MEMBER,
     deal_into_shards,
-    every_part,
     own_part,
-    spread_groups,
     unit_vectors,
 )
 from reelstrata.operators.components import connected_components

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
@@ -79,6 +79,17 @@ def total(
     return summed.reshape(-1)[:size].reshape(shape)
 
 
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups over all shuffle partitions. Spark would merge those by bytes, not by work."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_partitions, *keys).groupBy(*keys)
+
+
+def every_part(n_parts: Column) -> Column:
+    """A row for each of the `n_parts` tasks of a shard."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1))
+
+
 def ticket(name: str, seed: int = 0) -> Column:
     """A number from 0 to below 1 that looks random but depends only on a column and the seed."""
     return F.shiftrightunsigned(F.xxhash64(name, F.lit(seed)), 11) / 2**53

@@ -4,8 +4,10 @@ A node of a tree (Yianilos, 1993) divides fingerprints by their distance from a
 the triangle inequality, two that are close to each other are at nearly the same distance from it,
 so only those near the boundary concern both branches.
 
-The top of a tree is fitted on a sample and cuts the fingerprints into shards that overlap at the
-boundaries. Each shard grows the rest of the tree in one task and queries it with its own members.
+The top of a tree cuts the fingerprints into shards that overlap at the boundaries. It grows a few
+levels at a time, inside tasks and from a bounded sample of each shard that is still too large, so
+nothing is collected or broadcast. A cluster too dense for any vantage point is dealt out in pairs
+of parts. Each shard then grows the rest of the tree in one task and queries it with its members.
 
 There are two trees, one for each half of the bits. A pair within distance d is within d // 2 on at
 least one half, and so narrow a boundary keeps the overlap small: for d = 3 a level copies about 14%
@@ -14,15 +16,19 @@ of the fingerprints, where distances over all 64 bits would copy 28%.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.llm.arrays import Forest
-from reelstrata.llm.tasks import Batches, share
+from reelstrata.llm.arrays import Forest, scrambled
+from reelstrata.llm.tasks import every_part, spread_groups
+from reelstrata.operators.joins import lookup
+from reelstrata.operators.reports import union_all
+from reelstrata.sources.scratch import materialize
 
 _HALVES = (np.uint64(0x00000000FFFFFFFF), np.uint64(0xFFFFFFFF00000000))
 _ALL_BITS = _HALVES[0] | _HALVES[1]
@@ -32,8 +38,16 @@ _VANTAGES_TRIED = 4
 _MAX_BRANCH = 0.8
 _LEAF_SIZE = 128
 _DISTANCES_AT_ONCE = 1 << 20
-_SAMPLES_PER_SHARD = 64
-_MAX_SAMPLE_RATE = 0.1
+
+# One pass grows this many levels under a crowded shard, from about this many of its fingerprints.
+_LEVELS_PER_PASS = 10
+_SAMPLE_SIZE = 1 << 14
+# New shards aim at this share of the limit, so that the error of a sample seldom costs a pass.
+_FILL = 0.75
+_MAX_PAIRED_PARTS = 32
+_ROUTED_AT_ONCE = 1 << 18
+
+_SHARD = ["half", "shard"]
 
 
 @dataclass(frozen=True)
@@ -58,22 +72,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shard_size: int)
     Args:
         fingerprints: A stored table of distinct values of `fingerprint`.
         max_distance: The most bits in which a pair may differ.
-        shard_size: About the most fingerprints in one task. It shapes the work, never the result.
+        shard_size: The most fingerprints that one task searches, though never less than a leaf of
+            the tree. It shapes the work, never the result.
     """
-    spark, points = fingerprints.sparkSession, fingerprints.select("fingerprint")
-    shard_size = min(shard_size, points.count() // spark.sparkContext.defaultParallelism + 1)
-    stride = round(max(shard_size / _SAMPLES_PER_SHARD, 1 / _MAX_SAMPLE_RATE))
-    sample = np.sort(_unsigned(points.where(F.xxhash64("fingerprint") % stride == 0).toArrow()))
-    tops = [_fit_top(sample, half, max_distance, shard_size / stride, count()) for half in _HALVES]
-    shared = share(spark, tops)
-
-    def deal(batches: Batches) -> Batches:
-        for batch in batches:
-            for half, top in enumerate(shared.value):
-                shards, members = zip(*_route(top, _unsigned(batch)))
-                shards = np.repeat(shards, [len(some) for some in members])
-                dealt = [np.full(len(shards), half), shards, np.concatenate(members).view(np.int64)]
-                yield pa.record_batch(dealt, ["half", "shard", "fingerprint"])
 
     def search(shard: pa.Table) -> pa.Table:
         members, forest = np.sort(_unsigned(shard)), Forest(len(shard))
@@ -82,17 +83,63 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shard_size: int)
         a, b = forest.spanning_links()
         return pa.table({"a": members[a].view(np.int64), "b": members[b].view(np.int64)})
 
-    # The count is given because Spark would merge these partitions by their few bytes.
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        points.mapInArrow(deal, "half long, shard long, fingerprint long")
-        .repartition(n_partitions, "half", "shard")
-        .groupBy("half", "shard")
-        .applyInArrow(search, "a long, b long")
-    )
+    n_cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    per_core = len(_HALVES) * fingerprints.count() // n_cores
+    shards = overlapping_shards(fingerprints, max_distance, min(shard_size, per_core))
+    return spread_groups(shards, *_SHARD).applyInArrow(search, "a long, b long")
+
+
+def overlapping_shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Each distinct `fingerprint` once for every `shard` of either `half`'s tree that holds it.
+
+    Every pair within `max_distance` shares a shard. Sizes are counted, not estimated, so no shard
+    exceeds `shard_size`, or a leaf of the tree if that is larger.
+    """
+    shard_size = max(shard_size, _LEAF_SIZE)
+    half = F.explode(F.lit(list(range(len(_HALVES))))).alias("half")
+    rows = fingerprints.select(half, F.lit(0).cast("long").alias("shard"), "fingerprint")
+    settled = []
+    while True:
+        sizes = rows.groupBy(*_SHARD).agg(F.count("*").alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > shard_size))
+        if crowded.isEmpty():
+            return union_all([*settled, rows])
+        settled.append(lookup(rows, crowded, _SHARD, "left_anti"))
+        rows = materialize(_divide(lookup(rows, crowded, _SHARD), max_distance, shard_size))
+
+
+def _divide(rows: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Move the rows of shards of a known `size` to smaller ones, a bounded part in each task.
+
+    All parts of a shard get the same sample of it, and so grow the same branches.
+    """
+    size, ticket = F.col("size"), F.xxhash64("fingerprint", "shard")
+    n_parts = F.ceil(size / _ROUTED_AT_ONCE)
+    samples = materialize(
+        rows.where(F.pmod(ticket, size) < _SAMPLE_SIZE)
+        .groupBy(*_SHARD, size)
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("sample"))
+    ).withColumn("part", every_part(n_parts))
+    parts = rows.select(*_SHARD, F.pmod(ticket, n_parts).alias("part"), "fingerprint")
+
+    def route(part: pa.Table, sampled: pa.Table) -> pa.Table:
+        half, shard, size = (sampled[name][0].as_py() for name in (*_SHARD, "size"))
+        sample, points = sampled["sample"][0].values.to_numpy().view(np.uint64), _unsigned(part)
+        wanted_share = _FILL * shard_size / size
+        if _choose_split(sample, _HALVES[half], max_distance):
+            leaves = _route(points, sample, _HALVES[half], max_distance, wanted_share * len(sample))
+        else:
+            leaves = _paired_parts(points, min(ceil(2 / wanted_share), _MAX_PAIRED_PARTS), shard)
+        numbers, members = zip(*leaves)
+        shards = scrambled(np.array(numbers) + shard).view(np.int64).repeat(list(map(len, members)))
+        halves, moved = np.full(len(shards), half, np.int32), np.concatenate(members).view(np.int64)
+        return pa.table([halves, shards, moved], [*_SHARD, "fingerprint"])
 
+    both = parts.groupBy(*_SHARD, "part").cogroup(samples.groupBy(*_SHARD, "part"))
+    return both.applyInArrow(route, "half int, shard long, fingerprint long")
 
-def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+
+def _unsigned(rows: pa.Table) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)
 
 
@@ -109,31 +156,32 @@ def _choose_split(points: np.ndarray, half: np.uint64, max_distance: int) -> _Sp
     return None
 
 
-def _fit_top(
-    sample: np.ndarray, half: np.uint64, max_distance: int, leaf_size: float, shards: Iterator[int]
-) -> tuple | int:
-    """A node as (split, inner node, outer node), or the number of a shard."""
-    split = _choose_split(sample, half, max_distance) if len(sample) > leaf_size else None
-    if split is None:
-        return next(shards)
-    branches = _overlapping(split, sample)
-    return split, *(_fit_top(some, half, max_distance, leaf_size, shards) for some in branches)
-
-
 def _overlapping(split: _Split, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both branches. The inner one also gets the outer points that may have a partner in it."""
     distances = split.distances(points)
     return points[distances <= split.radius + split.reach], points[distances > split.radius]
 
 
-def _route(node: tuple | int, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    if isinstance(node, int):
-        yield node, points
-        return
-    split, *children = node
-    for child, some in zip(children, _overlapping(split, points)):
-        if len(some):
-            yield from _route(child, some)
+def _route(
+    points: np.ndarray, sample: np.ndarray, half: np.uint64, max_distance: int, leaf_size: float
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The number and the `points` of each leaf of a tree that is grown on the `sample`."""
+    nodes = [(1, points, sample)]
+    while nodes:
+        number, points, sample = nodes.pop()
+        may_grow = len(sample) > leaf_size and number < 1 << _LEVELS_PER_PASS
+        if may_grow and (split := _choose_split(sample, half, max_distance)):
+            children = 2 * number, 2 * number + 1
+            nodes += zip(children, _overlapping(split, points), _overlapping(split, sample))
+        else:
+            yield number, points
+
+
+def _paired_parts(points: np.ndarray, n_parts: int, seed: int) -> Iterator[tuple[int, np.ndarray]]:
+    """A numbered leaf for every two of `n_parts` random parts, so that any two points share one."""
+    part = scrambled(points.view(np.int64) ^ seed) % n_parts
+    for number, pair in enumerate(combinations(range(n_parts), 2), 1):
+        yield number, points[np.isin(part, pair)]
 
 
 def _close_pairs(

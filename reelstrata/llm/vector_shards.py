@@ -9,10 +9,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.llm.proximity_graph import cluster_centres
+from reelstrata.llm.tasks import every_part
 from reelstrata.operators.joins import lookup
 from reelstrata.operators.reports import union_all
 from reelstrata.sources.scratch import materialize
@@ -34,22 +35,11 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    """Groups over all shuffle partitions. Spark would merge those by bytes, not by work."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_partitions, *keys).groupBy(*keys)
-
-
 def own_part(n_parts: Column) -> Column:
     """The one of `n_parts` tasks of a shard that a vector belongs to."""
     return F.pmod(F.xxhash64("id", "shard"), n_parts)
 
 
-def every_part(n_parts: Column) -> Column:
-    """A row for each of the `n_parts` tasks of a shard."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1))
-
-
 def deal_into_shards(places: DataFrame, shard_size: int, margin: float) -> DataFrame:
     """Each vector's `id` and `embedding` once for each `shard` that it has a `role` in.
 

@@ -1,11 +1,13 @@
 """Fingerprints and groups against brute force."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 import xxhash
 
 from reelstrata.llm import simhash
-from reelstrata.llm.vantage_trees import spanning_links
+from reelstrata.llm.vantage_trees import overlapping_shards, spanning_links
 from reelstrata.session import configured
 from tests.helpers import AS_AT_SCALE, in_order
 from tests.llm.samples import Writer, document, least_connected, odd_documents, plain_words, table
@@ -66,3 +68,23 @@ def test_no_link_is_lost_at_the_borders_of_shards_or_branches(spark, max_distanc
     links = in_order(spanning_links(stored, max_distance, shard_size))
     expected = [(signed[a], signed[b]) for a, b in close_pairs(prints, max_distance)]
     assert least_connected(signed, links) == least_connected(signed, expected)
+
+
+def test_a_cluster_too_dense_for_any_vantage_point_is_still_cut_into_bounded_shards(spark):
+    prints = [1 << low | 1 << high for low in range(32) for high in range(32, 63)]
+    stored = table(spark, "fingerprint long", [(value,) for value in prints])
+    with configured(spark, AS_AT_SCALE):
+        placed = overlapping_shards(stored, 3, 200).toPandas()
+    shards = placed.groupby(["half", "shard"]).fingerprint.agg(sorted)
+    assert shards.map(len).max() <= 200
+    together = {pair for members in shards for pair in combinations(members, 2)}
+    wanted = {(prints[a], prints[b]) for a, b in close_pairs(prints, 3) if prints[a] < prints[b]}
+    assert wanted <= together
+
+
+def test_each_group_keeps_one_row_whatever_the_ids(spark):
+    a, b, c, d, e = (Writer(seed=seed).text(60) for seed in range(5))
+    kept = [(1, a), (5, b), (5, c), (None, d), (None, e)]
+    copies = [(5, a), (1, a), (None, b), (None, d), (7, c.upper())]
+    docs = table(spark, "doc_id long, text string", copies + kept)
+    assert sorted(in_order(simhash.drop_near_duplicates(docs)), key=str) == sorted(kept, key=str)
