@@ -34,7 +34,7 @@ from reelstrata.llm.vector_shards import (
 )
 from reelstrata.operators.components import connected_components
 from reelstrata.operators.joins import lookup
-from reelstrata.operators.keys import deduplicate
+from reelstrata.operators.reports import union_all
 from reelstrata.sources.scratch import materialize
 
 # The search follows nodes up to this many times the linking distance away.
@@ -71,8 +71,9 @@ def near_duplicate_vectors(
     """Link the vectors of one label and dimension whose cosine is at least `min_cosine`.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite component,
-    or has a null label or id. Rows that share a `vec_id` are one vector, the least by label and
-    value. No link is below `min_cosine`.
+    or has a null label. Every row is a vector, also if it is repeated or its id is null or shared.
+    A null id is never a `component_id` unless its group has no other. No link is below
+    `min_cosine`.
 
     Args:
         embeddings: `vec_id`, `label` and `embedding`.
@@ -80,7 +81,7 @@ def near_duplicate_vectors(
         settings: How hard the search tries.
 
     Returns:
-        One row per `vec_id`: `n_links`; `component_id`, the least id that links lead to; `kept`,
+        Each row's `vec_id`; `n_links`; `component_id`, the least id that links lead to; `kept`,
         whether that is its own; and `audited_recall`, which is the same in every row, and null if
         no audited vector has a link.
 
@@ -88,27 +89,24 @@ def near_duplicate_vectors(
         ArithmeticError: No attempt reached the recall that the settings ask for.
     """
     vec_id, embedding = F.col("vec_id"), F.col("embedding")
-    rows = deduplicate(embeddings.select(vec_id.cast("long"), "label", embedding), "vec_id")
     group = F.concat_ws(":", F.size(embedding), F.hex(F.col("label").cast("string")))
-    is_usable = _can_link(embedding) & vec_id.isNotNull() & F.col("label").isNotNull()
-    content = F.when(is_usable, F.md5(F.concat(group, embedding.cast("string")))).alias("content")
-    rows = materialize(rows.select(vec_id, embedding, group.alias("shard"), content))
-    points = materialize(
-        rows.dropna(subset="content")
-        .groupBy("content", "shard", "embedding")
-        .agg(F.min(vec_id).alias("id"), F.count("*").alias("n_copies"))
-    )
+    digest = F.struct(*(F.xxhash64(F.lit(n), group, embedding).alias(n) for n in ("high", "low")))
+    content = F.when(_can_link(embedding) & F.col("label").isNotNull(), digest).alias("content")
+    rows = embeddings.select(vec_id.cast("long"), embedding, group.alias("shard"), content)
+    members = materialize(rows.select(vec_id, "content"))
+    points = _distinct_points(rows, members)
 
-    found, recall = _audited_search(points.drop("content"), min_cosine, settings)
+    found, recall = _audited_search(points.drop("content", "first_id"), min_cosine, settings)
     degrees = found.groupBy("id").agg(F.sum("n_near").alias("n_near"))
-    labels = materialize(connected_components(found.select("id", "joined_to").toDF("a", "b")))
-    leaders = labels.groupBy("component").agg(F.min("node").alias("leader"))
-    led = lookup(labels, leaders, "component").select(F.col("node").alias("id"), "leader")
+    labels = connected_components(found.select("id", "joined_to").toDF("a", "b"))
+    linked = materialize(labels.toDF("id", "component").join(points.select("id", "first_id"), "id"))
+    leaders = linked.groupBy("component").agg(F.min("first_id").alias("leader"))
+    led = lookup(linked, leaders, "component").select("id", "leader")
     outcomes = points.drop("embedding").join(degrees, "id", "left").join(led, "id", "left")
 
     n_links = F.coalesce(F.col("n_copies") - 1, F.lit(0)) + F.coalesce("n_near", F.lit(0))
-    component_id = F.coalesce("leader", "id", vec_id)
-    return lookup(rows.select(vec_id, "content"), outcomes, "content", "left").select(
+    component_id = F.coalesce("leader", "first_id", vec_id)
+    return lookup(members, outcomes, "content", "left").select(
         vec_id,
         n_links.alias("n_links"),
         component_id.alias("component_id"),
@@ -117,6 +115,23 @@ def near_duplicate_vectors(
     )
 
 
+def _distinct_points(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Each usable `content` once, with its `n_copies`, their `first_id` and an `id` of its own.
+
+    That is the first id, unless this is null or on several rows; then it is a part of the digest.
+    """
+    uses = members.groupBy(F.col("vec_id").alias("first_id")).agg(F.count("*").alias("n_uses"))
+    shared = materialize(uses.where(F.col("n_uses") > 1))
+    points = (
+        rows.dropna(subset="content")
+        .groupBy("content", "shard", "embedding")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"))
+    )
+    own_id = F.coalesce(F.when(F.isnull("n_uses"), F.col("first_id")), "content.high")
+    named = lookup(points, shared, "first_id", "left").withColumn("id", own_id)
+    return materialize(named.drop("n_uses"))
+
+
 def _can_link(embedding: Column) -> Column:
     # Spark orders NaN above infinity.
     is_finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -185,7 +200,8 @@ def _search(
         return pa.table({"id": ids, "edges": pa.ListArray.from_arrays(offsets, ids[targets])})
 
     def search(task: pa.Table) -> pa.Table:
-        return _search_shard(task.sort_by("id"), min_cosine, settings.beam)
+        task, is_node = task.sort_by("id"), pc.field("edges").is_valid()
+        return _search_shard(task.filter(~is_node), task.filter(is_node), min_cosine, settings.beam)
 
     lists = spread_groups(members, "shard").applyInArrow(build, "id long, edges array<long>")
     united = F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")
@@ -196,27 +212,30 @@ def _search(
         F.ceil(F.count_if(F.col("role") != IN_CORE) / (4 * settings.shard_size)).alias("n_parts"),
         F.bool_or(F.col("role") >= MEMBER).alias("has_graph"),
     )
-    places = lookup(places, loads.where("has_graph AND n_parts > 0").drop("has_graph"), "shard")
-    places = places.withColumn("query_part", own_part(F.col("n_parts")))
+    loads = materialize(loads.where("has_graph AND n_parts > 0").drop("has_graph"))
+    places = lookup(places, loads, "shard").withColumn("query_part", own_part(F.col("n_parts")))
     visitors = places.where(F.col("role") < MEMBER).withColumn("part", F.col("query_part"))
-    graphs = places.where(F.col("role") >= MEMBER).join(nodes, "id")
-    tasks = graphs.withColumn("part", every_part(F.col("n_parts"))).unionByName(visitors, True)
+    members = places.where(F.col("role") >= MEMBER).withColumn("part", every_part(F.col("n_parts")))
+    # Edges reach the tasks as rows of their own, so that no vector goes through the join by id.
+    graphs = members.select("shard", "part", "id").join(nodes, "id")
+    tasks = union_all([members, visitors, graphs])
     schema = "id long, n_near long, joined_to long"
     return spread_groups(tasks, "shard", "part").applyInArrow(search, schema)
 
 
-def _search_shard(task: pa.Table, min_cosine: float, beam: int) -> pa.Table:
+def _search_shard(task: pa.Table, nodes: pa.Table, min_cosine: float, beam: int) -> pa.Table:
+    """Search for a task's vectors among its members, whose `nodes` come in the same order."""
     ids, roles, exact = task["id"].to_numpy(), task["role"].to_numpy(), unit_vectors(task)
     members = np.flatnonzero(roles >= MEMBER)
     is_own = task["query_part"].to_numpy() == task["part"].to_numpy()
     queries = np.flatnonzero(is_own & (roles != IN_CORE))
-    graph = _shard_graph(task.take(members), exact[members].astype(np.float32))
+    graph = _shard_graph(nodes, exact[members].astype(np.float32))
     # A member also starts from its own node, a visitor from some node next to it by id.
     own_node = np.minimum(np.searchsorted(members, queries), len(members) - 1)
     medoids = np.tile(proximity_graph.medoids(graph.vectors), (len(queries), 1))
     entries = np.column_stack([medoids, own_node])
 
-    weights = np.where(roles >= HOME, task["n_copies"].fill_null(0).to_numpy(), 0)
+    weights = np.where(roles[members] >= HOME, nodes["n_copies"].to_numpy(), 0)
     n_near, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
     # The allowance covers the rounding of single precision.
     likely = min_cosine - 1e-4
@@ -225,7 +244,7 @@ def _search_shard(task: pa.Table, min_cosine: float, beam: int) -> pa.Table:
         query, node = np.nonzero(cosines >= likely)
         a, b = queries[block][query], members[node]
         is_link = (a != b) & (proximity_graph.paired_dots(exact, exact, a, b) >= min_cosine)
-        np.add.at(n_near, a[is_link], weights[b[is_link]])
+        np.add.at(n_near, a[is_link], weights[node[is_link]])
         forest.link(a[is_link], b[is_link])
 
     joined_to = ids.copy()

@@ -1,5 +1,7 @@
 """The graph search against comparing all pairs."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from reelstrata.llm import dense_cores, proximity_graph
 from reelstrata.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from reelstrata.llm.vector_shards import HOME, MEMBER, deal_into_shards
-from tests.helpers import rows_of
+from tests.helpers import in_order, rows_of
 from tests.llm.samples import least_connected, table
 
 
@@ -85,9 +87,22 @@ def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(12, same, None), (13, same, None), (14, [*same, 0.0], 1), (15, same, 2)]
-    rows += [(None, same, 1), (20, same, 1), (20, same, 1), (21, [1e30, 2e30], 1), (22, same, 1)]
+    rows += [(20, same, 1), (21, [1e30, 2e30], 1), (22, same, 1)]
     found = near_duplicate_vectors(table(spark, "embeddings", rows).withColumn("id", F.lit(0)))
     assert rows_of(found.drop("audited_recall")) == [
-        *((n, 0, n, True) for n in (None, *range(16))),
+        *((n, 0, n, True) for n in range(16)),
         *((n, 2, 20, n == 20) for n in (20, 21, 22)),
     ]
+
+
+def test_every_row_is_a_vector_whatever_its_id(spark):
+    east, north, west = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
+    rows = [(1, east), (1, east), (1, north), (2, [0.1, 1.0]), (None, [1.0, 0.1]), (None, west)]
+    found = near_duplicate_vectors(table(spark, "embeddings", [(*row, 0) for row in rows]))
+    assert Counter(in_order(found.drop("audited_recall"))) == {
+        (1, 2, 1, True): 2,
+        (1, 1, 1, True): 1,
+        (2, 1, 1, False): 1,
+        (None, 2, 1, False): 1,
+        (None, 0, None, True): 1,
+    }
