@@ -13,7 +13,7 @@ spanning forest, never its pairs, so a dense group of n vectors leaves it as n r
 """
 
 from dataclasses import dataclass, replace
-from math import sqrt
+from math import inf, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -133,9 +133,10 @@ def _distinct_points(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _can_link(embedding: Column) -> Column:
-    # Spark orders NaN above infinity.
-    is_finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return is_finite & F.exists(embedding, lambda x: x != 0)
+    # Spark orders NaN above infinity, and a search that fails gives null if a component is null.
+    least, greatest = F.array_min(embedding), F.array_max(embedding)
+    has_no_null = F.array_contains(embedding, F.lit(inf).cast("float")).isNotNull()
+    return has_no_null & (least > -inf) & (greatest < inf) & ((least != 0) | (greatest != 0))
 
 
 def _audited_search(

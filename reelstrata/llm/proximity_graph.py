@@ -15,6 +15,8 @@ _ALPHA = 1.2
 _N_MEDOIDS = 8
 _KMEANS_STEPS = 8
 _VALUES_AT_ONCE = 1 << 18
+# Few enough components that the copied vectors stay in the processor's cache.
+_GATHERED_AT_ONCE = 1 << 16
 _UNSEEN = np.float32(-2)
 
 
@@ -30,7 +32,8 @@ class Graph:
     def of(cls, vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> "Graph":
         """The graph with these edges, each once in both directions."""
         n = len(vectors)
-        sources, targets = np.divmod(np.union1d(sources * n + targets, targets * n + sources), n)
+        edges = np.sort(np.concatenate([sources * n + targets, targets * n + sources]))
+        sources, targets = np.divmod(edges[np.diff(edges, prepend=-1) > 0], n)
         return cls(vectors, offsets_of(np.bincount(sources, minlength=n)), targets)
 
     def search(
@@ -41,29 +44,48 @@ class Graph:
         A query starts at its row of `entries` and keeps following the edges of the `beam` best
         nodes that it has met. The beam widens to take in every node within `min_cosine`.
         """
-        n = len(self.vectors)
-        block_size, cut = _VALUES_AT_ONCE // n + 1, max(n - beam, 0)
+        block_size = _VALUES_AT_ONCE // len(self.vectors) + 1
         for start in range(0, len(queries), block_size):
             block = slice(start, start + block_size)
-            some = queries[block]
-            cosines = np.full((len(some), n), _UNSEEN)
-            waiting, reached = np.zeros((2, len(some), n), bool)
-            np.put_along_axis(reached, entries[block], True, axis=1)
-            while len(fresh := np.flatnonzero(reached & (cosines == _UNSEEN))):
-                cosines.flat[fresh] = paired_dots(some, self.vectors, *np.divmod(fresh, n))
-                waiting.flat[fresh] = True
-                bar = np.minimum(np.partition(cosines, cut, axis=1)[:, cut], min_cosine)
-                query, node = np.divmod(np.flatnonzero(waiting & (cosines >= bar[:, None])), n)
-                waiting[query, node] = False
-                degrees = self.offsets[node + 1] - self.offsets[node]
-                neighbours = self.targets[ranges(self.offsets[node], degrees)]
-                reached[np.repeat(query, degrees), neighbours] = True
-            yield block, cosines
+            yield block, self._walk(queries[block], entries[block], beam, min_cosine)
+
+    def _walk(
+        self, queries: np.ndarray, entries: np.ndarray, beam: int, min_cosine: float
+    ) -> np.ndarray:
+        """One block of `search`. A step looks only at the nodes that it meets for the first time.
+
+        The bar for following a node only rises, so one that misses it then never passes it later.
+        """
+        n = len(self.vectors)
+        cosines, best = np.full(len(queries) * n, _UNSEEN), np.full((len(queries), beam), _UNSEEN)
+        reached, met = np.zeros((2, len(cosines)), bool)
+        reached[np.arange(len(queries))[:, None] * n + entries] = True
+        while len(fresh := np.flatnonzero(reached ^ met)):
+            query = fresh // n
+            node = fresh - query * n
+            found = paired_dots(queries, self.vectors, query, node)
+            cosines[fresh], met[fresh] = found, True
+            best = _keep_best(best, query, found)
+            followed = np.flatnonzero(found >= np.minimum(best[:, 0], min_cosine)[query])
+            query, node = query[followed], node[followed]
+            degrees = self.offsets[node + 1] - self.offsets[node]
+            neighbours = self.targets[ranges(self.offsets[node], degrees)]
+            reached[np.repeat(query * n, degrees) + neighbours] = True
+        return cosines.reshape(-1, n)
+
+
+def _keep_best(best: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each row's greatest values in rising order, after adding `values` to the ascending `rows`."""
+    better = np.flatnonzero(values > best[:, 0][rows])
+    counts = np.bincount(rows[better], minlength=len(best))
+    added = np.full((len(best), counts.max()), _UNSEEN)
+    added[rows[better], ranges(0, counts)] = values[better]
+    return np.sort(np.hstack([best, added]), axis=1)[:, -best.shape[1] :]
 
 
 def paired_dots(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """The product of `left[i]` and `right[j]` for each pair, a bounded number at a time."""
-    dots, step = np.empty(len(i), left.dtype), _VALUES_AT_ONCE // left.shape[1] + 1
+    dots, step = np.empty(len(i), left.dtype), _GATHERED_AT_ONCE // left.shape[1] + 1
     for start in range(0, len(i), step):
         part = slice(start, start + step)
         dots[part] = np.einsum("ij,ij->i", left.take(i[part], axis=0), right.take(j[part], axis=0))
