@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstrata.llm import (
+    chat,
     decontamination,
     embedding_dedup,
     language,
@@ -63,6 +64,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.score_quality(documents, model)
 
 
+def chat_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training windows of all conversations, as text and as tokens with their loss mask."""
+    return chat.format_conversations(read_table(spark, sf_dir, "conversations"))
+
+
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log probability under a model trained on six sevenths of the documents."""
     documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 7)
