@@ -48,7 +48,11 @@ def document_key(documents: DataFrame) -> Column:
 
 
 def by_document_key(documents: DataFrame) -> DataFrame:
-    """One row per `doc_key`, the same on every run, with all its columns in a struct `row`."""
-    keyed = documents.select(document_key(documents), F.struct("*").alias("row"))
+    """Each row's `doc_key`, and all its columns in a struct `row`, where no name can clash."""
+    return documents.select(document_key(documents), F.struct("*").alias("row"))
+
+
+def without_repeats(keyed: DataFrame) -> DataFrame:
+    """One of the rows from `by_document_key` for each key, the same on every run."""
     other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     return first_per_key(keyed, ["doc_key"], [other_columns])

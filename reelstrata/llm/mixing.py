@@ -15,7 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.llm.corpus import by_document_key, document_key, key_of
+from reelstrata.llm.corpus import by_document_key, document_key, key_of, without_repeats
 from reelstrata.llm.words import WORD_PATTERN
 from reelstrata.operators.joins import lookup
 from reelstrata.operators.running import numbered, with_preceding, with_range_blocks
@@ -33,7 +33,7 @@ class Mix:
     """A training order.
 
     Attributes:
-        documents: Each input row's `doc_id`, `source` and `size` in words, with its source's
+        documents: Each input row's `doc_id`, `doc_key`, `source` and `size` in words, its source's
             `source_size` and `target`, and a number `entry` that only this plan knows it by.
         draws: Each use of a document, in training order: `doc_id`, `doc_key`, `entry`, `size`,
             `epoch` (0 for its first use), `position` (the moment, 0 to 1) and `step` (from 1).
@@ -46,7 +46,7 @@ class Mix:
         """`documents` with the words `taken` from each, repeats counted, and its `first_step`."""
         summaries = F.sum("size").alias("taken"), F.min("step").alias("first_step")
         used = self.draws.groupBy("entry").agg(*summaries)
-        return self.documents.join(used, "entry", "left").drop("entry").fillna({"taken": 0})
+        return self.documents.join(used, "entry", "left").drop(*_IDENTITY).fillna({"taken": 0})
 
     def arrange(self, documents: DataFrame) -> DataFrame:
         """The planned `documents`, once per draw and range-sorted into training order.
@@ -54,8 +54,12 @@ class Mix:
         `epoch`, `position` and `step` are added, in place of any columns of those names.
         """
         added = ["epoch", "position", "step"]
-        draws = self.draws.select("doc_key", *added)
-        drawn = by_document_key(documents.drop(*added)).join(draws, "doc_key")
+        keyed, copies = by_document_key(documents.drop(*added)), self.documents.groupBy("doc_key")
+        repeated = materialize(copies.count().where(F.col("count") > 1))
+        # Only repeated rows are shuffled to be made one. Their many draws are split by `lookup`.
+        collapsed = without_repeats(keyed.join(repeated, "doc_key", "left_semi"))
+        texts = keyed.join(repeated, "doc_key", "left_anti").union(collapsed)
+        drawn = lookup(self.draws.select("doc_key", *added), texts, "doc_key")
         return drawn.select("row.*", *added).orderBy("step")
 
 
@@ -98,7 +102,7 @@ def plan_mix(
     placed = draws.select(*_IDENTITY, "size", "epoch", position)
     targets = lookup(sizes, sources.select("source_key", "source_size", "target"), "source_key")
     in_order = numbered(placed, ["position", *_IDENTITY, "epoch"], "step")
-    return Mix(targets.drop("source_key", "doc_key"), in_order.select("doc_key.doc_id", "*"))
+    return Mix(targets.drop("source_key"), in_order.select("doc_key.doc_id", "*"))
 
 
 def plan_standard_mix(documents: DataFrame) -> Mix:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.llm.arrays import offsets_of, ranges, run_sums
-from reelstrata.llm.corpus import by_document_key, document_key
+from reelstrata.llm.corpus import by_document_key, document_key, without_repeats
 from reelstrata.llm.tasks import chunkwise
 from reelstrata.llm.vantage_trees import spanning_links
 from reelstrata.llm.words import Words
@@ -65,7 +65,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(keyed, shingle_words, max_distance)
     leaders = groups.where(F.col("doc_id") == F.col("component_id"))
     keys = leaders.select(F.col("doc_id").alias("doc_key"))
-    return by_document_key(documents).join(keys, "doc_key", "left_semi").select("row.*")
+    distinct = without_repeats(by_document_key(documents))
+    return distinct.join(keys, "doc_key", "left_semi").select("row.*")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
