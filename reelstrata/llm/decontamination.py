@@ -25,7 +25,7 @@ from reelstrata.llm.words import Words
 from reelstrata.operators.reports import union_all
 from reelstrata.sources.scratch import materialize
 
-_LEAKS = "doc_id long, item_id long, overlap double, evidence string"
+_LEAKS = "doc_id long, text_hash long, item_id long, overlap double, evidence string"
 _COSINES_AT_ONCE = 1 << 19
 _QUERY_STRIDE = PASSAGE_WORDS // 2
 # An item that states no answer is taken as a completion task, whose answer is its last words.
@@ -61,8 +61,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per row of `documents` and item in it: `doc_id`, `item_id`, `overlap`, `evidence`.
 
-    `overlap` is the share of the item's words found in order. Null and empty texts hold nothing and
-    match nothing. Repeated rows of either table are each matched.
+    `overlap` is the share of the item's words found in order, and a further `text_hash` tells apart
+    texts that share an id. Null and empty texts hold nothing and match nothing. Repeated rows of
+    either table are each matched.
 
     Args:
         documents: `doc_id` and `text`.
@@ -100,8 +101,10 @@ def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` has no leak. Null is an id like any other."""
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    """The rows without a leak. A clean text stays although its id, or null, is a leaking one's."""
+    same_id = documents["doc_id"].eqNullSafe(leaks["doc_id"])
+    same_text = F.xxhash64(documents["text"]) == leaks["text_hash"]
+    return documents.join(leaks, same_id & same_text, "left_anti")
 
 
 def common_subsequence_length(pattern: list[int], text: list[int]) -> int:
@@ -203,10 +206,12 @@ def _scan(search: _Search, documents: DataFrame) -> DataFrame:
         for chunk in in_chunks(batches):
             if leaks := list(shared.value.leaks(chunk["text"])):
                 rows, item_ids, overlaps, evidence = map(list, zip(*leaks))
-                ids = {"doc_id": chunk["doc_id"].take(rows), "item_id": pa.array(item_ids, "int64")}
+                ids = {name: chunk[name].take(rows) for name in ("doc_id", "text_hash")}
+                ids["item_id"] = pa.array(item_ids, "int64")
                 yield pa.record_batch({**ids, "overlap": overlaps, "evidence": evidence})
 
-    leaks = materialize(documents.mapInArrow(scan, _LEAKS))
+    hashed = documents.withColumn("text_hash", F.xxhash64("text"))
+    leaks = materialize(hashed.mapInArrow(scan, _LEAKS))
     shared.destroy()
     return leaks
 

@@ -67,7 +67,7 @@ def test_planted_items_are_found_and_other_documents_left_alone(spark):
 
     leaks = decontamination.find_leaks(docs, benchmark, block_bytes=2500)
     expected = [(n, item, why) for n, (item, _, why) in enumerate(planted) if why]
-    assert rows_of(leaks.drop("overlap")) == [*expected, (8000, 2, "item")]
+    assert rows_of(leaks.drop("overlap", "text_hash")) == [*expected, (8000, 2, "item")]
 
     report = in_order(decontamination.contamination_report(docs, leaks))
     assert len(report) == len(rows)
@@ -75,6 +75,15 @@ def test_planted_items_are_found_and_other_documents_left_alone(spark):
     assert decontamination.drop_contaminated(docs, leaks).count() == len(rows) - len(expected) - 1
 
 
+def test_a_clean_text_is_not_dropped_for_the_id_of_a_leaking_one(spark):
+    item, other = Writer(seed=1).text(30), Writer(seed=2).text(30)
+    rows = [(1, item), (1, other), (None, item), (None, other), (None, None)]
+    docs = table(spark, "doc_id long, text string", rows)
+    leaks = decontamination.find_leaks(docs, table(spark, "benchmark", [(0, item)]))
+    kept = in_order(decontamination.drop_contaminated(docs, leaks))
+    assert sorted(kept, key=str) == [row for row in rows if row[1] != item]
+
+
 def test_exactly_the_leaks_of_the_sample_are_found(spark, sample):
     items = [row.text.casefold() for row in read_table(spark, sample, "benchmark").collect()]
     texts = in_order(read_table(spark, sample, "documents").select("doc_id", "text"))
