@@ -206,7 +206,7 @@ def _pseudo_labels(
     nominees = materialize(pool.mapInArrow(nominate, schema))
     drawn = (
         nominees.where((F.col("teacher") == view) & (F.col("is_good") == is_good))
-        .orderBy("ticket")
+        .orderBy("ticket", *VIEWS)
         .limit(quota[is_good])
         for view, is_good in groups
     )
