@@ -43,8 +43,10 @@ def document_key(documents: DataFrame) -> Column:
     It is never null, and sorts by `doc_id`, nulls last, and then by a digest of text and source.
     """
     content = [F.xxhash64(name) for name in ("text", "source") if name in documents.columns]
-    digest = F.xxhash64(*content).alias("digest")
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest).alias("doc_key")
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(*content))
+    # Fields that may be null, as in a stored key. A join with one would else cast and reshuffle it.
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return key.cast(f"struct<unnamed: boolean, doc_id: {id_type}, digest: bigint>").alias("doc_key")
 
 
 def by_document_key(documents: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import xxhash
 from reelstrata.llm import simhash
 from reelstrata.llm.vantage_trees import overlapping_shards, spanning_links
 from reelstrata.session import configured
-from tests.helpers import AS_AT_SCALE, in_order
+from tests.helpers import AS_AT_SCALE, executed_plan, in_order
 from tests.llm.samples import Writer, document, least_connected, odd_documents, plain_words, table
 
 
@@ -88,3 +88,10 @@ def test_each_group_keeps_one_row_whatever_the_ids(spark):
     copies = [(5, a), (1, a), (None, b), (None, d), (7, c.upper())]
     docs = table(spark, "doc_id long, text string", copies + kept)
     assert sorted(in_order(simhash.drop_near_duplicates(docs)), key=str) == sorted(kept, key=str)
+
+
+def test_texts_are_not_shuffled_again_for_the_join_with_their_groups(spark):
+    with configured(spark, AS_AT_SCALE):
+        kept = simhash.drop_near_duplicates(table(spark, "documents", [document(1, "a")]))
+        plan = executed_plan(kept)
+    assert "hashpartitioning(doc_key" in plan and "hashpartitioning(cast(doc_key" not in plan
