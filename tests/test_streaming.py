@@ -157,6 +157,15 @@ def test_a_hot_title_is_spread_over_the_state_of_the_join(spark, warehouse, inbo
     assert sum(sizes) == 2000 and max(sizes) < 500
 
 
+@pytest.mark.parametrize("n_partitions", ["2", "9"])
+def test_more_partitions_make_no_more_copies_of_an_edit(spark, warehouse, inbox, n_partitions):
+    job, edit = UpdatesAfterChanges(warehouse), change(1, title("a"), at(1))
+    with configured(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+        assert len(inbox.deliver(job, update("a", 7, 1, at(1)), changes=[edit])) == 1
+    reader = spark.read.format("statestore").option("joinSide", "left")
+    assert reader.load(str(warehouse.root / "checkpoints" / "updates_after_changes")).count() == 6
+
+
 def test_the_band_summary_follows_each_batch_and_survives_a_crash(warehouse, inbox, catalogue):
     job = VotesBandSummary(StoppingWarehouse(warehouse, "votes_band_summary", number=2), catalogue)
     assert rows_of(job.read()) == [("10k–100k", 8.0, 1), ("< 1k", 5.0, 1)]
