@@ -220,6 +220,20 @@ def test_a_delayed_update_joins_two_bursts_which_close_once(warehouse, inbox):
     assert rows_of(job.closed()) == joined
 
 
+def test_the_state_of_bursts_is_neither_counted_nor_replayed(spark, warehouse, inbox):
+    inbox.land("rating_updates", [update("a", 7, n, at(minutes=n)) for n in range(3)])
+    stream = read_inbox(spark, "rating_updates", str(inbox.folders["rating_updates"]))
+    job = UpdateBursts(warehouse)
+    (query,) = job.start({"rating_updates": stream})
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [0, 0]
+    for operator in ("0", "1"):
+        stored = warehouse.root / "checkpoints" / "update_bursts" / "state" / operator / "0"
+        kinds = {entry.name.rpartition(".")[2] for entry in stored.children()}
+        assert "zip" in kinds and "changelog" not in kinds
+    assert [row[3] for row in inbox.deliver(job, update("a", 7, 3, at(minutes=3)))] == [4]
+
+
 def test_changes_and_updates_match_whichever_arrives_first(warehouse, inbox):
     job = UpdatesAfterChanges(warehouse)
     updates = [update("a", 7, 1, at(1, microseconds=shift)) for shift in (-1, 0)]
