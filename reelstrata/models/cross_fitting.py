@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import total
-from reelstrata.models.features import film_traits
+from reelstrata.models.features import TRAITS_PER_FILM, film_traits
 from reelstrata.operators.joins import lookup
-from reelstrata.session import run_together
+from reelstrata.session import run_together, small_tasks
 from reelstrata.sources.scratch import materialize
 
 N_FOLDS = 4
@@ -56,7 +56,8 @@ def cross_fit(
     folds = _describe_folds(films)
     records = _track_records(film_traits(films, credits, _LISTS), folds, scored_folds)
     films = films.drop(*_LISTS)
-    table = materialize(films.join(records, "tconst", "left"))
+    with small_tasks(films.sparkSession, TRAITS_PER_FILM * sum(fold.n_films for fold in folds)):
+        table = materialize(films.join(records, "tconst", "left"))
 
     def predictor(held_out: int) -> Column:
         training = [fold for fold in folds if fold.fold != held_out and fold.n_labels]
@@ -78,6 +79,7 @@ def cross_fit(
 
 def _describe_folds(films: DataFrame) -> list[Row]:
     summary = films.groupBy("fold").agg(
+        F.count("*").alias("n_films"),
         F.count("label").alias("n_labels"),
         total("label").alias("label_sum"),
         F.min("label").alias("low"),

@@ -10,6 +10,8 @@ from reelstrata.operators.joins import lookup
 
 # Models spend a column on each allowed genre, so the list has to be short.
 _MAX_ALLOWED_GENRES = 1000
+# About how many rows of `film_traits` a film has. It only sizes shuffles.
+TRAITS_PER_FILM = 8
 
 
 def closed_list(allowed_genres: DataFrame) -> list[str]:

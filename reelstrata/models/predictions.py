@@ -8,6 +8,7 @@ from reelstrata.models.cross_fitting import SCORED_ONLY, cross_fit, hashed_fold
 from reelstrata.models.evaluation import Evaluated, roc_area, scorecard
 from reelstrata.models.features import runtime_features, title_words, year_features
 from reelstrata.plans.catalogue import Catalogue
+from reelstrata.session import small_tasks
 from reelstrata.sources.scratch import materialize
 
 
@@ -101,7 +102,8 @@ def runtime_imputation(catalogue: Catalogue) -> Evaluated:
 def _stored(films: DataFrame, **columns: Column) -> DataFrame:
     """The films' keys, lists and the given columns, stored as `cross_fit` takes them."""
     columns |= {"genre": F.col("genres"), "word": title_words()}
-    return materialize(films.withColumns(columns).select("tconst", *columns))
+    with small_tasks(films.sparkSession):
+        return materialize(films.withColumns(columns).select("tconst", *columns))
 
 
 def _clamped(value: Column, bounds: Bounds) -> Column:
