@@ -56,3 +56,7 @@ def n_writing_tasks(stored):
 
 def test_track_records_of_ratings_are_cut_into_tasks_by_their_rows(assert_cut_by_rows):
     assert_cut_by_rows(queries.high_rating_classifier)
+
+
+def test_track_records_of_runtimes_are_cut_into_tasks_by_their_rows(assert_cut_by_rows):
+    assert_cut_by_rows(queries.runtime_imputation)
