@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import total
 from reelstrata.models.evaluation import Evaluated, scorecard
-from reelstrata.models.features import closed_list, film_traits, has_genre, title_words
+from reelstrata.models.features import (
+    TRAITS_PER_FILM,
+    closed_list,
+    film_traits,
+    has_genre,
+    title_words,
+)
 from reelstrata.operators.joins import lookup
 from reelstrata.plans.catalogue import Catalogue
+from reelstrata.session import small_tasks
 from reelstrata.sources.scratch import materialize
 
 # A trait's counts start with this many imaginary films of average genres. Directors say more about
@@ -30,12 +37,14 @@ def suggest_genres(catalogue: Catalogue, allowed_genres: DataFrame) -> Evaluated
         "era": _one_trait(F.col("decade")),
         "length": _one_trait(F.floor(F.col("runtime_minutes") / _RUNTIME_STEP_MINUTES)),
     }
-    films = materialize(
+    films = (
         catalogue.films.withColumns(labels | lists)
         .withColumn("n_labels", sum(map(F.col, labels), F.lit(0)))
         .withColumn("is_labelled", F.least("n_labels", F.lit(1)))
         .select("tconst", "genres", "n_labels", "is_labelled", *labels, *lists)
     )
+    with small_tasks(films.sparkSession):
+        films = materialize(films)
     overall = films.agg(*[total(name).alias(name) for name in ("is_labelled", *labels)]).first()
 
     traits = film_traits(films.drop("genres"), catalogue.credits, list(lists))
@@ -43,11 +52,13 @@ def suggest_genres(catalogue: Catalogue, allowed_genres: DataFrame) -> Evaluated
     best_index = F.array_position("scores", F.array_max("scores")).cast("int") - 1
     best = F.get(F.lit(genres).cast("array<string>"), best_index)
     has_teachers = F.col("is_labelled") < overall.is_labelled
-    suggested = materialize(
+    suggested = (
         films.join(_evidence(traits, list(labels), overall), "tconst")
         .withColumn("scores", F.array(*scores).cast("array<double>"))
         .select("tconst", "genres", "n_labels", F.when(has_teachers, best).alias("suggested_genre"))
     )
+    with small_tasks(films.sparkSession, TRAITS_PER_FILM * films.count()):
+        suggested = materialize(suggested)
 
     hit_rate = F.avg(F.array_contains("genres", F.col("suggested_genre")).cast("int"))
     commonest = max((overall[label] for label in labels), default=0)

@@ -60,3 +60,7 @@ def test_track_records_of_ratings_are_cut_into_tasks_by_their_rows(assert_cut_by
 
 def test_track_records_of_runtimes_are_cut_into_tasks_by_their_rows(assert_cut_by_rows):
     assert_cut_by_rows(queries.runtime_imputation)
+
+
+def test_the_evidence_for_genres_is_cut_into_tasks_by_its_rows(assert_cut_by_rows):
+    assert_cut_by_rows(queries.genre_suggestion)
