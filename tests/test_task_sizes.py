@@ -1,5 +1,6 @@
 """Jobs on wide rows take more tasks as their input grows, and give the same rows."""
 
+from contextlib import ExitStack
 from pathlib import PurePosixPath
 
 import pytest
@@ -64,3 +65,15 @@ def test_track_records_of_runtimes_are_cut_into_tasks_by_their_rows(assert_cut_b
 
 def test_the_evidence_for_genres_is_cut_into_tasks_by_its_rows(assert_cut_by_rows):
     assert_cut_by_rows(queries.genre_suggestion)
+
+
+def test_tasks_stay_small_until_the_last_of_several_models_ends(spark):
+    before = spark.conf.getAll
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(session.small_tasks(spark, 10**9))
+        small = spark.conf.getAll
+        second.enter_context(session.small_tasks(spark))
+        assert spark.conf.getAll == small != before
+        first.close()
+        assert spark.conf.getAll == small
+    assert spark.conf.getAll == before
