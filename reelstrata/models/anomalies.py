@@ -18,6 +18,7 @@ from reelstrata.incremental.events import valid_updates
 from reelstrata.operators.joins import lookup
 from reelstrata.operators.running import with_preceding
 from reelstrata.plans.catalogue import Catalogue
+from reelstrata.session import small_tasks
 from reelstrata.sources.scratch import materialize
 from reelstrata.sources.tables import small_table
 
@@ -27,6 +28,8 @@ _PRIOR_MOVES = 50
 # However quiet a feed is, one step of the published rating or 1% of the votes is not remarkable.
 _LEAST_USUAL = {"shift": 0.1, "pace": 0.01, "fall": 0.01}
 _LONE_SURGE_FACTOR = 4
+# Days start every six hours, so a step counts in this many.
+_DAYS_PER_STEP = 4
 _SHOWN = ["updated_at", "rating_before", "rating_after", "votes_before", "votes_after"]
 
 
@@ -66,8 +69,13 @@ def rating_anomalies(
     signals. Alone it is mostly honest attention, so it is reported, as 'unexplained', only if it is
     several times larger still.
     """
+    with small_tasks(rating_updates.sparkSession, _DAYS_PER_STEP * rating_updates.count()):
+        stored = materialize(rating_moves(catalogue, rating_updates))
+        return materialize(_anomalies(stored, threshold))
+
+
+def _anomalies(stored: DataFrame, threshold: float) -> DataFrame:
     kind = F.when(F.col("days").isNull(), "first").otherwise("step")
-    stored = materialize(rating_moves(catalogue, rating_updates))
     single = _measured(stored).withColumn("kind", kind)
     moves = single.withColumn("is_gradual", F.lit(False)).unionByName(_whole_days(single))
 

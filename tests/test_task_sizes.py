@@ -7,7 +7,7 @@ import pytest
 
 from reelstrata import session
 from reelstrata.models import queries
-from tests.helpers import assert_same_rows, crew, title, write_tables
+from tests.helpers import assert_same_rows, at, crew, title, update, write_tables
 
 GENRES = ["Drama", "Ghost", "Heist"]
 N_FILMS = 240
@@ -35,6 +35,11 @@ def films(tmp_path):
         ],
         title_ratings=[(key, str(3 + n % 3 + n % 5), "2000") for n, key in keys],
         title_crew=[crew(key, f"nm{n % 12}") for n, key in keys],
+        rating_updates=[
+            update(key, 3 + n % 3 + n % 5, 100 if day == 29 else 2000 + day, at(day))
+            for n, key in keys[:40]
+            for day in range(30)
+        ],
         allowed_genres=[(genre,) for genre in GENRES],
     )
 
@@ -77,3 +82,7 @@ def test_tasks_stay_small_until_the_last_of_several_models_ends(spark):
         first.close()
         assert spark.conf.getAll == small
     assert spark.conf.getAll == before
+
+
+def test_the_moves_of_ratings_are_cut_into_tasks_by_their_rows(assert_cut_by_rows):
+    assert_cut_by_rows(queries.rating_anomaly_detection, rows_per_task=600)
