@@ -11,6 +11,7 @@ from reelstrata.operators.keys import first_per_key, top_per_key
 from reelstrata.operators.periods import periods_of_validity, row_changes
 from reelstrata.operators.reports import union_all
 from reelstrata.plans.catalogue import Catalogue, per_genre
+from reelstrata.session import small_tasks_for
 from reelstrata.settings import DEFAULTS, Settings
 from reelstrata.sources.tables import Tables
 
@@ -18,7 +19,10 @@ from reelstrata.sources.tables import Tables
 def ratings_history(rating_updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each title's rating as gapless periods of validity, the last of them open."""
     updates = events.valid_updates(rating_updates, settings)
-    periods = periods_of_validity(updates, "tconst", "updated_at", "average_rating", ["num_votes"])
+    n_tasks = small_tasks_for(rating_updates)
+    periods = periods_of_validity(
+        updates, "tconst", "updated_at", "average_rating", ["num_votes"], n_tasks=n_tasks
+    )
     return periods.withColumnsRenamed({"n_readings": "n_updates", "num_votes": "last_votes"})
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstrata.functions.times import time_slot
@@ -16,6 +16,7 @@ def periods_of_validity(
     value: str,
     latest: Sequence[str] = (),
     block: timedelta = timedelta(hours=1),
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """One row per key and maximal run of readings with an equal, known value.
 
@@ -24,6 +25,7 @@ def periods_of_validity(
 
     No task sees a hot key's whole history. Runs are first found within each `block` of time; those
     strictly inside a block are final, and only each block's first and last meet to be joined up.
+    Both passes sort in `n_tasks` tasks, by default in as many as Spark chooses.
     """
     single = readings.select(
         key,
@@ -34,29 +36,52 @@ def periods_of_validity(
         F.lit(1).alias("n_readings"),
         *latest,
     )
-    local = _join_runs(single, key, value, latest)
+
+    def join_runs(pieces: DataFrame) -> DataFrame:
+        dealt = pieces.repartition(n_tasks, key, "block") if n_tasks else pieces
+        return _join_runs(dealt, key, value, latest)
+
     is_final = (F.col("run") > 1) & F.col("valid_to").isNotNull()
-    pooled = local.withColumn("block", F.when(is_final, F.col("block")))
-    return _join_runs(pooled, key, value, latest).drop("block", "run")
+    pooled = join_runs(single).withColumn("block", F.when(is_final, F.col("block")))
+    return join_runs(pooled).drop("block", "run")
 
 
 def _join_runs(pieces: DataFrame, key: str, value: str, latest: Sequence[str]) -> DataFrame:
-    """Within each key and block, let every open-ended piece run into the next one or end there."""
+    """Within each key and block, let every open-ended piece run into the next one or end there.
+
+    A run's last piece stands for it and takes the rest from running figures, so the sorted pieces
+    stream by and no table of runs is held beside them.
+    """
     in_order = Window.partitionBy(key, "block").orderBy("valid_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     open_value = F.when(F.col("valid_to").isNull(), F.col(value))
-    starts_run = ~F.lag(open_value).over(in_order).eqNullSafe(F.col(value))
-    valid_to = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
+    marks = {
+        "starts_run": ~F.lag(open_value).over(in_order).eqNullSafe(F.col(value)),
+        "goes_on": F.lead(value).over(in_order).eqNullSafe(open_value),
+        "next_from": F.lead("valid_from").over(in_order),
+        "n_so_far": F.sum("n_readings").over(so_far),
+    }
+
+    def at_start(rising: Column) -> Column:
+        return F.max(F.when(F.col("starts_run"), rising)).over(so_far)
+
+    n_so_far = F.col("n_so_far")
     return (
-        pieces.withColumns({"starts_run": starts_run.cast("int"), "ends_at": valid_to})
-        .withColumn("run", F.sum("starts_run").over(in_order))
-        .groupBy(key, "block", "run")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("ends_at", "valid_from").alias("valid_to"),
-            F.min(value).alias(value),
-            F.sum("n_readings").alias("n_readings"),
-            *[F.max_by(name, "valid_from").alias(name) for name in latest],
+        pieces.withColumns(marks)
+        .select(
+            key,
+            "block",
+            F.count_if("starts_run").over(so_far).alias("run"),
+            at_start(F.col("valid_from")).alias("run_from"),
+            F.coalesce("valid_to", "next_from").alias("valid_to"),
+            value,
+            (n_so_far - at_start(n_so_far - F.col("n_readings"))).alias("n_readings"),
+            *latest,
+            (F.col("next_from").isNull() | ~F.col("goes_on")).alias("ends_run"),
         )
+        .where("ends_run")
+        .drop("ends_run")
+        .withColumnRenamed("run_from", "valid_from")
     )
 
 

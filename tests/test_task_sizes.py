@@ -1,13 +1,24 @@
 """Jobs on wide rows take more tasks as their input grows, and give the same rows."""
 
+import re
 from contextlib import ExitStack
 from pathlib import PurePosixPath
 
 import pytest
 
 from reelstrata import session
+from reelstrata.incremental.queries import ratings_history
 from reelstrata.models import queries
-from tests.helpers import assert_same_rows, at, crew, title, update, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    crew,
+    duck,
+    executed_plan,
+    title,
+    update,
+    write_tables,
+)
 
 GENRES = ["Drama", "Ghost", "Heist"]
 N_FILMS = 240
@@ -86,3 +97,13 @@ def test_tasks_stay_small_until_the_last_of_several_models_ends(spark):
 
 def test_the_moves_of_ratings_are_cut_into_tasks_by_their_rows(assert_cut_by_rows):
     assert_cut_by_rows(queries.rating_anomaly_detection, rows_per_task=600)
+
+
+def test_periods_are_sorted_in_tasks_by_their_rows_and_never_hashed(spark, films, monkeypatch):
+    monkeypatch.setattr(session, "_SMALL_TASK_ROWS", 60)
+    n_tasks = str(max(1200 // 60, spark.sparkContext.defaultParallelism))
+    periods = ratings_history(spark, films)
+    plan = executed_plan(periods)
+    assert "Aggregate" not in plan
+    assert re.findall(r"hashpartitioning\(tconst#\d+, block#\d+L, (\d+)\)", plan) == [n_tasks] * 2
+    assert_same_rows(periods, duck(films, "ratings_history"))
