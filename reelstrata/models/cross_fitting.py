@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from reelstrata.functions.statistics import total
 from reelstrata.models.features import TRAITS_PER_FILM, film_traits
-from reelstrata.operators.joins import lookup
-from reelstrata.session import run_together, small_tasks
-from reelstrata.sources.scratch import materialize
+from reelstrata.operators.joins import even_lookup
+from reelstrata.session import run_together, small_tasks, small_tasks_for
+from reelstrata.sources.scratch import ScratchTable, materialize
 
 N_FOLDS = 4
 # A fold for films that are only scored. Its model learns from all the others.
@@ -54,10 +54,13 @@ def cross_fit(
         classify: Whether the label is 0 or 1 and the prediction its probability.
     """
     folds = _describe_folds(films)
-    records = _track_records(film_traits(films, credits, _LISTS), folds, scored_folds)
-    films = films.drop(*_LISTS)
     with small_tasks(films.sparkSession, TRAITS_PER_FILM * sum(fold.n_films for fold in folds)):
+        outcomes = films.select("tconst", "fold", "outcome", *_LISTS)
+        traits = ScratchTable(film_traits(outcomes, credits, _LISTS))
+        records = _track_records(traits.rows, folds, scored_folds)
+        films = films.drop(*_LISTS)
         table = materialize(films.join(records, "tconst", "left"))
+    traits.free()
 
     def predictor(held_out: int) -> Column:
         training = [fold for fold in folds if fold.fold != held_out and fold.n_labels]
@@ -109,7 +112,7 @@ def _track_records(traits: DataFrame, folds: list[Row], scored_folds: Sequence[i
         return (visible("sum") + _PRIOR_FILMS * mean) / (visible("n") + _PRIOR_FILMS) - mean
 
     return (
-        lookup(traits, records, ["kind", "trait"])
+        even_lookup(traits, records, ["kind", "trait"], "tconst", small_tasks_for(traits))
         .withColumns({f"record_{held_out}": record(held_out) for held_out in scored_folds})
         .groupBy("tconst")
         .agg(

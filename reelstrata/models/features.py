@@ -56,7 +56,8 @@ def film_traits(films: DataFrame, credits: DataFrame, lists: Sequence[str]) -> D
     """
     carried = films.drop(*lists)
     listed = films.unpivot(carried.columns, list(lists), "kind", "trait")
-    directed = lookup(credits.withColumnRenamed("nconst", "trait"), carried, "tconst")
+    # Stored films look small enough to broadcast, but hashed they take many times their file size.
+    directed = lookup(credits.withColumnRenamed("nconst", "trait"), carried.hint("merge"), "tconst")
     return listed.withColumn("trait", F.explode("trait")).unionByName(
         directed.withColumn("kind", F.lit("director"))
     )

@@ -5,16 +5,23 @@ from contextlib import ExitStack
 from pathlib import PurePosixPath
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstrata import session
 from reelstrata.incremental.queries import ratings_history
-from reelstrata.models import queries
+from reelstrata.models import cross_fitting, queries
+from reelstrata.models.features import film_traits
+from reelstrata.operators import joins
+from reelstrata.sources.scratch import materialize
 from tests.helpers import (
     assert_same_rows,
     at,
     crew,
     duck,
     executed_plan,
+    frame,
+    plan_nodes,
+    rows_of,
     title,
     update,
     write_tables,
@@ -79,6 +86,52 @@ def test_track_records_of_runtimes_are_cut_into_tasks_by_their_rows(assert_cut_b
     assert_cut_by_rows(queries.runtime_imputation)
 
 
+def bytes_by_task(rows, key):
+    """What each task reads of the largest shuffle by that key, when the rows are computed."""
+    rows.collect()
+    stages = [
+        list(node.mapStats().get().bytesByPartitionId())
+        for node in plan_nodes(rows._jdf.queryExecution().executedPlan())
+        if node.nodeName() == "ShuffleQueryStage" and f"{key}#" in str(node.outputPartitioning())
+    ]
+    return max(stages, key=sum)
+
+
+def test_a_trait_of_every_film_meets_its_track_record_in_many_tasks(spark, tmp_path, monkeypatch):
+    titles = [title(f"tt{n}", "", runtime=str(70 + n % 45)) for n in range(4000)]
+    loads = []
+
+    def watched(rows):
+        loads.extend(bytes_by_task(rows, "trait"))
+        return materialize(rows)
+
+    monkeypatch.setattr(session, "_SMALL_TASK_ROWS", 250)
+    monkeypatch.setattr(cross_fitting, "materialize", watched)
+    estimates = queries.runtime_imputation(spark, write_tables(tmp_path, title_basics=titles))
+    assert estimates.dropna().count() == len(titles)
+    assert max(loads) < sum(loads) / 8
+
+
+def test_films_are_not_broadcast_to_their_credits(spark):
+    films = materialize(frame(spark, "tconst string, genre array<string>", [("tt1", ["Drama"])]))
+    credits = frame(spark, "tconst string, nconst string", [(f"tt{n}", "nm1") for n in range(2000)])
+    with session.configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "64m"}):
+        traits = film_traits(films, credits, ["genre"])
+        assert "Broadcast" not in executed_plan(traits)
+    assert rows_of(traits) == [("tt1", "director", "nm1"), ("tt1", "genre", "Drama")]
+
+
+def test_an_even_lookup_joins_as_usual_and_fills_its_tasks_alike(spark):
+    keys = ["hot"] * 3000 + [f"k{n % 500}" for n in range(1000)] + ["unknown", None] * 100
+    rows = frame(spark, "id int, key string", [*enumerate(keys), (0, "hot"), (None, "hot")])
+    known = ["hot", "k0", "unused", None, *(f"k{n}" for n in range(500))]
+    table = frame(spark, "value int, key string", list(enumerate(known)))
+    joined = joins.even_lookup(rows, table, ["key"], "id", n_tasks=8)
+    assert_same_rows(joined, rows.join(table, "key"))
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
+
+
 def test_the_evidence_for_genres_is_cut_into_tasks_by_its_rows(assert_cut_by_rows):
     assert_cut_by_rows(queries.genre_suggestion)
 
